@@ -1,0 +1,50 @@
+"""Recurrences over one place's daily curve, which tasks run through `map_series`."""
+
+import sys
+
+import numpy as np
+from pyspark import cloudpickle
+
+# Ship these functions with the tasks, so that executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _divide(numerator: np.ndarray, denominator: np.ndarray) -> np.ndarray:
+    return np.divide(numerator, denominator, out=np.zeros(len(numerator)), where=denominator != 0)
+
+
+def deconvolve(observed: np.ndarray, delay_shares: np.ndarray, iterations: int) -> np.ndarray:
+    """The curve that, once delayed by `delay_shares`, best explains the observed one (Richardson-Lucy)."""
+
+    def looking_ahead(curve: np.ndarray) -> np.ndarray:
+        return np.convolve(curve, delay_shares[::-1])[len(delay_shares) - 1 :]
+
+    estimate = np.ones(len(observed))
+    observable = looking_ahead(estimate)
+    for _ in range(iterations):
+        expected = np.convolve(estimate, delay_shares)[: len(observed)]
+        estimate = estimate * _divide(looking_ahead(_divide(observed, expected)), observable)
+    return estimate
+
+
+def number_waves(level: np.ndarray, trough_share: float, min_root_drop: float) -> np.ndarray:
+    """Each day's wave, from 1. A new wave starts at the bottom of every trough that is deep towards both sides.
+
+    Deep means at most `trough_share` of the peak, and lower by `min_root_drop` on the square-root scale, on which
+    counting noise is the same at every level.
+    """
+
+    def is_deep(trough: float, peak: float) -> bool:
+        return trough <= trough_share * peak and peak**0.5 - trough**0.5 >= min_root_drop
+
+    waves = np.ones(len(level), dtype=np.int32)
+    peak, trough, trough_day = 0.0, 0.0, 0
+    for day, value in enumerate(level.tolist()):
+        if value < trough:
+            trough, trough_day = value, day
+        elif is_deep(trough, value) and is_deep(trough, peak):
+            waves[trough_day:] += 1
+            peak = trough = value
+        elif value > peak:
+            peak = trough = value
+    return waves
