@@ -26,3 +26,5 @@ CSV_RECORDS = InputTable("case_csv_records", schemas.CSV_RECORDS)
 POPULATION = InputTable("population", schemas.POPULATION)
 CAPACITY = InputTable("capacity", schemas.CAPACITY)
 CAPACITY_UPDATES = InputTable("capacity_updates", schemas.CAPACITY_UPDATES)
+
+ALL = (CASES, REVISIONS, CSV_RECORDS, POPULATION, CAPACITY, CAPACITY_UPDATES)
