@@ -1,0 +1,140 @@
+"""The command line. Any failure ends it with a non-zero status."""
+
+import argparse
+import inspect
+import json
+import logging
+from collections.abc import Callable, Sequence
+from datetime import date
+from pathlib import Path
+
+from pyspark.sql import SparkSession
+
+from casepipe import schemas
+from casepipe.catalog import JOBS
+from casepipe.plans.export import export_relational_table
+from casepipe.plans.landing import land_cases, landed_cases
+from casepipe.plans.refined import publish_reports
+from casepipe.plans.trusted import PopulationJoin, build_trusted, open_trusted
+from casepipe.plans.upkeep import ROWS_PER_FILE, compact
+from casepipe.reports.tallies import StatusLabels
+from casepipe.session import build_session
+from casepipe.sources.csv_files import read_csv
+from casepipe.sources.downloads import read_downloads
+from casepipe.sources.jdbc import RelationalTable
+from casepipe.sources.workspace import write_table
+
+log = logging.getLogger(__name__)
+
+
+def _land_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    land_cases(read_downloads(spark, args.downloads), args.landing_dir)
+
+
+def _export_table(spark: SparkSession, args: argparse.Namespace) -> None:
+    options = json.loads(args.connection.read_text(encoding="utf-8"))
+    table = RelationalTable(options.pop("url"), args.table, args.key, args.connections, options)
+    export_relational_table(spark, table, args.export_dir)
+
+
+def _build_trusted(spark: SparkSession, args: argparse.Namespace) -> None:
+    if args.landing:
+        cases = landed_cases(spark, args.landing)
+    else:
+        formats = {"timestampFormat": args.timestamp_format} if args.timestamp_format else {}
+        cases = read_csv(spark, args.cases, schemas.CASES, **formats)
+    population = read_csv(spark, args.population, schemas.POPULATION)
+    capacity = read_csv(spark, args.capacity, schemas.CAPACITY) if args.capacity else None
+    build_trusted(cases, population, args.trusted_dir, capacity, PopulationJoin(args.repair_codes, args.refuse_repeats))
+
+
+def _publish_reports(spark: SparkSession, args: argparse.Namespace) -> None:
+    publish_reports(open_trusted(spark, args.trusted_dir).read(), args.refined_dir, StatusLabels(lenient=args.lenient))
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    compact(open_trusted(spark, args.trusted_dir), args.rows_per_file)
+
+
+def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
+    job = JOBS[args.job]
+    result = job(spark, args.data_dir, **{name: getattr(args, name) for name in _options_of(job)})
+    if args.result_dir:
+        write_table(result, args.result_dir)
+    else:
+        result.show(truncate=False)
+
+
+def _options_of(job: Callable) -> dict[str, object]:
+    """A job's parameters after the session and the data folder, with their defaults."""
+    return {parameter.name: parameter.default for parameter in list(inspect.signature(job).parameters.values())[2:]}
+
+
+def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
+    parser.add_argument("data_dir", help="folder of the input tables")
+    parser.add_argument("--result-dir", help="write the result here as Parquet instead of showing its first rows")
+    readers = {date: {"type": date.fromisoformat}, int: {"type": int}, tuple: {"type": float, "nargs": "+"}}
+    for name, default in _options_of(job).items():
+        flag = f"--{name.replace('_', '-')}"
+        parser.add_argument(flag, default=default, help="default: %(default)s", **readers.get(type(default), {}))
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="casepipe", description="Case surveillance on Apache Spark.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name: str, action: Callable, summary: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=summary, description=summary)
+        added.set_defaults(action=action)
+        return added
+
+    land = command("land-files", _land_files, "Land downloaded case files, quarantining unreadable records.")
+    land.add_argument("downloads", help="a CSV file or a folder of them")
+    land.add_argument("landing_dir")
+
+    export = command("export-table", _export_table, "Export a relational table as CSV.")
+    export.add_argument("table")
+    export.add_argument("export_dir")
+    export.add_argument("--connection", type=Path, required=True, help="JSON file with the url and other JDBC options")
+    export.add_argument("--key", help="integer column by which to read the table in parallel")
+    export.add_argument("--connections", type=int, default=RelationalTable.connections)
+
+    build = command("build-trusted", _build_trusted, "Replace the trusted table.")
+    build.add_argument("trusted_dir")
+    source = build.add_mutually_exclusive_group(required=True)
+    source.add_argument("--cases", help="case CSV")
+    source.add_argument("--landing", help="folder written by land-files")
+    build.add_argument("--population", required=True, help="population CSV")
+    build.add_argument("--capacity", help="capacity CSV; the reports need it")
+    build.add_argument("--timestamp-format", help="for case CSV without ISO dates, such as 'd/M/yyyy H:mm:ss'")
+    build.add_argument("--repair-codes", action="store_true", help="let the department code 5 match 05")
+    build.add_argument("--refuse-repeats", action="store_true", help="fail if the population repeats a code")
+
+    publish = command("publish-reports", _publish_reports, "Replace the eight reports from the trusted table.")
+    publish.add_argument("trusted_dir")
+    publish.add_argument("refined_dir")
+    publish.add_argument("--lenient", action="store_true", help="ignore case and outer spaces in statuses")
+
+    tidy = command("compact", _compact, "Merge the small files of the trusted table.")
+    tidy.add_argument("trusted_dir")
+    tidy.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
+
+    run = command("run", _run_job, "Run one job on a folder of input tables.")
+    jobs = run.add_subparsers(dest="job", required=True, metavar="job")
+    for name, job in JOBS.items():
+        summary = inspect.getdoc(job).splitlines()[0]
+        _add_job_options(jobs.add_parser(name, help=summary, description=summary), job)
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command, in a new session unless one is given, and return the exit status."""
+    args = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("casepipe").setLevel(logging.INFO)
+    try:
+        args.action(spark or build_session(), args)
+    except Exception:
+        log.exception("the command failed")
+        return 1
+    return 0

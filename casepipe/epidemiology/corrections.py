@@ -10,8 +10,8 @@ from pyspark.sql.types import StructField
 
 from casepipe.functions.cases import case_count
 from casepipe.functions.codes import department
-from casepipe.functions.curves import deconvolve
 from casepipe.functions.dates import days_between, utc_date, utc_midnight
+from casepipe.functions.in_task import deconvolve
 from casepipe.functions.measures import ratio
 from casepipe.operators.calendar import fill_gaps, first_day, last_day, map_series
 from casepipe.schemas import DOUBLE

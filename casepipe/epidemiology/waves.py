@@ -8,7 +8,7 @@ from pyspark.sql.types import StructField
 
 from casepipe.functions.cases import case_count, dated, death_count
 from casepipe.functions.codes import municipality
-from casepipe.functions.curves import number_waves
+from casepipe.functions.in_task import number_waves
 from casepipe.functions.measures import totals
 from casepipe.operators.calendar import by_day, fill_gaps, map_series
 from casepipe.schemas import INT

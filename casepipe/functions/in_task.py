@@ -1,4 +1,4 @@
-"""Recurrences over one place's daily curve, which tasks run through `map_series`."""
+"""The few loops that Spark's expressions cannot state. Tasks run them on bounded arrays that Spark hands them."""
 
 import sys
 
@@ -48,3 +48,23 @@ def number_waves(level: np.ndarray, trough_share: float, min_root_drop: float) -
         elif value > peak:
             peak = trough = value
     return waves
+
+
+def local_roots(edges: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of a 2 x n array of edges, and for each the lowest-hashed node that these edges connect it to."""
+    hashes = edges.astype(np.uint64) + np.uint64(seed)
+    # The mixing steps of SplitMix64, which never map two numbers to the same hash.
+    for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        hashes = (hashes ^ (hashes >> np.uint64(shift))) * np.uint64(multiplier)
+    distinct, ranks = np.unique(hashes.ravel(), return_inverse=True)
+    nodes = np.empty(len(distinct), edges.dtype)
+    nodes[ranks] = edges.ravel()
+
+    root, apart = np.arange(len(nodes)), ranks.reshape(edges.shape)
+    while apart.size:
+        np.minimum.at(root, apart.max(axis=0), apart.min(axis=0))
+        while not np.array_equal(root, higher := root[root]):
+            root = higher
+        apart = root[apart]
+        apart = apart[:, apart[0] != apart[1]]
+    return nodes, nodes[root]

@@ -36,9 +36,16 @@ def published_percent(part: Column | str, whole: Column | str) -> Column:
     return F.round(ratio(part, whole) * 100, 2)
 
 
+def clamp(value: Column, lowest: float, highest: float) -> Column:
+    """A value, moved into a range if it lies outside."""
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+
+
+def constant_map(values: Mapping[str, float]) -> Column:
+    """A short, non-empty table of constants as a map."""
+    return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
+
+
 def lookup(key: Column, values: Mapping[str, float], default: float) -> Column:
     """The number that a short table of constants gives for a key, else `default`."""
-    if not values:
-        return F.lit(default)
-    table = F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
-    return F.coalesce(F.try_element_at(table, key), F.lit(default))
+    return F.coalesce(F.try_element_at(constant_map(values), key), F.lit(default)) if values else F.lit(default)

@@ -1,64 +1,87 @@
-"""The risk of death, from what is known when a case is registered."""
+"""The risk of death, from what is known when a case is registered.
+
+The model is a logistic regression on age and a few categories. It is saved as a small table of named terms and
+their coefficients, which people can read and which scoring turns into a plain column expression.
+"""
 
 import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casepipe.functions.cases import age_in_years, died
 from casepipe.functions.codes import department_code
 from casepipe.functions.dates import utc_midnight
+from casepipe.functions.measures import clamp, constant_map, lookup, total
 from casepipe.functions.text import tidy
-from casepipe.sources.workspace import materialized, write_table
+from casepipe.schemas import DOUBLE, TEXT, columns
+from casepipe.sources.workspace import cached, write_table
 
 log = logging.getLogger(__name__)
 
-# The ridge penalty in cases: it quiets small departments and sources, and fades as the data grow.
+MODEL = columns(term=TEXT, coefficient=DOUBLE)
+
+# The ridge penalty, in cases: it quiets small departments and sources, and fades as the data grow.
 PENALTY = 25.0
 
-_HASHED_FEATURES = 2**12
-_SMALLEST_RISK = 1e-9
+# A category gets a term only if it holds this share of the cases, which bounds the size of the model.
+MIN_TERM_SHARE = 0.001
+
+_INTERCEPT, _AGE = "intercept", "decades_over_50"
+_LARGEST_LOG_ODDS = 20
+
 
+def _age() -> Column:
+    return F.coalesce((age_in_years() - 50) / 10, F.lit(0.0))
 
-def _features() -> dict[str, Column]:
-    age = age_in_years()
-    return {
-        "decades_from_50": F.coalesce((age - 50) / 10, F.lit(0.0)),
-        "age_unknown": age.isNull().cast("double"),
+
+def _categories() -> dict[str, Column]:
+    """A case's term for each categorical feature, such as `sex=F`."""
+    values = {
+        "age_known": age_in_years().isNotNull().cast("string"),
         "sex": tidy("sexo"),
         "department": department_code(),
         "source": tidy("fuente_tipo_contagio"),
     }
-
-
-def _vectorized(rows: DataFrame) -> DataFrame:
-    """Hashing needs no vocabulary, so null and unseen values need no special care."""
-    return FeatureHasher(inputCols=list(_features()), outputCol="features", numFeatures=_HASHED_FEATURES).transform(rows)
+    return {name: F.concat_ws("=", F.lit(name), value) for name, value in values.items()}
 
 
 def train(cases: DataFrame, model_dir: str) -> None:
-    """Fit a logistic regression on the cases, and save it in place of any earlier model."""
-    cells = cases.withColumns(_features()).groupBy(*_features(), died().cast("double").alias("label")).count()
-    # One death and one survivor without features keep the fit defined when the cases lack either.
-    prior = cases.sparkSession.range(2).select(F.col("id").cast("double").alias("label"), F.lit(1).alias("count"))
-    with materialized(cells.unionByName(prior, allowMissingColumns=True)) as cells:
-        (all_cases,) = cells.agg(F.sum("count")).first()
-        regression = LogisticRegression(weightCol="count", regParam=PENALTY / all_cases, standardization=False)
-        regression.fit(_vectorized(cells)).write().overwrite().save(model_dir)
+    """Fit the model on the cases, and save it in place of any earlier one."""
+    categories = _categories()
+    keys = {**categories, "age": _age(), "label": died().cast("double")}
+    cells = cases.withColumns(keys).groupBy(*keys).count()
+    with cached(cells.select(F.array(*categories).alias("terms"), "age", "label", "count")) as cells:
+        coefficients = _fit(cells)
+    write_table(cases.sparkSession.tvf.explode(constant_map(coefficients)).toDF(*MODEL.names), model_dir)
+
+
+def _fit(cells: DataFrame) -> dict[str, float]:
+    (all_cases,) = cells.agg(total("count")).first()
+    per_term = cells.withColumn("term", F.explode("terms")).groupBy("term").agg(total("count").alias("rows"))
+    terms = sorted(row.term for row in per_term.where(F.col("rows") >= MIN_TERM_SHARE * all_cases).collect())
+    indicators = F.transform(F.lit(terms), lambda term: F.array_contains("terms", term).cast("double"))
+    # One death and one survivor without terms keep the fit defined when the cases lack either.
+    prior = cells.sparkSession.range(0, 2, 1, 1).select(F.array(), F.lit(0.0), F.col("id").cast("double"), F.lit(1))
+    examples = cells.union(prior).withColumn("features", array_to_vector(F.array_prepend(indicators, F.col("age"))))
+    regression = LogisticRegression(weightCol="count", regParam=PENALTY / (all_cases + 2), standardization=False)
+    model = regression.fit(examples)
+    return dict(zip([_INTERCEPT, _AGE, *terms], [model.intercept, *model.coefficients.toArray().tolist()], strict=True))
 
 
 def score(cases: DataFrame, model_dir: str) -> DataFrame:
     """Each case's `risk` under the saved model, strictly between 0 and 1, and whether it `died`."""
-    prepared = cases.withColumns({**_features(), "died": died()})
-    scored = LogisticRegressionModel.load(model_dir).transform(_vectorized(prepared))
-    risk = F.least(F.greatest(vector_to_array("probability")[1], F.lit(_SMALLEST_RISK)), F.lit(1 - _SMALLEST_RISK))
-    return scored.select("id_de_caso", "died", risk.alias("risk"))
+    model = dict(cases.sparkSession.read.schema(MODEL).parquet(model_dir).collect())
+    log_odds = model[_INTERCEPT] + model[_AGE] * _age()
+    for feature, term in _categories().items():
+        log_odds += lookup(term, {name: value for name, value in model.items() if name.startswith(feature)}, 0.0)
+    risk = 1 / (1 + F.exp(-clamp(log_odds, -_LARGEST_LOG_ODDS, _LARGEST_LOG_ODDS)))
+    return cases.select("id_de_caso", died().alias("died"), risk.alias("risk"))
 
 
 @dataclass(frozen=True)

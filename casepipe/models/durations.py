@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from casepipe.functions.cases import age_band
 from casepipe.functions.codes import department_code
 from casepipe.functions.dates import days_between, utc_date, utc_midnight
+from casepipe.functions.measures import clamp
 from casepipe.functions.text import tidy
 from casepipe.models.evaluation import Predictions, measure_accuracy
 from casepipe.models.median_model import MedianModel
@@ -46,7 +47,7 @@ def impute_onsets(cases: DataFrame, cutoff: date) -> Predictions:
     usable = cases.where(delay.between(0, LONGEST_ONSET_DELAY))
     is_earlier = F.col("fecha_diagnostico") < utc_midnight(cutoff)
     model = MedianModel.fit(usable.where(is_earlier), features, delay)
-    predicted_delay = F.least(F.greatest(model.predict(features), F.lit(0)), F.lit(LONGEST_ONSET_DELAY))
+    predicted_delay = clamp(model.predict(features), 0, LONGEST_ONSET_DELAY)
     dates = cases.where(F.isnotnull("fecha_diagnostico")).select(
         "id_de_caso",
         utc_date("fecha_diagnostico").alias("diagnosis_date"),

@@ -1,69 +1,69 @@
-"""Connected components by repeated contraction.
+"""Connected components by repeated local contraction.
 
-Each pass merges every node into a nearby one, chosen by a hash, and keeps only the edges between different
-merged nodes (after Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020). The graph
-shrinks by a constant factor per pass, so a chain of any length takes logarithmically many passes and the total
-work is a small multiple of the first. A node's neighbours are only ever aggregated, never gathered.
+In each pass, every task solves its edges in chunks of bounded size and names a root for each node. A node that
+got different roots in different chunks links those roots, and these links are the next pass's graph. Roots are
+chosen by a hash, so the graph shrinks by a constant factor per pass even along a chain, and by far more where
+related edges lie together.
 """
 
-from contextlib import ExitStack
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casepipe.sources.workspace import materialize, materialized
+from casepipe.functions.in_task import local_roots
+from casepipe.operators.lookup import broadcast_if_small
+from casepipe.sources.workspace import materialize
 
+EDGES_PER_CHUNK = 1_000_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the nodes of an undirected graph with columns `a` and `b`.
 
-    Returns `node` and `component` for every node that has an edge to another. The label is one of the component's
-    nodes, not necessarily the smallest.
-    """
-    with ExitStack() as scratch:
-
-        def stored(frame: DataFrame) -> DataFrame:
-            return scratch.enter_context(materialized(frame))
-
-        merges = []
-        while not (edges := stored(_proper_edges(edges))).isEmpty():
-            seed = len(merges)
-            merges.append(_merge_targets(stored(_lowest_neighbours(edges, seed)), seed))
-            edges = _rename(_rename(edges, "a", merges[-1]), "b", merges[-1])
-        if not merges:
-            return edges.limit(0).toDF("node", "component")
-        labels = merges.pop()
-        for earlier in reversed(merges):
-            labels = _rename(earlier, "component", labels)
-        return materialize(labels)
-
-
-def _proper_edges(edges: DataFrame) -> DataFrame:
-    """Each edge once, without loops."""
-    return edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def _priority(node: str, seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), node)
+def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
+    """Label the nodes of an undirected graph whose edges join the whole numbers `a` and `b`.
 
-
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node with its `first` choice: the neighbour that hashes lowest."""
-    both_ways = edges.toDF("node", "first").union(edges.select("b", "a"))
-    return both_ways.groupBy("node").agg(F.min_by("first", _priority("first", seed)).alias("first"))
-
-
-def _merge_targets(choices: DataFrame, seed: int) -> DataFrame:
-    """Send each node to its choice or to its choice's choice, whichever hashes lower.
-
-    Looking two steps ahead collapses any star in a single pass.
+    Edges with the same value in a third column, `near`, are solved together where they fit. It only affects the
+    speed. Returns `node` and `component` for every node that has an edge to another; the label is one of the
+    component's nodes, not necessarily the smallest.
     """
-    two_steps = choices.join(choices.toDF("first", "second"), "first")
-    lower = F.when(_priority("second", seed) < _priority("first", seed), F.col("second")).otherwise(F.col("first"))
-    return two_steps.select("node", lower.alias("component"))
-
-
-def _rename(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in `column` by their labels, where they have one."""
-    joined = rows.join(labels.toDF(column, "_label"), column, "left")
-    return joined.withColumn(column, F.coalesce("_label", column)).select(rows.columns)
+    return _solve(edges.where("a != b"), edges_per_chunk, depth=0)
+
+
+def _solve(edges: DataFrame, edges_per_chunk: int, depth: int) -> DataFrame:
+    # A node has at most one root per chunk, however many edges it has.
+    rooted = materialize(
+        _contract(edges, edges_per_chunk, seed=depth).groupBy("node").agg(F.collect_set("root").alias("roots"))
+    )
+    labels = rooted.select("node", F.array_min("roots").alias("component"))
+    torn = rooted.where(F.size("roots") > 1)
+    if torn.isEmpty():
+        return labels
+    links = torn.select(F.array_min("roots").alias("a"), F.explode("roots").alias("b")).where("a != b").distinct()
+    at_both_ends = links.withColumn("near", F.explode(F.array("a", "b")))
+    merged = materialize(_solve(at_both_ends, edges_per_chunk, depth + 1)).toDF("component", "merged")
+    relabelled = labels.join(broadcast_if_small(merged), "component", "left")
+    return relabelled.select("node", F.coalesce("merged", "component").alias("component"))
+
+
+def _contract(edges: DataFrame, edges_per_chunk: int, seed: int) -> DataFrame:
+    """Each `node` with its `root`, once for every chunk that it occurs in."""
+
+    def solve(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        ends = np.stack([column.to_numpy() for column in pa.Table.from_batches(batches).columns])
+        return pa.record_batch(list(local_roots(ends, seed)), names=["node", "root"])
+
+    def solve_in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = []
+        for batch in batches:
+            chunk.append(batch)
+            if sum(map(len, chunk)) >= edges_per_chunk:
+                yield solve(chunk)
+                chunk = []
+        if chunk:
+            yield solve(chunk)
+
+    # The full order makes a retried task form the same chunks, and so agree with what its first attempt sent on.
+    clustered = edges.hint("rebalance", "near").sortWithinPartitions("near", "a", "b")
+    ends = clustered.select(F.col("a").cast("long"), F.col("b").cast("long"))
+    return ends.mapInArrow(solve_in_chunks, "node long, root long")

@@ -22,12 +22,18 @@ def _row_bytes(schema: StructType) -> Column:
     return reduce(add, variable, F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(schema)).cast("long"))
 
 
-def broadcast_if_small(side: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Measure one side of a join, and mark it for broadcast if it is within the limit.
+def is_small(side: DataFrame) -> bool:
+    """Whether the rows fit the broadcast limit in memory; the size of compressed files would understate them.
 
-    A larger side is joined through a shuffle, in which adaptive execution splits the other side's hot keys. The
-    size is that of the rows in memory, since compressed files understate it. Measuring runs `side` once, so
-    materialize it first if it is expensive.
+    Measuring runs `side` once, so materialize it first if it is expensive.
     """
     (size,) = side.agg(F.sum(_row_bytes(side.schema))).first()
-    return F.broadcast(side) if (size or 0) <= limit_bytes else side.hint("merge")
+    return (size or 0) <= BROADCAST_LIMIT_BYTES
+
+
+def broadcast_if_small(side: DataFrame) -> DataFrame:
+    """Mark one side of a join for broadcast if it `is_small`.
+
+    A larger side is joined through a shuffle, in which adaptive execution splits the other side's hot keys.
+    """
+    return F.broadcast(side) if is_small(side) else side.hint("merge")

@@ -34,6 +34,13 @@ def land_cases_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     return land_cases(CSV_RECORDS.read(spark, data_dir), f"{_zones(spark, output_dir).raw}/downloads").cases
 
 
+def csv_landing_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Land cases and population as CSV, and show where reading them without a schema would change a column's type."""
+    zones = _zones(spark, output_dir)
+    zones.land(cases=CASES.read(spark, data_dir), population=POPULATION.read(spark, data_dir))
+    return zones.describe_raw(spark, "cases").union(zones.describe_raw(spark, "population"))
+
+
 def trusted_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every case with its department's population and its day of publication, without storing anything."""
     return trusted_rows(CASES.read(spark, data_dir), POPULATION.read(spark, data_dir))

@@ -14,8 +14,7 @@ from casepipe.sources.workspace import materialize, materialized
 
 log = logging.getLogger(__name__)
 
-# About 128 MB of trusted rows in Parquet.
-ROWS_PER_FILE = 8_000_000
+ROWS_PER_FILE = 1_000_000
 
 
 def partition_census(rows: DataFrame, **conditions: Column) -> DataFrame:
@@ -39,22 +38,26 @@ def side_by_side(first: DataFrame, *others: DataFrame) -> DataFrame:
 
 
 def compact(table: DayTable, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Rewrite the days that have more files than their rows need, and return the `file_census` from before.
+    """Rewrite the days that have at least twice the files that they need, and return the `file_census` from before.
 
-    Each new file is written by its own task, so a huge day is not funnelled through one.
+    A day's new files are spread over the tasks, so a huge day is not funnelled through one.
     """
     table.recover()
     stored = table.read()
     before = materialize(file_census(stored))
     wanted = F.col("wanted_files")
-    fragmented = before.withColumn("wanted_files", F.ceil(F.col("rows") / rows_per_file)).where(wanted < F.col("files"))
-    files_by_day = dict(fragmented.select(partition_day(), wanted).collect())
+    fragmented = (
+        before.withColumn("wanted_files", F.ceil(F.col("rows") / rows_per_file))
+        .where(F.col("files") >= 2 * wanted)
+        .select(partition_day().alias("day"), wanted)
+    )
+    files_by_day = dict(fragmented.collect())
     tasks = max([int(table.spark.conf.get("spark.sql.shuffle.partitions")), *files_by_day.values()])
 
     def arrange(rows: DataFrame) -> DataFrame:
         # The input split spreads even the copies of one row, and is the same when a task is retried.
         spread = rows.withColumn("spread", F.xxhash64("id_de_caso", F.spark_partition_id()))
-        planned = spread.join(broadcast_if_small(fragmented.select(partition_day().alias("day"), wanted)), _same_day())
+        planned = spread.join(broadcast_if_small(fragmented), partition_day().eqNullSafe(F.col("day")))
         return planned.repartition(tasks, *DAY_COLUMNS, F.pmod("spread", wanted)).select(rows.columns)
 
     table.replace_days(files_by_day, stored.where(on_days(files_by_day)), arrange)
@@ -62,10 +65,6 @@ def compact(table: DayTable, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     return before
 
 
-def _same_day() -> Column:
-    return partition_day().eqNullSafe(F.col("day"))
-
-
 def reload_changed_days(table: DayTable, winners: DataFrame, to_rows: Callable[[DataFrame], DataFrame]) -> set[Day]:
     """Apply winning revisions to the table, rewriting only the days whose rows change. Returns those days.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casepipe.functions.csv_text import is_decimal, parse_integer, parse_iso_timestamp, without_byte_order_mark
+from casepipe.functions.csv_text import is_decimal, parse_iso_timestamp, without_byte_order_mark
 from casepipe.functions.measures import total
 from casepipe.operators.lookup import broadcast_if_small
 from casepipe.schemas import CASE_COLUMNS
@@ -52,9 +52,10 @@ def _fitting_types(field: Column) -> Column:
     def bits(*names: str) -> int:
         return sum(_TYPE_BITS[name] for name in names)
 
+    whole_number = F.when(~field.contains("."), field.try_cast("bigint"))
     as_number = (
-        F.when(parse_integer(field, "int").isNotNull(), bits("int", "bigint", "double"))
-        .when(parse_integer(field, "bigint").isNotNull(), bits("bigint", "double"))
+        F.when(whole_number.between(-(2**31), 2**31 - 1), bits("int", "bigint", "double"))
+        .when(whole_number.isNotNull(), bits("bigint", "double"))
         .otherwise(bits("double"))
     )
     is_timestamp = parse_iso_timestamp(field).isNotNull()

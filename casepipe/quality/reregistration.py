@@ -14,6 +14,7 @@ from casepipe.sources.workspace import materialize, materialized
 
 _PERSON = ("ciudad_municipio", "sexo", "edad", "unidad_medida")
 _DATES = ("fecha_inicio_sintomas", "fecha_de_notificaci_n", "fecha_diagnostico")
+_SIGNATURE = (*_PERSON, *_DATES)
 
 
 def same_patient_groups(cases: DataFrame) -> DataFrame:
@@ -25,30 +26,38 @@ def same_patient_groups(cases: DataFrame) -> DataFrame:
     Rows that all match each other are linked to their smallest number instead of pairwise, which gives the same
     groups from a linear number of links.
     """
-    signatures = (
-        cases.select(
-            "id_de_caso",
-            municipality(),
-            tidy("sexo").alias("sexo"),
-            "edad",
-            "unidad_medida",
-            *(utc_date(name).alias(name) for name in _DATES),
-        )
-        .dropna(subset=_PERSON)
+    rows = (
+        cases.dropna(subset=_PERSON)
         .dropna(thresh=2, subset=_DATES)
+        .withColumns({"ciudad_municipio": municipality(), "sexo": tidy("sexo"), **{n: utc_date(n) for n in _DATES}})
     )
-    distinct = signatures.groupBy(*_PERSON, *_DATES).agg(
+    signatures = rows.groupBy(*_SIGNATURE).agg(
         F.min("id_de_caso").alias("first_id"), (F.min("id_de_caso") < F.max("id_de_caso")).alias("is_shared")
     )
-    with materialized(distinct) as distinct:
-        shared = broadcast_if_small(distinct.where("is_shared"))
-        within = signatures.join(shared, [*_PERSON, *_DATES]).select("id_de_caso", "first_id")
-        members = connected_components(within.union(_links_between(distinct)).toDF("a", "b"))
+    with materialized(signatures) as signatures:
+        members = connected_components(_links_within(rows, signatures).union(_links_between(signatures)))
     groups = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     described = members.join(broadcast_if_small(materialize(groups)), "component")
     return described.select(F.col("node").alias("id_de_caso"), "group_id", "group_size")
 
 
+def _with_sort_key(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """Add a hash of the key. Put in front of the key, it lets sorting compare one number instead of seven columns."""
+    return rows.withColumn("sort_key", F.xxhash64(*key))
+
+
+def _edges(links: DataFrame, one: str, other: str) -> DataFrame:
+    return links.select(F.col(one).alias("a"), F.col(other).alias("b"), F.xxhash64(*_PERSON).alias("near"))
+
+
+def _links_within(rows: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Link rows that agree in everything, a missing date included, to the smallest number among them."""
+    own = _with_sort_key(rows, _SIGNATURE).alias("own")
+    shared = broadcast_if_small(_with_sort_key(signatures.where("is_shared"), _SIGNATURE)).alias("shared")
+    agree = [F.col(f"own.{name}").eqNullSafe(F.col(f"shared.{name}")) for name in ("sort_key", *_SIGNATURE)]
+    return _edges(own.join(shared, agree).select("own.*", "first_id"), "id_de_caso", "first_id")
+
+
 def _links_between(signatures: DataFrame) -> DataFrame:
     """Link different signatures that share two dates. Only the third date varies, so the calendar bounds a window."""
     date_pairs = F.array(
@@ -57,5 +66,7 @@ def _links_between(signatures: DataFrame) -> DataFrame:
             for pair, (one, other) in enumerate(combinations(_DATES, 2))
         )
     )
+    block = (*_PERSON, "pair", "one", "other")
     blocks = signatures.select("first_id", *_PERSON, F.inline(date_pairs)).dropna(subset=["one", "other"])
-    return blocks.select("first_id", F.min("first_id").over(Window.partitionBy("one", "other", "pair", *_PERSON)))
+    smallest = F.min("first_id").over(Window.partitionBy("sort_key", *block))
+    return _edges(_with_sort_key(blocks, block).withColumn("smallest", smallest), "first_id", "smallest")

@@ -1,10 +1,73 @@
 """Downloaded CSV files as a table of records: `file_id`, `record_no` (0 is the header) and `record_text`."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casepipe.functions.csv_text import split_record, unescape, without_byte_order_mark
+from casepipe.functions.csv_text import split_record, starts_or_ends_line_break, unescape, without_byte_order_mark
+from casepipe.operators.key_order import KeyOrder
+from casepipe.operators.lookup import broadcast_if_small
 from casepipe.operators.ranking import top_per_key
+from casepipe.sources.workspace import materialize
+
+# Quotes further apart than this are taken for damage, and the lines between them stay records of their own.
+MOST_LINES_PER_RECORD = 1_000
+
+
+def read_downloads(spark: SparkSession, path: str) -> DataFrame:
+    """The records of the CSV files at `path`, each with its `file_path`. `record_no` is the line that it starts on.
+
+    Unlike Spark's multi-line CSV reader, this splits a large file between tasks. Only the few lines that belong to
+    a record with quoted line breaks are shuffled.
+    """
+    lines = _numbered_lines(spark, path)
+    placed = lines.join(broadcast_if_small(materialize(_shared_records(lines))), "line_id", "left")
+    same_record = ["file_path", "file_id"]
+    single = placed.where(F.isnull("record_id")).select(*same_record, F.col("line_id").alias("record_id"), "text")
+    in_order = F.sort_array(F.collect_list(F.struct("line_id", "text")))
+    joined = (
+        placed.where(F.isnotnull("record_id"))
+        .groupBy(*same_record, "record_id")
+        .agg(F.array_join(in_order["text"], "\n").alias("text"))
+    )
+    return single.union(joined).select(
+        "record_id",
+        "file_id",
+        (F.col("record_id") - F.col("file_id")).cast("int").alias("record_no"),
+        F.regexp_replace("text", r"\r\z", "").alias("record_text"),
+        "file_path",
+    )
+
+
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """All lines, numbered through as `line_id` in the order of their files. A file's id is that of its first line."""
+    split = ["file_path", "file_block_start"]
+    lines = materialize(
+        spark.read.text(path, lineSep="\n").select(
+            F.col("value").alias("text"),
+            *(f"_metadata.{name}" for name in split),
+            F.monotonically_increasing_id().alias("read_order"),
+        )
+    )
+    earlier_splits = Window.orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)
+    splits = (
+        lines.groupBy(*split)
+        .agg(F.count("*").alias("lines"), F.min("read_order").alias("first_read"))
+        .withColumn("first_id", F.coalesce(F.sum("lines").over(earlier_splits), F.lit(0)))
+        .withColumn("file_id", F.min("first_id").over(Window.partitionBy("file_path")))
+    )
+    line_id = F.col("first_id") + (F.col("read_order") - F.col("first_read"))
+    numbered = lines.join(broadcast_if_small(materialize(splits)), split)
+    return numbered.select("file_path", "file_id", line_id.alias("line_id"), "text")
+
+
+def _shared_records(lines: DataFrame) -> DataFrame:
+    """The lines of records that span several, each with the id of its record's first line as `record_id`."""
+    borders = materialize(lines.where(starts_or_ends_line_break(F.col("text"))).select("file_id", "line_id"))
+    paired = KeyOrder(borders, "file_id", ["line_id"]).with_neighbours(borders, F.col("line_id"))
+    opens = F.col("position").bitwiseAND(1) == 1
+    return paired.where(opens & (F.col("following") - F.col("line_id") < MOST_LINES_PER_RECORD)).select(
+        F.col("line_id").alias("record_id"), F.explode(F.sequence("line_id", "following")).alias("line_id")
+    )
 
 
 def file_headers(records: DataFrame) -> DataFrame:

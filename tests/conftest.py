@@ -1,5 +1,6 @@
 import os
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import SparkSession
@@ -45,3 +46,10 @@ def awkward_data(tmp_path_factory):
 def empty_data(tmp_path_factory):
     """A folder of tables without rows."""
     return awkward_tables.write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def database_url(spark):
+    """A new database of the embedded Derby that ships with Spark: in this process's memory, without server or port."""
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return f"jdbc:derby:memory:{uuid4().hex};create=true"

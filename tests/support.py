@@ -1,13 +1,15 @@
 """Building small inputs and comparing results."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,6 +18,10 @@ from casepipe.definitions import sql_definition
 
 day = date.fromisoformat
 
+DEPARTMENT_SQL = r"regexp_replace(trim(departamento, ' '), '^([0-9])$', '0\1')"
+MUNICIPALITY_SQL = r"regexp_replace(trim(ciudad_municipio, ' '), '^([0-9]{4})$', '0\1')"
+PRINCIPAL_DATE_SQL = "coalesce(fecha_diagnostico, fecha_reporte_web)::DATE"
+
 
 def instant(text: str) -> datetime:
     """A UTC timestamp from ISO text."""
@@ -103,10 +109,47 @@ def assert_matches_definition(spark: SparkSession, job: Callable, data_dir: str)
 def executed_plan(result: DataFrame) -> str:
     """Run a DataFrame and return the physical plan that it ended up with."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+    lines, skipped_depth = [], None
+    for line in result._jdf.queryExecution().executedPlan().toString().splitlines():
+        depth = len(line) - len(line.lstrip(" :"))
+        if skipped_depth is None or depth <= skipped_depth:
+            skipped_depth = depth if "== Initial Plan ==" in line else None
+            lines.append(line)
+    return "\n".join(lines)
 
 
 def data_files(folder: Path) -> set[str]:
     """The Parquet files below a folder that readers see, as relative paths."""
     relative = (path.relative_to(folder) for path in folder.rglob("*.parquet"))
     return {str(path) for path in relative if not path.parts[0].startswith(("_", "."))}
+
+
+@contextmanager
+def settings(spark: SparkSession, changes: dict) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in changes}
+    for key, value in changes.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def failing_where(result: DataFrame, condition: Column, column: str) -> DataFrame:
+    """The same rows, except that computing `column` fails with "stopped by the test" where the condition holds."""
+    return result.withColumn(column, F.when(condition, F.raise_error("stopped by the test")).otherwise(F.col(column)))
+
+
+def stop_here(*_args, **_options):
+    """A stand-in for any step, which stops the job at that step."""
+    raise RuntimeError("stopped by the test")
+
+
+def stopped():
+    """Expect a block to fail through `failing_where` or `stop_here`."""
+    return pytest.raises(Exception, match="stopped by the test")
