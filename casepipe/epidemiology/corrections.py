@@ -1,18 +1,18 @@
-"""Seeing through reporting delays: diagnoses that are not yet published, and when symptoms really began."""
+"""Seeing through delays: diagnoses not yet published, deaths still to come, and when symptoms really began."""
 
 from datetime import date, timedelta
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from casepipe.functions.cases import case_count
+from casepipe.functions.cases import case_count, death_count, died
 from casepipe.functions.codes import department
-from casepipe.functions.dates import days_between, utc_date, utc_midnight
+from casepipe.functions.dates import EPOCH, days_between, month_label, month_start, utc_date, utc_midnight
 from casepipe.functions.in_task import deconvolve
-from casepipe.functions.measures import ratio
+from casepipe.functions.measures import rate, ratio
 from casepipe.operators.calendar import fill_gaps, first_day, last_day, map_series
 from casepipe.schemas import DOUBLE
 
@@ -23,28 +23,62 @@ def _delay_counts(delays: DataFrame, longest: int) -> np.ndarray:
     return np.array([counted.get(delay, 0) for delay in range(longest + 1)])
 
 
+def _share_within(delays: DataFrame, days: Column, longest: int) -> Column:
+    """The share of the rows whose `delay` is at most `days`, longer delays counting as `longest`. Null without rows."""
+    counts = _delay_counts(delays.select(F.least("delay", F.lit(longest)).alias("delay")), longest)
+    return ratio(F.get(F.lit(counts.cumsum()), F.least(days, F.lit(longest))), F.lit(int(counts.sum())))
+
+
+def _today(cases: DataFrame) -> date:
+    """The last day of publication as a constant, so that filters on it reach the scan."""
+    return cases.agg(utc_date(F.max("fecha_reporte_web"))).first()[0] or EPOCH
+
+
 def nowcast(cases: DataFrame, recent_days: int = 28, mature_days: int = 60) -> DataFrame:
     """Each department's diagnoses of the last `recent_days`, scaled up by how complete such a day usually is by now.
 
     Completeness is learned from the diagnoses at least `mature_days` before the last publication.
     """
-    today = cases.agg(utc_date(F.max("fecha_reporte_web"))).first()[0] or date.today()
-    published = cases.withColumn("delay", days_between("fecha_diagnostico", "fecha_reporte_web")).where("delay >= 0")
-    diagnosed = F.col("fecha_diagnostico")
-
+    today, diagnosed = _today(cases), F.col("fecha_diagnostico")
+    published = cases.withColumn("delay", days_between(diagnosed, "fecha_reporte_web")).where("delay >= 0")
     mature = published.where(diagnosed < utc_midnight(today - timedelta(mature_days - 1)))
-    counts = _delay_counts(mature.select(F.least("delay", F.lit(recent_days)).alias("delay")), recent_days)
-    known_by_now = F.get(F.lit(counts.cumsum().tolist()), F.datediff(F.lit(today), "fecha"))
-
     return (
         published.where(diagnosed >= utc_midnight(today - timedelta(recent_days - 1)))
         .groupBy(department(), utc_date(diagnosed).alias("fecha"))
         .agg(case_count("reported_cases"))
-        .withColumn("completeness", ratio(known_by_now, F.lit(int(counts.sum()))))
+        .withColumn("completeness", _share_within(mature, F.datediff(F.lit(today), "fecha"), recent_days))
         .withColumn("expected_cases", ratio("reported_cases", "completeness"))
     )
 
 
+def adjusted_fatality(cases: DataFrame, mature_days: int = 90) -> DataFrame:
+    """Fatality by department and month of diagnosis, as counted and as corrected for deaths that are still to come.
+
+    Recent cases have had little time to die, so plain fatality always seems to fall. In `resolved_cases` a case
+    counts only with the share of deaths that occur within the days since its diagnosis (Nishiura et al., 2009).
+    That share is learned from the cases diagnosed at least `mature_days` before the last publication.
+    """
+    today, diagnosed = _today(cases), F.col("fecha_diagnostico")
+    mature_deaths = (
+        cases.where(died() & (diagnosed < utc_midnight(today - timedelta(mature_days - 1))))
+        .withColumn("delay", days_between(diagnosed, "fecha_muerte"))
+        .where("delay >= 0")
+    )
+    resolved = _share_within(mature_deaths, F.datediff(F.lit(today), utc_date(diagnosed)), mature_days)
+    return (
+        cases.where(diagnosed < utc_midnight(today + timedelta(1)))
+        .groupBy(month_start(utc_date(diagnosed)).alias("anio_mes"), department())
+        .agg(case_count(), death_count(), F.sum(resolved).alias("resolved_cases"))
+        .withColumns(
+            {
+                "anio_mes": month_label("anio_mes"),
+                "fatality_pct": rate("fallecidos", "casos_totales", per=100),
+                "adjusted_fatality_pct": rate("fallecidos", "resolved_cases", per=100),
+            }
+        )
+    )
+
+
 def onset_curves(
     cases: DataFrame, longest_delay: int = 30, iterations: int = 20, unsettled_days: int = 14
 ) -> DataFrame:

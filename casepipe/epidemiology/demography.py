@@ -25,7 +25,7 @@ def age_pyramid(cases: DataFrame) -> DataFrame:
 
 
 def standardized_mortality_ratios(cases: DataFrame) -> DataFrame:
-    """Each municipality's deaths against those expected if its cases died at the national rate for their age and sex."""
+    """Each municipality's deaths against those that the national rates for its cases' age and sex would give."""
     cells = cases.groupBy(municipality(), *_stratum()).agg(case_count(), death_count())
     nationwide = Window.partitionBy("age_band", "sexo")
     national_rate = F.sum("fallecidos").over(nationwide) / F.sum("casos_totales").over(nationwide)

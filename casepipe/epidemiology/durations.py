@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casepipe.functions.cases import last_publication
 from casepipe.functions.codes import department
 from casepipe.functions.dates import days_between, month_label, month_start, utc_date
 from casepipe.operators.quantiles import Distribution
@@ -65,11 +66,10 @@ def recovery_incidence(cases: DataFrame) -> DataFrame:
     This is the Aalen-Johansen estimate. Death competes with recovery, and open cases count as at risk until the
     last publication.
     """
-    last_publication = cases.agg(F.max("fecha_reporte_web")).scalar()
     is_death, has_recovery = F.isnotnull("fecha_muerte"), F.isnotnull("fecha_recuperado")
-    ended = F.coalesce("fecha_muerte", "fecha_recuperado", last_publication)
+    ended = F.coalesce(utc_date(F.coalesce("fecha_muerte", "fecha_recuperado")), last_publication(cases))
     endings = (
-        cases.withColumn("day", days_between("fecha_diagnostico", ended))
+        cases.withColumn("day", F.datediff(ended, utc_date("fecha_diagnostico")))
         .where(F.col("day") >= 0)
         .groupBy(department(), "day")
         .agg(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casepipe.dimensions import beds_by_name
-from casepipe.functions.cases import AT_HOME, DIED, IN_HOSPITAL, IN_INTENSIVE_CARE, case_count, dated
+from casepipe.functions.cases import AT_HOME, DIED, IN_HOSPITAL, IN_INTENSIVE_CARE, case_count, dated, outcome_date
 from casepipe.functions.codes import department, municipality
 from casepipe.functions.dates import utc_date, week_start
 from casepipe.functions.measures import rate, total
@@ -32,8 +32,7 @@ def weekly_care_settings(cases: DataFrame) -> DataFrame:
 
 def _illnesses(cases: DataFrame, assumed_days: int) -> DataFrame:
     """The dated cases with `closed_on`, the first day on which they are no longer ill."""
-    outcome = utc_date(F.least("fecha_muerte", "fecha_recuperado"))
-    return dated(cases).withColumn("closed_on", F.coalesce(outcome, F.date_add("fecha", assumed_days)))
+    return dated(cases).withColumn("closed_on", F.coalesce(outcome_date(), F.date_add("fecha", assumed_days)))
 
 
 def active_cases(cases: DataFrame, assumed_days: int = ASSUMED_ILLNESS_DAYS) -> DataFrame:
@@ -53,7 +52,8 @@ def intensive_care_overloads(
 ) -> DataFrame:
     """The unbroken periods in which a municipality had more intensive-care cases than intensive-care beds."""
     stays = _illnesses(cases.where(tidy("ubicacion") == IN_INTENSIVE_CARE), assumed_days)
-    need = open_intervals(stays.withColumn("name_key", name_key("ciudad_municipio_nom")), "name_key", "fecha", "closed_on")
+    named = stays.withColumn("name_key", name_key("ciudad_municipio_nom"))
+    need = open_intervals(named, "name_key", "fecha", "closed_on")
     beds = beds_by_name(capacity).where(F.col("camas_uci") >= 0)
     shortfall = F.col("open") - F.col("camas_uci")
     overloaded = need.join(beds, "name_key").where(shortfall > 0)

@@ -4,7 +4,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casepipe.epidemiology import corrections, demography, durations, hospitals, signals, territory, trends, waves
+from casepipe.epidemiology import (
+    corrections,
+    demography,
+    durations,
+    hospitals,
+    hotspots,
+    signals,
+    territory,
+    trends,
+    waves,
+)
 from casepipe.epidemiology.hospitals import ASSUMED_ILLNESS_DAYS
 from casepipe.sources.tables import CAPACITY, CAPACITY_UPDATES, CASES, POPULATION
 
@@ -89,6 +99,11 @@ def outbreak_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.case_spikes(CASES.read(spark, data_dir))
 
 
+def space_time_clusters(spark: SparkSession, data_dir: str, longest_weeks: int = 8) -> DataFrame:
+    """The weeks in which a municipality had far more cases than its share of the national curve explains."""
+    return hotspots.strongest_clusters(CASES.read(spark, data_dir), longest_weeks)
+
+
 def reproduction_number(
     spark: SparkSession, data_dir: str, serial_interval: Sequence[float] = signals.SERIAL_INTERVAL
 ) -> DataFrame:
@@ -101,6 +116,11 @@ def nowcast_recent_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.nowcast(CASES.read(spark, data_dir))
 
 
+def delay_adjusted_fatality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fatality by department and month, corrected for recent cases whose outcome cannot be known yet."""
+    return corrections.adjusted_fatality(CASES.read(spark, data_dir))
+
+
 def backproject_onsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's curve of symptom onsets, reconstructed from its diagnoses."""
     return corrections.onset_curves(CASES.read(spark, data_dir))

@@ -12,7 +12,8 @@ WITH dated AS (
     FROM admissions a
     LEFT JOIN capacity c ON name_key = translate(upper(trim(c.municipio, ' ')), 'ÁÉÍÓÚÜÑ', 'AEIOUUN')
     LEFT JOIN capacity_updates u ON u.id_municipio = c.id_municipio AND u.updated_at::DATE <= fecha
-    QUALIFY row_number() OVER (PARTITION BY name_key, fecha, c.id_municipio ORDER BY updated_at DESC, update_id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY name_key, fecha, c.id_municipio
+                               ORDER BY updated_at DESC, update_id DESC) = 1
 )
 SELECT name_key, fecha, hospital_cases, max(beds) AS camas,
        CASE WHEN camas > 0 THEN 100 * hospital_cases / camas END AS cases_per_100_beds

@@ -8,7 +8,8 @@ WITH dated AS (
 ), daily AS (
     SELECT departamento, fecha, count(*) AS n FROM dated GROUP BY ALL
 ), calendar AS (
-    SELECT departamento, unnest(generate_series(min(fecha), (SELECT max(fecha) FROM daily), INTERVAL 1 DAY))::DATE AS day
+    SELECT departamento,
+           unnest(generate_series(min(fecha), (SELECT max(fecha) FROM daily), INTERVAL 1 DAY))::DATE AS day
     FROM daily
     GROUP BY departamento
 )

@@ -83,7 +83,8 @@ def death_lag_correlations(cases: DataFrame, longest_lag: int = 35) -> DataFrame
     coded = cases.withColumn("departamento", department())
     daily = materialize(_daily_events(coded, ["departamento"], {"cases": F.col("fecha"), "deaths": _death_date()}))
     first, last = first_day(daily, "cases"), last_day(daily, "cases")
-    series = fill_gaps(daily.where(F.col("fecha").between(first, last)), "departamento", ["cases", "deaths"], first, last)
+    in_calendar = daily.where(F.col("fecha").between(first, last))
+    series = fill_gaps(in_calendar, "departamento", ["cases", "deaths"], first, last)
     coming_deaths = F.collect_list("deaths").over(by_day("departamento").rowsBetween(Window.currentRow, longest_lag))
     paired = (
         series.withColumn("coming_deaths", coming_deaths)

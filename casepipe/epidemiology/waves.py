@@ -32,6 +32,8 @@ def municipality_waves(
         .groupBy(municipality(), "fecha")
         .agg(case_count(), death_count())
     )
+    # The counts are few but the work on them is not, so adaptive execution must not merge them into one task.
+    daily = daily.repartition(cases.sparkSession.sparkContext.defaultParallelism, "ciudad_municipio")
     nearby = by_day("ciudad_municipio").rowsBetween(-reach_days, reach_days)
     smoothed = (
         fill_gaps(daily, "ciudad_municipio", counts)

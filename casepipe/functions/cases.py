@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from casepipe.functions.dates import utc_date
 
-# Status values of the source: a death in `estado`, a recovery in `recuperado`.
+# Status values of the source: a death in `estado`; a recovery and an open case in `recuperado`.
 DIED = "FALLECIDO"
 RECOVERED = "RECUPERADO"
+ACTIVE = "ACTIVO"
 
 # Places of care in `ubicacion`.
 AT_HOME = "CASA"
@@ -41,6 +42,16 @@ def dated(cases: DataFrame, reported: str = "fecha_reporte_web") -> DataFrame:
     return cases.where(is_dated(reported)).withColumn("fecha", principal_date(reported))
 
 
+def outcome_date() -> Column:
+    """The day of death or of recovery, whichever is earlier; null for a case that has neither."""
+    return utc_date(F.least("fecha_muerte", "fecha_recuperado"))
+
+
+def last_publication(cases: DataFrame) -> Column:
+    """The latest day on which any of the cases was published: the present, as far as they know."""
+    return cases.agg(utc_date(F.max("fecha_reporte_web"))).scalar()
+
+
 def died() -> Column:
     """Whether the case is recorded as a death. Never null; other spellings do not count."""
     return F.col("estado").eqNullSafe(DIED)

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = date(1970, 1, 1)
 SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
@@ -17,7 +18,7 @@ def utc_date(timestamp: Column | str) -> Column:
 
 def utc_midnight(day: date) -> Column:
     """The instant at which `day` starts. Comparing a timestamp column with it is pushed down to the scan."""
-    return F.timestamp_seconds(F.lit((day - date(1970, 1, 1)).days * SECONDS_PER_DAY))
+    return F.timestamp_seconds(F.lit((day - EPOCH).days * SECONDS_PER_DAY))
 
 
 def days_between(start: Column | str, end: Column | str) -> Column:

@@ -32,7 +32,8 @@ def cluster_curves(cases: DataFrame, clusters: int = 4, min_cases: int = 20, att
     )
     months = sorted(month for (month,) in curves.select(F.explode(F.map_keys("monthly"))).distinct().collect())
     shares = F.array(*(F.coalesce(F.col("monthly")[month], F.lit(0)) / F.col("casos_totales") for month in months))
-    profiles = curves.withColumn("shares", shares.cast("array<double>")).withColumn("features", array_to_vector("shares"))
+    profiles = curves.withColumn("shares", shares.cast("array<double>"))
+    profiles = profiles.withColumn("features", array_to_vector("shares"))
     if months:
         models = (KMeans(k=clusters, maxIter=100, tol=1e-4, seed=seed).fit(profiles) for seed in range(attempts))
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(profiles)

@@ -20,13 +20,15 @@ def adjusted_effects(cases: DataFrame, iterations: int = 15) -> DataFrame:
     municipality effects follow from the other two within each municipality, so they stay on the executors. One
     pass per iteration then yields a table of age bands by months, from which both other factors are updated.
     """
+    factors = {"age": age_band(), "month": month_start("fecha"), "municipality": municipality_code()}
     cells = materialize(
         dated(cases)
-        .groupBy(age_band().alias("age"), month_start("fecha").alias("month"), municipality_code().alias("municipality"))
+        .withColumns(factors)
+        .groupBy(*factors)
         .agg(case_count(), death_count())
         .withColumn("month", month_label("month"))
     )
-    effects = dict.fromkeys(("age", "month", "municipality"), F.lit(1.0))
+    effects = dict.fromkeys(factors, F.lit(1.0))
     with cached(cells.repartition("municipality").sortWithinPartitions("municipality")) as placed:
         for _ in range(iterations):
             effects = _refit(placed, effects)

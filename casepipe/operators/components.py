@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casepipe.functions.in_task import local_roots
-from casepipe.operators.lookup import broadcast_if_small
+from casepipe.operators.lookup import LookupJoin
 from casepipe.sources.workspace import materialize
 
 EDGES_PER_CHUNK = 1_000_000
@@ -42,7 +42,7 @@ def _solve(edges: DataFrame, edges_per_chunk: int, depth: int) -> DataFrame:
     links = torn.select(F.array_min("roots").alias("a"), F.explode("roots").alias("b")).where("a != b").distinct()
     at_both_ends = links.withColumn("near", F.explode(F.array("a", "b")))
     merged = materialize(_solve(at_both_ends, edges_per_chunk, depth + 1)).toDF("component", "merged")
-    relabelled = labels.join(broadcast_if_small(merged), "component", "left")
+    relabelled = LookupJoin(labels, merged, "component").left()
     return relabelled.select("node", F.coalesce("merged", "component").alias("component"))
 
 

@@ -21,7 +21,7 @@ class KeyOrder:
     first and last row of each slice are compared across slices. The sample decides where the cuts fall, never what
     the result is. Without a hot key this is a plain window.
 
-    The key and the order columns must not be null, and together they must identify a row.
+    The key must not be null, and together with the order columns it must identify a row. Nulls are ordered first.
     """
 
     def __init__(self, rows: DataFrame, key: str, order: Sequence[str], min_slice_rows: int = MIN_SLICE_ROWS):

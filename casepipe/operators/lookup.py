@@ -9,6 +9,11 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 
+# A key is hot from about this many rows on. Beyond the most frequent thousand, none holds a thousandth of a table.
+HOT_KEY_ROWS = 100_000
+MOST_HOT_KEYS = 1_000
+
+_SAMPLES_PER_HOT_KEY = 20
 _BYTES_PER_FIELD = 8
 _BYTES_PER_ROW = 32
 
@@ -37,3 +42,48 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
     A larger side is joined through a shuffle, in which adaptive execution splits the other side's hot keys.
     """
     return F.broadcast(side) if is_small(side) else side.hint("merge")
+
+
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The values of `key` that a sample shows to be hot. They decide how rows are joined, never the result."""
+    sample = rows.select(key).dropna().sample(min(1.0, _SAMPLES_PER_HOT_KEY / HOT_KEY_ROWS), seed=0)
+    frequent = sample.groupBy(key).count().where(F.col("count") >= _SAMPLES_PER_HOT_KEY)
+    return [row[key] for row in frequent.orderBy(F.desc("count"), key).take(MOST_HOT_KEYS)]
+
+
+class LookupJoin:
+    """A join of `rows` to a `side` that has few rows per `key` but may grow with the data.
+
+    A small side is broadcast. Otherwise the rows of hot keys stay where they are and meet a broadcast of just their
+    partners, and only the rest is shuffled. Both are measured once, so several kinds of join can share the work.
+    """
+
+    def __init__(self, rows: DataFrame, side: DataFrame, key: str):
+        self._key = key
+        if is_small(side):
+            self._parts = [(rows, F.broadcast(side))]
+        else:
+            is_hot = F.col(key).isin(hot_keys(rows, key))
+            self._parts = [
+                (rows.where(F.isnotnull(key) & ~is_hot), side.hint("merge")),
+                (rows.where(F.isnull(key) | is_hot), broadcast_if_small(side.where(is_hot))),
+            ]
+
+    def inner(self) -> DataFrame:
+        """Each row beside each of its partners."""
+        return self._join("inner")
+
+    def left(self) -> DataFrame:
+        """Like `inner`, but a row without a partner stays, beside nulls."""
+        return self._join("left")
+
+    def matched(self) -> DataFrame:
+        """The rows that have a partner."""
+        return self._join("left_semi")
+
+    def unmatched(self) -> DataFrame:
+        """The rows that have none."""
+        return self._join("left_anti")
+
+    def _join(self, how: str) -> DataFrame:
+        return reduce(DataFrame.union, (rows.join(side, self._key, how) for rows, side in self._parts))

@@ -9,7 +9,7 @@ from casepipe import schemas
 from casepipe.functions.cases import case_count, death_count
 from casepipe.functions.dates import utc_midnight
 from casepipe.plans.landing import land_cases
-from casepipe.plans.refined import publish_reports
+from casepipe.plans.refined import overview, publish_reports
 from casepipe.plans.trusted import attach_capacity, trusted_layout, trusted_rows
 from casepipe.plans.upkeep import reload_changed_days, side_by_side
 from casepipe.plans.zones import Zones
@@ -31,7 +31,8 @@ def _store_by_day(cases: DataFrame, zones: Zones) -> DayTable:
 
 def land_cases_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the downloaded case files as typed rows, and quarantine the records that cannot be read."""
-    return land_cases(CSV_RECORDS.read(spark, data_dir), f"{_zones(spark, output_dir).raw}/downloads").cases
+    records = CSV_RECORDS.read_on_all_cores(spark, data_dir)
+    return land_cases(records, f"{_zones(spark, output_dir).raw}/downloads").cases
 
 
 def csv_landing_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -63,12 +64,23 @@ def publish_refined_reports(spark: SparkSession, data_dir: str, output_dir: str
     """Store the cases with their beds, publish all eight reports from them, and return one row per report."""
     zones = _zones(spark, output_dir)
     enriched = attach_capacity(trusted_layout(CASES.read(spark, data_dir)), CAPACITY.read(spark, data_dir))
-    return publish_reports(write_table(enriched, zones.trusted), zones.refined).overview()
+    return overview(publish_reports(write_table(enriched, zones.trusted), zones.refined).reports)
 
 
-def run_raw_to_refined(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run landing, the trusted build and the eight reports, and account for the rows in each zone."""
-    zones = _zones(spark, output_dir)
+def run_raw_to_refined(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    raw_dir: str | None = None,
+    trusted_dir: str | None = None,
+    refined_dir: str | None = None,
+) -> DataFrame:
+    """Run landing, the trusted build and the eight reports, and account for the rows in each zone.
+
+    A zone whose folder is not given lies under `output_dir`.
+    """
+    usual = _zones(spark, output_dir)
+    zones = Zones(raw_dir or usual.raw, trusted_dir or usual.trusted, refined_dir or usual.refined)
     return zones.run(CASES.read(spark, data_dir), POPULATION.read(spark, data_dir), CAPACITY.read(spark, data_dir))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casepipe.functions.measures import totals
-from casepipe.operators.lookup import broadcast_if_small
+from casepipe.operators.lookup import LookupJoin, broadcast_if_small
 from casepipe.schemas import CASE_COLUMNS
 from casepipe.sources.day_table import DAY_COLUMNS, Day, DayTable, days_of, on_days, partition_day
 from casepipe.sources.workspace import materialize, materialized
@@ -74,10 +74,10 @@ def reload_changed_days(table: DayTable, winners: DataFrame, to_rows: Callable[[
     table.recover()
     stored = table.read()
     with materialized(winners) as winners:
-        revised_ids = broadcast_if_small(winners.select("id_de_caso"))
+        touched = LookupJoin(stored, winners.select("id_de_caso"), "id_de_caso")
         incoming = to_rows(winners.where(~F.col("withdrawn")).select(*CASE_COLUMNS))
-        changed = days_of(_unbalanced(stored.join(revised_ids, "id_de_caso", "left_semi"), incoming))
-        revised = stored.join(revised_ids, "id_de_caso", "left_anti").unionByName(incoming)
+        changed = days_of(_unbalanced(touched.matched(), incoming))
+        revised = touched.unmatched().unionByName(incoming)
         table.replace_days(changed, revised.where(on_days(changed)))
     log.info("reloaded %d days of %s", len(changed), table.path)
     return changed

@@ -3,16 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casepipe.operators.lookup import broadcast_if_small
+from casepipe.operators.lookup import LookupJoin
 from casepipe.schemas import CASE_COLUMNS, CASE_DETAIL_COLUMNS
 from casepipe.sources.workspace import materialize
 
 
+def _against_repeated_ids(cases: DataFrame) -> LookupJoin:
+    """Only the ids are grouped to find the repeats, so the rows stay in place while the repeats are few."""
+    repeated = cases.groupBy("id_de_caso").agg((F.count("*") > 1).alias("id_is_repeated")).where("id_is_repeated")
+    return LookupJoin(cases, materialize(repeated), "id_de_caso")
+
+
 def flag_repeated_ids(cases: DataFrame) -> DataFrame:
-    """Add `id_is_repeated`. Only the ids are grouped, so the rows stay in place while the repeats are few."""
-    repeated = materialize(cases.groupBy("id_de_caso").agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1))
-    flagged = cases.join(broadcast_if_small(repeated), "id_de_caso", "left")
-    return flagged.select(*cases.columns, F.isnotnull("_rows").alias("id_is_repeated"))
+    """Add `id_is_repeated`."""
+    return _against_repeated_ids(cases).left().fillna({"id_is_repeated": False})
 
 
 def latest_publications(cases: DataFrame) -> DataFrame:
@@ -21,12 +25,12 @@ def latest_publications(cases: DataFrame) -> DataFrame:
     `copies` counts the case's rows and `versions` its different ones. Most cases have a single row and bypass
     the comparison.
     """
-    flagged = flag_repeated_ids(cases)
+    repeats = _against_repeated_ids(cases)
     once = F.lit(1).cast("long")
-    single = flagged.where(~F.col("id_is_repeated")).select(*CASE_COLUMNS, once.alias("copies"), once.alias("versions"))
+    single = repeats.unmatched().select(*CASE_COLUMNS, once.alias("copies"), once.alias("versions"))
     recency = F.struct("fecha_reporte_web", *(name for name in CASE_DETAIL_COLUMNS if name != "fecha_reporte_web"))
     chosen = (
-        flagged.where("id_is_repeated")
+        repeats.matched()
         .groupBy(*CASE_COLUMNS)
         .count()
         .groupBy("id_de_caso")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from casepipe.functions.csv_text import is_decimal, parse_iso_timestamp, without_byte_order_mark
 from casepipe.functions.measures import total
-from casepipe.operators.lookup import broadcast_if_small
+from casepipe.operators.lookup import LookupJoin
 from casepipe.schemas import CASE_COLUMNS
 from casepipe.sources.downloads import column_names, data_records, file_headers
 from casepipe.sources.workspace import materialize
@@ -58,8 +58,13 @@ def _fitting_types(field: Column) -> Column:
         .when(whole_number.isNotNull(), bits("bigint", "double"))
         .otherwise(bits("double"))
     )
-    is_timestamp = parse_iso_timestamp(field).isNotNull()
-    return F.when(is_decimal(field), as_number).when(is_timestamp, bits("timestamp")).otherwise(0)
+    starts_like_a_word = F.ascii(field) > ord("9")
+    return (
+        F.when(starts_like_a_word, 0)
+        .when(is_decimal(field), as_number)
+        .when(parse_iso_timestamp(field).isNotNull(), bits("timestamp"))
+        .otherwise(0)
+    )
 
 
 def inferred_types(records: DataFrame) -> DataFrame:
@@ -71,8 +76,8 @@ def inferred_types(records: DataFrame) -> DataFrame:
     headers = materialize(file_headers(records).where(F.isnotnull("header")))
     shapes = headers.select("file_id", "header_text", F.array_size("header").alias("width"))
     evidence = (
-        data_records(records)
-        .join(broadcast_if_small(shapes), "file_id")
+        LookupJoin(data_records(records), shapes, "file_id")
+        .inner()
         .where(without_byte_order_mark(F.col("record_text")) != F.col("header_text"))
         .select("file_id", F.posexplode(F.when(F.array_size("fields") == F.col("width"), F.col("fields"))))
         .where(F.col("col") != "")

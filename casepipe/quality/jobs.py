@@ -2,19 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casepipe.quality import copies, downloads, keys, profile, reregistration, rules, sampling, spelling
+from casepipe.quality import copies, downloads, keys, profile, reregistration, rules, sampling, spelling, timeliness
 from casepipe.sources.tables import CAPACITY, CASES, CSV_RECORDS, POPULATION, REVISIONS
 from casepipe.sources.workspace import output_folder, write_table
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types that each downloaded file's values suggest."""
-    return downloads.inferred_types(CSV_RECORDS.read(spark, data_dir))
+    return downloads.inferred_types(CSV_RECORDS.read_on_all_cores(spark, data_dir))
 
 
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, new and reordered columns, and malformed records, in each downloaded file."""
-    return downloads.header_drift(CSV_RECORDS.read(spark, data_dir))
+    return downloads.header_drift(CSV_RECORDS.read_on_all_cores(spark, data_dir))
 
 
 def case_quality_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -33,6 +33,16 @@ def approx_distinct_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.distinct_case_estimates(CASES.read(spark, data_dir), REVISIONS.read(spark, data_dir))
 
 
+def publication_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which a department published no cases although many were due."""
+    return timeliness.silent_periods(CASES.read(spark, data_dir))
+
+
+def overdue_open_cases(spark: SparkSession, data_dir: str, percent: int = 99) -> DataFrame:
+    """The cases that have stayed active for longer than nearly all others of their severity, to be followed up."""
+    return timeliness.overdue_cases(CASES.read(spark, data_dir), percent)
+
+
 def join_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of both dimension joins that match, miss, go unused or would multiply cases."""
     return keys.audit_join_keys(*(table.read(spark, data_dir) for table in (CASES, POPULATION, CAPACITY)))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from casepipe.dimensions import population_by_department
 from casepipe.functions.codes import department_code, municipality_code
-from casepipe.functions.measures import total, totals
+from casepipe.functions.measures import totals
 from casepipe.functions.text import name_key
 from casepipe.operators.lookup import broadcast_if_small
 from casepipe.operators.near_match import near_matches
@@ -59,8 +59,8 @@ def closest_capacity_names(cases: DataFrame, capacity: DataFrame, max_edits: int
     """The municipality names that find no beds, each with the capacity row fewest edits away, if any is close."""
     has_key = F.col("name_key") != ""
     known = capacity.withColumn("name_key", name_key("municipio")).where(has_key)
-    spellings = cases.groupBy("ciudad_municipio_nom").count()
-    in_cases = spellings.groupBy(name_key("ciudad_municipio_nom").alias("name_key")).agg(total("count").alias("case_rows"))
+    spellings = cases.groupBy("ciudad_municipio_nom").agg(F.count("*").alias("case_rows"))
+    in_cases = spellings.groupBy(name_key("ciudad_municipio_nom").alias("name_key")).agg(*totals("case_rows"))
     unmatched = materialize(in_cases).where(has_key).join(known, "name_key", "left_anti")
     candidates = known.withColumnRenamed("name_key", "candidate")
     closest = (

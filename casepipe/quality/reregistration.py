@@ -9,7 +9,7 @@ from casepipe.functions.codes import municipality
 from casepipe.functions.dates import utc_date
 from casepipe.functions.text import tidy
 from casepipe.operators.components import connected_components
-from casepipe.operators.lookup import broadcast_if_small
+from casepipe.operators.lookup import LookupJoin
 from casepipe.sources.workspace import materialize, materialized
 
 _PERSON = ("ciudad_municipio", "sexo", "edad", "unidad_medida")
@@ -37,7 +37,7 @@ def same_patient_groups(cases: DataFrame) -> DataFrame:
     with materialized(signatures) as signatures:
         members = connected_components(_links_within(rows, signatures).union(_links_between(signatures)))
     groups = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    described = members.join(broadcast_if_small(materialize(groups)), "component")
+    described = LookupJoin(members, materialize(groups), "component").inner()
     return described.select(F.col("node").alias("id_de_caso"), "group_id", "group_size")
 
 
@@ -52,10 +52,11 @@ def _edges(links: DataFrame, one: str, other: str) -> DataFrame:
 
 def _links_within(rows: DataFrame, signatures: DataFrame) -> DataFrame:
     """Link rows that agree in everything, a missing date included, to the smallest number among them."""
-    own = _with_sort_key(rows, _SIGNATURE).alias("own")
-    shared = broadcast_if_small(_with_sort_key(signatures.where("is_shared"), _SIGNATURE)).alias("shared")
-    agree = [F.col(f"own.{name}").eqNullSafe(F.col(f"shared.{name}")) for name in ("sort_key", *_SIGNATURE)]
-    return _edges(own.join(shared, agree).select("own.*", "first_id"), "id_de_caso", "first_id")
+    signature = F.struct(*_SIGNATURE)
+    shared = _with_sort_key(signatures.where("is_shared"), _SIGNATURE)
+    firsts = shared.select("sort_key", "first_id", signature.alias("signature"))
+    agreeing = LookupJoin(_with_sort_key(rows, _SIGNATURE), firsts, "sort_key").inner()
+    return _edges(agreeing.where(signature == F.col("signature")), "id_de_caso", "first_id")
 
 
 def _links_between(signatures: DataFrame) -> DataFrame:

@@ -1 +1 @@
-"""The eight reports of the refined zone."""
+"""The eight reports of the refined zone, and case counts that are safe to publish."""

@@ -6,11 +6,12 @@ Each job replaces its folder under `output_dir`, the refined zone, and returns w
 from pyspark.sql import DataFrame, SparkSession
 
 from casepipe.dimensions import beds_by_name, with_beds
+from casepipe.functions.cases import OUTCOMES
 from casepipe.functions.measures import totals
-from casepipe.reports import standard
+from casepipe.reports import disclosure, standard
 from casepipe.reports.tallies import tally, with_report_names
 from casepipe.sources.tables import CAPACITY, CASES
-from casepipe.sources.workspace import output_folder
+from casepipe.sources.workspace import output_folder, write_table
 
 
 def _tallies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +20,7 @@ def _tallies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _tallies_with_beds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counting comes first, so that beds are looked up once per name instead of once per case."""
-    by_name = _tallies(spark, data_dir).groupBy("municipio_nom").agg(*totals(*standard.OUTCOMES))
+    by_name = _tallies(spark, data_dir).groupBy("municipio_nom").agg(*totals(*OUTCOMES))
     return with_beds(by_name, beds_by_name(CAPACITY.read(spark, data_dir)))
 
 
@@ -77,3 +78,11 @@ def recovery_stats(spark: SparkSession, data_dir: str, output_dir: str | None =
 def executive_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """National totals of cases, deaths and recoveries, and the mortality rate."""
     return standard.SUMMARY.publish(_tallies(spark, data_dir), output_folder(spark, output_dir))
+
+
+def publishable_case_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, smallest_group: int = disclosure.SMALLEST_GROUP
+) -> DataFrame:
+    """Cases by month, place, age band and sex, pooled until no group is small enough to single out a patient."""
+    counts = disclosure.anonymous_counts(CASES.read(spark, data_dir), smallest_group)
+    return write_table(counts, f"{output_folder(spark, output_dir)}/public_counts")

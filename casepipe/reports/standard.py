@@ -60,7 +60,8 @@ def leading_municipalities(tallies: DataFrame, count: int = TOP_MUNICIPALITIES)
 
 def load_on_beds(tallies: DataFrame) -> DataFrame:
     """Beds, cases and cases per 100 beds for every municipality that has cases."""
-    return _municipalities(tallies).select("municipio_nom", "camas", "camas_uci", "casos_totales", "casos_por_100_camas")
+    counted = _municipalities(tallies)
+    return counted.select("municipio_nom", "camas", "camas_uci", "casos_totales", "casos_por_100_camas")
 
 
 def monthly_outcomes(tallies: DataFrame) -> DataFrame:

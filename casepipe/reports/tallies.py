@@ -15,6 +15,7 @@ from casepipe.functions.cases import DIED, RECOVERED, dated
 from casepipe.functions.dates import days_between
 from casepipe.functions.measures import totals
 from casepipe.functions.text import tidy
+from casepipe.schemas import BIGINT, DATE, INT, TEXT, columns
 
 NEEDED_COLUMNS = (
     "fecha_diagnostico",
@@ -30,8 +31,13 @@ NEEDED_COLUMNS = (
     "camas_uci",
 )
 
+_ATTRIBUTES = columns(
+    fecha=DATE, departamento_nom=TEXT, sexo=TEXT, recovery_days=INT, municipio_nom=TEXT, camas=INT, camas_uci=INT
+)
 _MEASURES = ("casos_totales", "fallecidos", "recuperados", "age_sum", "cases_with_age")
 
+CONDENSED = columns(_ATTRIBUTES, grain=TEXT, **dict.fromkeys(_MEASURES, BIGINT))
+
 
 class Grain(Enum):
     """The sets of attributes that `condense` keeps together. Places and the calendar bound the size of each."""
@@ -81,12 +87,16 @@ def tally(cases: DataFrame, labels: StatusLabels = SOURCE_LABELS) -> DataFrame:
 
 def condense(tallies: DataFrame) -> DataFrame:
     """Sum the tallies at every `Grain` in one pass. Pick a grain from the result with `at_grain`."""
-    attributes = [name for grain in Grain for name in grain.value]
     grain_name = F.coalesce(*(F.when(F.grouping(grain.value[0]) == 0, grain.name) for grain in Grain))
-    grouped = tallies.groupingSets([list(grain.value) for grain in Grain], *attributes)
+    grouped = tallies.groupingSets([list(grain.value) for grain in Grain], *_ATTRIBUTES.names)
     return grouped.agg(grain_name.alias("grain"), *totals(*_MEASURES))
 
 
+def add_up(condensed: DataFrame, more: DataFrame) -> DataFrame:
+    """The condensed tallies of two sets of cases taken together."""
+    return condensed.unionByName(more).groupBy(*_ATTRIBUTES.names, "grain").agg(*totals(*_MEASURES))
+
+
 def at_grain(condensed: DataFrame, grain: Grain) -> DataFrame:
     """The tallies of one grain; together they cover every dated case once."""
     return condensed.where(F.col("grain") == grain.name)

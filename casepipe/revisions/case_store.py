@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from casepipe import schemas
-from casepipe.operators.lookup import broadcast_if_small
+from casepipe.operators.lookup import LookupJoin
 from casepipe.revisions.winners import winning_revisions
 from casepipe.sources.incremental import BatchLog, SnapshotTable
 
@@ -53,7 +53,6 @@ class CaseStore:
         if self._changes.last_batch() <= version:
             return stored
         changes = self._changes.read(after=version)
-        changed_ids = broadcast_if_small(changes.select("id_de_caso"))
-        rivals = stored.where(F.isnotnull("revision_id")).join(changed_ids, "id_de_caso", "left_semi")
-        untouched = stored.join(changed_ids, "id_de_caso", "left_anti")
-        return untouched.unionByName(winning_revisions(changes.unionByName(rivals)))
+        touched = LookupJoin(stored, changes.select("id_de_caso"), "id_de_caso")
+        rivals = touched.matched().where(F.isnotnull("revision_id"))
+        return touched.unmatched().unionByName(winning_revisions(changes.unionByName(rivals)))

@@ -1,47 +1,43 @@
 """How cases move from one revision to the next."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casepipe.functions.dates import MICROS_PER_HOUR, micros_between
 from casepipe.functions.text import tidy
 from casepipe.operators.key_order import MIN_SLICE_ROWS, KeyOrder
+from casepipe.operators.versions import versions
+from casepipe.revisions.capacity_store import UPDATE_ORDER
 from casepipe.revisions.winners import REVISION_ORDER
 
 
-def _states(revisions: DataFrame, state: Column) -> DataFrame:
-    """Each revision once, reduced to its place in the order and its `state`."""
-    return revisions.select("id_de_caso", *REVISION_ORDER, state.alias("state")).distinct()
-
-
 def status_versions(revisions: DataFrame, min_slice_rows: int = MIN_SLICE_ROWS) -> DataFrame:
     """Each case's history of severity, place of care and outcome, as numbered versions with validity intervals.
 
     Consecutive revisions that agree on all three form one version. A withdrawal is a version without them.
     """
-    order = KeyOrder(revisions, "id_de_caso", REVISION_ORDER, min_slice_rows)
     texts = (F.when(~F.col("withdrawn"), tidy(name)).alias(name) for name in ("estado", "ubicacion", "recuperado"))
-    openers = (
-        order.with_neighbours(_states(revisions, F.struct("withdrawn", *texts)), F.col("state"))
-        .where(~F.col("state").eqNullSafe(F.col("previous")))
-        .withColumnsRenamed({"position": "revision_number", "size": "case_revisions"})
-    )
-    next_opener = F.coalesce("following.revision_number", F.col("case_revisions") + 1)
-    return order.with_neighbours(openers, F.struct("published_at", "revision_number")).select(
-        "id_de_caso",
-        F.col("position").cast("int").alias("version"),
-        "state.*",
-        F.col("published_at").alias("valid_from"),
-        F.col("following.published_at").alias("valid_to"),
-        (next_opener - F.col("revision_number")).alias("revisions"),
-    )
+    history = versions(revisions, "id_de_caso", REVISION_ORDER, F.struct("withdrawn", *texts), min_slice_rows)
+    return history.withColumnRenamed("changes", "revisions")
+
+
+def bed_versions(capacity: DataFrame, updates: DataFrame, min_slice_rows: int = MIN_SLICE_ROWS) -> DataFrame:
+    """Each municipality's beds over time, as numbered versions with validity intervals.
+
+    The row of the capacity table is the first version and has no `valid_from`. Most `updates` only restate the
+    figures in force, and are counted with their version.
+    """
+    changes = updates.unionByName(capacity, allowMissingColumns=True)
+    history = versions(changes, "id_municipio", UPDATE_ORDER, F.struct("camas", "camas_uci"), min_slice_rows)
+    return history.withColumn("updates", F.col("changes") - F.isnull("valid_from").cast("int")).drop("changes")
 
 
 def transition_matrix(revisions: DataFrame, min_slice_rows: int = MIN_SLICE_ROWS) -> DataFrame:
     """How often and how fast consecutive revisions of a case go from one severity to another, or to the same."""
     order = KeyOrder(revisions, "id_de_caso", REVISION_ORDER, min_slice_rows)
     severity = F.when(F.col("withdrawn"), "WITHDRAWN").otherwise(tidy("estado"))
-    steps = order.with_neighbours(_states(revisions, severity), F.struct("state", "published_at"))
+    states = revisions.select("id_de_caso", *REVISION_ORDER, severity.alias("state")).distinct()
+    steps = order.with_neighbours(states, F.struct("state", "published_at"))
     matrix = (
         steps.where(F.isnotnull("previous"))
         .groupBy(F.col("previous.state").alias("from_state"), F.col("state").alias("to_state"))

@@ -3,13 +3,13 @@
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casepipe.functions.cases import OUTCOMES, contribution, is_dated
 from casepipe.functions.dates import utc_date
-from casepipe.functions.measures import totals
-from casepipe.operators.lookup import broadcast_if_small, is_small
+from casepipe.functions.measures import total, totals
+from casepipe.operators.lookup import LookupJoin, is_small
 from casepipe.operators.ranking import latest_per_key
 from casepipe.revisions.winners import REVISION_ORDER, winning_revisions
 from casepipe.schemas import CASE_DETAIL_COLUMNS
@@ -28,13 +28,13 @@ def column_changes(cases: DataFrame, revisions: DataFrame) -> DataFrame:
     revised_ids = winners.select("id_de_caso")
     if is_small(revised_ids):
         cases = cases.join(F.broadcast(revised_ids), "id_de_caso", "left_semi")
+    new_values = winners.select("id_de_caso", "revision_id", *(F.col(n).alias(f"new_{n}") for n in _COLUMN_BITS))
     differing_bits = (
-        F.when(F.col(f"stored.{name}").eqNullSafe(F.col(f"winner.{name}")), 0).otherwise(bit)
-        for name, bit in _COLUMN_BITS.items()
+        F.when(F.col(name).eqNullSafe(F.col(f"new_{name}")), 0).otherwise(bit) for name, bit in _COLUMN_BITS.items()
     )
     differences = (
-        cases.alias("stored")
-        .join(broadcast_if_small(winners).alias("winner"), "id_de_caso")
+        LookupJoin(cases, new_values, "id_de_caso")
+        .inner()
         .groupBy("revision_id")
         .agg(F.bit_or(reduce(add, differing_bits)).alias("bits"))
     )
@@ -61,17 +61,28 @@ def restated_totals(cases: DataFrame, revisions: DataFrame) -> DataFrame:
     published = revisions.withColumn("as_of", utc_date("published_at")).select(
         "id_de_caso", "as_of", *REVISION_ORDER, *contribution(is_dated() & ~F.col("withdrawn"))
     )
-    daily = latest_per_key(published, ["id_de_caso", "as_of"], REVISION_ORDER).drop(*REVISION_ORDER)
-    stored = cases.select("id_de_caso", *contribution(is_dated())).groupBy("id_de_caso").agg(*totals(*OUTCOMES))
-    of_case = Window.partitionBy("id_de_caso").orderBy(F.asc_nulls_first("as_of"))
-    steps = daily.unionByName(stored, allowMissingColumns=True).select(
-        "as_of", *((F.col(name) - F.lag(name, 1, 0).over(of_case)).alias(name) for name in OUTCOMES)
+    of_case = Window.partitionBy("id_de_caso").orderBy("as_of")
+    daily = latest_per_key(published, ["id_de_caso", "as_of"], REVISION_ORDER).withColumn(
+        "before", F.lag(F.struct(*OUTCOMES)).over(of_case)
     )
-    to_date = Window.orderBy(F.asc_nulls_first("as_of"))
+    stored = (
+        cases.select("id_de_caso", *contribution(is_dated()))
+        .groupBy("id_de_caso")
+        .agg(F.struct(*totals(*OUTCOMES)).alias("stored"))
+    )
+
+    def movement(name: str) -> Column:
+        start = F.when(F.isnull("before"), F.col(f"stored.{name}"))
+        step = F.col(name) - F.coalesce(f"before.{name}", f"stored.{name}", F.lit(0))
+        return F.struct(total(start).alias("start"), total(step).alias("step")).alias(name)
+
+    to_date = Window.orderBy("as_of")
+    always = to_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        steps.groupBy("as_of")
-        .agg(*totals(*OUTCOMES))
-        .select("as_of", *(F.sum(name).over(to_date) for name in OUTCOMES))
+        daily.join(stored, "id_de_caso", "full")
+        .groupBy("as_of")
+        .agg(*map(movement, OUTCOMES))
+        .select("as_of", *(F.sum(f"{n}.start").over(always) + F.sum(f"{n}.step").over(to_date) for n in OUTCOMES))
         .where(F.isnotnull("as_of"))
         .toDF("as_of", "total_casos", "total_fallecidos", "total_recuperados")
     )

@@ -54,6 +54,12 @@ def case_status_history(spark: SparkSession, data_dir: str, output_dir: str | No
     return write_table(versions, f"{output_folder(spark, output_dir)}/status_history")
 
 
+def capacity_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write each municipality's history of hospital and intensive-care beds, with validity intervals."""
+    versions = history.bed_versions(CAPACITY.read(spark, data_dir), CAPACITY_UPDATES.read(spark, data_dir))
+    return write_table(versions, f"{output_folder(spark, output_dir)}/capacity_history")
+
+
 def severity_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How cases move between severities from one revision to the next, and how fast."""
     return history.transition_matrix(REVISIONS.read(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from casepipe.functions.cases import OUTCOMES, contribution, is_dated, principal_date
 from casepipe.functions.dates import month_label, month_start
 from casepipe.functions.measures import totals
-from casepipe.operators.lookup import broadcast_if_small
+from casepipe.operators.lookup import LookupJoin
 from casepipe.revisions.winners import REVISION_ORDER, winning_revisions
 from casepipe.schemas import BIGINT, CASE_REVISIONS, DATE, TEXT, columns, pick
 from casepipe.sources.incremental import BatchLog, SnapshotTable
@@ -62,11 +62,8 @@ def _entries(rows: DataFrame, counts: Column) -> DataFrame:
 
 def _corrections(ledger: DataFrame, offered: DataFrame) -> DataFrame:
     """The offered entries that are newer than all of their case's, and the reversal of what those cases had added."""
-    standing = (
-        ledger.join(broadcast_if_small(offered.select("id_de_caso")), "id_de_caso", "left_semi")
-        .groupBy(*_ENTRY_KEY.names)
-        .agg(*totals(*OUTCOMES))
-    )
+    touched = LookupJoin(ledger, offered.select("id_de_caso"), "id_de_caso").matched()
+    standing = touched.groupBy(*_ENTRY_KEY.names).agg(*totals(*OUTCOMES))
     both = standing.withColumn("booked", F.lit(True)).unionByName(offered.withColumn("booked", F.lit(False)))
     newest = F.max(F.struct(*REVISION_ORDER, "booked")).over(Window.partitionBy("id_de_caso"))
     booked = F.col("booked")

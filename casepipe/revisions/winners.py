@@ -7,7 +7,7 @@ never matters.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casepipe.operators.lookup import broadcast_if_small
+from casepipe.operators.lookup import LookupJoin
 from casepipe.operators.ranking import latest_per_key
 from casepipe.sources.workspace import materialize
 
@@ -22,5 +22,5 @@ def winning_revisions(revisions: DataFrame) -> DataFrame:
 def revised_cases(cases: DataFrame, revisions: DataFrame) -> DataFrame:
     """The cases after each winner has replaced all rows of its id, added the case, or withdrawn it."""
     winners = materialize(winning_revisions(revisions))
-    untouched = cases.join(broadcast_if_small(winners.select("id_de_caso")), "id_de_caso", "left_anti")
+    untouched = LookupJoin(cases, winners.select("id_de_caso"), "id_de_caso").unmatched()
     return untouched.unionByName(winners.where(~F.col("withdrawn")).select(cases.columns))

@@ -111,7 +111,7 @@ _TRUSTED_LEADING = columns(
 
 TRUSTED_CASES = columns(
     _TRUSTED_LEADING,
-    **{TRUSTED_NAMES.get(name, name): CASES[name].dataType for name in CASE_COLUMNS if name not in _TRUSTED_LEADING.names},
+    **{TRUSTED_NAMES.get(f.name, f.name): f.dataType for f in CASES if f.name not in _TRUSTED_LEADING.names},
 )
 
 TRUSTED_POPULATION = columns(codigo_departamento=TEXT, departamento_nombre_normalizado=TEXT, poblacion=BIGINT)

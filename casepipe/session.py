@@ -4,6 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# These can only be set as a session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression takes several calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type has Parquet statistics, so filters on time can skip row groups.
@@ -15,7 +22,7 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(name: str = "casepipe", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. The recommended settings give way to `settings` and to those of `spark-submit`."""
-    spark = SparkSession.builder.appName(name).config(map={"spark.ui.enabled": "false", **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     chosen = spark.sparkContext.getConf()
     for key, value in RECOMMENDED_SETTINGS.items():
         if not chosen.contains(key):

@@ -3,7 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casepipe.functions.csv_text import split_record, starts_or_ends_line_break, unescape, without_byte_order_mark
+from casepipe.functions.csv_text import (
+    can_close_record,
+    can_open_record,
+    has_unpaired_quote,
+    split_record,
+    unescape,
+    without_byte_order_mark,
+)
 from casepipe.operators.key_order import KeyOrder
 from casepipe.operators.lookup import broadcast_if_small
 from casepipe.operators.ranking import top_per_key
@@ -61,12 +68,27 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _shared_records(lines: DataFrame) -> DataFrame:
-    """The lines of records that span several, each with the id of its record's first line as `record_id`."""
-    borders = materialize(lines.where(starts_or_ends_line_break(F.col("text"))).select("file_id", "line_id"))
-    paired = KeyOrder(borders, "file_id", ["line_id"]).with_neighbours(borders, F.col("line_id"))
-    opens = F.col("position").bitwiseAND(1) == 1
-    return paired.where(opens & (F.col("following") - F.col("line_id") < MOST_LINES_PER_RECORD)).select(
-        F.col("line_id").alias("record_id"), F.explode(F.sequence("line_id", "following")).alias("line_id")
+    """The lines of records that span several, each with the id of its record's first line as `record_id`.
+
+    Lines that open and close such records alternate. The quoting of a line or of its neighbour nearly always shows
+    which it does, and counting from the top of the file decides only the rest. So a record that was cut off inside
+    a quote does not derail the records after it.
+    """
+    text = F.col("text")
+    borders = materialize(
+        lines.where(has_unpaired_quote(text))
+        .select("file_id", "line_id", can_open_record(text).alias("opens"), can_close_record(text).alias("closes"))
+        .where("opens OR closes")
+    )
+    paired = KeyOrder(borders, "file_id", ["line_id"]).with_neighbours(borders, F.struct("line_id", "opens", "closes"))
+    is_first_line = (
+        F.when(F.col("opens") != F.col("closes"), F.col("opens"))
+        .when(F.col("previous.opens") != F.col("previous.closes"), F.col("previous.closes"))
+        .otherwise(F.col("position").bitwiseAND(1) == 1)
+    )
+    is_closed = F.col("following.closes") & (F.col("following.line_id") - F.col("line_id") < MOST_LINES_PER_RECORD)
+    return paired.where(is_first_line & is_closed).select(
+        F.col("line_id").alias("record_id"), F.explode(F.sequence("line_id", "following.line_id")).alias("line_id")
     )
 
 

@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from casepipe import schemas
+from casepipe.sources import files
+
+# With less than this for each core, a table seldom has enough row groups to occupy them all.
+_BYTES_PER_CORE = 8 * 2**20
 
 
 @dataclass(frozen=True)
@@ -17,7 +21,15 @@ class InputTable:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """All rows of the table."""
-        return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
+        return spark.read.schema(self.schema).parquet(self._path(data_dir))
+
+    def read_on_all_cores(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """All rows, for work that costs far more than reading them. Only a small table is shuffled to that end."""
+        rows, cores = self.read(spark, data_dir), spark.sparkContext.defaultParallelism
+        return rows.repartition(cores) if files.size(spark, self._path(data_dir)) < cores * _BYTES_PER_CORE else rows
+
+    def _path(self, data_dir: str) -> str:
+        return f"{data_dir}/{self.name}.parquet"
 
 
 CASES = InputTable("case_reports", schemas.CASES)

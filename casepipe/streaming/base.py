@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from casepipe.schemas import CASES
+
 
 def read_inbox(spark: SparkSession, inbox_dir: str, schema: StructType, **options) -> DataFrame:
     """The Parquet files that arrive in or below a folder, as a stream. `maxBytesPerTrigger` limits a batch."""
@@ -16,8 +18,11 @@ class StreamJob(ABC):
     """A streaming job that keeps its tables and its checkpoint in one folder.
 
     Started again on the same folder, it carries on without losing or doubling anything, wherever it stopped.
+    `inputs` holds the schema of each stream that it takes.
     """
 
+    inputs: tuple[StructType, ...] = (CASES,)
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder

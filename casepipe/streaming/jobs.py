@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casepipe import schemas
 from casepipe.sources.day_table import DAY_COLUMNS
-from casepipe.sources.tables import CASES, POPULATION, REVISIONS
+from casepipe.sources.tables import CAPACITY, CASES, POPULATION, REVISIONS
 from casepipe.sources.workspace import output_folder
+from casepipe.streaming.refined import RefinedReports
 from casepipe.streaming.replay import Backlog, replay
 from casepipe.streaming.revisions import CurrentCases, DeathNotices, RevisionIntake
 from casepipe.streaming.totals import DailyDepartmentCounts, MunicipalityRanking, SlidingIncidence, TransmissionEpisodes
@@ -38,6 +39,12 @@ def stream_cases_to_trusted(spark: SparkSession, data_dir: str, output_dir: str
     )
 
 
+def stream_refined_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep all eight reports current as cases arrive, and return one row per report."""
+    job = RefinedReports(spark, f"{output_folder(spark, output_dir)}/reports_stream", CAPACITY.read(spark, data_dir))
+    return replay(job, _cases(spark, data_dir, job.needs))
+
+
 def stream_daily_department_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep daily cases, deaths and recoveries per department current as cases arrive."""
     job = DailyDepartmentCounts(spark, f"{output_folder(spark, output_dir)}/daily_counts")

@@ -28,6 +28,7 @@ class RevisionIntake(StreamJob):
     Redeliveries are recognised against the stored tables, however much later they come.
     """
 
+    inputs = (CASE_REVISIONS,)
     late_after_seconds = 48 * 3_600
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -59,6 +60,8 @@ class RevisionIntake(StreamJob):
 class CurrentCases(StreamJob):
     """Keeps the current row of every revised case, by merging each batch into a `CaseStore`."""
 
+    inputs = (CASE_REVISIONS,)
+
     def __init__(self, spark: SparkSession, folder: str, kept: StructType = CASES):
         """`kept` names the case columns to store."""
         super().__init__(spark, folder)
@@ -83,6 +86,7 @@ class DeathNotices(StreamJob):
     side that lies near it in time.
     """
 
+    inputs = (CASES, CASE_REVISIONS)
     case_needs = ("id_de_caso", "fecha_reporte_web")
     revision_needs = ("revision_id", "id_de_caso", "published_at", "fecha_muerte", "withdrawn", "estado")
     within_hours = 60 * 24

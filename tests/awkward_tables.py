@@ -12,13 +12,14 @@ from casepipe.schemas import CASE_COLUMNS
 from casepipe.sources import tables
 from tests.support import arrow_table, instant
 
-PLACES = ["Bahía", "BAHIA", " bahía ", "Bahi\u0301a", "BAHIAS", "Peñón", "PENON", "PEÑONES", "El\nAlto", "Ö", "𝔸", "", " "]
+PLACES = ["Bahía", "BAHIA", " bahía ", "Bahi\u0301a", "BAHIAS", "Peñón", "PENON", "PEÑONES"]
+ODD_PLACES = ["El\nAlto", "Ö", "𝔸", "", " "]
 
 CHOICES = {
     "departamento": ["05", "05", "5", "5 ", "11", "11", "11001", "SD", "X", "", "٥"],
     "departamento_nom": ["NORTE", "Norte ", "SUR", "Súr", "Su\u0301r", ""],
     "ciudad_municipio": ["05001", "05001", "05001", "5001", " 5001", "11001", "11002", "SD", "500A", ""],
-    "ciudad_municipio_nom": PLACES + [f"VILLA {letter}" for letter in "ABCDEFGHIJKL"],
+    "ciudad_municipio_nom": PLACES + ODD_PLACES + [f"VILLA {letter}" for letter in "ABCDEFGHIJKL"],
     "edad": [-1, 0, 9, 10, 35, 35, 35, 79, 80, 120, 121, 999],
     "unidad_medida": [0, 1, 1, 1, 1, 2, 3],
     "sexo": ["F", "F", "M", "f", "F ", ""],
@@ -83,7 +84,8 @@ def _revision(rng: random.Random, revision_id: int) -> dict:
     published = instant("2020-12-20") + timedelta(10 * rng.randrange(14), hours=rng.choice([0, 0, 23]))
     delay = timedelta(seconds=rng.choice([-0.5, 0, 172_800, 172_800.9, 172_801, 4_000_000]))
     delivery = {"published_at": published, "received_at": published + delay, "withdrawn": rng.random() < 0.2}
-    return {"revision_id": revision_id, **delivery, **_case(rng, rng.choice([7, rng.randrange(60), rng.randrange(900)]))}
+    case_id = rng.choice([7, rng.randrange(60), rng.randrange(900)])
+    return {"revision_id": revision_id, **delivery, **_case(rng, case_id)}
 
 
 def _beds(rng: random.Random, municipality_id: int) -> dict:

@@ -7,6 +7,21 @@ from pyspark.sql import SparkSession
 
 from tests import awkward_tables
 
+# On tiny inputs the time goes into compiling, into rendering plans, and into the `chmod` process that Hadoop starts
+# for every local file and its checksum. These settings cut that overhead and leave the plans as they are.
+LESS_OVERHEAD = {
+    "spark.driver.memory": "4g",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,6 +33,7 @@ def spark(tmp_path_factory):
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config(map=LESS_OVERHEAD)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -4,7 +4,9 @@ import pytest
 
 from casepipe import schemas
 from casepipe.cli import main
-from tests.support import frame, rows
+from casepipe.sources.csv_files import write_csv
+from casepipe.streaming.totals import DailyDepartmentCounts
+from tests.support import cases, frame, revision, revisions, rows
 
 
 @pytest.fixture
@@ -36,6 +38,48 @@ def test_files_and_a_database_table_become_reports(spark, tmp_path, database_url
     assert rows(spark.read.parquet(str(refined / "top_municipios"))) == [("BAHIA", 2, 1, 8, None, 25.0)]
 
 
+@pytest.fixture
+def build(spark, tmp_path, run):
+    """Run `build-trusted` with some options on cases of the department 05 that were published on the given days."""
+    (tmp_path / "population.csv").write_text("codigo_departamento,departamento,poblacion\n05,Norte,100\n")
+
+    def build_from(days, *options):
+        published = cases(spark, *({"fecha_reporte_web": text, "departamento": "05"} for text in days))
+        write_csv(published, str(tmp_path / "cases"))
+        inputs = ("--cases", tmp_path / "cases", "--population", tmp_path / "population.csv")
+        assert run("build-trusted", tmp_path / "trusted", *inputs, *options) == 0
+        return spark.read.parquet(str(tmp_path / "trusted"))
+
+    return build_from
+
+
+@pytest.mark.parametrize(("options", "code"), [([], "05"), (["--build-id", "a"], "05"), (["--infer-schema"], "5")])
+def test_only_guessing_the_types_loses_leading_zeros(build, options, code):
+    assert rows(build(["2020-03-06"], *options), "dia", "codigo_divipola_departamento", "poblacion") == [(6, code, 100)]
+
+
+def test_a_build_can_replace_only_its_own_days(build):
+    build(["2020-03-01", "2020-03-02", "2020-03-02"])
+    assert rows(build(["2020-03-02", "2020-03-03"], "--keep-other-days"), "dia") == [(1,), (2,), (3,)]
+
+
+def test_revisions_are_enriched_like_the_rows_that_they_replace(spark, tmp_path, build, run):
+    build(["2020-03-01", "2020-03-02"])
+    moved = revision(1, 2, "2020-04-01", fecha_reporte_web="2020-03-09", departamento="05")
+    revisions(spark, moved).write.parquet(str(tmp_path / "revisions"))
+    inputs = ("--revisions", tmp_path / "revisions", "--population", tmp_path / "population.csv")
+    assert run("apply-revisions", tmp_path / "trusted", *inputs, "--since", "2020-04-01") == 0
+    stored = spark.read.parquet(str(tmp_path / "trusted"))
+    assert rows(stored, "id_de_caso", "dia", "poblacion") == [(1, 1, 100), (2, 9, 100)]
+
+
+def test_following_a_folder_takes_in_what_has_arrived_since_the_last_run(spark, tmp_path, run):
+    for _ in range(2):
+        cases(spark, {"fecha_reporte_web": "2020-03-01"}).write.mode("append").parquet(str(tmp_path / "inbox"))
+        assert run("follow", "daily-counts", tmp_path / "job", "--cases", tmp_path / "inbox", "--batch-bytes", 1) == 0
+    assert rows(DailyDepartmentCounts(spark, str(tmp_path / "job")).read(), "casos_totales") == [(2,)]
+
+
 def test_a_job_takes_its_parameters_as_options(spark, tmp_path, small_data, run):
     options = ("--places", 1, "--result-dir", tmp_path)
     assert run("run", "monthly_top_municipalities", small_data, *options) == 0

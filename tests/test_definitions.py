@@ -1,20 +1,37 @@
 """Every job that has a SQL definition returns what DuckDB computes from it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from casepipe import schemas
 from casepipe.catalog import JOBS
 from casepipe.definitions import sql_definition
-from tests.support import assert_matches_definition
+from tests.support import assert_matches_definition, rows
 
 DEFINED = [name for name, job in JOBS.items() if sql_definition(job)]
+DATA = ["sample_data", "awkward_data", "empty_data"]
+
+
+@pytest.fixture(scope="module", params=DEFINED)
+def comparisons(request, spark):
+    """One job's comparison on each set of tables. They run side by side, as one alone leaves most cores idle."""
+    job, folders = JOBS[request.param], {data: request.getfixturevalue(data) for data in DATA}
+    with ThreadPoolExecutor(len(DATA)) as pool:
+        return {data: pool.submit(assert_matches_definition, spark, job, folder) for data, folder in folders.items()}
 
 
-@pytest.mark.parametrize("name", DEFINED)
-@pytest.mark.parametrize("data", ["sample_data", "awkward_data", "empty_data"])
-def test_job_matches_its_definition(spark, request, data, name):
-    assert_matches_definition(spark, JOBS[name], request.getfixturevalue(data))
+@pytest.mark.parametrize("data", DATA)
+def test_job_matches_its_definition(comparisons, data):
+    comparisons[data].result()
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name not in DEFINED])
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in (*DEFINED, "csv_landing_scan")])
 def test_job_without_definition_returns_nothing_for_empty_tables(spark, empty_data, name):
     assert JOBS[name](spark, empty_data).collect() == []
+
+
+def test_the_landing_scan_describes_every_column_of_empty_tables(spark, empty_data):
+    inputs = {"cases": schemas.CASES, "population": schemas.POPULATION}
+    expected = [(name, f.name, 0, f.dataType.simpleString(), "string") for name in inputs for f in inputs[name]]
+    assert rows(JOBS["csv_landing_scan"](spark, empty_data)) == sorted(expected)

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from casepipe.epidemiology import jobs
+from casepipe.epidemiology.corrections import adjusted_fatality
+from casepipe.epidemiology.hotspots import strongest_clusters
 from casepipe.epidemiology.signals import case_spikes, reproduction_estimates
 from casepipe.epidemiology.trends import death_lag_correlations
 from casepipe.epidemiology.waves import municipality_waves
@@ -60,6 +62,27 @@ def test_lags_longer_than_the_calendar_have_no_pairs(spark):
     assert rows(correlations.drop("departamento")) == [(0, 2, None), (1, 1, None), (2, 0, None)]
 
 
+def test_adjusting_for_delay_recovers_a_constant_fatality(spark):
+    records = curve([10] * 153)
+    today = day(records[-1]["fecha_diagnostico"])
+    for every_tenth in records[::10]:
+        if (death := day(every_tenth["fecha_diagnostico"]) + timedelta(20)) <= today:
+            every_tenth |= {"estado": "FALLECIDO", "fecha_muerte": str(death)}
+    monthly = adjusted_fatality(cases(spark, *records, {"fecha_reporte_web": str(today)})).orderBy("anio_mes").collect()
+    assert [month.adjusted_fatality_pct for month in monthly] == pytest.approx([10] * 5)
+    assert monthly[-1].fatality_pct == pytest.approx(10 * 11 / 31)
+
+
+def test_a_local_outbreak_is_a_cluster_and_a_national_wave_is_not(spark):
+    wave = [8 if 30 <= n < 50 else 2 for n in range(140)]
+    outbreak = [10 if 92 <= n < 106 else 0 for n in range(140)]
+    records = [record for place in "abcdefgh" for record in curve(wave, ciudad_municipio=place)]
+    found = strongest_clusters(cases(spark, *records, *curve(outbreak, ciudad_municipio="c")))
+    assert rows(found, "ciudad_municipio", "first_week", "last_week", "observed_cases") == [
+        ("c", day("2020-06-01"), day("2020-06-08"), 14 * 12)
+    ]
+
+
 def project_back(diagnosed, shares):
     days, estimate = range(len(diagnosed)), [1.0] * len(diagnosed)
     for _ in range(20):
@@ -129,5 +152,8 @@ def test_waves_follow_each_other_and_hold_every_case_once(spark, request, data):
         assert all(earlier.end_date < later.start_date for earlier, later in pairwise(waves))
     totals = f"""SELECT {MUNICIPALITY_SQL} AS place, count(*), count(*) FILTER (estado = 'FALLECIDO') FROM case_reports
                  WHERE place IS NOT NULL AND {PRINCIPAL_DATE_SQL} IS NOT NULL GROUP BY place"""
-    summed = [(p, sum(w.casos_totales for w in waves), sum(w.fallecidos for w in waves)) for p, waves in by_place.items()]
+    summed = [
+        (place, sum(wave.casos_totales for wave in waves), sum(wave.fallecidos for wave in waves))
+        for place, waves in by_place.items()
+    ]
     assert in_order(summed) == sql_rows(data_dir, totals)

@@ -30,6 +30,33 @@ def test_a_side_is_broadcast_only_within_the_limit(spark, monkeypatch):
     assert shuffled.count() == 100
 
 
+@pytest.fixture
+def skewed_lookup(spark, monkeypatch):
+    """Rows of which a third have the key 7 and a few have none, and a side of which only a part fits a broadcast."""
+    monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", 1_000)
+    monkeypatch.setattr(lookup, "HOT_KEY_ROWS", 200)
+    serial = F.col("id")
+    facts = spark.range(3_000).select(F.when(serial < 1_000, 7).when(serial < 2_990, serial).alias("key"), serial)
+    side = spark.range(1, 2_000, 2).select(serial.alias("key"), (-serial).alias("value"))
+    return facts, side
+
+
+@pytest.mark.parametrize(
+    ("kind", "how"), [("inner", "inner"), ("left", "left"), ("matched", "left_semi"), ("unmatched", "left_anti")]
+)
+def test_a_lookup_join_with_a_hot_key_equals_a_plain_join(skewed_lookup, kind, how):
+    facts, side = skewed_lookup
+    assert rows(getattr(lookup.LookupJoin(facts, side, "key"), kind)()) == rows(facts.join(side, "key", how))
+
+
+def test_the_rows_of_a_hot_key_are_not_brought_together(skewed_lookup):
+    facts, side = skewed_lookup
+    facts = facts.repartition(10, "id")
+    assert lookup.hot_keys(facts, "key") == [7]
+    joined = lookup.LookupJoin(facts, side, "key").left().withColumn("task", F.spark_partition_id())
+    assert max(Counter(task for key, task in rows(joined, "key", "task") if key == 7).values()) < 200
+
+
 def test_the_latest_row_is_chosen_before_the_shuffle(spark):
     latest = latest_per_key(spark.range(1_000).withColumn("key", F.col("id") < 10), ["key"], ["id"])
     assert rows(latest) == [(9, True), (999, False)]

@@ -7,10 +7,13 @@ import pytest
 from casepipe import schemas
 from casepipe.catalog import JOBS
 from casepipe.definitions import sql_definition
+from casepipe.plans.export import export_relational_table
 from casepipe.plans.landing import land_cases, landed_cases
 from casepipe.plans.refined import publish_reports
 from casepipe.plans.trusted import PopulationJoin, RepeatedKeyError, build_trusted, trusted_rows
 from casepipe.schemas import MissingColumnsError
+from casepipe.sources.csv_files import read_csv
+from casepipe.sources.jdbc import RelationalTable
 from tests.support import assert_rows_close, cases, frame, rows, sql_rows
 
 REPORT_JOBS = {
@@ -102,6 +105,18 @@ def test_namesakes_in_the_capacity_table_are_reported_and_do_not_multiply_cases(
     assert "'PENON' (2 rows)" in caplog.text
 
 
+def test_a_table_seeded_with_sql_gives_cases_their_beds(spark, tmp_path, database_url):
+    # Municipalities made up for this test.
+    execute = spark._jvm.java.sql.DriverManager.getConnection(database_url).createStatement().execute
+    execute("CREATE TABLE beds (id_municipio INT PRIMARY KEY, municipio VARCHAR(150), camas INT, camas_uci INT)")
+    execute("INSERT INTO beds VALUES (1, 'Bahía D.C.', 400, 70), (2, 'Peñón', 60, 8)")
+    export_relational_table(spark, RelationalTable(database_url, "beds", key="id_municipio"), str(tmp_path))
+
+    named = cases(spark, *({"ciudad_municipio_nom": name} for name in ("BAHIA D.C.", "PEÑON", "BAHIA")))
+    joined = trusted_rows(named, population(spark), read_csv(spark, str(tmp_path), schemas.CAPACITY))
+    assert rows(joined, "id_de_caso", "camas", "camas_uci") == [(1, 400, 70), (2, 60, 8), (3, None, None)]
+
+
 @pytest.mark.parametrize("data", ["sample_data", "awkward_data"])
 def test_reports_published_together_equal_their_single_definitions(spark, tmp_path, request, data):
     data_dir = request.getfixturevalue(data)

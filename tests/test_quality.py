@@ -8,9 +8,10 @@ from casepipe.quality import jobs
 from casepipe.quality.reregistration import same_patient_groups
 from casepipe.quality.rules import validate
 from casepipe.quality.sampling import audit_sample
+from casepipe.quality.timeliness import overdue_cases, silent_periods
 from casepipe.sources.tables import CASES, POPULATION
 from tests.brute_force import components_of, edit_distance
-from tests.support import DEPARTMENT_SQL, MUNICIPALITY_SQL, cases, frame, in_order, rows, sql_rows
+from tests.support import DEPARTMENT_SQL, MUNICIPALITY_SQL, cases, day, frame, in_order, rows, sql_rows
 
 NAME_KEY_SQL = "translate(upper(trim({}, ' ')), 'ÁÉÍÓÚÜÑ', 'AEIOUUN')"
 
@@ -56,7 +57,8 @@ def test_patient_groups_are_the_components_of_all_matching_pairs(spark, request,
         FROM patients a JOIN patients b USING (place, sex, edad, unidad_medida)
         WHERE if(a.d1 = b.d1, 1, 0) + if(a.d2 = b.d2, 1, 0) + if(a.d3 = b.d3, 1, 0) >= 2
     """
-    expected = [(member, group[0], len(group)) for group in components_of(sql_rows(data_dir, pairs)) for member in group]
+    groups = components_of(sql_rows(data_dir, pairs))
+    expected = [(member, group[0], len(group)) for group in groups for member in group]
     assert expected
     assert rows(jobs.suspected_duplicate_groups(spark, data_dir)) == in_order(expected)
 
@@ -65,11 +67,11 @@ def test_patient_groups_follow_chains_and_numbers_with_several_rows(spark):
     def row(case_id, place, *days):
         dates = [number and f"2020-03-{number:02}" for number in days]
         named = zip(("fecha_inicio_sintomas", "fecha_de_notificaci_n", "fecha_diagnostico"), dates, strict=True)
-        return {"id_de_caso": case_id, "ciudad_municipio": place, "sexo": "F", "edad": 3, "unidad_medida": 1} | dict(named)
+        return dict(named, id_de_caso=case_id, ciudad_municipio=place, sexo="F", edad=3, unidad_medida=1)
 
     chain = [row(9, "05001", 1, 2, 3), row(8, "5001", 1, 2, 4), row(7, "05001", 1, 3, 4)]
     bridged = [row(7, "11001", None, 5, 6), row(6, "11001", None, 5, 6)]
-    unlinked = [row(5, "05001", 1, None, None), row(4, "05001", 1, None, None), row(3, None, 1, 2, 3), row(2, None, 1, 2, 3)]
+    unlinked = [row(n, "05001", 1, None, None) for n in (5, 4)] + [row(n, None, 1, 2, 3) for n in (3, 2)]
     assert rows(same_patient_groups(cases(spark, *chain, *bridged, *unlinked))) == [(n, 6, 4) for n in (6, 7, 8, 9)]
 
 
@@ -96,7 +98,8 @@ def test_distinct_case_estimates_are_close_to_exact_counts(spark, request, data)
 @pytest.mark.parametrize("data", ["sample_data", "awkward_data"])
 def test_the_audit_sample_is_uniform_and_weighted(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    strata = dict(sql_rows(data_dir, f"SELECT {DEPARTMENT_SQL}, list(DISTINCT id_de_caso) FROM case_reports GROUP BY 1"))
+    by_department = f"SELECT {DEPARTMENT_SQL}, list(DISTINCT id_de_caso) FROM case_reports GROUP BY 1"
+    strata = dict(sql_rows(data_dir, by_department))
     drawn = defaultdict(list)
     for row in jobs.stratified_audit_sample(spark, data_dir).collect():
         drawn[row.departamento].append(row)
@@ -117,3 +120,26 @@ def test_the_audit_sample_depends_on_the_seed_alone(spark, small_data):
     sample = rows(audit_sample(inputs, seed=1))
     assert rows(audit_sample(inputs.union(inputs.limit(500)).repartition(7), seed=1)) == sample
     assert rows(audit_sample(inputs, seed=2)) != sample
+
+
+def test_silence_is_a_gap_only_where_many_cases_were_due(spark):
+    def published(department, cases_a_day, days):
+        return [{"departamento": department, "fecha_reporte_web": f"2020-03-{n:02}"} for n in days] * cases_a_day
+
+    fortnight = range(1, 15)
+    back_again = published("05", 4, fortnight) + published("05", 16, [18])
+    still_silent, always_quiet = published("08", 3, fortnight), published("11", 1, [1, 9])
+    assert rows(silent_periods(cases(spark, *back_again, *still_silent, *always_quiet))) == [
+        ("05", day("2020-03-15"), day("2020-03-17"), 12.0, 16),
+        ("08", day("2020-03-15"), day("2020-03-18"), 12.0, None),
+    ]
+
+
+def test_an_open_case_is_overdue_by_the_standard_of_its_severity(spark):
+    def case(severity, **values):
+        return {"fecha_diagnostico": "2020-03-01", "fecha_reporte_web": "2020-03-31", "estado": severity, **values}
+
+    closed = [case("LEVE", fecha_recuperado="2020-03-15"), case("GRAVE", fecha_muerte="2020-03-31")]
+    still_open = [case(severity, recuperado="Activo") for severity in ("leve", "GRAVE")]
+    overdue = overdue_cases(cases(spark, *closed, *still_open))
+    assert rows(overdue, "id_de_caso", "severity", "days_open", "usual_days") == [(3, "LEVE", 30, 14)]

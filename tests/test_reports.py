@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casepipe.reports import jobs, standard
+from casepipe.reports.disclosure import anonymous_counts
 from casepipe.reports.tallies import StatusLabels, tally, with_report_names
 from tests.support import cases, day, rows
 
@@ -58,3 +59,17 @@ def test_reports_replace_their_folder_with_rows_in_order(spark, tmp_path, small_
     written = [row for path in sorted(tmp_path.glob("*/*.parquet")) for row in pq.read_table(path).to_pylist()]
     assert len(written) == returned.count()
     assert written == sorted(written, key=order)
+
+
+def test_small_groups_are_pooled_and_copies_do_not_make_a_group_safe(spark):
+    place = {"fecha_reporte_web": "2020-03-01", "departamento": "05", "ciudad_municipio": "05001"}
+    records = [
+        *[place | {"edad": 30, "sexo": "F"}] * 3,
+        *(place | {"edad": 40, "sexo": sex} for sex in "FFM"),
+        *[place | {"edad": 90, "sexo": "M", "id_de_caso": 99}] * 3,
+    ]
+    assert rows(anonymous_counts(cases(spark, *records), smallest_group=3)) == [
+        (None, None, None, None, None, 5, 1),
+        ("2020-03", "05", "05001", "30-39", "F", 0, 3),
+        ("2020-03", "05", "05001", "40-49", None, 1, 3),
+    ]

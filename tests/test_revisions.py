@@ -8,7 +8,7 @@ from casepipe.revisions.capacity_store import CapacityStore
 from casepipe.revisions.case_store import CaseStore
 from casepipe.revisions.monthly_report import MonthlyReport
 from casepipe.sources.incremental import SnapshotTable
-from casepipe.sources.tables import CASES, REVISIONS
+from casepipe.sources.tables import CAPACITY, CAPACITY_UPDATES, CASES, REVISIONS
 from tests.support import (
     assert_rows_close,
     cases,
@@ -105,3 +105,9 @@ def test_the_monthly_report_catches_up_after_a_stop_and_drops_emptied_groups(spa
 def test_histories_stay_exact_when_a_case_is_cut_into_slices(spark, awkward_data, compute, job):
     sliced = compute(REVISIONS.read(spark, awkward_data), min_slice_rows=10)
     assert_rows_close(rows(sliced), sql_rows(awkward_data, sql_definition(job)))
+
+
+def test_bed_histories_stay_exact_when_a_municipality_is_cut_into_slices(spark, sample_data):
+    inputs = (table.read(spark, sample_data) for table in (CAPACITY, CAPACITY_UPDATES))
+    sliced = history.bed_versions(*inputs, min_slice_rows=10)
+    assert rows(sliced) == sql_rows(sample_data, sql_definition(jobs.capacity_history))

@@ -6,6 +6,8 @@ import pytest
 
 from casepipe.catalog import JOBS
 from casepipe.operators import lookup
+from casepipe.quality.copies import latest_publications
+from casepipe.sources.tables import CASES
 from tests.support import assert_matches_definition, executed_plan, settings
 
 ONE_SCAN = [
@@ -27,8 +29,10 @@ ONE_SCAN = [
     "municipality_weekly_growth",
     "national_outcome_curve",
     "outbreak_alerts",
+    "publication_gaps",
     "reporting_delays",
     "reproduction_number",
+    "space_time_clusters",
     "standardized_mortality",
     "stratified_audit_sample",
     "summary_restatements",
@@ -42,6 +46,7 @@ SIZE_CHECKED_JOINS = [
     "infer_csv_types",
     "land_cases_csv",
     "normalize_territory_codes",
+    "refresh_monthly_evolution",
     "reload_changed_partitions",
     "revision_column_changes",
     "stream_cases_to_trusted",
@@ -49,6 +54,8 @@ SIZE_CHECKED_JOINS = [
     "upsert_case_revisions",
 ]
 
+JOINS_ON_CASE_NUMBERS = ["case_quality_rules", "dedupe_cases", "revision_column_changes", "upsert_case_revisions"]
+
 
 @pytest.mark.parametrize("name", ONE_SCAN)
 def test_cases_are_scanned_once_narrowly_and_aggregated_before_any_shuffle(spark, small_data, name):
@@ -72,3 +79,18 @@ def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, awkward_data,
     monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", 0)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         assert_matches_definition(spark, JOBS[name], awkward_data)
+
+
+@pytest.mark.parametrize("name", JOINS_ON_CASE_NUMBERS)
+def test_results_are_the_same_when_only_hot_keys_fit_a_broadcast(spark, awkward_data, monkeypatch, name):
+    monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", 2_000)
+    monkeypatch.setattr(lookup, "HOT_KEY_ROWS", 20)
+    assert lookup.hot_keys(CASES.read(spark, awkward_data), "id_de_caso") == [7]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert_matches_definition(spark, JOBS[name], awkward_data)
+
+
+def test_deduplication_shuffles_all_cases_only_once_when_the_repeats_are_many(spark, small_data, monkeypatch):
+    monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", 0)
+    plan = executed_plan(latest_publications(CASES.read(spark, small_data)))
+    assert re.search(r"ReusedExchange \[id_de_caso#\d+L, fecha_reporte_web", plan)

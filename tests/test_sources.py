@@ -11,7 +11,7 @@ from casepipe import schemas
 from casepipe.plans.export import export_relational_table
 from casepipe.schemas import BIGINT, TEXT, TIMESTAMP, MissingColumnsError, columns
 from casepipe.sources import downloads
-from casepipe.sources.csv_files import read_csv, read_csv_inferred, write_csv
+from casepipe.sources.csv_files import conform, read_csv, read_csv_inferred, write_csv
 from casepipe.sources.incremental import BatchLog, SnapshotTable
 from casepipe.sources.jdbc import RelationalTable
 from casepipe.sources.workspace import materialized, shared_folder
@@ -37,6 +37,17 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
     assert rows(read_csv_inferred(spark, str(path)), "codigo_departamento") == [(5,)]
 
 
+def test_guessed_types_are_brought_to_the_declared_ones(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(
+        "CODE,n,iso,day_first,plain\n05,7,2020-03-06T10:00:00.000,6/3/2020 10:00:00,2020-03-06\n11,many,,never,\n"
+    )
+    schema = columns(code=TEXT, n=BIGINT, iso=TIMESTAMP, day_first=TIMESTAMP, plain=TIMESTAMP)
+    assert rows(conform(read_csv_inferred(spark, str(tmp_path)), schema)) == [
+        ("11", None, None, None, None),
+        ("5", 7, instant("2020-03-06 10:00"), instant("2020-03-06 10:00"), instant("2020-03-06")),
+    ]
+
+
 def test_csv_without_a_declared_column_is_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text("codigo_departamento,departamento\n05,Norte\n")
     with pytest.raises(MissingColumnsError, match="poblacion"):
@@ -64,7 +75,8 @@ def test_downloads_are_cut_into_records_across_input_splits(spark, tmp_path):
         (tmp_path / name).write_bytes("".join(record + ending for record in records).encode())
 
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 700}):
-        found = rows(downloads.read_downloads(spark, str(tmp_path)), "file_path", "record_no", "record_text", "record_id")
+        read = downloads.read_downloads(spark, str(tmp_path))
+        found = rows(read, "file_path", "record_no", "record_text", "record_id")
 
     assert {name: [text for path, _, text, _ in found if path.endswith(name)] for name in expected} == expected
     assert [text for _, number, text, _ in found if number == 0] == [records[0] for records in expected.values()]
@@ -80,6 +92,14 @@ def test_damaged_quotes_do_not_swallow_the_rest_of_a_download(spark, tmp_path, m
     assert [text for _, text in found] == records
 
 
+def test_a_record_cut_off_inside_a_quote_leaves_later_line_breaks_intact(spark, tmp_path):
+    # A corrupted record, made up for this test.
+    records = ["id,note", '1,"cut off', "2,a", '3,"two\nlines"', "4,b", '5,"ends in a break\n"', "6,c"]
+    (tmp_path / "a.csv").write_text("\n".join(records))
+    found = rows(downloads.read_downloads(spark, str(tmp_path)), "record_no", "record_text")
+    assert [text for _, text in found] == records
+
+
 @pytest.mark.parametrize("names", [[*TRICKY_TEXTS, None], []])
 def test_a_relational_table_is_exported_in_full(spark, tmp_path, database_url, names):
     records = [{"id_municipio": 10 * n, "municipio": name, "camas": n - 1} for n, name in enumerate(names)]

@@ -5,10 +5,11 @@ import pytest
 from casepipe import schemas
 from casepipe.streaming import jobs
 from casepipe.streaming.base import read_inbox
+from casepipe.streaming.refined import RefinedReports
 from casepipe.streaming.revisions import CurrentCases, DeathNotices, RevisionIntake
 from casepipe.streaming.totals import DailyDepartmentCounts, MunicipalityRanking, SlidingIncidence, TransmissionEpisodes
 from casepipe.streaming.trusted import TrustedAppender
-from tests.support import day, frame, revision, rows, settings
+from tests.support import data_files, day, frame, revision, rows, settings
 
 
 class Inbox:
@@ -52,7 +53,8 @@ def case(case_id, published, **values):
 
 
 def test_cases_are_appended_once_by_day(spark, folder, case_inbox):
-    job = TrustedAppender(spark, folder, frame(spark, schemas.POPULATION, {"codigo_departamento": "05", "poblacion": 9}))
+    population = frame(spark, schemas.POPULATION, {"codigo_departamento": "05", "poblacion": 9})
+    job = TrustedAppender(spark, folder, population)
     case_inbox.deliver(case(1, "2020-03-01", departamento="05"), case(2, None))
     run_through_a_crash(job, case_inbox)
     case_inbox.deliver(case(1, "2020-03-01", departamento="05"))
@@ -62,6 +64,23 @@ def test_cases_are_appended_once_by_day(spark, folder, case_inbox):
     assert Path(folder, "trusted/anio=2020/mes=3/dia=1").is_dir()
 
 
+def test_a_huge_day_of_a_batch_is_appended_by_several_tasks(spark, folder, case_inbox):
+    for _ in range(4):
+        case_inbox.deliver(*(case(n, "2020-03-01") for n in range(5_000)))
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}):
+        TrustedAppender(spark, folder, frame(spark, schemas.POPULATION)).catch_up(case_inbox.stream)
+    assert len(data_files(Path(folder, "trusted"))) > 2
+
+
+def test_the_reports_count_each_batch_once(spark, folder, case_inbox):
+    job = RefinedReports(spark, folder, frame(spark, schemas.CAPACITY, {"municipio": "Bahía", "camas": 8}))
+    for status in ("LEVE", "FALLECIDO"):
+        case_inbox.deliver(case(1, "2020-03-01", ciudad_municipio_nom="BAHIA", estado=status))
+        run_through_a_crash(job, case_inbox)
+    assert rows(spark.read.parquet(f"{job.refined_dir}/top_municipios")) == [("BAHIA", 2, 1, 8, None, 25.0)]
+    assert rows(spark.read.parquet(f"{job.refined_dir}/resumen_ejecutivo")) == [(2, 1, 0, 50.0)]
+
+
 def test_a_case_that_is_a_year_late_still_corrects_its_day(spark, folder, case_inbox):
     job = DailyDepartmentCounts(spark, folder)
     case_inbox.deliver(case(1, "2020-03-01"), case(2, "2021-03-01"))
