@@ -52,7 +52,8 @@ def _runs(weekly: DataFrame, longest_weeks: int) -> DataFrame:
         .withColumns({"national": _running("cases"), "all_cases": F.sum("cases").over(Window.partitionBy())})
         .drop("cases")
     )
-    weeks = weekly.join(national, "fecha").withColumn("own", _running("cases", "ciudad_municipio"))
+    # An inner join would push a filter into one side only, and the two could no longer share their scan.
+    weeks = weekly.join(national, "fecha", "left").withColumn("own", _running("cases", "ciudad_municipio"))
     within_reach = calendar_days("ciudad_municipio", 0, 7 * (longest_weeks - 1))
     runs = weeks.withColumns(
         {

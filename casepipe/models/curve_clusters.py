@@ -1,53 +1,87 @@
 """Grouping municipalities by the shape of their epidemic curves."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+import json
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casepipe.functions.cases import dated
+from casepipe.functions.cases import case_count, dated
 from casepipe.functions.codes import municipality
 from casepipe.functions.dates import month_start
 from casepipe.sources.workspace import materialize
 
+MOST_STEPS = 100
+
+_ROUNDING_ERROR = 1e-12
+
 
-def cluster_curves(cases: DataFrame, clusters: int = 4, min_cases: int = 20, attempts: int = 2) -> DataFrame:
+def cluster_curves(cases: DataFrame, clusters: int = 4, min_cases: int = 20) -> DataFrame:
     """Each municipality with at least `min_cases`, its `cluster` from 1, and its `distance` from the cluster's mean.
 
-    A curve is the share of the municipality's cases in each month, so size plays no part. Of several `attempts`
-    at k-means the tightest is kept.
+    A curve is the share of the municipality's cases in each month, so size plays no part. k-means starts from equal
+    groups of early to late epidemics, which Spark's own estimator cannot be told to do. The result thus needs no
+    seed, and is never looser than that obvious grouping.
     """
-    curves = materialize(
+    curves = _monthly_shares(cases, min_cases)
+    by_timing = F.ntile(clusters).over(Window.orderBy("mean_day", "ciudad_municipio"))
+    assigned, centres = curves.withColumns({"cluster": by_timing, "distance": F.lit(0.0)}), []
+    nearest = _nearest_centre()
+    for _ in range(MOST_STEPS):
+        previous, centres = centres, _next_centres(assigned, clusters)
+        if len(centres) == len(previous) and np.allclose(centres, previous, rtol=0, atol=_ROUNDING_ERROR):
+            break
+        with_centres = curves.withColumn("centres", F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"))
+        assigned = with_centres.withColumn("nearest", nearest).select(*curves.columns, "nearest.*")
+    return assigned.select("ciudad_municipio", "casos_totales", "cluster", "distance")
+
+
+def _monthly_shares(cases: DataFrame, min_cases: int) -> DataFrame:
+    """Per municipality: its `mean_day`, and its `shares` in every month in which any of them has cases."""
+    counted = materialize(
         dated(cases)
         .where(F.isnotnull("ciudad_municipio"))
         .groupBy(municipality(), month_start("fecha").alias("month"))
-        .count()
+        .agg(case_count("cases"), F.sum(F.unix_date("fecha")).alias("days"))
         .groupBy("ciudad_municipio")
         .agg(
-            F.sum("count").alias("casos_totales"),
-            F.map_from_entries(F.collect_list(F.struct("month", "count"))).alias("monthly"),
+            F.sum("cases").alias("casos_totales"),
+            (F.sum("days") / F.sum("cases")).alias("mean_day"),
+            F.map_from_entries(F.collect_list(F.struct("month", "cases"))).alias("monthly"),
         )
         .where(F.col("casos_totales") >= min_cases)
-        .orderBy("ciudad_municipio")
     )
-    months = sorted(month for (month,) in curves.select(F.explode(F.map_keys("monthly"))).distinct().collect())
-    shares = F.array(*(F.coalesce(F.col("monthly")[month], F.lit(0)) / F.col("casos_totales") for month in months))
-    profiles = curves.withColumn("shares", shares.cast("array<double>"))
-    profiles = profiles.withColumn("features", array_to_vector("shares"))
-    if months:
-        models = (KMeans(k=clusters, maxIter=100, tol=1e-4, seed=seed).fit(profiles) for seed in range(attempts))
-        assigned = min(models, key=lambda model: model.summary.trainingCost).transform(profiles)
-    else:
-        assigned = profiles.withColumn("prediction", F.lit(0))
-    return _with_distances(assigned.withColumn("cluster", F.col("prediction") + 1))
-
-
-def _with_distances(assigned: DataFrame) -> DataFrame:
-    member = ("ciudad_municipio", "casos_totales", "cluster")
-    deviation = F.col("share") - F.avg("share").over(Window.partitionBy("cluster", "month"))
-    return (
-        assigned.select(*member, F.posexplode("shares").alias("month", "share"))
-        .withColumn("deviation", deviation)
-        .groupBy(*member)
-        .agg(F.sqrt(F.sum(F.col("deviation") ** 2)).alias("distance"))
+    months = sorted(month for (month,) in counted.select(F.explode(F.map_keys("monthly"))).distinct().collect())
+    shares = F.transform(
+        F.lit(months).cast("array<date>"),
+        lambda month: F.coalesce(F.try_element_at("monthly", month), F.lit(0)) / F.col("casos_totales"),
+    )
+    return counted.withColumn("shares", shares).drop("monthly")
+
+
+def _nearest_centre() -> Column:
+    """The `distance` to the closest of the `centres` and its `cluster`, ties going to the lower number."""
+
+    def candidate(centre: Column, index: Column) -> Column:
+        squares = F.zip_with("shares", centre, lambda share, mean: (share - mean) * (share - mean))
+        distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
+        return F.struct(distance.alias("distance"), (index + 1).alias("cluster"))
+
+    return F.array_min(F.transform("centres", candidate))
+
+
+def _next_centres(assigned: DataFrame, clusters: int) -> list[list[float]]:
+    """The mean of each cluster. One that lost all its members starts again from the curve that fits worst."""
+    means = (
+        assigned.select("cluster", F.posexplode("shares").alias("month", "share"))
+        .groupBy("cluster", "month")
+        .agg(F.avg("share"))
     )
+    by_cluster: dict[int, list[float]] = {}
+    for cluster, _, mean in sorted(means.collect()):
+        by_cluster.setdefault(cluster, []).append(mean)
+    centres = list(by_cluster.values())
+    if len(centres) < clusters:
+        misfits = assigned.where(F.col("distance") > _ROUNDING_ERROR).orderBy(F.desc("distance"), "ciudad_municipio")
+        centres += [row.shares for row in misfits.take(1)]
+    return centres

@@ -65,7 +65,8 @@ def _fit(cells: DataFrame) -> dict[str, float]:
     (all_cases,) = cells.agg(total("count")).first()
     per_term = cells.withColumn("term", F.explode("terms")).groupBy("term").agg(total("count").alias("rows"))
     terms = sorted(row.term for row in per_term.where(F.col("rows") >= MIN_TERM_SHARE * all_cases).collect())
-    indicators = F.transform(F.lit(terms), lambda term: F.array_contains("terms", term).cast("double"))
+    in_model = F.lit(terms).cast("array<string>")
+    indicators = F.transform(in_model, lambda term: F.array_contains("terms", term).cast("double"))
     # One death and one survivor without terms keep the fit defined when the cases lack either.
     prior = cells.sparkSession.range(0, 2, 1, 1).select(F.array(), F.lit(0.0), F.col("id").cast("double"), F.lit(1))
     examples = cells.union(prior).withColumn("features", array_to_vector(F.array_prepend(indicators, F.col("age"))))

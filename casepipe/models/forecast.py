@@ -1,5 +1,6 @@
 """A two-week forecast of each department's daily cases."""
 
+import math
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ BASELINE_DAYS = 28
 # The share of the daily growth rate that carries over to the next day: waves turn, so trends must fade.
 DAMPING = 0.95
 
-# A department's own growth counts as much as the country's once it has this many cases in two weeks.
+# A department's own level and growth count as much as the country's once it has this many cases in two weeks.
 POOLING_CASES = 100
 
 _WEEKDAY_HISTORY_DAYS = 12 * 7
@@ -25,8 +26,9 @@ _WEEKDAY_HISTORY_DAYS = 12 * 7
 def forecast_cases(cases: DataFrame, origin: date, horizon_days: int = 14) -> Predictions:
     """Forecast the days after `origin` from the days up to it, beside the actual cases and a flat baseline.
 
-    The forecast is the department's mean of the last week, carried on by a damped growth rate and shaped by the
-    national rhythm of weekdays. Small departments borrow their growth from the country.
+    The department's mean of the last week is carried on by a damped growth rate and shaped by the national rhythm
+    of weekdays. Small departments borrow both level and growth from the country. The forecast is the median count
+    to expect, since that has the least absolute error.
     """
     daily = materialize(
         daily_cases(cases.where(F.isnotnull("departamento")), department())
@@ -39,6 +41,7 @@ def forecast_cases(cases: DataFrame, origin: date, horizon_days: int = 14) -> Pr
     # Last week's mean describes its middle day, three days before the origin.
     days_of_growth = 3 + DAMPING * (1 - F.pow(DAMPING, ahead)) / (1 - DAMPING)
     weekday_factor = F.get(F.lit(_weekday_factors(history)), F.weekday("fecha"))
+    expected = F.col("level") * F.exp(F.col("daily_growth") * days_of_growth) * weekday_factor
     rows = (
         _department_trends(history)
         .withColumn("fecha", F.explode(F.lit(days)))
@@ -48,27 +51,32 @@ def forecast_cases(cases: DataFrame, origin: date, horizon_days: int = 14) -> Pr
             "fecha",
             F.coalesce("casos_diarios", F.lit(0)).alias("actual_cases"),
             "baseline",
-            (F.col("level") * F.exp(F.col("daily_growth") * days_of_growth) * weekday_factor).alias("forecast"),
+            _poisson_median(expected).alias("forecast"),
         )
     )
     columns = (F.col(name) for name in ("actual_cases", "forecast", "baseline"))
     return Predictions(rows, measure_accuracy("daily cases", rows, *columns))
 
 
+def _poisson_median(mean: Column) -> Column:
+    """The usual close approximation of the median of a Poisson count."""
+    return F.when(mean > math.log(2), F.floor(mean + 1 / 3 - 0.02 / mean)).otherwise(0).cast("double")
+
+
 def _cases_between(newest: int, oldest: int) -> Column:
     return total(F.when(F.col("days_ago").between(newest, oldest), F.col("casos_diarios")))
 
 
 def _department_trends(history: DataFrame) -> DataFrame:
     """Each department's current `level`, `daily_growth` on the log scale, and flat `baseline`."""
-    last_week, week_before = _cases_between(0, 6), _cases_between(7, 13)
+    last_week, week_before, recent = _cases_between(0, 6), _cases_between(7, 13), _cases_between(0, BASELINE_DAYS - 1)
     growth = F.log((last_week + 1) / (week_before + 1)) / 7
+    national_growth, national_week_share = history.agg(growth, last_week / F.greatest(recent, F.lit(1))).first()
     trust = (last_week + week_before) / (last_week + week_before + POOLING_CASES)
-    (national_growth,) = history.agg(growth).first()
     return history.groupBy("departamento").agg(
-        (last_week / 7).alias("level"),
+        ((trust * last_week + (1 - trust) * recent * national_week_share) / 7).alias("level"),
         (trust * growth + (1 - trust) * national_growth).alias("daily_growth"),
-        (_cases_between(0, BASELINE_DAYS - 1) / BASELINE_DAYS).alias("baseline"),
+        (recent / BASELINE_DAYS).alias("baseline"),
     )
 
 

@@ -159,6 +159,14 @@ def test_clusters_are_tight_and_their_distances_exact(spark, request, data):
     assert (result.distance**2).sum() <= sum(((run - run.mean(0)) ** 2).sum() for run in np.array_split(by_timing, 4))
 
 
+def test_all_clusters_are_used_even_if_most_curves_are_equal(spark):
+    months = [3] * 12 + [4, 5, 6]
+    records = [{"ciudad_municipio": f"m{n}", "fecha_diagnostico": f"2020-0{m}-01"} for n, m in enumerate(months)]
+    clustered = rows(cluster_curves(cases(spark, *records), min_cases=1), "cluster", "distance")
+    assert sorted(Counter(clustered).values()) == [1, 1, 1, 12]
+    assert set(clustered) == {(1, 0.0), (2, 0.0), (3, 0.0), (4, 0.0)}
+
+
 def test_equal_curves_share_one_cluster(spark):
     records = [{"ciudad_municipio": place, "fecha_diagnostico": "2020-03-01"} for place in "ab" * 20]
     assert rows(cluster_curves(cases(spark, *records))) == [("a", 20, 1, 0.0), ("b", 20, 1, 0.0)]
