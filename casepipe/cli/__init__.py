@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from casepipe.cli import follow, run, stages
+from casepipe.cli import follow, intake, run, stages
 from casepipe.session import build_session
 
 log = logging.getLogger(__name__)
@@ -15,7 +15,7 @@ log = logging.getLogger(__name__)
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="casepipe", description="Case surveillance on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for command in (*stages.COMMANDS, follow.COMMAND, run.COMMAND):
+    for command in (*intake.COMMANDS, *stages.COMMANDS, follow.COMMAND, run.COMMAND):
         own_parser = commands.add_parser(command.name, help=command.summary, description=command.summary)
         own_parser.set_defaults(action=command.action)
         command.add_arguments(own_parser)

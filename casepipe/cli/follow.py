@@ -1,4 +1,4 @@
-"""The command that runs a streaming job on folders in which Parquet files arrive."""
+"""The command that runs a streaming job on folders in which files arrive."""
 
 from argparse import ArgumentParser, Namespace
 
@@ -6,13 +6,14 @@ from pyspark.sql import SparkSession
 
 from casepipe import schemas
 from casepipe.cli.command import Command
-from casepipe.sources.csv_files import read_csv
+from casepipe.sources.csv_files import read_csv, stream_csv
 from casepipe.streaming.base import read_inbox
 from casepipe.streaming.refined import RefinedReports
 from casepipe.streaming.revisions import CurrentCases, DeathNotices, RevisionIntake
 from casepipe.streaming.totals import DailyDepartmentCounts, MunicipalityRanking, SlidingIncidence, TransmissionEpisodes
 from casepipe.streaming.trusted import TrustedAppender
 
+_READERS = {"parquet": read_inbox, "csv": stream_csv}
 _INBOXES = {schemas.CASES: "cases", schemas.CASE_REVISIONS: "revisions"}
 _DIMENSIONS = {"population": schemas.POPULATION, "capacity": schemas.CAPACITY}
 
@@ -40,6 +41,7 @@ def _add_arguments(parser: ArgumentParser) -> None:
             own.add_argument(f"--{_INBOXES[schema]}", required=True, help="folder in which the files arrive")
         for dimension in dimensions:
             own.add_argument(f"--{dimension}", required=True, help=f"{dimension} CSV")
+        own.add_argument("--format", choices=_READERS, default="parquet", help="of the arriving files")
         own.add_argument("--every", help="keep running at an interval such as '10 minutes'; else stop when caught up")
         own.add_argument("--batch-bytes", type=int, help="take in about this much of each folder per batch")
 
@@ -49,7 +51,8 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
     static = {name: read_csv(spark, getattr(args, name), _DIMENSIONS[name]) for name in dimensions}
     job = job_class(spark, args.folder, **static)
     limit = {"maxBytesPerTrigger": args.batch_bytes} if args.batch_bytes else {}
-    streams = [read_inbox(spark, getattr(args, _INBOXES[schema]), schema, **limit) for schema in job.inputs]
+    read = _READERS[args.format]
+    streams = [read(spark, getattr(args, _INBOXES[schema]), schema, **limit) for schema in job.inputs]
     if args.every:
         job.start(*streams, processingTime=args.every).awaitTermination()
     else:

@@ -1,10 +1,8 @@
-"""The stages of the batch flow as commands, for a scheduler to run one after another."""
+"""The commands that build and keep the trusted table and publish the reports."""
 
-import json
 from argparse import ArgumentParser, Namespace
 from datetime import date
 from functools import partial
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +11,8 @@ from pyspark.sql.types import StructType
 from casepipe import schemas
 from casepipe.cli.command import Command
 from casepipe.functions.dates import utc_midnight
-from casepipe.plans.export import export_relational_table
-from casepipe.plans.landing import land_cases, landed_cases
+from casepipe.plans.landing import landed_cases
+from casepipe.plans.reconciliation import Reconciliation
 from casepipe.plans.refined import publish_reports
 from casepipe.plans.resumable import write_resumably
 from casepipe.plans.trusted import PopulationJoin, build_trusted, open_trusted, trusted_rows
@@ -23,31 +21,6 @@ from casepipe.reports.tallies import StatusLabels
 from casepipe.revisions.winners import winning_revisions
 from casepipe.sources.csv_files import conform, read_csv, read_csv_inferred
 from casepipe.sources.day_table import days_of
-from casepipe.sources.downloads import read_downloads
-from casepipe.sources.jdbc import RelationalTable
-
-
-def _landing_arguments(parser: ArgumentParser) -> None:
-    parser.add_argument("downloads", help="a CSV file or a folder of them")
-    parser.add_argument("landing_dir")
-
-
-def _land(spark: SparkSession, args: Namespace) -> None:
-    land_cases(read_downloads(spark, args.downloads), args.landing_dir)
-
-
-def _export_arguments(parser: ArgumentParser) -> None:
-    parser.add_argument("table")
-    parser.add_argument("export_dir")
-    parser.add_argument("--connection", type=Path, required=True, help="JSON file with the url and other JDBC options")
-    parser.add_argument("--key", help="integer column by which to read the table in parallel")
-    parser.add_argument("--connections", type=int, default=RelationalTable.connections)
-
-
-def _export(spark: SparkSession, args: Namespace) -> None:
-    options = json.loads(args.connection.read_text(encoding="utf-8"))
-    table = RelationalTable(options.pop("url"), args.table, args.key, args.connections, options)
-    export_relational_table(spark, table, args.export_dir)
 
 
 def _enrichment_arguments(parser: ArgumentParser) -> None:
@@ -83,6 +56,8 @@ def _build_arguments(parser: ArgumentParser) -> None:
     mode = parser.add_mutually_exclusive_group()
     mode.add_argument("--build-id", help="keep progress under this name, and resume an earlier attempt that had it")
     mode.add_argument("--keep-other-days", action="store_true", help="replace only the days that the cases fall on")
+    mode.add_argument("--changed-days", action="store_true", help="replace only the days that differ from the cases")
+    mode.add_argument("--verify", action="store_true", help="write nothing, and fail if any day differs")
 
 
 def _build(spark: SparkSession, args: Namespace) -> None:
@@ -98,6 +73,12 @@ def _build(spark: SparkSession, args: Namespace) -> None:
         table, rows = open_trusted(spark, args.trusted_dir), trusted_rows(cases, **enrichment)
         table.recover()
         table.replace_days(days_of(rows), rows)
+    elif args.changed_days:
+        table = open_trusted(spark, args.trusted_dir)
+        table.recover()
+        Reconciliation(table, trusted_rows(cases, **enrichment)).repair()
+    elif args.verify:
+        Reconciliation(open_trusted(spark, args.trusted_dir), trusted_rows(cases, **enrichment)).verify()
     else:
         build_trusted(cases, trusted_dir=args.trusted_dir, **enrichment)
 
@@ -136,8 +117,6 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 
 COMMANDS = (
-    Command("land-files", "Land downloaded case files, quarantining unreadable records.", _landing_arguments, _land),
-    Command("export-table", "Export a relational table as CSV.", _export_arguments, _export),
     Command("build-trusted", "Replace the trusted table.", _build_arguments, _build),
     Command("apply-revisions", "Rewrite the days that revisions change.", _revision_arguments, _apply_revisions),
     Command("compact", "Merge the small files of the trusted table.", _compaction_arguments, _compact),

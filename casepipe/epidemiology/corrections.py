@@ -1,6 +1,6 @@
 """Seeing through delays: diagnoses not yet published, deaths still to come, and when symptoms really began."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 from functools import partial
 
 import numpy as np
@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from casepipe.functions.cases import case_count, death_count, died
+from casepipe.functions.cases import case_count, death_count, died, last_publication_day
 from casepipe.functions.codes import department
-from casepipe.functions.dates import EPOCH, days_between, month_label, month_start, utc_date, utc_midnight
+from casepipe.functions.dates import days_between, month_label, month_start, utc_date, utc_midnight
 from casepipe.functions.in_task import deconvolve
 from casepipe.functions.measures import rate, ratio
 from casepipe.operators.calendar import fill_gaps, first_day, last_day, map_series
@@ -29,17 +29,12 @@ def _share_within(delays: DataFrame, days: Column, longest: int) -> Column:
     return ratio(F.get(F.lit(counts.cumsum()), F.least(days, F.lit(longest))), F.lit(int(counts.sum())))
 
 
-def _today(cases: DataFrame) -> date:
-    """The last day of publication as a constant, so that filters on it reach the scan."""
-    return cases.agg(utc_date(F.max("fecha_reporte_web"))).first()[0] or EPOCH
-
-
 def nowcast(cases: DataFrame, recent_days: int = 28, mature_days: int = 60) -> DataFrame:
     """Each department's diagnoses of the last `recent_days`, scaled up by how complete such a day usually is by now.
 
     Completeness is learned from the diagnoses at least `mature_days` before the last publication.
     """
-    today, diagnosed = _today(cases), F.col("fecha_diagnostico")
+    today, diagnosed = last_publication_day(cases), F.col("fecha_diagnostico")
     published = cases.withColumn("delay", days_between(diagnosed, "fecha_reporte_web")).where("delay >= 0")
     mature = published.where(diagnosed < utc_midnight(today - timedelta(mature_days - 1)))
     return (
@@ -58,7 +53,7 @@ def adjusted_fatality(cases: DataFrame, mature_days: int = 90) -> DataFrame:
     counts only with the share of deaths that occur within the days since its diagnosis (Nishiura et al., 2009).
     That share is learned from the cases diagnosed at least `mature_days` before the last publication.
     """
-    today, diagnosed = _today(cases), F.col("fecha_diagnostico")
+    today, diagnosed = last_publication_day(cases), F.col("fecha_diagnostico")
     mature_deaths = (
         cases.where(died() & (diagnosed < utc_midnight(today - timedelta(mature_days - 1))))
         .withColumn("delay", days_between(diagnosed, "fecha_muerte"))

@@ -37,6 +37,27 @@ def standardized_mortality_ratios(cases: DataFrame) -> DataFrame:
     )
 
 
+def smoothed_mortality_ratios(cases: DataFrame) -> DataFrame:
+    """The mortality ratios, each pulled towards 1 as far as chance can explain its distance (Marshall, 1991).
+
+    One death in a village gives a huge ratio, so plain ratios rank the smallest places first and last. How much
+    municipalities truly differ is estimated from all of them, and `own_weight` says how far a municipality's
+    smoothed ratio then rests on its own deaths.
+    """
+    expected, plain, nationwide = F.col("expected_deaths"), F.col("mortality_ratio"), Window.partitionBy()
+    beyond_chance = F.sum(expected * (plain - 1) ** 2 - 1).over(nationwide)
+    true_variance = F.greatest(ratio(beyond_chance, F.sum(expected).over(nationwide)), F.lit(0.0))
+    own_weight = true_variance * expected / (true_variance * expected + 1)
+    return standardized_mortality_ratios(cases).select(
+        "ciudad_municipio",
+        "fallecidos",
+        expected,
+        plain,
+        F.coalesce(1 + own_weight * (plain - 1), F.lit(1.0)).alias("smoothed_ratio"),
+        own_weight.alias("own_weight"),
+    )
+
+
 def fatality_by_ethnicity(cases: DataFrame) -> DataFrame:
     """Each ethnicity's fatality per department, and its ratio to the fatality of everyone else there."""
     counted = cases.groupBy(department(), "per_etn_").agg(case_count(), death_count())

@@ -11,6 +11,7 @@ from casepipe.epidemiology import (
     hospitals,
     hotspots,
     signals,
+    strain,
     territory,
     trends,
     waves,
@@ -29,6 +30,11 @@ def standardized_mortality(spark: SparkSession, data_dir: str) -> DataFrame:
     return demography.standardized_mortality_ratios(CASES.read(spark, data_dir))
 
 
+def smoothed_mortality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The municipalities' mortality ratios, with the extremes that small numbers produce taken out."""
+    return demography.smoothed_mortality_ratios(CASES.read(spark, data_dir))
+
+
 def ethnic_group_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ethnicity's fatality against that of everyone else in the same department."""
     return demography.fatality_by_ethnicity(CASES.read(spark, data_dir))
@@ -141,6 +147,11 @@ def icu_overload_episodes(spark: SparkSession, data_dir: str, assumed_days: int
     return hospitals.intensive_care_overloads(CASES.read(spark, data_dir), CAPACITY.read(spark, data_dir), assumed_days)
 
 
+def fatality_under_strain(spark: SparkSession, data_dir: str, assumed_days: int = ASSUMED_ILLNESS_DAYS) -> DataFrame:
+    """Whether patients died more often when their municipality's intensive care was overloaded."""
+    return strain.fatality_after_overload(CASES.read(spark, data_dir), CAPACITY.read(spark, data_dir), assumed_days)
+
+
 def bed_load_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's new hospital cases against the beds that their municipality had on that day."""
     inputs = (table.read(spark, data_dir) for table in (CASES, CAPACITY, CAPACITY_UPDATES))

@@ -1,9 +1,11 @@
 """What a case row says: its principal date, its outcome and the patient's age."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casepipe.functions.dates import utc_date
+from casepipe.functions.dates import EPOCH, utc_date
 
 # Status values of the source: a death in `estado`; a recovery and an open case in `recuperado`.
 DIED = "FALLECIDO"
@@ -52,6 +54,11 @@ def last_publication(cases: DataFrame) -> Column:
     return cases.agg(utc_date(F.max("fecha_reporte_web"))).scalar()
 
 
+def last_publication_day(cases: DataFrame) -> date:
+    """`last_publication` as a constant, so that filters on it reach the scan. It is 1970-01-01 if there is none."""
+    return cases.agg(utc_date(F.max("fecha_reporte_web"))).first()[0] or EPOCH
+
+
 def died() -> Column:
     """Whether the case is recorded as a death. Never null; other spellings do not count."""
     return F.col("estado").eqNullSafe(DIED)

@@ -8,16 +8,16 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casepipe.functions.cases import age_in_years, died
 from casepipe.functions.codes import department_code
 from casepipe.functions.dates import utc_midnight
-from casepipe.functions.measures import clamp, constant_map, lookup, total
+from casepipe.functions.measures import clamp, constant_map, lookup, total, totals
 from casepipe.functions.text import tidy
 from casepipe.schemas import DOUBLE, TEXT, columns
 from casepipe.sources.workspace import cached, write_table
@@ -32,6 +32,7 @@ PENALTY = 25.0
 # A category gets a term only if it holds this share of the cases, which bounds the size of the model.
 MIN_TERM_SHARE = 0.001
 
+_INPUTS = ("edad", "unidad_medida", "sexo", "departamento", "fuente_tipo_contagio")
 _INTERCEPT, _AGE = "intercept", "decades_over_50"
 _LARGEST_LOG_ODDS = 20
 
@@ -55,14 +56,15 @@ def train(cases: DataFrame, model_dir: str) -> None:
     """Fit the model on the cases, and save it in place of any earlier one."""
     categories = _categories()
     keys = {**categories, "age": _age(), "label": died().cast("double")}
-    cells = cases.withColumns(keys).groupBy(*keys).count()
+    as_written = cases.groupBy(*_INPUTS, "estado").count()
+    cells = as_written.withColumns(keys).groupBy(*keys).agg(*totals("count"))
     with cached(cells.select(F.array(*categories).alias("terms"), "age", "label", "count")) as cells:
         coefficients = _fit(cells)
     write_table(cases.sparkSession.tvf.explode(constant_map(coefficients)).toDF(*MODEL.names), model_dir)
 
 
 def _fit(cells: DataFrame) -> dict[str, float]:
-    (all_cases,) = cells.agg(total("count")).first()
+    all_cases, deaths = cells.agg(total("count"), total(F.col("count") * F.col("label"))).first()
     per_term = cells.withColumn("term", F.explode("terms")).groupBy("term").agg(total("count").alias("rows"))
     terms = sorted(row.term for row in per_term.where(F.col("rows") >= MIN_TERM_SHARE * all_cases).collect())
     in_model = F.lit(terms).cast("array<string>")
@@ -70,8 +72,9 @@ def _fit(cells: DataFrame) -> dict[str, float]:
     # One death and one survivor without terms keep the fit defined when the cases lack either.
     prior = cells.sparkSession.range(0, 2, 1, 1).select(F.array(), F.lit(0.0), F.col("id").cast("double"), F.lit(1))
     examples = cells.union(prior).withColumn("features", array_to_vector(F.array_prepend(indicators, F.col("age"))))
-    regression = LogisticRegression(weightCol="count", regParam=PENALTY / (all_cases + 2), standardization=False)
-    model = regression.fit(examples)
+    # Newton's method needs a handful of passes. It scales the penalty by the variance of the number of deaths.
+    variance = (deaths + 1) * (all_cases - deaths + 1) / (all_cases + 2)
+    model = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=PENALTY / variance).fit(examples)
     return dict(zip([_INTERCEPT, _AGE, *terms], [model.intercept, *model.coefficients.toArray().tolist()], strict=True))
 
 

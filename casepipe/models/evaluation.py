@@ -26,9 +26,13 @@ class Predictions:
     accuracy: Accuracy
 
 
+def mean_error(predicted: Column, actual: Column) -> Column:
+    """Aggregate: the mean absolute error."""
+    return F.avg(F.abs(predicted - actual))
+
+
 def measure_accuracy(what: str, held_out: DataFrame, actual: Column, model: Column, baseline: Column) -> Accuracy:
     """Measure and log both errors."""
-    errors = (F.avg(F.abs(predicted - actual)) for predicted in (model, baseline))
-    accuracy = Accuracy(*held_out.agg(F.count("*"), *errors).first())
+    accuracy = Accuracy(*held_out.agg(F.count("*"), mean_error(model, actual), mean_error(baseline, actual)).first())
     log.info("%s: %s", what, accuracy)
     return accuracy

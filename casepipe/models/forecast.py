@@ -1,17 +1,20 @@
-"""A two-week forecast of each department's daily cases."""
+"""A two-week forecast of each department's daily cases, and its track record."""
 
 import math
+from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casepipe.epidemiology.trends import daily_cases
+from casepipe.functions.cases import last_publication_day
 from casepipe.functions.codes import department
-from casepipe.functions.measures import total
-from casepipe.models.evaluation import Predictions, measure_accuracy
+from casepipe.functions.measures import ratio, total, totals
+from casepipe.models.evaluation import Predictions, mean_error, measure_accuracy
 from casepipe.sources.workspace import materialize
 
+HORIZON_DAYS = 14
 BASELINE_DAYS = 28
 
 # The share of the daily growth rate that carries over to the next day: waves turn, so trends must fade.
@@ -22,67 +25,112 @@ POOLING_CASES = 100
 
 _WEEKDAY_HISTORY_DAYS = 12 * 7
 
+# Added to the cases of every weekday, so that sparse data give no rhythm.
+_WEEKDAY_PRIOR_CASES = 10
 
-def forecast_cases(cases: DataFrame, origin: date, horizon_days: int = 14) -> Predictions:
+
+def forecast_cases(cases: DataFrame, origin: date, horizon_days: int = HORIZON_DAYS) -> Predictions:
     """Forecast the days after `origin` from the days up to it, beside the actual cases and a flat baseline.
 
     The department's mean of the last week is carried on by a damped growth rate and shaped by the national rhythm
     of weekdays. Small departments borrow both level and growth from the country. The forecast is the median count
     to expect, since that has the least absolute error.
     """
-    daily = materialize(
-        daily_cases(cases.where(F.isnotnull("departamento")), department())
-        .withColumn("days_ago", F.datediff(F.lit(origin), "fecha"))
-        .where(F.col("days_ago") >= -horizon_days)
+    rows = materialize(_forecasts(cases, [origin], horizon_days).drop("origin"))
+    columns = (F.col(name) for name in ("actual_cases", "forecast", "baseline"))
+    return Predictions(rows, measure_accuracy("daily cases", rows, *columns))
+
+
+def track_record(cases: DataFrame, weeks: int = 52, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+    """How the forecast would have done if it had been made once a week, per `origin` and `week_ahead`.
+
+    The errors are mean absolute errors per department and day, and `skill` is the share of the baseline's error
+    that the forecast avoids. All origins are forecast together, from one scan of the cases.
+    """
+    last_origin = last_publication_day(cases) - timedelta(horizon_days)
+    origins = [last_origin - timedelta(weeks=back) for back in range(weeks)]
+    actual = F.col("actual_cases")
+    return (
+        _forecasts(cases, origins, horizon_days)
+        .groupBy("origin", F.ceil(F.datediff("fecha", "origin") / 7).cast("int").alias("week_ahead"))
+        .agg(
+            *totals("actual_cases", "forecast"),
+            *(mean_error(F.col(name), actual).alias(f"{name}_error") for name in ("forecast", "baseline")),
+        )
+        .withColumn("skill", 1 - ratio("forecast_error", "baseline_error"))
     )
-    history = daily.where(F.col("days_ago") >= 0)
-    days = [origin + timedelta(ahead) for ahead in range(1, horizon_days + 1)]
-    ahead = F.datediff("fecha", F.lit(origin))
+
+
+def _forecasts(cases: DataFrame, origins: Sequence[date], horizon_days: int) -> DataFrame:
+    """One row per origin, department known by then, and day ahead."""
+    ahead = F.datediff("fecha", "origin")
     # Last week's mean describes its middle day, three days before the origin.
     days_of_growth = 3 + DAMPING * (1 - F.pow(DAMPING, ahead)) / (1 - DAMPING)
-    weekday_factor = F.get(F.lit(_weekday_factors(history)), F.weekday("fecha"))
-    expected = F.col("level") * F.exp(F.col("daily_growth") * days_of_growth) * weekday_factor
-    rows = (
-        _department_trends(history)
-        .withColumn("fecha", F.explode(F.lit(days)))
-        .join(daily, ["departamento", "fecha"], "left")
+    expected = F.col("level") * F.exp(F.col("daily_growth") * days_of_growth) * F.get("rhythm", F.weekday("fecha"))
+    return (
+        _with_trends(_seen_from(cases, origins, horizon_days))
+        .withColumn("fecha", F.explode(F.sequence(F.date_add("origin", 1), F.date_add("origin", horizon_days))))
         .select(
+            "origin",
             "departamento",
             "fecha",
-            F.coalesce("casos_diarios", F.lit(0)).alias("actual_cases"),
-            "baseline",
+            F.coalesce(F.try_element_at("to_come", "fecha"), F.lit(0)).alias("actual_cases"),
+            (F.col("recent") / BASELINE_DAYS).alias("baseline"),
             _poisson_median(expected).alias("forecast"),
         )
     )
-    columns = (F.col(name) for name in ("actual_cases", "forecast", "baseline"))
-    return Predictions(rows, measure_accuracy("daily cases", rows, *columns))
 
 
-def _poisson_median(mean: Column) -> Column:
-    """The usual close approximation of the median of a Poisson count."""
-    return F.when(mean > math.log(2), F.floor(mean + 1 / 3 - 0.02 / mean)).otherwise(0).cast("double")
+def _seen_from(cases: DataFrame, origins: Sequence[date], horizon_days: int) -> DataFrame:
+    """Per origin and department: sums of the cases up to the origin, and the daily cases `to_come`."""
+    days_ago = F.datediff("origin", "fecha")
+
+    def cases_between(newest: int, oldest: int) -> Column:
+        return F.when(days_ago.between(newest, oldest), F.col("casos_diarios"))
+
+    in_history = cases_between(0, _WEEKDAY_HISTORY_DAYS - 1)
+    return (
+        daily_cases(cases.where(F.isnotnull("departamento")), department())
+        .withColumn("origin", F.explode(F.lit(list(origins))))
+        .where(days_ago >= -horizon_days)
+        .groupBy("origin", "departamento")
+        .agg(
+            F.bool_or(days_ago >= 0).alias("is_known"),
+            total(cases_between(0, 6)).alias("last_week"),
+            total(cases_between(7, 13)).alias("week_before"),
+            total(cases_between(0, BASELINE_DAYS - 1)).alias("recent"),
+            F.array(*(total(F.when(F.weekday("fecha") == day, in_history)) for day in range(7))).alias("by_weekday"),
+            F.collect_list(F.when(days_ago < 0, F.struct("fecha", "casos_diarios"))).alias("to_come"),
+        )
+        .where("is_known")
+        .withColumn("to_come", F.map_from_entries("to_come"))
+    )
+
 
+def _with_trends(seen: DataFrame) -> DataFrame:
+    """Add the current `level`, the `daily_growth` on the log scale, and the `rhythm` of weekdays from Monday on."""
 
-def _cases_between(newest: int, oldest: int) -> Column:
-    return total(F.when(F.col("days_ago").between(newest, oldest), F.col("casos_diarios")))
+    def nationwide(count: Column) -> Column:
+        return F.sum(count).over(Window.partitionBy("origin"))
 
+    def growth(later: Column, earlier: Column) -> Column:
+        return F.log((later + 1) / (earlier + 1)) / 7
 
-def _department_trends(history: DataFrame) -> DataFrame:
-    """Each department's current `level`, `daily_growth` on the log scale, and flat `baseline`."""
-    last_week, week_before, recent = _cases_between(0, 6), _cases_between(7, 13), _cases_between(0, BASELINE_DAYS - 1)
-    growth = F.log((last_week + 1) / (week_before + 1)) / 7
-    national_growth, national_week_share = history.agg(growth, last_week / F.greatest(recent, F.lit(1))).first()
+    last_week, week_before, recent = F.col("last_week"), F.col("week_before"), F.col("recent")
     trust = (last_week + week_before) / (last_week + week_before + POOLING_CASES)
-    return history.groupBy("departamento").agg(
-        ((trust * last_week + (1 - trust) * recent * national_week_share) / 7).alias("level"),
-        (trust * growth + (1 - trust) * national_growth).alias("daily_growth"),
-        (recent / BASELINE_DAYS).alias("baseline"),
+    like_the_country = recent * nationwide(last_week) / F.greatest(nationwide(recent), F.lit(1))
+    national_growth = growth(nationwide(last_week), nationwide(week_before))
+    weekdays = [nationwide(F.col("by_weekday")[day]) + _WEEKDAY_PRIOR_CASES for day in range(7)]
+    weekday_mean = sum(weekdays) / 7
+    return seen.withColumns(
+        {
+            "level": (trust * last_week + (1 - trust) * like_the_country) / 7,
+            "daily_growth": trust * growth(last_week, week_before) + (1 - trust) * national_growth,
+            "rhythm": F.transform(F.array(*weekdays), lambda count: count / weekday_mean),
+        }
     )
 
 
-def _weekday_factors(history: DataFrame) -> list[float]:
-    """How much more or less than average each weekday reports, from Monday on. Sparse data give factors near 1."""
-    recent = history.where(F.col("days_ago") < _WEEKDAY_HISTORY_DAYS)
-    counted = dict(recent.groupBy(F.weekday("fecha")).agg(total("casos_diarios")).collect())
-    smoothed = [counted.get(weekday, 0) + 10 for weekday in range(7)]
-    return [7 * count / sum(smoothed) for count in smoothed]
+def _poisson_median(mean: Column) -> Column:
+    """The usual close approximation of the median of a Poisson count."""
+    return F.when(mean > math.log(2), F.floor(mean + 1 / 3 - 0.02 / mean)).otherwise(0).cast("double")

@@ -43,3 +43,8 @@ def municipality_curve_clusters(spark: SparkSession, data_dir: str, clusters: in
 def forecast_department_cases(spark: SparkSession, data_dir: str, origin: date = date(2021, 1, 10)) -> DataFrame:
     """Each department's daily cases forecast for the two weeks after `origin`, beside what happened."""
     return forecast.forecast_cases(CASES.read(spark, data_dir), origin).rows
+
+
+def forecast_track_record(spark: SparkSession, data_dir: str, weeks: int = 52) -> DataFrame:
+    """The errors of the forecast and of its baseline, had it been made in each of the last `weeks`."""
+    return forecast.track_record(CASES.read(spark, data_dir), weeks)

@@ -39,7 +39,7 @@ class KeyOrder:
         if not self._most_cuts:
             return self._neighbours_within(rows, [self._key]).drop("_value")
         if "_slice" not in rows.columns:
-            rows = self._with_slice(rows)
+            rows = materialize(self._with_slice(rows))
         local = self._neighbours_within(rows, [self._key, "_slice"])
         joined = local.join(broadcast_if_small(materialize(self._slice_borders(rows))), [self._key, "_slice"], "left")
         position, size = F.col("position"), F.col("size")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casepipe.functions.measures import totals
+from casepipe.operators.differences import unbalanced
 from casepipe.operators.lookup import LookupJoin, broadcast_if_small
 from casepipe.schemas import CASE_COLUMNS
 from casepipe.sources.day_table import DAY_COLUMNS, Day, DayTable, days_of, on_days, partition_day
@@ -69,21 +70,17 @@ def reload_changed_days(table: DayTable, winners: DataFrame, to_rows: Callable[[
     """Apply winning revisions to the table, rewriting only the days whose rows change. Returns those days.
 
     `to_rows` turns cases into rows of the table. A day that revisions touch without changing anything is left
-    alone, so applying the same winners again writes nothing.
+    alone, so applying the same winners again writes nothing. Of the days that they do not touch, only the case
+    numbers are read.
     """
     table.recover()
     stored = table.read()
     with materialized(winners) as winners:
         touched = LookupJoin(stored, winners.select("id_de_caso"), "id_de_caso")
         incoming = to_rows(winners.where(~F.col("withdrawn")).select(*CASE_COLUMNS))
-        changed = days_of(_unbalanced(touched.matched(), incoming))
+        outgoing = touched.matched()
+        changed = days_of(unbalanced(outgoing.where(on_days(days_of(outgoing))), incoming))
         revised = touched.unmatched().unionByName(incoming)
         table.replace_days(changed, revised.where(on_days(changed)))
     log.info("reloaded %d days of %s", len(changed), table.path)
     return changed
-
-
-def _unbalanced(outgoing: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The rows that the two sides do not hold equally often."""
-    signed = outgoing.withColumn("sign", F.lit(-1)).unionByName(incoming.withColumn("sign", F.lit(1)))
-    return signed.groupBy(*incoming.columns).agg(F.sum("sign").alias("balance")).where(F.col("balance") != 0)

@@ -7,6 +7,9 @@ from casepipe.operators.lookup import LookupJoin
 from casepipe.schemas import CASE_COLUMNS, CASE_DETAIL_COLUMNS
 from casepipe.sources.workspace import materialize
 
+# Of a case's rows, the one that is greatest in these columns stands for it.
+PUBLICATION_ORDER = ("fecha_reporte_web", *(name for name in CASE_DETAIL_COLUMNS if name != "fecha_reporte_web"))
+
 
 def _against_repeated_ids(cases: DataFrame) -> LookupJoin:
     """Only the ids are grouped to find the repeats, so the rows stay in place while the repeats are few."""
@@ -28,7 +31,7 @@ def latest_publications(cases: DataFrame) -> DataFrame:
     repeats = _against_repeated_ids(cases)
     once = F.lit(1).cast("long")
     single = repeats.unmatched().select(*CASE_COLUMNS, once.alias("copies"), once.alias("versions"))
-    recency = F.struct("fecha_reporte_web", *(name for name in CASE_DETAIL_COLUMNS if name != "fecha_reporte_web"))
+    recency = F.struct(*PUBLICATION_ORDER)
     chosen = (
         repeats.matched()
         .groupBy(*CASE_COLUMNS)

@@ -2,7 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casepipe.quality import copies, downloads, keys, profile, reregistration, rules, sampling, spelling, timeliness
+from casepipe.quality import (
+    copies,
+    downloads,
+    keys,
+    numbering,
+    profile,
+    reregistration,
+    rules,
+    sampling,
+    spelling,
+    timeliness,
+)
 from casepipe.sources.tables import CAPACITY, CASES, CSV_RECORDS, POPULATION, REVISIONS
 from casepipe.sources.workspace import output_folder, write_table
 
@@ -33,6 +44,11 @@ def approx_distinct_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.distinct_case_estimates(CASES.read(spark, data_dir), REVISIONS.read(spark, data_dir))
 
 
+def missing_case_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of case numbers that the running sequence skips, such as a lost page of a download leaves."""
+    return numbering.case_number_gaps(CASES.read(spark, data_dir))
+
+
 def publication_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which a department published no cases although many were due."""
     return timeliness.silent_periods(CASES.read(spark, data_dir))

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casepipe.functions.dates import MICROS_PER_HOUR, micros_between
+from casepipe.functions.cases import IN_HOSPITAL, IN_INTENSIVE_CARE
+from casepipe.functions.dates import MICROS_PER_HOUR, days_between, micros_between, month_label, utc_date
 from casepipe.functions.text import tidy
 from casepipe.operators.key_order import MIN_SLICE_ROWS, KeyOrder
+from casepipe.operators.quantiles import Distribution
 from casepipe.operators.versions import versions
 from casepipe.revisions.capacity_store import UPDATE_ORDER
 from casepipe.revisions.winners import REVISION_ORDER
@@ -21,6 +23,24 @@ def status_versions(revisions: DataFrame, min_slice_rows: int = MIN_SLICE_ROWS)
     return history.withColumnRenamed("changes", "revisions")
 
 
+def stay_lengths(revisions: DataFrame, min_slice_rows: int = MIN_SLICE_ROWS) -> DataFrame:
+    """The days that finished stays in hospital and in intensive care lasted, by the month in which they began.
+
+    A stay runs from the revision that first shows a case in that place to the next that shows it anywhere else or
+    withdraws it. The case rows themselves only know a patient's last place, so only the revisions can tell this.
+    """
+    place = F.when(~F.col("withdrawn"), tidy("ubicacion")).alias("ubicacion")
+    stays = (
+        versions(revisions, "id_de_caso", REVISION_ORDER, F.struct(place), min_slice_rows)
+        .where(F.col("ubicacion").isin(IN_HOSPITAL, IN_INTENSIVE_CARE))
+        .withColumns({"anio_mes": month_label(utc_date("valid_from")), "days": days_between("valid_from", "valid_to")})
+    )
+    days = Distribution(stays, ["ubicacion", "anio_mes"], "days")
+    return days.summarize(
+        stays=days.count(), mean_days=days.mean(), median_days=days.quantile(50), p90_days=days.quantile(90)
+    )
+
+
 def bed_versions(capacity: DataFrame, updates: DataFrame, min_slice_rows: int = MIN_SLICE_ROWS) -> DataFrame:
     """Each municipality's beds over time, as numbered versions with validity intervals.
 

@@ -65,6 +65,11 @@ def severity_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.transition_matrix(REVISIONS.read(spark, data_dir))
 
 
+def hospital_stay_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long stays in hospital and in intensive care lasted, as far as the revisions show."""
+    return history.stay_lengths(REVISIONS.read(spark, data_dir))
+
+
 def revision_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stored cases the latest revisions add, remove or change, and in which columns."""
     return impact.column_changes(CASES.read(spark, data_dir), REVISIONS.read(spark, data_dir))

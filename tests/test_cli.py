@@ -14,8 +14,9 @@ def run(spark):
     return lambda *arguments: main([str(argument) for argument in arguments], spark)
 
 
-def test_files_and_a_database_table_become_reports(spark, tmp_path, database_url, run):
-    (tmp_path / "cases.csv").write_text(
+def test_a_download_and_a_database_table_become_reports(spark, tmp_path, database_url, run):
+    (tmp_path / "page-3").write_text("")
+    (tmp_path / "page-0").write_text(
         "id_de_caso,fecha_reporte_web,departamento,ciudad_municipio_nom,estado\n"
         "1,6/3/2020 0:00:00,5,BAHIA,Fallecido\n"
         "2,2020-03-07T00:00:00.000,05,BAHIA,LEVE\n"
@@ -27,7 +28,9 @@ def test_files_and_a_database_table_become_reports(spark, tmp_path, database_url
     (tmp_path / "connection.json").write_text(json.dumps({"url": database_url}))
     landing, capacity, trusted, refined = (tmp_path / name for name in ("landing", "capacity", "trusted", "refined"))
 
-    assert run("land-files", tmp_path / "cases.csv", landing) == 0
+    paging = ("--page-rows", 3, "--connections", 1)
+    assert run("download", tmp_path.as_uri() + "/page-{offset}", tmp_path / "downloads", *paging) == 0
+    assert run("land-files", tmp_path / "downloads", landing) == 0
     assert run("export-table", "beds", capacity, "--connection", tmp_path / "connection.json") == 0
     inputs = ("--landing", landing, "--population", tmp_path / "population.csv", "--capacity", capacity)
     assert run("build-trusted", trusted, *inputs, "--repair-codes") == 0
@@ -43,11 +46,11 @@ def build(spark, tmp_path, run):
     """Run `build-trusted` with some options on cases of the department 05 that were published on the given days."""
     (tmp_path / "population.csv").write_text("codigo_departamento,departamento,poblacion\n05,Norte,100\n")
 
-    def build_from(days, *options):
+    def build_from(days, *options, status=0):
         published = cases(spark, *({"fecha_reporte_web": text, "departamento": "05"} for text in days))
         write_csv(published, str(tmp_path / "cases"))
         inputs = ("--cases", tmp_path / "cases", "--population", tmp_path / "population.csv")
-        assert run("build-trusted", tmp_path / "trusted", *inputs, *options) == 0
+        assert run("build-trusted", tmp_path / "trusted", *inputs, *options) == status
         return spark.read.parquet(str(tmp_path / "trusted"))
 
     return build_from
@@ -63,6 +66,22 @@ def test_a_build_can_replace_only_its_own_days(build):
     assert rows(build(["2020-03-02", "2020-03-03"], "--keep-other-days"), "dia") == [(1,), (2,), (3,)]
 
 
+def test_a_table_fails_verification_until_its_changed_days_are_replaced(build):
+    build(["2020-03-01", "2020-03-02"])
+    assert rows(build(["2020-03-01", "2020-03-03"], "--verify", status=1), "dia") == [(1,), (2,)]
+    assert rows(build(["2020-03-01", "2020-03-03"], "--changed-days"), "dia") == [(1,), (3,)]
+    build(["2020-03-01", "2020-03-03"], "--verify")
+
+
+def test_two_landings_become_revisions(spark, tmp_path, run):
+    for name, text in {"monday": "id_de_caso,edad\n1,30\n2,40", "tuesday": "edad,id_de_caso\n30,1\n41,2"}.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+        assert run("land-files", tmp_path / f"{name}.csv", tmp_path / name) == 0
+    folders = (tmp_path / name for name in ("monday", "tuesday", "revisions"))
+    assert run("derive-revisions", *folders, "--published-on", "2020-03-03") == 0
+    assert rows(spark.read.parquet(str(tmp_path / "revisions")), "id_de_caso", "edad") == [(2, 41)]
+
+
 def test_revisions_are_enriched_like_the_rows_that_they_replace(spark, tmp_path, build, run):
     build(["2020-03-01", "2020-03-02"])
     moved = revision(1, 2, "2020-04-01", fecha_reporte_web="2020-03-09", departamento="05")
@@ -80,6 +99,17 @@ def test_following_a_folder_takes_in_what_has_arrived_since_the_last_run(spark,
     assert rows(DailyDepartmentCounts(spark, str(tmp_path / "job")).read(), "casos_totales") == [(2,)]
 
 
+def test_arriving_csv_is_followed_and_refused_once_its_header_changes(spark, tmp_path, run):
+    arrived = cases(spark, {"fecha_reporte_web": "2020-03-01", "departamento_nom": "EL\nSUR"})
+    command = ("follow", "daily-counts", tmp_path / "job", "--cases", tmp_path / "inbox", "--format", "csv")
+    write_csv(arrived, str(tmp_path / "inbox/first"))
+    assert run(*command) == 0
+    write_csv(arrived.withColumnRenamed("estado", "severidad"), str(tmp_path / "inbox/second"))
+    assert run(*command) == 1
+    counts = DailyDepartmentCounts(spark, str(tmp_path / "job")).read()
+    assert rows(counts, "departamento_nom", "casos_totales") == [("EL\nSUR", 1)]
+
+
 def test_a_job_takes_its_parameters_as_options(spark, tmp_path, small_data, run):
     options = ("--places", 1, "--result-dir", tmp_path)
     assert run("run", "monthly_top_municipalities", small_data, *options) == 0

@@ -1,4 +1,4 @@
-"""The day-partitioned trusted table: writing it, resuming, reloading and compacting."""
+"""The day-partitioned trusted table: writing it, resuming, reloading, reconciling and compacting."""
 
 from collections import Counter
 from pathlib import Path
@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casepipe import schemas
+from casepipe.plans.reconciliation import Reconciliation, StaleTableError
 from casepipe.plans.resumable import write_resumably
 from casepipe.plans.trusted import open_trusted, trusted_layout
 from casepipe.plans.upkeep import compact, file_census, reload_changed_days
@@ -127,6 +128,29 @@ def test_reloading_rewrites_only_days_that_change(spark, tmp_path):
     assert reload_changed_days(table, winners, trusted_layout) == set()
 
 
+def test_reconciling_finds_and_rewrites_only_stale_days(spark, tmp_path):
+    table = stored(spark, tmp_path, "2020-03-01", "2020-03-02", "2020-03-02", "2020-03-03", None)
+    untouched = {name for name in data_files(tmp_path) if "dia=1/" in name}
+    wanted = published_on(spark, "2020-03-01", "2020-03-02", "2020-03-02 08:00", "2020-03-04")
+    reconciliation = Reconciliation(table, wanted)
+    with pytest.raises(StaleTableError, match="2020-03-02, 2020-03-03, 2020-03-04, undated"):
+        reconciliation.verify()
+
+    differences = reconciliation.differences()
+    reconciliation.repair()
+
+    assert rows(differences, "dia", "stored_rows", "wanted_rows", "missing", "surplus") == [
+        (None, 1, 0, 0, 1),
+        (1, 1, 1, 0, 0),
+        (2, 2, 2, 1, 1),
+        (3, 1, 0, 0, 1),
+        (4, 0, 1, 1, 0),
+    ]
+    assert rows(table.read()) == rows(wanted)
+    assert untouched < data_files(tmp_path)
+    Reconciliation(table, wanted).verify()
+
+
 def test_compaction_merges_fragmented_days_and_leaves_the_rest(spark, tmp_path):
     table = stored(spark, tmp_path, "2020-03-01")
     untouched = data_files(tmp_path)

@@ -7,10 +7,13 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from casepipe import schemas
 from casepipe.epidemiology import jobs
 from casepipe.epidemiology.corrections import adjusted_fatality
+from casepipe.epidemiology.demography import smoothed_mortality_ratios
 from casepipe.epidemiology.hotspots import strongest_clusters
 from casepipe.epidemiology.signals import case_spikes, reproduction_estimates
+from casepipe.epidemiology.strain import fatality_after_overload
 from casepipe.epidemiology.trends import death_lag_correlations
 from casepipe.epidemiology.waves import municipality_waves
 from tests.support import (
@@ -20,6 +23,7 @@ from tests.support import (
     assert_rows_close,
     cases,
     day,
+    frame,
     in_order,
     rows,
     sql_rows,
@@ -157,3 +161,29 @@ def test_waves_follow_each_other_and_hold_every_case_once(spark, request, data):
         for place, waves in by_place.items()
     ]
     assert in_order(summed) == sql_rows(data_dir, totals)
+
+
+def outcomes(deaths, all_cases, **values):
+    return [{"estado": "FALLECIDO" if n < deaths else "LEVE", **values} for n in range(all_cases)]
+
+
+def test_smoothing_ranks_a_deadly_city_above_a_village_with_one_death(spark):
+    places = {"village": (1, 1), "deadly": (200, 1_000), "usual": (100, 1_000), "spared": (50, 1_000)}
+    records = [record for name, counts in places.items() for record in outcomes(*counts, ciudad_municipio=name)]
+    ratios = {row.ciudad_municipio: row for row in smoothed_mortality_ratios(cases(spark, *records)).collect()}
+    assert ratios["village"].mortality_ratio > ratios["deadly"].mortality_ratio
+    assert 1 < ratios["village"].smoothed_ratio < ratios["deadly"].smoothed_ratio
+    assert ratios["village"].own_weight < 0.05 < 0.95 < ratios["deadly"].own_weight
+
+
+def test_strain_is_judged_within_age_bands(spark):
+    def patients(deaths, all_cases, age, diagnosed):
+        return outcomes(deaths, all_cases, edad=age, fecha_diagnostico=diagnosed, ciudad_municipio_nom="SUR")
+
+    overload = {"ubicacion": "HOSPITAL UCI", "fecha_recuperado": "2020-03-02"}
+    records = [patients(0, 1, None, "2020-03-01")[0] | overload]
+    records += patients(2, 10, 30, "2020-03-02") + patients(10, 100, 30, "2020-03-01")
+    records += patients(80, 100, 85, "2020-03-02") + patients(4, 10, 85, "2020-03-03")
+    beds = frame(spark, schemas.CAPACITY, {"municipio": "Sur", "camas_uci": 0})
+    expected = [("30-39", 10, 2, 100, 10, 2.0), ("80+", 100, 80, 10, 4, 2.0), ("all", 110, 82, 110, 14, 2.0)]
+    assert_rows_close(rows(fatality_after_overload(cases(spark, *records), beds)), expected)

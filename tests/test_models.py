@@ -13,7 +13,7 @@ from casepipe.functions.dates import utc_midnight
 from casepipe.models import death_risk, jobs
 from casepipe.models.curve_clusters import cluster_curves
 from casepipe.models.durations import impute_onsets, predict_recovery_days
-from casepipe.models.forecast import forecast_cases
+from casepipe.models.forecast import forecast_cases, track_record
 from casepipe.sources.tables import CASES
 from tests.support import (
     DEPARTMENT_SQL,
@@ -194,3 +194,23 @@ def test_the_forecast_covers_known_departments_and_ignores_the_future(spark, awk
     blind = forecast_cases(inputs.where(principal_date() <= ORIGIN), ORIGIN).rows
     assert rows(result.drop("actual_cases")) == rows(blind.drop("actual_cases"))
     assert all(0 <= value < math.inf for (value,) in rows(result, "forecast"))
+
+
+def test_the_track_record_repeats_the_single_forecasts(spark, awkward_data):
+    inputs = CASES.read(spark, awkward_data)
+    record = track_record(inputs, weeks=3)
+    expected = []
+    for (origin,) in rows(record.select("origin").distinct()):
+        made = forecast_cases(inputs, origin).rows.collect()
+        for week in (1, 2):
+            days = [row for row in made if ((row.fecha - origin).days + 6) // 7 == week]
+            errors = [mean(abs(row[name] - row.actual_cases) for row in days) for name in ("forecast", "baseline")]
+            sums = [sum(row[name] for row in days) for name in ("actual_cases", "forecast")]
+            expected.append((origin, week, *sums, *errors, 1 - errors[0] / errors[1]))
+    assert len(expected) == 6
+    assert_rows_close(rows(record), expected)
+
+
+def test_the_forecast_has_skill_in_most_weeks(spark, sample_data):
+    busy_weeks = jobs.forecast_track_record(spark, sample_data).where("actual_cases >= 100")
+    assert mean(skill > 0 for (skill,) in rows(busy_weeks, "skill")) > 0.8

@@ -1,7 +1,7 @@
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import product
+from itertools import pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from casepipe.operators import lookup
 from casepipe.operators.calendar import fill_gaps
 from casepipe.operators.components import connected_components
+from casepipe.operators.differences import compare_groups, unbalanced
+from casepipe.operators.gaps import missing_ranges
 from casepipe.operators.intervals import open_intervals
 from casepipe.operators.key_order import KeyOrder
 from casepipe.operators.near_match import near_matches
@@ -146,3 +148,29 @@ def test_gaps_are_filled_up_to_the_bounds(spark):
     assert [n for *_, n in rows(fill_gaps(series, "key", ["n"]))] == [5, 0, 7]
     widened = fill_gaps(series, "key", ["n"], F.lit(day("2019-12-31")), F.lit(day("2020-01-05")))
     assert [n for *_, n in rows(widened)] == [0, 0, 5, 0, 7, 0]
+
+
+@pytest.mark.parametrize("min_slice_rows", [10_000, 20])
+def test_missing_ranges_are_those_between_sorted_neighbours(spark, min_slice_rows):
+    rng = random.Random(13)
+    dense = [number for number in range(-300, 9_000) if rng.random() < 0.9 or 600 < number < 900]
+    numbers = [*dense, *dense[:50], *rng.sample(range(20_000, 90_000), 200), -(2**63), 2**63 - 3, 2**63 - 1]
+    expected = [(low + 1, high - 1) for low, high in pairwise(sorted(numbers)) if high - low > 1]
+    given = frame(spark, columns(n=BIGINT), {}, *({"n": number} for number in numbers))
+    assert rows(missing_ranges(given, "n", min_slice_rows)) == expected
+
+
+def test_groups_differ_by_content_and_repeats_but_not_by_order(spark):
+    def table(*records):
+        return frame(spark, columns(key=TEXT, a=TEXT, b=TEXT), *(dict(zip(("key", "a", "b"), r)) for r in records))
+
+    old = table((None, "x"), (None, "y"), ("moved", "x"), ("split", "xy", "z"), ("gone",), *[("twice", "x")] * 2)
+    new = table((None, "y"), (None, "x"), ("moved", None, "x"), ("split", "x", "yz"), *[("twice", "y")] * 2)
+    assert rows(compare_groups(old, new, ["key"])) == [
+        (None, 2, 2, False),
+        ("gone", 1, 0, True),
+        ("moved", 1, 1, True),
+        ("split", 1, 1, True),
+        ("twice", 2, 2, True),
+    ]
+    assert rows(unbalanced(old, new).where("key IS NULL OR key = 'twice'"), "a", "balance") == [("x", -2), ("y", 2)]

@@ -3,16 +3,20 @@ from pyspark.sql import functions as F
 
 from casepipe import schemas
 from casepipe.definitions import sql_definition
+from casepipe.quality.copies import latest_publications
 from casepipe.revisions import history, jobs
 from casepipe.revisions.capacity_store import CapacityStore
 from casepipe.revisions.case_store import CaseStore
+from casepipe.revisions.derivation import extend_feed, revisions_between
 from casepipe.revisions.monthly_report import MonthlyReport
+from casepipe.revisions.winners import revised_cases
 from casepipe.sources.incremental import SnapshotTable
 from casepipe.sources.tables import CAPACITY, CAPACITY_UPDATES, CASES, REVISIONS
 from tests.support import (
     assert_rows_close,
     cases,
     data_files,
+    day,
     failing_where,
     frame,
     revision,
@@ -100,7 +104,11 @@ def test_the_monthly_report_catches_up_after_a_stop_and_drops_emptied_groups(spa
 
 @pytest.mark.parametrize(
     ("compute", "job"),
-    [(history.status_versions, jobs.case_status_history), (history.transition_matrix, jobs.severity_transitions)],
+    [
+        (history.status_versions, jobs.case_status_history),
+        (history.transition_matrix, jobs.severity_transitions),
+        (history.stay_lengths, jobs.hospital_stay_lengths),
+    ],
 )
 def test_histories_stay_exact_when_a_case_is_cut_into_slices(spark, awkward_data, compute, job):
     sliced = compute(REVISIONS.read(spark, awkward_data), min_slice_rows=10)
@@ -111,3 +119,24 @@ def test_bed_histories_stay_exact_when_a_municipality_is_cut_into_slices(spark,
     inputs = (table.read(spark, sample_data) for table in (CAPACITY, CAPACITY_UPDATES))
     sliced = history.bed_versions(*inputs, min_slice_rows=10)
     assert rows(sliced) == sql_rows(sample_data, sql_definition(jobs.capacity_history))
+
+
+def test_only_new_changed_and_vanished_cases_become_revisions(spark):
+    outdated_copy = {"id_de_caso": 1, "estado": "GRAVE"}
+    earlier = cases(spark, {"fecha_reporte_web": "2020-03-01"}, {"estado": "LEVE"}, {}, outdated_copy)
+    later = cases(spark, {"fecha_reporte_web": "2020-03-01"}, {"ubicacion": "LEVE"}, {"id_de_caso": 9})
+    found = revisions_between(earlier, later, day("2020-04-01"))
+    assert found.dtypes == frame(spark, schemas.CASE_REVISIONS).dtypes
+    assert rows(found, "id_de_caso", "withdrawn", "ubicacion") == [(2, False, "LEVE"), (3, True, None), (9, False, None)]
+
+
+def test_a_derived_feed_leads_from_the_first_download_to_the_last(spark, tmp_path, awkward_data):
+    first, feed = CASES.read(spark, awkward_data), REVISIONS.read(spark, awkward_data)
+    second, third = feed.select(*schemas.CASE_COLUMNS), revised_cases(first, feed)
+    for earlier, later, published in [(first, second, "2021-06-01")] * 2 + [(second, third, "2021-06-02")]:
+        extend_feed(earlier, later, day(published), str(tmp_path))
+
+    derived = spark.read.parquet(str(tmp_path))
+    assert derived.select("revision_id").distinct().count() == derived.count()
+    replayed, wanted = (latest_publications(each) for each in (revised_cases(first, derived), third))
+    assert rows(replayed, *schemas.CASE_COLUMNS) == rows(wanted, *schemas.CASE_COLUMNS)

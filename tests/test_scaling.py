@@ -23,6 +23,7 @@ ONE_SCAN = [
     "department_report_folded",
     "detect_epidemic_waves",
     "ethnic_group_outcomes",
+    "forecast_track_record",
     "icu_overload_episodes",
     "imported_cases_by_country",
     "monthly_top_municipalities",
@@ -32,6 +33,7 @@ ONE_SCAN = [
     "publication_gaps",
     "reporting_delays",
     "reproduction_number",
+    "smoothed_mortality",
     "space_time_clusters",
     "standardized_mortality",
     "stratified_audit_sample",

@@ -14,6 +14,7 @@ from casepipe.sources import downloads
 from casepipe.sources.csv_files import conform, read_csv, read_csv_inferred, write_csv
 from casepipe.sources.incremental import BatchLog, SnapshotTable
 from casepipe.sources.jdbc import RelationalTable
+from casepipe.sources.paged import PagedSource, download
 from casepipe.sources.workspace import materialized, shared_folder
 from tests.support import failing_where, frame, instant, rows, settings, stopped
 
@@ -100,6 +101,35 @@ def test_a_record_cut_off_inside_a_quote_leaves_later_line_breaks_intact(spark,
     assert [text for _, text in found] == records
 
 
+def served_from(folder, pages):
+    """A source of two rows per page and two connections, whose pages are files."""
+    folder.mkdir()
+    for number, text in enumerate(pages):
+        (folder / f"2-from-{2 * number}").write_bytes(text.encode())
+    return PagedSource(folder.as_uri() + "/{limit}-from-{offset}", page_rows=2, connections=2)
+
+
+def test_every_page_is_downloaded_once_and_unchanged(spark, tmp_path):
+    pages = ['id,note\n1,"dos\r\nlíneas"\n2,\n', "id,note\n3,\n4,\n", "id,note\n5,\n"]
+    source = served_from(tmp_path / "service", [*pages, "id,note\r\n", ""])
+    assert download(spark, source, str(tmp_path / "downloads")) == 3
+    assert sorted(path.read_bytes().decode() for path in tmp_path.glob("downloads/part-*")) == pages
+
+
+@pytest.mark.parametrize(("pages", "error"), [(["id\n2\n3"], "URLError"), (["id\n2\n3"] * 4, "repeats")])
+def test_a_failed_download_keeps_the_previous_one(spark, tmp_path, pages, error):
+    folder = str(tmp_path / "downloads")
+    download(spark, served_from(tmp_path / "working", ["id\n1", "", ""]), folder)
+    with pytest.raises(Exception, match=error):
+        download(spark, served_from(tmp_path / "broken", pages), folder)
+    assert rows(read_csv(spark, folder, NUMBERS)) == [(1,)]
+
+
+def test_a_source_without_pages_is_refused():
+    with pytest.raises(ValueError, match="offset"):
+        PagedSource("file:///cases.csv")
+
+
 @pytest.mark.parametrize("names", [[*TRICKY_TEXTS, None], []])
 def test_a_relational_table_is_exported_in_full(spark, tmp_path, database_url, names):
     records = [{"id_municipio": 10 * n, "municipio": name, "camas": n - 1} for n, name in enumerate(names)]
