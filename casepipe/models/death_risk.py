@@ -14,16 +14,17 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casepipe.functions.cases import age_in_years, died
+from casepipe.functions.cases import age_in_years, case_count, death_count, died
 from casepipe.functions.codes import department_code
 from casepipe.functions.dates import utc_midnight
-from casepipe.functions.measures import clamp, constant_map, lookup, total, totals
+from casepipe.functions.measures import clamp, constant_map, lookup, totals
 from casepipe.functions.text import tidy
 from casepipe.schemas import DOUBLE, TEXT, columns
 from casepipe.sources.workspace import cached, write_table
 
 log = logging.getLogger(__name__)
 
+INPUTS = ("edad", "unidad_medida", "sexo", "departamento", "fuente_tipo_contagio")
 MODEL = columns(term=TEXT, coefficient=DOUBLE)
 
 # The ridge penalty, in cases: it quiets small departments and sources, and fades as the data grow.
@@ -32,7 +33,7 @@ PENALTY = 25.0
 # A category gets a term only if it holds this share of the cases, which bounds the size of the model.
 MIN_TERM_SHARE = 0.001
 
-_INPUTS = ("edad", "unidad_medida", "sexo", "departamento", "fuente_tipo_contagio")
+_COUNTS = ("casos_totales", "fallecidos")
 _INTERCEPT, _AGE = "intercept", "decades_over_50"
 _LARGEST_LOG_ODDS = 20
 
@@ -54,28 +55,41 @@ def _categories() -> dict[str, Column]:
 
 def train(cases: DataFrame, model_dir: str) -> None:
     """Fit the model on the cases, and save it in place of any earlier one."""
-    categories = _categories()
-    keys = {**categories, "age": _age(), "label": died().cast("double")}
-    as_written = cases.groupBy(*_INPUTS, "estado").count()
-    cells = as_written.withColumns(keys).groupBy(*keys).agg(*totals("count"))
-    with cached(cells.select(F.array(*categories).alias("terms"), "age", "label", "count")) as cells:
-        coefficients = _fit(cells)
+    coefficients = fit(cases.groupBy(*INPUTS).agg(case_count(), death_count()))
     write_table(cases.sparkSession.tvf.explode(constant_map(coefficients)).toDF(*MODEL.names), model_dir)
 
 
-def _fit(cells: DataFrame) -> dict[str, float]:
-    all_cases, deaths = cells.agg(total("count"), total(F.col("count") * F.col("label"))).first()
-    per_term = cells.withColumn("term", F.explode("terms")).groupBy("term").agg(total("count").alias("rows"))
-    terms = sorted(row.term for row in per_term.where(F.col("rows") >= MIN_TERM_SHARE * all_cases).collect())
+def fit(counts: DataFrame) -> dict[str, float]:
+    """The coefficient of each term, from the cases and deaths counted per combination of `INPUTS`."""
+    categories = _categories()
+    cells = counts.withColumns({**categories, "age": _age()}).groupBy(*categories, "age").agg(*totals(*_COUNTS))
+    with cached(cells.select(F.array(*categories).alias("terms"), "age", *_COUNTS)) as cells:
+        all_cases, deaths = cells.agg(*totals(*_COUNTS)).first()
+        terms = _frequent_terms(cells, MIN_TERM_SHARE * all_cases)
+        # Newton's method needs a handful of passes. It scales the penalty by the variance of the number of deaths.
+        variance = (deaths + 1) * (all_cases - deaths + 1) / (all_cases + 2)
+        newton = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=PENALTY / variance)
+        with cached(_examples(cells, terms)) as examples:
+            model = newton.fit(examples)
+    return dict(zip([_INTERCEPT, _AGE, *terms], [model.intercept, *model.coefficients.toArray().tolist()], strict=True))
+
+
+def _frequent_terms(cells: DataFrame, min_cases: float) -> list[str]:
+    per_term = cells.withColumn("term", F.explode("terms")).groupBy("term").agg(*totals("casos_totales"))
+    return sorted(row.term for row in per_term.where(F.col("casos_totales") >= min_cases).collect())
+
+
+def _examples(cells: DataFrame, terms: list[str]) -> DataFrame:
+    """Each cell's `features`, with its share of deaths as the `label` and its cases as the `weight`."""
+    # One death and one survivor without terms keep the fit defined when the cases lack either.
+    prior = cells.sparkSession.range(0, 1, 1, 1).select(F.array(), F.lit(0.0), F.lit(2), F.lit(1))
     in_model = F.lit(terms).cast("array<string>")
     indicators = F.transform(in_model, lambda term: F.array_contains("terms", term).cast("double"))
-    # One death and one survivor without terms keep the fit defined when the cases lack either.
-    prior = cells.sparkSession.range(0, 2, 1, 1).select(F.array(), F.lit(0.0), F.col("id").cast("double"), F.lit(1))
-    examples = cells.union(prior).withColumn("features", array_to_vector(F.array_prepend(indicators, F.col("age"))))
-    # Newton's method needs a handful of passes. It scales the penalty by the variance of the number of deaths.
-    variance = (deaths + 1) * (all_cases - deaths + 1) / (all_cases + 2)
-    model = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=PENALTY / variance).fit(examples)
-    return dict(zip([_INTERCEPT, _AGE, *terms], [model.intercept, *model.coefficients.toArray().tolist()], strict=True))
+    return cells.union(prior).select(
+        array_to_vector(F.array_prepend(indicators, F.col("age"))).alias("features"),
+        (F.col("fallecidos") / F.col("casos_totales")).alias("label"),
+        F.col("casos_totales").alias("weight"),
+    )
 
 
 def score(cases: DataFrame, model_dir: str) -> DataFrame:

@@ -15,29 +15,30 @@ def missing_ranges(rows: DataFrame, number: str, min_slice_rows: int = MIN_SLICE
     Each task packs its numbers into bitmaps of 64, so a dense sequence shrinks 64-fold before the shuffle. Gaps
     within a bitmap are read off its bits, and only gaps between bitmaps need their order.
     """
-    value = F.col(number).cast("long")
-    own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), value.bitwiseAND(_WORD_BITS - 1).cast("int"))
+    value, bits, position = F.col(number).cast("long"), F.col("bits"), F.col("position")
     words = materialize(
         rows.where(value.isNotNull())
         .groupBy(value.bitwiseAND(-_WORD_BITS).alias("base"))
-        .agg(F.bit_or(own_bit).alias("bits"))
-        .select(
-            F.lit(0).alias("sequence"),
-            "base",
-            _without_neighbour(F.shiftleft("bits", 1)).alias("starts"),
-            _without_neighbour(F.shiftrightunsigned("bits", 1)).alias("ends"),
-        )
+        .agg(F.bit_or(_shifted(1, value.bitwiseAND(_WORD_BITS - 1))).alias("bits"))
+        .withColumn("sequence", F.lit(0))
     )
-    linked = KeyOrder(words, "sequence", ["base"], min_slice_rows).with_neighbours(words, F.element_at("ends", -1))
-    runs = linked.select(F.array_prepend("ends", F.col("previous")).alias("ends"), F.posexplode("starts"))
-    end_before, start = F.get("ends", "pos"), F.col("col")
-    return runs.where(end_before + 1 < start).select(
-        (end_before + 1).alias("first_missing"), (start - 1).alias("last_missing")
+    run_starts = (
+        KeyOrder(words, "sequence", ["base"], min_slice_rows)
+        .with_neighbours(words, _highest_number(bits))
+        .withColumn("position", F.explode(F.sequence(F.lit(0), F.lit(_WORD_BITS - 1))))
+        .where(F.bit_get(bits, position) > F.bit_get(F.shiftleft(bits, 1), position))
     )
+    below = bits.bitwiseAND(F.bitwise_not(_shifted(-1, position)))
+    used_before = F.when(below != 0, _highest_number(below)).otherwise(F.col("previous"))
+    start = F.col("base") + position
+    return run_starts.where(used_before + 1 < start).select(
+        (used_before + 1).alias("first_missing"), (start - 1).alias("last_missing")
+    )
+
+
+def _shifted(bits: int, places: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(bits).cast("long"), places.cast("int"))
 
 
-def _without_neighbour(neighbours: Column) -> Column:
-    """The numbers of a bitmap, in ascending order, whose bit is not set in `neighbours`."""
-    alone = F.col("bits").bitwiseAND(F.bitwise_not(neighbours))
-    positions = F.filter(F.sequence(F.lit(0), F.lit(_WORD_BITS - 1)), lambda position: F.bit_get(alone, position) == 1)
-    return F.transform(positions, lambda position: F.col("base") + position)
+def _highest_number(bits: Column) -> Column:
+    return F.col("base") + (F.length(F.bin(bits)) - 1)

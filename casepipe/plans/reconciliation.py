@@ -9,7 +9,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casepipe.operators.differences import compare_groups, unbalanced
+from casepipe.operators.differences import compare_groups, fingerprint, unbalanced
 from casepipe.plans.upkeep import side_by_side
 from casepipe.sources.day_table import DAY_COLUMNS, DayTable, days_of, on_days
 from casepipe.sources.workspace import materialize
@@ -32,12 +32,14 @@ class Reconciliation:
         self.stale_days = days_of(self._days.where("differs"))
 
     def differences(self) -> DataFrame:
-        """Per day: its `stored_rows` and `wanted_rows`, and exactly how many are `missing` from the table or `surplus`.
+        """Per day: its `stored_rows` and `wanted_rows`, and how many are `missing` from the table or `surplus`.
 
         A changed row counts as both. The result stays valid after `repair`.
         """
         is_stale, balance = on_days(self.stale_days), F.col("balance")
-        mismatches = unbalanced(self._stored.where(is_stale), self._wanted.where(is_stale)).select(
+        in_short = [*DAY_COLUMNS, "id_de_caso", fingerprint(self._wanted.columns).alias("fingerprint")]
+        stored, wanted = (rows.where(is_stale).select(in_short) for rows in (self._stored, self._wanted))
+        mismatches = unbalanced(stored, wanted).select(
             *DAY_COLUMNS, F.when(balance > 0, balance).alias("missing"), F.when(balance < 0, -balance).alias("surplus")
         )
         sizes = self._days.drop("differs").withColumnsRenamed({"old_rows": "stored_rows", "new_rows": "wanted_rows"})

@@ -1,10 +1,8 @@
 """Jobs on the feeds of case revisions and bed updates. Those that keep a table keep it under `output_dir`."""
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from casepipe.operators.periods import equal_periods
 from casepipe.revisions import history, impact
 from casepipe.revisions.capacity_store import CapacityStore
 from casepipe.revisions.case_store import CaseStore
@@ -29,22 +27,15 @@ def upsert_capacity(spark: SparkSession, data_dir: str, output_dir: str | None =
     return store.read().drop("update_id")
 
 
-def _in_order_of_arrival(revisions: DataFrame, batches: int) -> list[DataFrame]:
-    """All revisions, cut by time of arrival into up to `batches` parts of about equal size."""
-    arrival = F.unix_micros("received_at")
-    (ends,) = revisions.agg(F.percentile_approx(arrival, [(n + 1) / batches for n in range(batches)])).first()
-    cuts = [-(2**63), *sorted(set(ends or []))[:-1], 2**63 - 1]
-    return [revisions.where((arrival > start) & (arrival <= end)) for start, end in pairwise(cuts)]
-
-
 def refresh_monthly_evolution(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Store the monthly report, keep it current through the revisions batch by batch, and return it."""
     report = MonthlyReport(spark, f"{output_folder(spark, output_dir)}/monthly_report")
     report.start(CASES.read(spark, data_dir))
-    for batch in _in_order_of_arrival(REVISIONS.read(spark, data_dir), batches):
-        report.apply(batch)
+    revisions = REVISIONS.read(spark, data_dir)
+    for period in equal_periods(revisions, "received_at", batches):
+        report.apply(revisions.where(period.holds("received_at")))
     return report.read()
 
 

@@ -3,6 +3,8 @@
 Each job keeps its tables and checkpoint in its own folder under `output_dir`, and returns its final result.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from casepipe import schemas
@@ -16,12 +18,17 @@ from casepipe.streaming.totals import DailyDepartmentCounts, MunicipalityRanking
 from casepipe.streaming.trusted import TrustedAppender
 
 
-def _cases(spark: SparkSession, data_dir: str, needs: tuple[str, ...] = ("*",)) -> Backlog:
-    return Backlog(CASES.read(spark, data_dir).select(*needs), arrival="fecha_reporte_web")
+def _backlog(rows: DataFrame, needs: Collection[str], arrival: str) -> Backlog:
+    """Only the columns that a job needs are replayed."""
+    return Backlog(rows.select([name for name in rows.columns if name in needs or name == arrival]), arrival)
+
+
+def _cases(spark: SparkSession, data_dir: str, needs: Collection[str] = schemas.CASE_COLUMNS) -> Backlog:
+    return _backlog(CASES.read(spark, data_dir), needs, arrival="fecha_reporte_web")
 
 
-def _revisions(spark: SparkSession, data_dir: str, needs: tuple[str, ...] = ("*",)) -> Backlog:
-    return Backlog(REVISIONS.read(spark, data_dir).select(*needs), arrival="published_at")
+def _revisions(spark: SparkSession, data_dir: str, needs: Collection[str]) -> Backlog:
+    return _backlog(REVISIONS.read(spark, data_dir), needs, arrival="received_at")
 
 
 def stream_cases_to_trusted(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -72,7 +79,7 @@ def stream_transmission_episodes(spark: SparkSession, data_dir: str, output_dir:
 def stream_revision_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take in the revision feed exactly once, routing late revisions to their own table."""
     job = RevisionIntake(spark, f"{output_folder(spark, output_dir)}/intake")
-    taken_in = replay(job, _revisions(spark, data_dir))
+    taken_in = replay(job, _revisions(spark, data_dir, schemas.CASE_REVISIONS.names))
     return taken_in.select("revision_id", "id_de_caso", "published_at", "delay_seconds", "route")
 
 

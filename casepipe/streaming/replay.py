@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casepipe.functions.dates import utc_date
+from casepipe.operators.periods import equal_periods
 from casepipe.sources import files
 from casepipe.sources.workspace import write_table
 from casepipe.streaming.base import StreamJob, read_inbox
@@ -13,7 +13,7 @@ from casepipe.streaming.base import StreamJob, read_inbox
 
 @dataclass(frozen=True)
 class Backlog:
-    """Stored rows to feed to a job. Rows with the same day in the timestamp column `arrival` arrive together."""
+    """Stored rows to feed to a job. The timestamp column `arrival` says when each of them arrived."""
 
     rows: DataFrame
     arrival: str
@@ -22,7 +22,7 @@ class Backlog:
 def replay(job: StreamJob, *backlogs: Backlog, deliveries: int = 3) -> DataFrame:
     """Feed all rows of one backlog per input stream to a job, and return the job's result.
 
-    The days are dealt out over the deliveries in no particular order. The job is started for each delivery and
+    The rows come in their order of arrival, in `deliveries` of about equal size. The job is started for each and
     stops after it, as a scheduled run would. A replay that is interrupted or repeated carries on where it was.
     """
     spark = job.spark
@@ -42,7 +42,8 @@ def _prepare(backlog: Backlog, feed: str, deliveries: int) -> DataFrame:
     spark = backlog.rows.sparkSession
     inbox = f"{feed}/inbox"
     if not files.exists(spark, inbox):
-        delivery = F.pmod(F.xxhash64(utc_date(backlog.arrival)), F.lit(deliveries))
+        periods = equal_periods(backlog.rows, backlog.arrival, deliveries)
+        delivery = F.coalesce(*(F.when(period.holds(backlog.arrival), n) for n, period in enumerate(periods)))
         write_table(backlog.rows.withColumn("delivery", delivery), f"{feed}/waiting", partition_by="delivery")
         files.make_folder(spark, inbox)
     return read_inbox(spark, inbox, backlog.rows.schema)

@@ -1,5 +1,7 @@
 """Jobs on the stream of revisions, which arrives out of order and partly twice."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from casepipe.functions.cases import died
 from casepipe.functions.dates import MICROS_PER_HOUR, MICROS_PER_SECOND, days_between, micros_between
+from casepipe.operators.time_join import followed_within
 from casepipe.revisions.case_store import CaseStore
 from casepipe.schemas import CASE_REVISIONS, CASES, INT, columns, pick
 from casepipe.sources.incremental import BatchLog
@@ -121,6 +124,6 @@ class DeathNotices(StreamJob):
         self._pairs.append(found.join(self._pairs.read(), ["revision_id", "fecha_reporte_web"], "left_anti"), batch_id)
 
     def _pair(self, publications: DataFrame, notices: DataFrame) -> DataFrame:
-        in_time = micros_between("fecha_reporte_web", "published_at").between(0, self.within_hours * MICROS_PER_HOUR)
-        paired = publications.join(notices, "id_de_caso").where(in_time)
+        span = timedelta(hours=self.within_hours)
+        paired = followed_within(publications, "fecha_reporte_web", notices, "published_at", "id_de_caso", span)
         return paired.withColumn("days_to_notice", days_between("fecha_reporte_web", "published_at"))

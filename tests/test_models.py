@@ -14,6 +14,7 @@ from casepipe.models import death_risk, jobs
 from casepipe.models.curve_clusters import cluster_curves
 from casepipe.models.durations import impute_onsets, predict_recovery_days
 from casepipe.models.forecast import forecast_cases, track_record
+from casepipe.schemas import BIGINT, columns, pick
 from casepipe.sources.tables import CASES
 from tests.support import (
     DEPARTMENT_SQL,
@@ -22,6 +23,7 @@ from tests.support import (
     assert_rows_close,
     cases,
     day,
+    frame,
     in_order,
     rows,
     sql_rows,
@@ -73,6 +75,18 @@ def test_death_risk_is_a_probability_even_without_both_outcomes(spark, tmp_path,
     assert quality.area_under_roc is None
 
 
+@pytest.mark.parametrize("cell_cases", [10**5, 10**10])
+def test_the_fit_recovers_known_odds_however_many_cases_there_are(spark, cell_cases):
+    def cell(age, sex):
+        log_odds = -4 + 0.8 * (age - 50) / 10 + 0.5 * (sex == "M")
+        deaths = round(cell_cases / (1 + math.exp(-log_odds)))
+        return {"edad": age, "sexo": sex, "casos_totales": cell_cases, "fallecidos": deaths}
+
+    counts = columns(pick(CASES.schema, *death_risk.INPUTS), casos_totales=BIGINT, fallecidos=BIGINT)
+    model = death_risk.fit(frame(spark, counts, *(cell(age, sex) for age in range(100) for sex in "FM")))
+    assert (model["decades_over_50"], model["sex=M"] - model["sex=F"]) == pytest.approx((0.8, 0.5), rel=1e-3)
+
+
 def test_recovery_predictions_beat_the_median_on_later_cases(spark, sample_data):
     result = predict_recovery_days(CASES.read(spark, sample_data), CUTOFF)
     durations = "SELECT id_de_caso, fecha_recuperado::DATE - fecha_diagnostico::DATE AS duration FROM case_reports"

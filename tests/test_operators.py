@@ -14,11 +14,13 @@ from casepipe.operators.gaps import missing_ranges
 from casepipe.operators.intervals import open_intervals
 from casepipe.operators.key_order import KeyOrder
 from casepipe.operators.near_match import near_matches
+from casepipe.operators.periods import equal_periods
 from casepipe.operators.quantiles import Distribution
 from casepipe.operators.ranking import latest_per_key
-from casepipe.schemas import BIGINT, DATE, INT, TEXT, columns
+from casepipe.operators.time_join import followed_within
+from casepipe.schemas import BIGINT, DATE, INT, TEXT, TIMESTAMP, columns
 from tests.brute_force import components_of, edit_distance
-from tests.support import day, executed_plan, frame, in_order, rows, settings
+from tests.support import day, executed_plan, frame, in_order, instant, rows, settings
 
 
 def test_a_side_is_broadcast_only_within_the_limit(spark, monkeypatch):
@@ -174,3 +176,21 @@ def test_groups_differ_by_content_and_repeats_but_not_by_order(spark):
         ("twice", 2, 2, True),
     ]
     assert rows(unbalanced(old, new).where("key IS NULL OR key = 'twice'"), "a", "balance") == [("x", -2), ("y", 2)]
+
+
+@pytest.mark.parametrize("hours", [0, 7, 48])
+def test_a_time_join_finds_the_pairs_of_comparing_all(spark, hours):
+    rng = random.Random(hours)
+    start, span = instant("1969-12-25"), timedelta(hours=hours)
+    events = [(rng.choice([1, 1, 2, None]), start + timedelta(hours=rng.randrange(300))) for _ in range(200)]
+    causes, effects = events[:120], events[100:]
+    expected = [(key, a, b) for (key, a), (other, b) in product(causes, effects) if key == other and a <= b <= a + span]
+    earlier = frame(spark, columns(key=INT, a=TIMESTAMP), {"key": 1}, *({"key": k, "a": time} for k, time in causes))
+    later = frame(spark, columns(key=INT, b=TIMESTAMP), {"key": 1}, *({"key": k, "b": time} for k, time in effects))
+    assert rows(followed_within(earlier, "a", later, "b", "key", span)) == sorted(pair for pair in expected if pair[0])
+
+
+@pytest.mark.parametrize(("days", "sizes"), [([], [1]), ([5] * 6, [7]), ([1, 2, 3, 3, 4, 9], [3, 2, 2])])
+def test_periods_hold_every_row_once_and_never_split_a_day(spark, days, sizes):
+    events = frame(spark, columns(time=TIMESTAMP), {}, *({"time": f"2020-03-0{n}"} for n in days))
+    assert [events.where(period.holds("time")).count() for period in equal_periods(events, "time", 3)] == sizes
