@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -13,19 +13,39 @@ from casepipe.functions.measures import totals
 from casepipe.operators.calendar import by_day, fill_gaps, map_series
 from casepipe.schemas import INT
 
+# A wave surges while its smoothed curve stands at this share of its peak or higher.
+SURGE_SHARE = 0.5
+
+_COUNTS = ("casos_totales", "fallecidos")
+
 
 def municipality_waves(
-    cases: DataFrame, reach_days: int = 7, trough_share: float = 2 / 3, noise_deviations: float = 3.0
+    cases: DataFrame,
+    reach_days: int = 7,
+    trough_share: float = 2 / 3,
+    noise_deviations: float = 3.0,
+    min_peak_share: float = 0.03,
 ) -> DataFrame:
-    """Each municipality's waves, numbered from 1, with their first case, peak, last case, cases and deaths.
+    """Each municipality's waves, numbered from 1, with their first case, peak, last case, surge, cases and deaths.
 
     The curve is averaged twice over `reach_days` on either side, which removes the weekly rhythm of reporting. Two
     waves are told apart by a trough that is at most `trough_share` of both peaks, and further below them than
     `noise_deviations` of counting noise explain. So a village's scattered cases form one wave and a city's curve
-    is cut wherever it really turns. Every dated case with a municipality belongs to exactly one wave, and so does
+    is cut wherever it really turns. A bump below `min_peak_share` of the highest peak, as a few misdated cases
+    make, joins a neighbouring wave. Every dated case with a municipality belongs to exactly one wave, and so does
     its death.
     """
-    counts = ["casos_totales", "fallecidos"]
+    # Averaging twice is as steady as averaging once over 1.5 times the days, and the square root of a mean of n
+    # Poisson counts has the variance 1 / (4 n).
+    days_averaged = 1.5 * (2 * reach_days + 1)
+    min_root_drop = noise_deviations * (2 / (4 * days_averaged)) ** 0.5
+    cut = partial(number_waves, trough_share=trough_share, min_root_drop=min_root_drop, min_peak_share=min_peak_share)
+    days = map_series(_smoothed_curves(cases, reach_days), "ciudad_municipio", "level", cut, StructField("wave", INT))
+    return _summarize(days.where(F.col("casos_totales") > 0))
+
+
+def _smoothed_curves(cases: DataFrame, reach_days: int) -> DataFrame:
+    """Each municipality's cases and deaths on every day from its first case to its last, with the smoothed `level`."""
     daily = (
         dated(cases)
         .where(F.isnotnull("ciudad_municipio"))
@@ -35,26 +55,27 @@ def municipality_waves(
     # The counts are few but the work on them is not, so adaptive execution must not merge them into one task.
     daily = daily.repartition(cases.sparkSession.sparkContext.defaultParallelism, "ciudad_municipio")
     nearby = by_day("ciudad_municipio").rowsBetween(-reach_days, reach_days)
-    smoothed = (
-        fill_gaps(daily, "ciudad_municipio", counts)
+    return (
+        fill_gaps(daily, "ciudad_municipio", _COUNTS)
         .withColumn("level", F.avg("casos_totales").over(nearby))
         .withColumn("level", F.avg("level").over(nearby))
     )
 
-    # Averaging twice is as steady as averaging once over 1.5 times the days, and the square root of a mean of n
-    # Poisson counts has the variance 1 / (4 n).
-    days_averaged = 1.5 * (2 * reach_days + 1)
-    noise_of_drop = (2 / (4 * days_averaged)) ** 0.5
-    cut = partial(number_waves, trough_share=trough_share, min_root_drop=noise_deviations * noise_of_drop)
+
+def _summarize(days: DataFrame) -> DataFrame:
+    wave = ("ciudad_municipio", "wave")
+    level, peak = F.col("level"), F.col("peak")
+    surge_day = F.when(level >= SURGE_SHARE * peak, F.col("fecha"))
     return (
-        map_series(smoothed, "ciudad_municipio", "level", cut, StructField("wave", INT))
-        .where(F.col("casos_totales") > 0)
-        .groupBy("ciudad_municipio", "wave")
+        days.withColumn("peak", F.max(level).over(Window.partitionBy(*wave)))
+        .groupBy(*wave)
         .agg(
             F.min("fecha").alias("start_date"),
-            F.min_by("fecha", F.struct(-F.col("level"), "fecha")).alias("peak_date"),
+            F.min(F.when(level == peak, F.col("fecha"))).alias("peak_date"),
             F.max("fecha").alias("end_date"),
-            F.max("level").alias("peak_daily_cases"),
-            *totals(*counts),
+            F.min(surge_day).alias("surge_start"),
+            F.max(surge_day).alias("surge_end"),
+            F.max(level).alias("peak_daily_cases"),
+            *totals(*_COUNTS),
         )
     )

@@ -27,15 +27,16 @@ def deconvolve(observed: np.ndarray, delay_shares: np.ndarray, iterations: int)
     return estimate
 
 
-def number_waves(level: np.ndarray, trough_share: float, min_root_drop: float) -> np.ndarray:
+def number_waves(level: np.ndarray, trough_share: float, min_root_drop: float, min_peak_share: float) -> np.ndarray:
     """Each day's wave, from 1. A new wave starts at the bottom of every trough that is deep towards both sides.
 
     Deep means at most `trough_share` of the peak, and lower by `min_root_drop` on the square-root scale, on which
-    counting noise is the same at every level.
+    counting noise is the same at every level. A peak counts from `min_peak_share` of the highest one on.
     """
+    min_peak = min_peak_share * level.max()
 
     def is_deep(trough: float, peak: float) -> bool:
-        return trough <= trough_share * peak and peak**0.5 - trough**0.5 >= min_root_drop
+        return peak >= min_peak and trough <= trough_share * peak and peak**0.5 - trough**0.5 >= min_root_drop
 
     waves = np.ones(len(level), dtype=np.int32)
     peak, trough, trough_day = 0.0, 0.0, 0

@@ -1,13 +1,12 @@
 """Finding the holes in a sequence of whole numbers without sorting the numbers."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casepipe.functions.bitmaps import WORD_BITS, bits_below, has_bit, highest_place, single_bit
 from casepipe.operators.key_order import MIN_SLICE_ROWS, KeyOrder
 from casepipe.sources.workspace import materialize
 
-_WORD_BITS = 64
-
 
 def missing_ranges(rows: DataFrame, number: str, min_slice_rows: int = MIN_SLICE_ROWS) -> DataFrame:
     """The runs from `first_missing` to `last_missing` that lie between two values of the column `number`.
@@ -15,30 +14,20 @@ def missing_ranges(rows: DataFrame, number: str, min_slice_rows: int = MIN_SLICE
     Each task packs its numbers into bitmaps of 64, so a dense sequence shrinks 64-fold before the shuffle. Gaps
     within a bitmap are read off its bits, and only gaps between bitmaps need their order.
     """
-    value, bits, position = F.col(number).cast("long"), F.col("bits"), F.col("position")
+    value, base, word, place = F.col(number).cast("long"), F.col("base"), F.col("word"), F.col("place")
     words = materialize(
         rows.where(value.isNotNull())
-        .groupBy(value.bitwiseAND(-_WORD_BITS).alias("base"))
-        .agg(F.bit_or(_shifted(1, value.bitwiseAND(_WORD_BITS - 1))).alias("bits"))
+        .groupBy(value.bitwiseAND(-WORD_BITS).alias("base"))
+        .agg(F.bit_or(single_bit(value)).alias("word"))
         .withColumn("sequence", F.lit(0))
     )
     run_starts = (
         KeyOrder(words, "sequence", ["base"], min_slice_rows)
-        .with_neighbours(words, _highest_number(bits))
-        .withColumn("position", F.explode(F.sequence(F.lit(0), F.lit(_WORD_BITS - 1))))
-        .where(F.bit_get(bits, position) > F.bit_get(F.shiftleft(bits, 1), position))
+        .with_neighbours(words, base + highest_place(word))
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))))
+        .where(has_bit(word, place) & ~has_bit(F.shiftleft(word, 1), place))
     )
-    below = bits.bitwiseAND(F.bitwise_not(_shifted(-1, position)))
-    used_before = F.when(below != 0, _highest_number(below)).otherwise(F.col("previous"))
-    start = F.col("base") + position
+    used_before, start = F.coalesce(base + highest_place(bits_below(word, place)), "previous"), base + place
     return run_starts.where(used_before + 1 < start).select(
         (used_before + 1).alias("first_missing"), (start - 1).alias("last_missing")
     )
-
-
-def _shifted(bits: int, places: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(bits).cast("long"), places.cast("int"))
-
-
-def _highest_number(bits: Column) -> Column:
-    return F.col("base") + (F.length(F.bin(bits)) - 1)

@@ -1,0 +1,37 @@
+"""Sorting out the rows that cannot find a partner, before a join would shuffle them."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from casepipe.functions.bitmaps import WORD_BITS, has_bit, single_bit
+from casepipe.sources.workspace import materialize
+
+
+class Sieve:
+    """A Bloom filter: rows pass if `side` has their `key`, and a few others pass by chance.
+
+    The keys are hashed into a bitmap of at most `words` rows, so it can be broadcast however many they are. A
+    million words tell some 40 million keys from the rest.
+    """
+
+    def __init__(self, side: DataFrame, key: str, words: int):
+        slot = F.pmod(F.xxhash64(key), F.lit(words * WORD_BITS))
+        self._key = key
+        self._word = F.floor(slot / WORD_BITS)
+        self._passes = F.isnotnull("_bits") & has_bit(F.col("_bits"), slot)
+        bitmap = side.groupBy(self._word.alias("_word")).agg(F.bit_or(single_bit(slot)).alias("_bits"))
+        self._bitmap = F.broadcast(materialize(bitmap))
+
+    def passing_share(self, rows: DataFrame) -> float:
+        """The share of the rows that pass; 0 if there are none."""
+        return self._beside_bits(rows).agg(F.avg(self._passes.cast("int"))).first()[0] or 0.0
+
+    def split(self, rows: DataFrame, held_back: Column) -> tuple[DataFrame, DataFrame]:
+        """The rows that pass and are not `held_back`, and all others."""
+        tested, passes = self._beside_bits(rows), self._passes & ~held_back
+        # Deriving the key from the test keeps the optimizer from moving a semi or anti join ahead of it.
+        passing = tested.where(passes).withColumn(self._key, F.when(F.isnotnull("_bits"), F.col(self._key)))
+        return passing.select(rows.columns), tested.where(~passes).select(rows.columns)
+
+    def _beside_bits(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._bitmap, self._word == F.col("_word"), "left")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from casepipe.functions.cases import OUTCOMES, contribution, is_dated
 from casepipe.functions.dates import utc_date
 from casepipe.functions.measures import total, totals
-from casepipe.operators.lookup import LookupJoin, is_small
+from casepipe.operators.lookup import LookupJoin
 from casepipe.operators.ranking import latest_per_key
 from casepipe.revisions.winners import REVISION_ORDER, winning_revisions
 from casepipe.schemas import CASE_DETAIL_COLUMNS
@@ -21,13 +21,10 @@ _COLUMN_BITS = {name: 1 << index for index, name in enumerate(CASE_DETAIL_COLUMN
 def column_changes(cases: DataFrame, revisions: DataFrame) -> DataFrame:
     """For each revised case: what its winner does to the stored table, and which columns it changes.
 
-    A column counts as changed if any stored row of the case differs from the winner in it. Unrevised rows are shed
-    before the join where the ids allow it, and the others shrink to one bit per column once they meet their winner.
+    A column counts as changed if any stored row of the case differs from the winner in it. Stored rows shrink to
+    one bit per column as soon as they meet their winner.
     """
     winners = materialize(winning_revisions(revisions))
-    revised_ids = winners.select("id_de_caso")
-    if is_small(revised_ids):
-        cases = cases.join(F.broadcast(revised_ids), "id_de_caso", "left_semi")
     new_values = winners.select("id_de_caso", "revision_id", *(F.col(n).alias(f"new_{n}") for n in _COLUMN_BITS))
     differing_bits = (
         F.when(F.col(name).eqNullSafe(F.col(f"new_{name}")), 0).otherwise(bit) for name, bit in _COLUMN_BITS.items()

@@ -10,6 +10,7 @@ from tests import awkward_tables
 # On tiny inputs the time goes into compiling, into rendering plans, and into the `chmod` process that Hadoop starts
 # for every local file and its checksum. These settings cut that overhead and leave the plans as they are.
 LESS_OVERHEAD = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     "spark.driver.memory": "4g",
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -141,7 +141,7 @@ def test_waves_are_cut_at_real_troughs_but_not_at_noise(spark):
 
     assert {place: len(waves) for place, waves in found.items()} == {"city": 3, "steady": 1, "village": 1, "single": 1}
     assert [(wave.peak_date - START).days for wave in found["city"]] == pytest.approx(peaks, abs=5)
-    assert tuple(found["single"][0]) == ("single", 1, START, START, START, 1.0, 1, 1)
+    assert tuple(found["single"][0]) == ("single", 1, START, START, START, START, START, 1.0, 1, 1)
 
 
 @pytest.mark.parametrize("data", ["sample_data", "awkward_data"])
@@ -163,6 +163,12 @@ def test_waves_follow_each_other_and_hold_every_case_once(spark, request, data):
     assert in_order(summed) == sql_rows(data_dir, totals)
 
 
+def test_a_few_misdated_cases_make_no_wave_of_their_own(spark):
+    stray, wave = [2] * 10, [150] * 30
+    (found,) = municipality_waves(cases(spark, *curve([*stray, *[0] * 90, *wave], ciudad_municipio="05001"))).collect()
+    assert (found.start_date, found.surge_start, found.casos_totales) == (START, START + timedelta(100), 4_520)
+
+
 def outcomes(deaths, all_cases, **values):
     return [{"estado": "FALLECIDO" if n < deaths else "LEVE", **values} for n in range(all_cases)]
 
