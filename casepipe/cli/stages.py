@@ -15,7 +15,7 @@ from casepipe.plans.landing import landed_cases
 from casepipe.plans.reconciliation import Reconciliation
 from casepipe.plans.refined import publish_reports
 from casepipe.plans.resumable import write_resumably
-from casepipe.plans.trusted import PopulationJoin, build_trusted, open_trusted, trusted_rows
+from casepipe.plans.trusted import PopulationJoin, build_trusted, open_trusted, read_trusted, trusted_rows
 from casepipe.plans.upkeep import ROWS_PER_FILE, compact, reload_changed_days
 from casepipe.reports.tallies import StatusLabels
 from casepipe.revisions.winners import winning_revisions
@@ -113,7 +113,7 @@ def _publishing_arguments(parser: ArgumentParser) -> None:
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
-    publish_reports(open_trusted(spark, args.trusted_dir).read(), args.refined_dir, StatusLabels(lenient=args.lenient))
+    publish_reports(read_trusted(spark, args.trusted_dir), args.refined_dir, StatusLabels(lenient=args.lenient))
 
 
 COMMANDS = (

@@ -13,8 +13,8 @@ WITH patients AS (
     FROM capacity
     GROUP BY ALL
 ), bed_days AS (
-    SELECT name_key,
-           unnest(range(fecha, coalesce(least(fecha_muerte, fecha_recuperado)::DATE, fecha + 21), INTERVAL 1 DAY)) AS day
+    SELECT name_key, coalesce(least(fecha_muerte, fecha_recuperado)::DATE, fecha + 21) AS closed_on,
+           unnest(range(fecha, closed_on, INTERVAL 1 DAY)) AS day
     FROM patients
     WHERE upper(trim(ubicacion, ' ')) = 'HOSPITAL UCI'
 ), days_after AS (

@@ -20,35 +20,39 @@ def fatality_after_overload(
     overload. Cases are only compared with those of the same municipality and age band, and places or ages without
     both kinds add nothing. `risk_ratio` pools these comparisons (Mantel and Haenszel, 1959).
     """
-    strained_days = intensive_care_overloads(cases, capacity, assumed_days).select(
+    strata = _strata(cases, intensive_care_overloads(cases, capacity, assumed_days))
+    size = F.col("strained_cases") + F.col("other_cases")
+    risk_ratio = ratio(
+        F.sum(F.col("strained_deaths") * (F.col("other_cases") / size)),
+        F.sum(F.col("other_deaths") * (F.col("strained_cases") / size)),
+    )
+    counts = totals("strained_cases", "strained_deaths", "other_cases", "other_deaths")
+    return (
+        strata.where("strained_cases > 0 AND other_cases > 0")
+        .withColumn("age_band", F.explode(F.array("age_band", F.lit(ALL_AGES))))
+        .groupBy("age_band")
+        .agg(*counts, risk_ratio.alias("risk_ratio"))
+    )
+
+
+def _strata(cases: DataFrame, overloads: DataFrame) -> DataFrame:
+    """The strained and the other cases and deaths of each municipality name and age band."""
+    strained_days = overloads.select(
         "name_key",
         F.explode(F.sequence(F.date_add("first_day", 1), F.date_add("last_day", 1))).alias("fecha"),
         F.lit(True).alias("is_strained"),
     )
-    kinds = {"strained": F.isnotnull("is_strained"), "other": F.isnull("is_strained")}
-    strata = (
+    counts = (
+        total(F.when(belongs, F.col(count))).alias(f"{kind}_{count}")
+        for kind, belongs in {"strained": F.isnotnull("is_strained"), "other": F.isnull("is_strained")}.items()
+        for count in ("cases", "deaths")
+    )
+    return (
         dated(cases)
         .groupBy("ciudad_municipio_nom", "fecha", age_band().alias("age_band"))
         .agg(case_count("cases"), death_count().alias("deaths"))
         .withColumn("name_key", name_key("ciudad_municipio_nom"))
         .join(strained_days, ["name_key", "fecha"], "left")
         .groupBy("name_key", "age_band")
-        .agg(
-            *(
-                total(F.when(belongs, F.col(count))).alias(f"{kind}_{count}")
-                for kind, belongs in kinds.items()
-                for count in ("cases", "deaths")
-            )
-        )
-        .where("strained_cases > 0 AND other_cases > 0")
-    )
-    size = F.col("strained_cases") + F.col("other_cases")
-    risk_ratio = ratio(
-        F.sum(F.col("strained_deaths") * (F.col("other_cases") / size)),
-        F.sum(F.col("other_deaths") * (F.col("strained_cases") / size)),
-    )
-    return (
-        strata.withColumn("age_band", F.explode(F.array("age_band", F.lit(ALL_AGES))))
-        .groupBy("age_band")
-        .agg(*totals("strained_cases", "strained_deaths", "other_cases", "other_deaths"), risk_ratio.alias("risk_ratio"))
+        .agg(*counts)
     )

@@ -1,5 +1,6 @@
 """Models learned from the cases.
 
 Their inputs are categorical, so every model first counts the cases per combination of values and then iterates
-over those weighted cells. The cases themselves are scanned once to learn and once to score.
+over those weighted cells. The cells are written to the shared folder, so even if an executor is lost, the cases
+are scanned only once to learn.
 """

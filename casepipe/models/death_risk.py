@@ -20,7 +20,7 @@ from casepipe.functions.dates import utc_midnight
 from casepipe.functions.measures import clamp, constant_map, lookup, totals
 from casepipe.functions.text import tidy
 from casepipe.schemas import DOUBLE, TEXT, columns
-from casepipe.sources.workspace import cached, write_table
+from casepipe.sources.workspace import cached, materialized, write_table
 
 log = logging.getLogger(__name__)
 
@@ -63,7 +63,7 @@ def fit(counts: DataFrame) -> dict[str, float]:
     """The coefficient of each term, from the cases and deaths counted per combination of `INPUTS`."""
     categories = _categories()
     cells = counts.withColumns({**categories, "age": _age()}).groupBy(*categories, "age").agg(*totals(*_COUNTS))
-    with cached(cells.select(F.array(*categories).alias("terms"), "age", *_COUNTS)) as cells:
+    with materialized(cells.select(F.array(*categories).alias("terms"), "age", *_COUNTS)) as cells:
         all_cases, deaths = cells.agg(*totals(*_COUNTS)).first()
         terms = _frequent_terms(cells, MIN_TERM_SHARE * all_cases)
         # Newton's method needs a handful of passes. It scales the penalty by the variance of the number of deaths.

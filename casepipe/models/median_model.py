@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from casepipe.functions.measures import lookup
 from casepipe.operators.quantiles import Distribution
-from casepipe.sources.workspace import cached
+from casepipe.sources.workspace import materialized
 
 # A level has its own effect only if it holds this many rows and this share of all rows. The share bounds the size
 # of the model at 1,000 levels per feature, whatever the data.
@@ -39,7 +39,7 @@ class MedianModel:
         No step can raise the absolute error, so list the most telling feature first.
         """
         levels = [_level(feature).alias(name) for name, feature in features.items()]
-        with cached(rows.groupBy(*levels, days.alias("days")).count()) as cells:
+        with materialized(rows.groupBy(*levels, days.alias("days")).count()) as cells:
             overall = Distribution(cells, [], "days", weight="count")
             median, all_rows = overall.summarize(median=overall.quantile(50), rows=overall.count()).first()
             enough = max(MIN_LEVEL_ROWS, MIN_LEVEL_SHARE * all_rows)

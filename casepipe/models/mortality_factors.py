@@ -29,7 +29,8 @@ def adjusted_effects(cases: DataFrame, iterations: int = 15) -> DataFrame:
         .withColumn("month", month_label("month"))
     )
     effects = dict.fromkeys(factors, F.lit(1.0))
-    with cached(cells.repartition("municipality").sortWithinPartitions("municipality")) as placed:
+    cores = cases.sparkSession.sparkContext.defaultParallelism
+    with cached(cells.repartition(cores, "municipality").sortWithinPartitions("municipality")) as placed:
         for _ in range(iterations):
             effects = _refit(placed, effects)
     levels = F.array(

@@ -13,6 +13,7 @@ from casepipe.functions.dates import utc_date
 from casepipe.functions.text import name_key
 from casepipe.operators.lookup import broadcast_if_small
 from casepipe.reports.tallies import with_report_names
+from casepipe.sources import files
 from casepipe.sources.day_table import DayTable, day_parts
 
 log = logging.getLogger(__name__)
@@ -106,3 +107,10 @@ def build_trusted(
 def open_trusted(spark: SparkSession, trusted_dir: str) -> DayTable:
     """The trusted table stored in a folder, with whichever columns it was built."""
     return DayTable.open(spark, trusted_dir, schemas.TRUSTED_WITH_CAPACITY)
+
+
+def read_trusted(spark: SparkSession, trusted_dir: str) -> DataFrame:
+    """The rows of a trusted table, also of one that a stream appends to and whose log names the finished files."""
+    if files.exists(spark, f"{trusted_dir}/_spark_metadata"):
+        return spark.read.parquet(trusted_dir)
+    return open_trusted(spark, trusted_dir).read()

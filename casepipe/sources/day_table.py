@@ -20,15 +20,10 @@ DAY_COLUMNS = ("anio", "mes", "dia")
 
 Day = date | None
 
-_COMPLETE = "_SUCCESS"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _UNDATED = "undated"
 
 
-class IncompleteTableError(RuntimeError):
-    """The table is absent, or a write to it has not finished."""
-
-
 def day_parts(day: Column) -> dict[str, Column]:
     """The partition columns of a date."""
     return dict(zip(DAY_COLUMNS, (F.year(day), F.month(day), F.dayofmonth(day)), strict=True))
@@ -87,7 +82,7 @@ class DayTable:
 
     def is_complete(self) -> bool:
         """Whether the last write ran to its end."""
-        return files.exists(self.spark, f"{self.path}/{_COMPLETE}") and not self._pending_replacements()
+        return files.is_complete(self.spark, self.path) and not self._pending_replacements()
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -118,7 +113,7 @@ class DayTable:
 
     def mark_complete(self) -> None:
         """Open a table under construction to readers."""
-        files.touch(self.spark, f"{self.path}/{_COMPLETE}")
+        files.mark_complete(self.spark, self.path)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to the days that they belong to, creating the table if needed."""
@@ -169,7 +164,7 @@ class DayTable:
 
     def _require_complete(self) -> None:
         if not self.is_complete():
-            raise IncompleteTableError(f"{self.path} does not hold a complete table")
+            raise files.IncompleteTableError(f"{self.path} does not hold a complete table")
 
     def _scan(self, *folders: str) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)

@@ -4,6 +4,12 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_COMPLETE = "_SUCCESS"
+
+
+class IncompleteTableError(RuntimeError):
+    """The table is absent, or a write to it has not finished."""
+
 
 def _hadoop(spark: SparkSession, class_name: str):
     return getattr(spark._jvm, f"org.apache.hadoop.fs.{class_name}")
@@ -47,6 +53,16 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, True).close()
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Leave the marker with which Spark itself ends a write."""
+    touch(spark, f"{folder}/{_COMPLETE}")
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder holds that marker."""
+    return exists(spark, f"{folder}/{_COMPLETE}")
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder within one file system."""
     system, location = _locate(spark, source)

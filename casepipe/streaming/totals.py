@@ -1,6 +1,9 @@
 """Running totals over a stream of cases."""
 
 from abc import abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +25,19 @@ from casepipe.streaming.base import StreamJob
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _DATES = ("fecha_diagnostico", "fecha_reporte_web")
 
+_changing_settings = Lock()
+
+
+@contextmanager
+def _shuffle_partitions_at_most(spark: SparkSession, partitions: int) -> Iterator[None]:
+    with _changing_settings:
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, min(int(usual), partitions))
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
 
 class RunningTotals(StreamJob):
     """A streaming aggregate whose result is published anew after each batch.
@@ -52,12 +68,8 @@ class RunningTotals(StreamJob):
 
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
         # A query copies the session's settings as it starts, so the session can have its own back right away.
-        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
-        self.spark.conf.set(_SHUFFLE_PARTITIONS, min(int(usual), self.state_partitions))
-        try:
+        with _shuffle_partitions_at_most(self.spark, self.state_partitions):
             return super().start(*streams, **trigger)
-        finally:
-            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
     def _writer(self, cases: DataFrame) -> DataStreamWriter:
         return self._aggregate(cases).writeStream.outputMode("complete").foreachBatch(self._store)

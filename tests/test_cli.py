@@ -99,6 +99,17 @@ def test_following_a_folder_takes_in_what_has_arrived_since_the_last_run(spark,
     assert rows(DailyDepartmentCounts(spark, str(tmp_path / "job")).read(), "casos_totales") == [(2,)]
 
 
+def test_a_streamed_trusted_table_can_be_published_but_not_rewritten(spark, tmp_path, run):
+    cases(spark, {"fecha_reporte_web": "2020-03-01"}, {}).write.parquet(str(tmp_path / "inbox"))
+    write_csv(frame(spark, schemas.POPULATION), str(tmp_path / "population"))
+    write_csv(frame(spark, schemas.CAPACITY), str(tmp_path / "capacity"))
+    dimensions = ("--population", tmp_path / "population", "--capacity", tmp_path / "capacity")
+    assert run("follow", "trusted", tmp_path / "job", "--cases", tmp_path / "inbox", *dimensions) == 0
+    assert run("compact", tmp_path / "job/trusted") == 1
+    assert run("publish-reports", tmp_path / "job/trusted", tmp_path / "refined") == 0
+    assert rows(spark.read.parquet(str(tmp_path / "refined/resumen_ejecutivo"))) == [(1, 0, 0, 0.0)]
+
+
 def test_arriving_csv_is_followed_and_refused_once_its_header_changes(spark, tmp_path, run):
     arrived = cases(spark, {"fecha_reporte_web": "2020-03-01", "departamento_nom": "EL\nSUR"})
     command = ("follow", "daily-counts", tmp_path / "job", "--cases", tmp_path / "inbox", "--format", "csv")

@@ -12,7 +12,8 @@ from casepipe.plans.resumable import write_resumably
 from casepipe.plans.trusted import open_trusted, trusted_layout
 from casepipe.plans.upkeep import compact, file_census, reload_changed_days
 from casepipe.sources import files
-from casepipe.sources.day_table import DayTable, IncompleteTableError
+from casepipe.sources.day_table import DayTable
+from casepipe.sources.files import IncompleteTableError
 from tests.support import (
     cases,
     data_files,

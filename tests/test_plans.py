@@ -3,6 +3,7 @@
 import logging
 
 import pytest
+from pyspark.sql import functions as F
 
 from casepipe import schemas
 from casepipe.catalog import JOBS
@@ -13,8 +14,9 @@ from casepipe.plans.refined import publish_reports
 from casepipe.plans.trusted import PopulationJoin, RepeatedKeyError, build_trusted, trusted_rows
 from casepipe.schemas import MissingColumnsError
 from casepipe.sources.csv_files import read_csv
+from casepipe.sources.files import IncompleteTableError
 from casepipe.sources.jdbc import RelationalTable
-from tests.support import assert_rows_close, cases, frame, rows, sql_rows
+from tests.support import assert_rows_close, cases, failing_where, frame, rows, sql_rows, stopped
 
 REPORT_JOBS = {
     "casos_por_departamento": "cases_by_department",
@@ -61,6 +63,15 @@ def test_landing_replaces_the_previous_one(spark, tmp_path):
     assert landing.quarantine.isEmpty()
 
 
+def test_a_failed_landing_is_not_taken_for_an_empty_download(spark, tmp_path):
+    records = records_of(spark, ["id_de_caso", "1", "2"]).repartition(2)
+    land_cases(records, str(tmp_path))
+    with stopped():
+        land_cases(failing_where(records, F.col("record_no") == 2, "record_text"), str(tmp_path))
+    with pytest.raises(IncompleteTableError):
+        landed_cases(spark, str(tmp_path))
+
+
 def test_inference_would_turn_clean_codes_into_numbers(spark, small_data):
     described = {(row.input, row.column_name): row for row in JOBS["csv_landing_scan"](spark, small_data).collect()}
     code = described["population", "codigo_departamento"]

@@ -127,7 +127,8 @@ def test_only_new_changed_and_vanished_cases_become_revisions(spark):
     later = cases(spark, {"fecha_reporte_web": "2020-03-01"}, {"ubicacion": "LEVE"}, {"id_de_caso": 9})
     found = revisions_between(earlier, later, day("2020-04-01"))
     assert found.dtypes == frame(spark, schemas.CASE_REVISIONS).dtypes
-    assert rows(found, "id_de_caso", "withdrawn", "ubicacion") == [(2, False, "LEVE"), (3, True, None), (9, False, None)]
+    expected = [(2, False, "LEVE"), (3, True, None), (9, False, None)]
+    assert rows(found, "id_de_caso", "withdrawn", "ubicacion") == expected
 
 
 def test_a_derived_feed_leads_from_the_first_download_to_the_last(spark, tmp_path, awkward_data):
