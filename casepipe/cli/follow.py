@@ -10,7 +10,13 @@ from casepipe.sources.csv_files import read_csv, stream_csv
 from casepipe.streaming.base import read_inbox
 from casepipe.streaming.refined import RefinedReports
 from casepipe.streaming.revisions import CurrentCases, DeathNotices, RevisionIntake
-from casepipe.streaming.totals import DailyDepartmentCounts, MunicipalityRanking, SlidingIncidence, TransmissionEpisodes
+from casepipe.streaming.totals import (
+    DailyDepartmentCounts,
+    MunicipalityRanking,
+    OutbreakAlerts,
+    SlidingIncidence,
+    TransmissionEpisodes,
+)
 from casepipe.streaming.trusted import TrustedAppender
 
 _READERS = {"parquet": read_inbox, "csv": stream_csv}
@@ -25,6 +31,7 @@ _JOBS = {
     "incidence": (SlidingIncidence, ["population"]),
     "ranking": (MunicipalityRanking, []),
     "episodes": (TransmissionEpisodes, []),
+    "alerts": (OutbreakAlerts, []),
     "intake": (RevisionIntake, []),
     "current-cases": (CurrentCases, []),
     "death-notices": (DeathNotices, []),

@@ -16,8 +16,18 @@ from casepipe.operators.calendar import by_day, calendar_days
 SERIAL_INTERVAL = (1, 2, 3, 4, 5, 4, 3, 2, 1)
 
 
-def case_spikes(
-    cases: DataFrame, baseline_days: int = 7, gap_days: int = 2, deviations: int = 3, min_cases: int = 3
+def municipality_counts(cases: DataFrame) -> DataFrame:
+    """The daily cases of every known municipality. `cases` may be a stream."""
+    return daily_cases(cases.where(F.isnotnull("ciudad_municipio")), municipality())
+
+
+def case_spikes(cases: DataFrame, **thresholds: int) -> DataFrame:
+    """The `spikes` in the daily counts of the cases."""
+    return spikes(municipality_counts(cases), **thresholds)
+
+
+def spikes(
+    daily: DataFrame, baseline_days: int = 7, gap_days: int = 2, deviations: int = 3, min_cases: int = 3
 ) -> DataFrame:
     """The days on which a municipality's cases exceed its baseline by more than `deviations` standard deviations.
 
@@ -27,7 +37,7 @@ def case_spikes(
     """
     count, n = F.col("casos_diarios").cast("decimal(18,0)"), baseline_days
     baseline = calendar_days("ciudad_municipio", -gap_days - n, -gap_days - 1)
-    summed = daily_cases(cases.where(F.isnotnull("ciudad_municipio")), municipality()).withColumns(
+    summed = daily.withColumns(
         {
             "sum": F.coalesce(F.sum("casos_diarios").over(baseline), F.lit(0)),
             "squares": F.coalesce(F.sum(count * count).over(baseline), F.lit(0)),

@@ -1,5 +1,6 @@
 """Totals and rates that behave the same with ANSI mode on or off."""
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -42,10 +43,11 @@ def clamp(value: Column, lowest: float, highest: float) -> Column:
 
 
 def constant_map(values: Mapping[str, float]) -> Column:
-    """A short, non-empty table of constants as a map."""
-    return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
+    """A short table of constants as a map. It reaches the JVM as one text, not as two literals per entry."""
+    value_type = "int" if all(isinstance(value, int) for value in values.values()) else "double"
+    return F.from_json(F.lit(json.dumps(dict(values))), f"map<string, {value_type}>")
 
 
 def lookup(key: Column, values: Mapping[str, float], default: float) -> Column:
     """The number that a short table of constants gives for a key, else `default`."""
-    return F.coalesce(F.try_element_at(constant_map(values), key), F.lit(default)) if values else F.lit(default)
+    return F.coalesce(F.try_element_at(constant_map(values), key), F.lit(default))

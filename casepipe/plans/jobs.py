@@ -38,7 +38,7 @@ def land_cases_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
 def csv_landing_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land cases and population as CSV, and show where reading them without a schema would change a column's type."""
     zones = _zones(spark, output_dir)
-    zones.land(cases=CASES.read(spark, data_dir), population=POPULATION.read(spark, data_dir))
+    zones.land(cases=CASES.read_on_all_cores(spark, data_dir), population=POPULATION.read(spark, data_dir))
     return zones.describe_raw(spark, "cases").union(zones.describe_raw(spark, "population"))
 
 
@@ -56,7 +56,7 @@ def capacity_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_trusted_cases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land cases and population as CSV, build the trusted table from them, and return its rows."""
     zones = _zones(spark, output_dir)
-    zones.land(cases=CASES.read(spark, data_dir), population=POPULATION.read(spark, data_dir))
+    zones.land(cases=CASES.read_on_all_cores(spark, data_dir), population=POPULATION.read(spark, data_dir))
     return zones.raw_to_trusted(spark, with_capacity=False).table.read()
 
 
@@ -81,7 +81,8 @@ def run_raw_to_refined(
     """
     usual = _zones(spark, output_dir)
     zones = Zones(raw_dir or usual.raw, trusted_dir or usual.trusted, refined_dir or usual.refined)
-    return zones.run(CASES.read(spark, data_dir), POPULATION.read(spark, data_dir), CAPACITY.read(spark, data_dir))
+    cases = CASES.read_on_all_cores(spark, data_dir)
+    return zones.run(cases, POPULATION.read(spark, data_dir), CAPACITY.read(spark, data_dir))
 
 
 def read_trusted_period(

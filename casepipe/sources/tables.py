@@ -8,8 +8,8 @@ from pyspark.sql.types import StructType
 from casepipe import schemas
 from casepipe.sources import files
 
-# With less than this for each core, a table seldom has enough row groups to occupy them all.
-_BYTES_PER_CORE = 8 * 2**20
+# Spark's scans give a task at least this much, so a table with less for each core leaves some of them idle.
+_BYTES_PER_CORE = 4 * 2**20
 
 
 @dataclass(frozen=True)

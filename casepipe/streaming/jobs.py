@@ -14,7 +14,13 @@ from casepipe.sources.workspace import output_folder
 from casepipe.streaming.refined import RefinedReports
 from casepipe.streaming.replay import Backlog, replay
 from casepipe.streaming.revisions import CurrentCases, DeathNotices, RevisionIntake
-from casepipe.streaming.totals import DailyDepartmentCounts, MunicipalityRanking, SlidingIncidence, TransmissionEpisodes
+from casepipe.streaming.totals import (
+    DailyDepartmentCounts,
+    MunicipalityRanking,
+    OutbreakAlerts,
+    SlidingIncidence,
+    TransmissionEpisodes,
+)
 from casepipe.streaming.trusted import TrustedAppender
 
 
@@ -76,6 +82,12 @@ def stream_transmission_episodes(spark: SparkSession, data_dir: str, output_dir:
     return replay(job, _cases(spark, data_dir, job.needs))
 
 
+def stream_outbreak_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep the outbreak alerts current as cases arrive, calling off those that late cases explain."""
+    job = OutbreakAlerts(spark, f"{output_folder(spark, output_dir)}/alerts")
+    return replay(job, _cases(spark, data_dir, job.needs))
+
+
 def stream_revision_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take in the revision feed exactly once, routing late revisions to their own table."""
     job = RevisionIntake(spark, f"{output_folder(spark, output_dir)}/intake")

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from casepipe.dimensions import population_by_department
+from casepipe.epidemiology.signals import municipality_counts, spikes
 from casepipe.epidemiology.territory import INHABITANTS_PER_RATE
 from casepipe.functions.cases import case_count, dated, death_count, recovery_count
 from casepipe.functions.codes import department, municipality
@@ -150,3 +151,19 @@ class TransmissionEpisodes(RunningTotals):
         return runs.groupBy("ciudad_municipio", "run").agg(
             F.min("fecha").alias("first_day"), F.max("fecha").alias("last_day"), *totals("casos_totales", "fallecidos")
         )
+
+
+class OutbreakAlerts(RunningTotals):
+    """The days on which a municipality's cases jump well above its recent baseline.
+
+    Alerts are judged anew from the daily counts in the state, so late cases can both raise one and call one off.
+    """
+
+    needs = (*_DATES, "ciudad_municipio")
+    schema = columns(ciudad_municipio=TEXT, fecha=DATE, casos_diarios=BIGINT, baseline_mean=DOUBLE, baseline_sd=DOUBLE)
+
+    def _aggregate(self, cases: DataFrame) -> DataFrame:
+        return municipality_counts(cases)
+
+    def _present(self, running: DataFrame) -> DataFrame:
+        return spikes(running)

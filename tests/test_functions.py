@@ -9,10 +9,10 @@ from casepipe.functions.cases import age_band
 from casepipe.functions.codes import department_code, municipality_code
 from casepipe.functions.csv_text import parse_field, split_record, unescape
 from casepipe.functions.dates import utc_date, week_start
-from casepipe.functions.measures import published_percent
+from casepipe.functions.measures import lookup, published_percent
 from casepipe.functions.text import composed, name_key
 from casepipe.schemas import BIGINT, INT, TEXT, TIMESTAMP, columns
-from tests.support import cases, day, frame, instant, rows
+from tests.support import cases, day, executed_plan, frame, instant, rows
 
 
 def assert_maps(spark, expression, expected: dict, data_type=TEXT):
@@ -77,6 +77,14 @@ def test_published_percentages_take_halves_up_and_need_a_positive_whole(spark):
     assert_maps(spark, published_percent(F.lit(1), "value"), {800: 0.13, 3: 33.33, 0: None, -1: None, None: None}, INT)
 
 
+@pytest.mark.parametrize("constants", [{}, {"a": -3}, {'𝔸 "b"\\\n': 0.1 + 0.2, "": 1e-300, "whole": 2}])
+def test_constants_are_looked_up_exactly_and_parsed_only_once(spark, constants):
+    found = lookup(F.col("value"), constants, 7)
+    assert_maps(spark, found, {**constants, "other": 7, None: 7})
+    texts = spark.range(1).select(F.col("id").cast("string").alias("value"))
+    assert "json" not in executed_plan(texts.select(found.alias("number"))).lower()
+
+
 def test_records_split_like_the_standard_library_wrote_them(spark):
     rng = random.Random(3)
     expected = {}

@@ -8,7 +8,7 @@ from casepipe.catalog import JOBS
 from casepipe.operators import lookup
 from casepipe.quality.copies import latest_publications
 from casepipe.sources.tables import CASES
-from tests.support import assert_matches_definition, executed_plan, settings
+from tests.support import assert_matches_definition, assert_rows_close, executed_plan, rows, settings
 
 ONE_SCAN = [
     "active_cases_daily",
@@ -56,6 +56,8 @@ SIZE_CHECKED_JOINS = [
     "upsert_case_revisions",
 ]
 
+ITERATIVE = ["adjusted_mortality_factors", "municipality_curve_clusters", "suspected_duplicate_groups"]
+
 JOINS_ON_CASE_NUMBERS = ["case_quality_rules", "dedupe_cases", "revision_column_changes", "upsert_case_revisions"]
 
 
@@ -96,3 +98,14 @@ def test_deduplication_shuffles_all_cases_only_once_when_the_repeats_are_many(sp
     monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", 0)
     plan = executed_plan(latest_publications(CASES.read(spark, small_data)))
     assert re.search(r"ReusedExchange \[id_de_caso#\d+L, fecha_reporte_web", plan)
+
+
+@pytest.mark.parametrize("name", ITERATIVE)
+def test_results_survive_the_loss_of_everything_that_executors_hold(spark, awkward_data, name):
+    result = JOBS[name](spark, awkward_data)
+    before = rows(result)
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for cached_id in spark._jsc.getPersistentRDDs():
+        executor.blockManager().removeRdd(cached_id)
+    assert_rows_close(rows(result), before)

@@ -7,7 +7,13 @@ from casepipe.streaming import jobs
 from casepipe.streaming.base import read_inbox
 from casepipe.streaming.refined import RefinedReports
 from casepipe.streaming.revisions import CurrentCases, DeathNotices, RevisionIntake
-from casepipe.streaming.totals import DailyDepartmentCounts, MunicipalityRanking, SlidingIncidence, TransmissionEpisodes
+from casepipe.streaming.totals import (
+    DailyDepartmentCounts,
+    MunicipalityRanking,
+    OutbreakAlerts,
+    SlidingIncidence,
+    TransmissionEpisodes,
+)
 from casepipe.streaming.trusted import TrustedAppender
 from tests.support import data_files, day, frame, revision, rows, settings
 
@@ -119,6 +125,16 @@ def test_a_late_case_joins_two_episodes(spark, folder, case_inbox):
     assert rows(job.read()) == [("05001", day("2020-03-01"), day("2020-03-29"), 3, 0)]
 
 
+def test_late_cases_that_raise_the_baseline_call_off_an_alert(spark, folder, case_inbox):
+    job = OutbreakAlerts(spark, folder)
+    case_inbox.deliver(*[case(1, "2020-03-10", ciudad_municipio="05001")] * 3)
+    run_through_a_crash(job, case_inbox)
+    assert rows(job.read()) == [("05001", day("2020-03-10"), 3, 0.0, 0.0)]
+    case_inbox.deliver(*[case(2, f"2020-03-0{n}", ciudad_municipio="05001") for n in (3, 5)] * 2)
+    run_through_a_crash(job, case_inbox)
+    assert rows(job.read()) == []
+
+
 def test_small_state_is_kept_in_few_stores_and_the_session_keeps_its_setting(spark, folder, case_inbox):
     case_inbox.deliver(case(1, "2020-03-01"))
     with settings(spark, {"spark.sql.shuffle.partitions": 2_000}):
