@@ -16,6 +16,7 @@ def run(spark):
 
 def test_a_download_and_a_database_table_become_reports(spark, tmp_path, database_url, run):
     (tmp_path / "page-3").write_text("")
+    # Case records, one of them corrupted, made up for this test.
     (tmp_path / "page-0").write_text(
         "id_de_caso,fecha_reporte_web,departamento,ciudad_municipio_nom,estado\n"
         "1,6/3/2020 0:00:00,5,BAHIA,Fallecido\n"

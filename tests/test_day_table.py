@@ -72,6 +72,7 @@ def test_reading_a_period_never_opens_other_days(spark, tmp_path):
     table = stored(spark, tmp_path, "2020-11-30", "2020-12-30", "2020-12-31", "2021-01-01", "2021-01-02", None)
     for name in data_files(tmp_path):
         if Path(name).parent.name not in ("dia=31", "dia=1"):
+            # Corrupted content, made up for this test.
             (tmp_path / name).write_text("deliberately not Parquet")
     assert rows(table.read_period(day("2020-12-31"), day("2021-01-01")), "id_de_caso") == [(3,), (4,)]
     assert rows(table.read_period(day("2019-01-01"), day("2019-02-01"))) == []
