@@ -5,9 +5,7 @@ from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
-
-from casepipe.operators.sieve import Sieve
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 
@@ -15,20 +13,16 @@ BROADCAST_LIMIT_BYTES = 64 * 2**20
 HOT_KEY_ROWS = 100_000
 MOST_HOT_KEYS = 1_000
 
-# Sieving the rows costs a second scan, which pays off only if at most this share of them must still be shuffled.
-MOST_SIEVED_SHARE = 0.5
-
 _SAMPLES_PER_HOT_KEY = 20
 _BYTES_PER_FIELD = 8
 _BYTES_PER_ROW = 32
-_BYTES_PER_SIEVE_WORD = _BYTES_PER_ROW + 2 * _BYTES_PER_FIELD
 
 
 def _row_bytes(schema: StructType) -> Column:
     variable = [
         F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
         for field in schema
-        if isinstance(field.dataType, StringType | ArrayType | MapType | StructType)
+        if isinstance(field.dataType, StringType | BinaryType | ArrayType | MapType | StructType)
     ]
     return reduce(add, variable, F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(schema)).cast("long"))
 
@@ -60,22 +54,11 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return [row[key] for row in frequent.orderBy(F.desc("count"), key).take(MOST_HOT_KEYS)]
 
 
-def _moving_and_staying(rows: DataFrame, side: DataFrame, key: str, is_hot: Column) -> tuple[DataFrame, DataFrame]:
-    """The rows that must be shuffled to meet their partners, and all others."""
-    stays = F.isnull(key) | is_hot
-    if words := BROADCAST_LIMIT_BYTES // _BYTES_PER_SIEVE_WORD:
-        sieve = Sieve(side, key, words)
-        if sieve.passing_share(_sample_keys(rows, key).where(~is_hot)) <= MOST_SIEVED_SHARE:
-            return sieve.split(rows, held_back=stays)
-    return rows.where(~stays), rows.where(stays)
-
-
 class LookupJoin:
     """A join of `rows` to a `side` that has few rows per `key` but may grow with the data.
 
     A small side is broadcast. Otherwise the rows of hot keys stay where they are and meet a broadcast of just their
-    partners. Rows that a `Sieve` shows to have no partner stay too, and only the rest is shuffled. All this is
-    measured once, so several kinds of join can share the work.
+    partners, and only the rest is shuffled. All this is measured once, so several kinds of join can share the work.
     """
 
     def __init__(self, rows: DataFrame, side: DataFrame, key: str):
@@ -84,7 +67,8 @@ class LookupJoin:
             self._parts = [(rows, F.broadcast(side))]
         else:
             is_hot = F.col(key).isin(hot_keys(rows, key))
-            moving, staying = _moving_and_staying(rows, side, key, is_hot)
+            stays = F.isnull(key) | is_hot
+            moving, staying = rows.where(~stays), rows.where(stays)
             self._parts = [(moving, side.hint("merge")), (staying, broadcast_if_small(side.where(is_hot)))]
 
     def inner(self) -> DataFrame:

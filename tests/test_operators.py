@@ -1,5 +1,4 @@
 import random
-import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import pairwise, product
@@ -18,7 +17,6 @@ from casepipe.operators.near_match import near_matches
 from casepipe.operators.periods import equal_periods
 from casepipe.operators.quantiles import Distribution
 from casepipe.operators.ranking import latest_per_key
-from casepipe.operators.sieve import Sieve
 from casepipe.operators.time_join import followed_within
 from casepipe.schemas import BIGINT, DATE, INT, TEXT, TIMESTAMP, columns
 from tests.brute_force import components_of, edit_distance
@@ -63,33 +61,9 @@ def test_the_rows_of_a_hot_key_are_not_brought_together(skewed_lookup):
     assert max(Counter(task for key, task in rows(joined, "key", "task") if key == 7).values()) < 200
 
 
-@pytest.fixture
-def sparse_lookup(spark, monkeypatch):
-    """Rows of which one in a hundred has a partner, in a side that does not fit a broadcast although its sieve does."""
-    monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", 2_000)
-    monkeypatch.setattr(lookup, "HOT_KEY_ROWS", 200)
-    serial = F.col("id")
-    facts = spark.range(-5_000, 5_000).select(F.when(serial < -4_000, 0).when(serial != 9, serial).alias("key"), serial)
-    return facts, spark.range(-5_000, 5_000, 100).select(serial.alias("key"), (-serial).alias("value"))
-
-
-@pytest.mark.parametrize(("kind", "how"), JOIN_KINDS)
-def test_a_join_sieves_before_it_shuffles_and_equals_a_plain_join(sparse_lookup, kind, how):
-    facts, side = sparse_lookup
-    joined = getattr(lookup.LookupJoin(facts, side, "key"), kind)()
-    assert rows(joined) == rows(facts.join(side, "key", how))
-    down_to_the_first_scan = executed_plan(joined).split("Range")[0]
-    assert re.search("SortMergeJoin.*Exchange.*BroadcastHashJoin", down_to_the_first_scan, re.DOTALL)
-
-
-def test_the_sieve_holds_back_most_rows_without_partners(sparse_lookup):
-    facts, side = sparse_lookup
-    assert 0.01 <= Sieve(side, "key", words=40).passing_share(facts.select("key").distinct()) < 0.1
-
-
-def test_rows_are_not_sieved_if_most_have_a_partner(sparse_lookup):
-    _, side = sparse_lookup
-    assert "_bits" not in executed_plan(lookup.LookupJoin(side, side, "key").matched())
+def test_binary_values_count_towards_the_size_of_a_side(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", 5_000)
+    assert not lookup.is_small(spark.range(10).withColumn("data", F.repeat(F.lit("x"), 1_000).cast("binary")))
 
 
 def test_the_latest_row_is_chosen_before_the_shuffle(spark):
