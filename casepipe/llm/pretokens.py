@@ -1,55 +1,76 @@
 """Cutting texts into pre-tokens: the words, numbers and runs of signs that byte-pair merges never cross."""
 
 import re
+import string
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers.normalizers import Normalizer
 from tokenizers.pre_tokenizers import PreTokenizer
 
-from casepipe.llm.batches import Terms, bounds_of, bytes_of, ranges, terms_of
+from casepipe.llm.batches import Terms, bytes_of, lists_of, terms_of
 
 # The bytes with which a white-space character can start in UTF-8.
 _STARTS_OF_SPACE = b"\t\n\x0b\x0c\r \xc2\xe1\xe2\xe3"
+_ENDS_OF_LETTERS = b"\n!,.:;?"
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
 
 class Pretokenizer:
-    """Applies a tokenizer's own normalizer and split pattern, but only once to each different word of a slice.
+    """Applies a tokenizer's own normalizer and split pattern, but only once to each different stretch of a slice.
 
-    This relies on a space before a visible character always starting a new pre-token. The strings of special tokens
-    are pre-tokens of their own.
+    Texts are first cut where a pre-token always starts: at a space before a visible character, and at punctuation
+    after a letter. Most stretches are then plain words, which are one pre-token each and are normalized in bulk.
+    The strings of special tokens are pre-tokens of their own.
     """
 
     def __init__(self, normalizer: Normalizer | None, splitter: PreTokenizer, specials: list[str]):
         self._normalizer, self._splitter = normalizer, splitter
         longest_first = "|".join(map(re.escape, sorted(specials, key=len, reverse=True)))
         self._special = re.compile(f"({longest_first or '(?!)'})")
-        self._starts_word = np.ones(256, bool)
-        self._starts_word[[*_STARTS_OF_SPACE, *(special.encode()[0] for special in specials)]] = False
+
+        # Whether to cut before, or between, two adjacent bytes.
+        self._cuts_before, self._cuts_between = np.zeros((2, 256, 256), bool)
+        self._cuts_before[ord(" ")] = True
+        self._cuts_before[:, [*_STARTS_OF_SPACE, *(special.encode()[0] for special in specials)]] = False
+        self._cuts_between[np.ix_(list(string.ascii_letters.encode()), list(_ENDS_OF_LETTERS))] = True
+        for special in map(list, map(str.encode, specials)):
+            self._cuts_between[special[:-1], special[1:]] = False
+
+        (probe,) = self._split(" Word")
+        self._keeps_space, self._keeps_case = " " in probe, "W" in probe
 
     def __call__(self, texts: pa.StringArray) -> Terms:
-        words = self._words(texts)
-        pieces, starts = [], [0]
-        for word in words.distinct.to_numpy(zero_copy_only=False):
-            pieces += self._split(word)
-            starts.append(len(pieces))
-        of_words = terms_of(pa.array(pieces, pa.string()), np.array(starts))
-        lengths = np.diff(of_words.bounds)[words.codes]
-        codes = of_words.codes[ranges(of_words.bounds[words.codes], lengths)]
-        return Terms(of_words.distinct, codes, bounds_of(lengths)[words.bounds])
-
-    def _words(self, texts: pa.StringArray) -> Terms:
+        stretches = self._stretches(texts)
+        is_plain = np.asarray(pc.match_substring_regex(stretches.distinct, _PLAIN_WORD))
+        plain = self._normalized(stretches.distinct.filter(is_plain))
+        others = pa.array(map(self._split, stretches.distinct.filter(~is_plain).to_pylist()), pa.list_(pa.string()))
+        split = pa.concat_arrays([lists_of(np.arange(len(plain) + 1), plain), others])
+        places = np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum()) - 1
+
+        pretokens = terms_of(split.values, split.offsets.to_numpy())
+        in_order = lists_of(pretokens.bounds, pretokens.codes).take(places).take(stretches.codes)
+        return Terms(pretokens.distinct, in_order.values.to_numpy(), in_order.offsets.to_numpy()[stretches.bounds])
+
+    def _stretches(self, texts: pa.StringArray) -> Terms:
         data, bounds = bytes_of(texts)
+        adjacent = data[:-1].astype(np.uint16) << 8 | data[1:]
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == ord(" ")) & self._starts_word[data[1:]]
+        is_cut[:-2] = self._cuts_before.ravel()[adjacent]
+        is_cut[1:-1] |= self._cuts_between.ravel()[adjacent]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
-        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        return terms_of(words, np.searchsorted(cuts, bounds))
+        stretches = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        return terms_of(stretches, np.searchsorted(cuts, bounds))
+
+    def _normalized(self, words: pa.StringArray) -> pa.StringArray:
+        words = words if self._keeps_space else pc.ascii_ltrim(words, " ")
+        return words if self._keeps_case else pc.utf8_lower(words)
 
-    def _split(self, word: str) -> list[str]:
-        if self._special.search(word) is None:
-            normal = self._normalizer.normalize_str(word) if self._normalizer is not None else word
+    def _split(self, stretch: str) -> list[str]:
+        if self._special.search(stretch) is None:
+            normal = self._normalizer.normalize_str(stretch) if self._normalizer is not None else stretch
             return [piece for piece, _ in self._splitter.pre_tokenize_str(normal)]
-        parts = self._special.split(word)
+        parts = self._special.split(stretch)
         return [piece for number, part in enumerate(parts) for piece in ([part] if number % 2 else self._split(part))]

@@ -17,8 +17,16 @@ from casepipe.llm.pretokens import Pretokenizer
 # Words repeat, so the more text is tokenized together, the less there is to do per word.
 TOKENIZED_TOGETHER_BYTES = 8 * 2**20
 
-# The split pattern that a byte-level pre-tokenizer implies.
+# The split patterns for which `Pretokenizer` may cut texts beforehand: the one that a byte-level pre-tokenizer
+# implies, and its variant that drops white space and takes digits one by one.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+_NORMALIZERS = (
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -47,7 +55,7 @@ class Vocabulary:
         ids = model["vocab"] | specials
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
 
-        self.pretokenize = Pretokenizer(library.normalizer, _splitter(spec, library), list(specials))
+        self.pretokenize = Pretokenizer(library.normalizer, _splitter(spec), list(specials))
         self._merges = MergeTable(np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs], np.int32).reshape(-1, 3))
         self._byte_ids = np.array([ids[character] for character in characters], np.int32)
         word_end = model.get("end_of_word_suffix") or ""
@@ -100,16 +108,17 @@ def _refuse_unsupported(spec: dict) -> None:
     if spec["decoder"] and spec["decoder"]["type"] != "ByteLevel":
         features.append(f"decoder {spec['decoder']['type']}")
     steps = spec["normalizer"].get("normalizers", [spec["normalizer"]]) if spec["normalizer"] else []
-    features += [f"normalizer {step['type']}" for step in steps if step["type"] not in ("NFC", "Replace", "Lowercase")]
+    features += [f"normalizer {step['type']}" for step in steps if step not in _NORMALIZERS]
     if features:
         raise ValueError(f"unsupported in a vocabulary: {', '.join(features)}")
 
 
-def _splitter(spec: dict, library: Tokenizer) -> PreTokenizer:
+def _splitter(spec: dict) -> PreTokenizer:
     """The step of the file's pre-tokenizer that splits, without the one that respells bytes."""
     match spec["pre_tokenizer"]:
         case {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}:
             return Split(Regex(BYTE_LEVEL_PATTERN), "isolated")
-        case {"pretokenizers": [{"type": "Split"}, {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}]}:
-            return library.pre_tokenizer[0]
+        case {"pretokenizers": [split, {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}]}:
+            if split == {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True}:
+                return Split(Regex(WORD_PATTERN), "removed", invert=True)
     raise ValueError("unsupported in a vocabulary: its pre-tokenizer")
