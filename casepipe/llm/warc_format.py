@@ -82,7 +82,7 @@ def parsed(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """The fields, named in lower case, and the block of each record of a plain or gzipped archive."""
     stream = io.BytesIO(archive)
     if archive.startswith(_GZIP_MAGIC):
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), 2**16)
+        stream = gzip.GzipFile(fileobj=stream)
     try:
         while line := stream.readline():
             if line.isspace():
