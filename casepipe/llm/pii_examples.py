@@ -41,7 +41,7 @@ _PERSONAL_LAYOUTS = {
         "0N## #######",
     ),
     "national_id": ("N##-##-####", "1##-##-####", "N## ## ####"),
-    "iban": ("DE00 #### #### #### #### ##", "GB00AAAA##############", "ES00 #### #### #### #### ####"),
+    "iban": ("DE00 #### #### #### #### ##", "IE00AAAA##############", "ES00 #### #### #### #### ####"),
     "secret": ("h" * 32, "h" * 40, "x" * 31 + "#", "AAAA#AAA#AAAAA#AAAAA", "sk_#" + "x" * 23, "x" * 41 + "#=="),
 }
 _HARMLESS_LAYOUTS = (
