@@ -20,20 +20,27 @@ from casepipe.sources.workspace import materialize
 EDGES_PER_CHUNK = 1_000_000
 
 
-def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
+def connected_components(
+    edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK, edge_count: int | None = None
+) -> DataFrame:
     """Label the nodes of an undirected graph whose edges join the whole numbers `a` and `b`.
 
     Edges with the same value in a third column, `near`, are solved together where they fit. It only affects the
     speed. Returns `node` and `component` for every node that has an edge to another; the label is one of the
-    component's nodes, not necessarily the smallest.
+    component's nodes, not necessarily the smallest. If an `edge_count` shows that all edges fit one chunk, nothing
+    is shuffled.
     """
+    if edge_count is not None and edge_count <= edges_per_chunk:
+        return _contract(edges.where("a != b").coalesce(1), edges_per_chunk, seed=0).toDF("node", "component")
     return _solve(edges.where("a != b"), edges_per_chunk, depth=0)
 
 
 def _solve(edges: DataFrame, edges_per_chunk: int, depth: int) -> DataFrame:
+    # The full order makes a retried task form the same chunks, and so agree with what its first attempt sent on.
+    clustered = edges.hint("rebalance", "near").sortWithinPartitions("near", "a", "b")
     # A node has at most one root per chunk, however many edges it has.
     rooted = materialize(
-        _contract(edges, edges_per_chunk, seed=depth).groupBy("node").agg(F.collect_set("root").alias("roots"))
+        _contract(clustered, edges_per_chunk, seed=depth).groupBy("node").agg(F.collect_set("root").alias("roots"))
     )
     labels = rooted.select("node", F.array_min("roots").alias("component"))
     torn = rooted.where(F.size("roots") > 1)
@@ -63,7 +70,5 @@ def _contract(edges: DataFrame, edges_per_chunk: int, seed: int) -> DataFrame:
         if chunk:
             yield solve(chunk)
 
-    # The full order makes a retried task form the same chunks, and so agree with what its first attempt sent on.
-    clustered = edges.hint("rebalance", "near").sortWithinPartitions("near", "a", "b")
-    ends = clustered.select(F.col("a").cast("long"), F.col("b").cast("long"))
+    ends = edges.select(F.col("a").cast("long"), F.col("b").cast("long"))
     return ends.mapInArrow(solve_in_chunks, "node long, root long")

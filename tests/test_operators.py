@@ -110,7 +110,7 @@ def test_components_follow_chains_stars_and_tangles(spark, edges_per_chunk):
     edges = frame(spark, columns(a=BIGINT, b=BIGINT, near=INT), *records)
 
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 20}):
-        labelled = rows(connected_components(edges, edges_per_chunk))
+        labelled = rows(connected_components(edges, edges_per_chunk, len(pairs)))
 
     found = defaultdict(list)
     for node, component in labelled:
