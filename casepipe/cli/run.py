@@ -11,13 +11,19 @@ from casepipe.catalog import JOBS
 from casepipe.cli.command import Command
 from casepipe.sources.workspace import write_table
 
-# How to read an option, by the type of its default. All others are text.
-_READERS = {date: {"type": date.fromisoformat}, int: {"type": int}, tuple: {"type": float, "nargs": "+"}}
+# How to read an option, by its annotation or else the type of its default. All others are text.
+_READERS = {
+    date: {"type": date.fromisoformat},
+    date | None: {"type": date.fromisoformat},
+    int: {"type": int},
+    float: {"type": float},
+    tuple: {"type": float, "nargs": "+"},
+}
 
 
-def _options_of(job: Callable) -> dict[str, object]:
-    """A job's parameters after the session and the data folder, with their defaults."""
-    return {parameter.name: parameter.default for parameter in list(inspect.signature(job).parameters.values())[2:]}
+def _options_of(job: Callable) -> dict[str, inspect.Parameter]:
+    """A job's parameters after the session and the data folder."""
+    return dict(list(inspect.signature(job).parameters.items())[2:])
 
 
 def _add_arguments(parser: ArgumentParser) -> None:
@@ -27,9 +33,10 @@ def _add_arguments(parser: ArgumentParser) -> None:
         own = jobs.add_parser(name, help=summary, description=summary)
         own.add_argument("data_dir", help="folder of the input tables")
         own.add_argument("--result-dir", help="write the result here as Parquet instead of showing its first rows")
-        for option, default in _options_of(job).items():
-            flag = f"--{option.replace('_', '-')}"
-            own.add_argument(flag, default=default, help="default: %(default)s", **_READERS.get(type(default), {}))
+        for option in _options_of(job).values():
+            flag = f"--{option.name.replace('_', '-')}"
+            reader = _READERS.get(option.annotation) or _READERS.get(type(option.default), {})
+            own.add_argument(flag, default=option.default, help="default: %(default)s", **reader)
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:

@@ -1,6 +1,6 @@
 """Seeing through delays: diagnoses not yet published, deaths still to come, and when symptoms really began."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 
 import numpy as np
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from casepipe.functions.cases import case_count, death_count, died, last_publication_day
+from casepipe.functions.cases import case_count, death_count, died, last_publication_day, present_day
 from casepipe.functions.codes import department
 from casepipe.functions.dates import days_between, month_label, month_start, utc_date, utc_midnight
 from casepipe.functions.in_task import deconvolve
@@ -46,14 +46,14 @@ def nowcast(cases: DataFrame, recent_days: int = 28, mature_days: int = 60) -> D
     )
 
 
-def adjusted_fatality(cases: DataFrame, mature_days: int = 90) -> DataFrame:
+def adjusted_fatality(cases: DataFrame, as_of: date | None = None, mature_days: int = 90) -> DataFrame:
     """Fatality by department and month of diagnosis, as counted and as corrected for deaths that are still to come.
 
     Recent cases have had little time to die, so plain fatality always seems to fall. In `resolved_cases` a case
     counts only with the share of deaths that occur within the days since its diagnosis (Nishiura et al., 2009).
-    That share is learned from the cases diagnosed at least `mature_days` before the last publication.
+    That share is learned from the cases diagnosed at least `mature_days` before `as_of`, by default the `present_day`.
     """
-    today, diagnosed = last_publication_day(cases), F.col("fecha_diagnostico")
+    today, diagnosed = as_of or present_day(cases), F.col("fecha_diagnostico")
     mature_deaths = (
         cases.where(died() & (diagnosed < utc_midnight(today - timedelta(mature_days - 1))))
         .withColumn("delay", days_between(diagnosed, "fecha_muerte"))

@@ -1,6 +1,7 @@
 """Epidemiological analyses of the input tables. Each returns its result and keeps no table."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -122,9 +123,9 @@ def nowcast_recent_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.nowcast(CASES.read(spark, data_dir))
 
 
-def delay_adjusted_fatality(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_adjusted_fatality(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Fatality by department and month, corrected for recent cases whose outcome cannot be known yet."""
-    return corrections.adjusted_fatality(CASES.read(spark, data_dir))
+    return corrections.adjusted_fatality(CASES.read(spark, data_dir), as_of)
 
 
 def backproject_onsets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,16 @@
 -- Deaths over cases, each case weighted by the share of mature deaths that came within its days since diagnosis.
-WITH diagnosed AS (
+WITH publications AS (
+    SELECT fecha_reporte_web::DATE AS day, count(*) AS n FROM case_reports WHERE day IS NOT NULL GROUP BY day
+), present AS (
+    SELECT min(day) AS today FROM (
+        FROM publications
+        QUALIFY 100 * sum(n) OVER (ORDER BY day) >= 99 * sum(n) OVER ()
+            AND coalesce(lead(day) OVER (ORDER BY day) - day > 60, true)
+    )
+), diagnosed AS (
     SELECT regexp_replace(trim(departamento, ' '), '^([0-9])$', '0\1') AS departamento,
            strftime(fecha_diagnostico, '%Y-%m') AS anio_mes, estado = 'FALLECIDO' AS died,
-           (SELECT max(fecha_reporte_web)::DATE FROM case_reports) - fecha_diagnostico::DATE AS elapsed,
+           (FROM present) - fecha_diagnostico::DATE AS elapsed,
            fecha_muerte::DATE - fecha_diagnostico::DATE AS delay
     FROM case_reports
 ), shares AS (

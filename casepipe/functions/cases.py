@@ -1,6 +1,7 @@
 """What a case row says: its principal date, its outcome and the patient's age."""
 
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,9 @@ OLDEST_PLAUSIBLE_AGE = 120
 AGE_BANDS = ("0-9", "10-19", "20-29", "30-39", "40-49", "50-59", "60-69", "70-79", "80+")
 UNKNOWN_AGE_BAND = "unknown"
 
+_SETTLED_PERCENT = 99
+_LONGEST_PAUSE_DAYS = 60
+
 
 def principal_date(reported: str = "fecha_reporte_web") -> Column:
     """The day on which a case counts: its diagnosis, else its publication."""
@@ -59,6 +63,21 @@ def last_publication_day(cases: DataFrame) -> date:
     return cases.agg(utc_date(F.max("fecha_reporte_web"))).first()[0] or EPOCH
 
 
+def present_day(rows: DataFrame, time: str = "fecha_reporte_web") -> date:
+    """The last day of publication that can be believed; 1970-01-01 if there is none.
+
+    Once 99 percent of the rows are out, a pause of over 60 days ends the record, so that a few rows with a mistyped
+    year cannot move the present. One count per day is collected.
+    """
+    daily = sorted(rows.groupBy(utc_date(time).alias("day")).count().dropna().collect())
+    all_rows, so_far = sum(count for _, count in daily), 0
+    for (day, count), (next_day, _) in pairwise(daily):
+        so_far += count
+        if 100 * so_far >= _SETTLED_PERCENT * all_rows and (next_day - day).days > _LONGEST_PAUSE_DAYS:
+            return day
+    return daily[-1].day if daily else EPOCH
+
+
 def died() -> Column:
     """Whether the case is recorded as a death. Never null; other spellings do not count."""
     return F.col("estado").eqNullSafe(DIED)

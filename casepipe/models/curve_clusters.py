@@ -11,29 +11,29 @@ from casepipe.functions.codes import municipality
 from casepipe.functions.dates import month_start
 from casepipe.sources.workspace import materialize
 
-MOST_STEPS = 100
+MOST_STEPS = 300
 
 _ROUNDING_ERROR = 1e-12
 
 
-def cluster_curves(cases: DataFrame, clusters: int = 4, min_cases: int = 20) -> DataFrame:
+def cluster_curves(cases: DataFrame, clusters: int = 4, min_cases: int = 20, most_steps: int = MOST_STEPS) -> DataFrame:
     """Each municipality with at least `min_cases`, its `cluster` from 1, and its `distance` from the cluster's mean.
 
     A curve is the share of the municipality's cases in each month, so size plays no part. k-means starts from equal
     groups of early to late epidemics, which Spark's own estimator cannot be told to do. The result thus needs no
-    seed, and is never looser than that obvious grouping.
+    seed, and is never looser than that obvious grouping. It fails if the means still move after `most_steps`.
     """
     curves = _monthly_shares(cases, min_cases)
     by_timing = F.ntile(clusters).over(Window.orderBy("mean_day", "ciudad_municipio"))
     assigned, centres = curves.withColumns({"cluster": by_timing, "distance": F.lit(0.0)}), []
     nearest = _nearest_centre()
-    for _ in range(MOST_STEPS):
+    for _ in range(most_steps):
         previous, centres = centres, _next_centres(assigned, clusters)
         if len(centres) == len(previous) and np.allclose(centres, previous, rtol=0, atol=_ROUNDING_ERROR):
-            break
+            return assigned.select("ciudad_municipio", "casos_totales", "cluster", "distance")
         with_centres = curves.withColumn("centres", F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"))
         assigned = with_centres.withColumn("nearest", nearest).select(*curves.columns, "nearest.*")
-    return assigned.select("ciudad_municipio", "casos_totales", "cluster", "distance")
+    raise ArithmeticError(f"the clusters have not settled after {most_steps} steps")
 
 
 def _monthly_shares(cases: DataFrame, min_cases: int) -> DataFrame:

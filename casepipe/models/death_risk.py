@@ -19,6 +19,7 @@ from casepipe.functions.codes import department_code
 from casepipe.functions.dates import utc_midnight
 from casepipe.functions.measures import clamp, constant_map, lookup, totals
 from casepipe.functions.text import tidy
+from casepipe.models.median_model import MIN_LEVEL_SHARE
 from casepipe.schemas import DOUBLE, TEXT, columns
 from casepipe.sources.workspace import cached, materialized, write_table
 
@@ -30,9 +31,6 @@ MODEL = columns(term=TEXT, coefficient=DOUBLE)
 # The ridge penalty, in cases: it quiets small departments and sources, and fades as the data grow.
 PENALTY = 25.0
 
-# A category gets a term only if it holds this share of the cases, which bounds the size of the model.
-MIN_TERM_SHARE = 0.001
-
 _COUNTS = ("casos_totales", "fallecidos")
 _INTERCEPT, _AGE = "intercept", "decades_over_50"
 _LARGEST_LOG_ODDS = 20
@@ -53,19 +51,28 @@ def _categories() -> dict[str, Column]:
     return {name: F.concat_ws("=", F.lit(name), value) for name, value in values.items()}
 
 
-def train(cases: DataFrame, model_dir: str) -> None:
+def _pool_of(feature: str) -> str:
+    """The term that a feature's rare and unseen values share."""
+    return f"{feature}: other"
+
+
+def train(cases: DataFrame, model_dir: str, min_level_share: float = MIN_LEVEL_SHARE) -> None:
     """Fit the model on the cases, and save it in place of any earlier one."""
-    coefficients = fit(cases.groupBy(*INPUTS).agg(case_count(), death_count()))
+    coefficients = fit(cases.groupBy(*INPUTS).agg(case_count(), death_count()), min_level_share)
     write_table(cases.sparkSession.tvf.explode(constant_map(coefficients)).toDF(*MODEL.names), model_dir)
 
 
-def fit(counts: DataFrame) -> dict[str, float]:
-    """The coefficient of each term, from the cases and deaths counted per combination of `INPUTS`."""
+def fit(counts: DataFrame, min_level_share: float = MIN_LEVEL_SHARE) -> dict[str, float]:
+    """The coefficient of each term, from the cases and deaths counted per combination of `INPUTS`.
+
+    A feature's values with less than `min_level_share` of the cases share one term, which bounds the model's size.
+    """
     categories = _categories()
     cells = counts.withColumns({**categories, "age": _age()}).groupBy(*categories, "age").agg(*totals(*_COUNTS))
     with materialized(cells.select(F.array(*categories).alias("terms"), "age", *_COUNTS)) as cells:
         all_cases, deaths = cells.agg(*totals(*_COUNTS)).first()
-        terms = _frequent_terms(cells, MIN_TERM_SHARE * all_cases)
+        cells = _with_rare_terms_pooled(cells, _frequent_terms(cells, min_level_share * all_cases))
+        terms = _frequent_terms(cells, 0)
         # Newton's method needs a handful of passes. It scales the penalty by the variance of the number of deaths.
         variance = (deaths + 1) * (all_cases - deaths + 1) / (all_cases + 2)
         newton = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=PENALTY / variance)
@@ -79,6 +86,12 @@ def _frequent_terms(cells: DataFrame, min_cases: float) -> list[str]:
     return sorted(row.term for row in per_term.where(F.col("casos_totales") >= min_cases).collect())
 
 
+def _with_rare_terms_pooled(cells: DataFrame, frequent: list[str]) -> DataFrame:
+    known, pools = constant_map(dict.fromkeys(frequent, 1)), F.lit([_pool_of(name) for name in _categories()])
+    pooled = F.zip_with("terms", pools, lambda term, pool: F.when(F.isnull(known[term]), pool).otherwise(term))
+    return cells.withColumn("terms", pooled)
+
+
 def _examples(cells: DataFrame, terms: list[str]) -> DataFrame:
     """Each cell's `features`, with its share of deaths as the `label` and its cases as the `weight`."""
     # One death and one survivor without terms keep the fit defined when the cases lack either.
@@ -97,7 +110,8 @@ def score(cases: DataFrame, model_dir: str) -> DataFrame:
     model = dict(cases.sparkSession.read.schema(MODEL).parquet(model_dir).collect())
     log_odds = model[_INTERCEPT] + model[_AGE] * _age()
     for feature, term in _categories().items():
-        log_odds += lookup(term, {name: value for name, value in model.items() if name.startswith(feature)}, 0.0)
+        own_terms = {name: value for name, value in model.items() if name.startswith(feature)}
+        log_odds += lookup(term, own_terms, model.get(_pool_of(feature), 0.0))
     risk = 1 / (1 + F.exp(-clamp(log_odds, -_LARGEST_LOG_ODDS, _LARGEST_LOG_ODDS)))
     return cases.select("id_de_caso", died().alias("died"), risk.alias("risk"))
 
@@ -125,10 +139,12 @@ def measure_quality(scores: DataFrame) -> RiskQuality:
     return quality
 
 
-def learn_and_score(cases: DataFrame, cutoff: date, folder: str) -> tuple[DataFrame, RiskQuality]:
+def learn_and_score(
+    cases: DataFrame, cutoff: date, folder: str, min_level_share: float = MIN_LEVEL_SHARE
+) -> tuple[DataFrame, RiskQuality]:
     """Learn from the cases published before `cutoff` and score all others. Model and scores are kept in `folder`."""
     is_earlier = F.col("fecha_reporte_web") < utc_midnight(cutoff)
-    train(cases.where(is_earlier), f"{folder}/model")
+    train(cases.where(is_earlier), f"{folder}/model", min_level_share)
     others = cases.where(~is_earlier | F.isnull("fecha_reporte_web"))
     scores = write_table(score(others, f"{folder}/model"), f"{folder}/scores")
     return scores, measure_quality(scores)

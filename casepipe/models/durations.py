@@ -11,12 +11,12 @@ from casepipe.functions.dates import days_between, utc_date, utc_midnight
 from casepipe.functions.measures import clamp
 from casepipe.functions.text import tidy
 from casepipe.models.evaluation import Predictions, measure_accuracy
-from casepipe.models.median_model import MedianModel
+from casepipe.models.median_model import MIN_LEVEL_SHARE, MedianModel
 
 LONGEST_ONSET_DELAY = 60
 
 
-def predict_recovery_days(cases: DataFrame, cutoff: date) -> Predictions:
+def predict_recovery_days(cases: DataFrame, cutoff: date, min_level_share: float = MIN_LEVEL_SHARE) -> Predictions:
     """Learn from the cases diagnosed before `cutoff`, and predict the days to recovery of all later ones."""
     features = {
         "severity": tidy("estado"),
@@ -26,7 +26,7 @@ def predict_recovery_days(cases: DataFrame, cutoff: date) -> Predictions:
     }
     actual = days_between("fecha_diagnostico", "fecha_recuperado")
     is_earlier = F.col("fecha_diagnostico") < utc_midnight(cutoff)
-    model = MedianModel.fit(cases.where(is_earlier & (actual >= 0)), features, actual)
+    model = MedianModel.fit(cases.where(is_earlier & (actual >= 0)), features, actual, min_level_share)
     predicted = F.greatest(model.predict(features), F.lit(0)).cast("double")
     later = cases.where(~is_earlier)
     return Predictions(
@@ -35,7 +35,7 @@ def predict_recovery_days(cases: DataFrame, cutoff: date) -> Predictions:
     )
 
 
-def impute_onsets(cases: DataFrame, cutoff: date) -> Predictions:
+def impute_onsets(cases: DataFrame, cutoff: date, min_level_share: float = MIN_LEVEL_SHARE) -> Predictions:
     """Give every diagnosed case an `onset`: the recorded one, else one learned from the cases before `cutoff`."""
     wait_for_diagnosis = days_between("fecha_de_notificaci_n", "fecha_diagnostico")
     features = {
@@ -46,7 +46,7 @@ def impute_onsets(cases: DataFrame, cutoff: date) -> Predictions:
     delay = days_between("fecha_inicio_sintomas", "fecha_diagnostico")
     usable = cases.where(delay.between(0, LONGEST_ONSET_DELAY))
     is_earlier = F.col("fecha_diagnostico") < utc_midnight(cutoff)
-    model = MedianModel.fit(usable.where(is_earlier), features, delay)
+    model = MedianModel.fit(usable.where(is_earlier), features, delay, min_level_share)
     predicted_delay = clamp(model.predict(features), 0, LONGEST_ONSET_DELAY)
     dates = cases.where(F.isnotnull("fecha_diagnostico")).select(
         "id_de_caso",

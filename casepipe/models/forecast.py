@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casepipe.epidemiology.trends import daily_cases
-from casepipe.functions.cases import last_publication_day
+from casepipe.functions.cases import present_day
 from casepipe.functions.codes import department
 from casepipe.functions.measures import ratio, total, totals
 from casepipe.models.evaluation import Predictions, mean_error, measure_accuracy
@@ -41,13 +41,16 @@ def forecast_cases(cases: DataFrame, origin: date, horizon_days: int = HORIZON_D
     return Predictions(rows, measure_accuracy("daily cases", rows, *columns))
 
 
-def track_record(cases: DataFrame, weeks: int = 52, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+def track_record(
+    cases: DataFrame, weeks: int = 52, as_of: date | None = None, horizon_days: int = HORIZON_DAYS
+) -> DataFrame:
     """How the forecast would have done if it had been made once a week, per `origin` and `week_ahead`.
 
     The errors are mean absolute errors per department and day, and `skill` is the share of the baseline's error
-    that the forecast avoids. All origins are forecast together, from one scan of the cases.
+    that the forecast avoids. All origins are forecast together, from one scan of the cases. The last forecast ends
+    on `as_of`, by default the `present_day`.
     """
-    last_origin = last_publication_day(cases) - timedelta(horizon_days)
+    last_origin = (as_of or present_day(cases)) - timedelta(horizon_days)
     origins = [last_origin - timedelta(weeks=back) for back in range(weeks)]
     actual = F.col("actual_cases")
     return (

@@ -1,10 +1,14 @@
-"""Jobs that learn from the cases. Those that predict log their accuracy on rows that they did not learn from."""
+"""Jobs that learn from the cases. Those that predict log their accuracy on rows that they did not learn from.
+
+The values of a feature that hold less than `min_level_share` of the cases are fitted together, as one value.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from casepipe.models import curve_clusters, death_risk, durations, forecast, mortality_factors
+from casepipe.models.median_model import MIN_LEVEL_SHARE
 from casepipe.sources.tables import CASES
 from casepipe.sources.workspace import output_folder
 
@@ -12,22 +16,30 @@ LEARN_BEFORE = date(2021, 1, 1)
 
 
 def death_risk_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = LEARN_BEFORE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = LEARN_BEFORE,
+    min_level_share: float = MIN_LEVEL_SHARE,
 ) -> DataFrame:
     """Learn the risk of death from the cases published before `cutoff`, save the model, and score all others."""
     folder = f"{output_folder(spark, output_dir)}/death_risk"
-    scores, _ = death_risk.learn_and_score(CASES.read(spark, data_dir), cutoff, folder)
+    scores, _ = death_risk.learn_and_score(CASES.read(spark, data_dir), cutoff, folder, min_level_share)
     return scores
 
 
-def recovery_time_model(spark: SparkSession, data_dir: str, cutoff: date = LEARN_BEFORE) -> DataFrame:
+def recovery_time_model(
+    spark: SparkSession, data_dir: str, cutoff: date = LEARN_BEFORE, min_level_share: float = MIN_LEVEL_SHARE
+) -> DataFrame:
     """Predict the days to recovery of the cases diagnosed from `cutoff` on, open ones included."""
-    return durations.predict_recovery_days(CASES.read(spark, data_dir), cutoff).rows
+    return durations.predict_recovery_days(CASES.read(spark, data_dir), cutoff, min_level_share).rows
 
 
-def impute_onset_dates(spark: SparkSession, data_dir: str, cutoff: date = LEARN_BEFORE) -> DataFrame:
+def impute_onset_dates(
+    spark: SparkSession, data_dir: str, cutoff: date = LEARN_BEFORE, min_level_share: float = MIN_LEVEL_SHARE
+) -> DataFrame:
     """Fill in missing dates of symptom onset with a delay learned from the cases before `cutoff`."""
-    return durations.impute_onsets(CASES.read(spark, data_dir), cutoff).rows
+    return durations.impute_onsets(CASES.read(spark, data_dir), cutoff, min_level_share).rows
 
 
 def adjusted_mortality_factors(spark: SparkSession, data_dir: str, iterations: int = 15) -> DataFrame:
@@ -45,6 +57,6 @@ def forecast_department_cases(spark: SparkSession, data_dir: str, origin: date =
     return forecast.forecast_cases(CASES.read(spark, data_dir), origin).rows
 
 
-def forecast_track_record(spark: SparkSession, data_dir: str, weeks: int = 52) -> DataFrame:
+def forecast_track_record(spark: SparkSession, data_dir: str, weeks: int = 52, as_of: date | None = None) -> DataFrame:
     """The errors of the forecast and of its baseline, had it been made in each of the last `weeks`."""
-    return forecast.track_record(CASES.read(spark, data_dir), weeks)
+    return forecast.track_record(CASES.read(spark, data_dir), weeks, as_of)

@@ -12,47 +12,60 @@ from casepipe.functions.measures import lookup
 from casepipe.operators.quantiles import Distribution
 from casepipe.sources.workspace import materialized
 
-# A level has its own effect only if it holds this many rows and this share of all rows. The share bounds the size
-# of the model at 1,000 levels per feature, whatever the data.
+# A level has its own effect only if it holds this many rows and, by default, this share of all rows. The share bounds
+# the size of the model at 1,000 levels per feature, whatever the data.
 MIN_LEVEL_ROWS = 20
 MIN_LEVEL_SHARE = 0.001
 
+# The level that pools all rarer ones. The names of the others start with "=".
+OTHER = "other"
+
 
 def _level(feature: Column) -> Column:
-    return F.coalesce(feature.cast("string"), F.lit(""))
+    return F.concat_ws("", F.lit("="), feature.cast("string"))
+
+
+def _effect(level: Column, effects: Mapping[str, int]) -> Column:
+    return lookup(level, effects, effects.get(OTHER, 0))
 
 
 @dataclass(frozen=True)
 class MedianModel:
     """The overall median, plus one effect in days for the level of each feature.
 
-    Null is a level like any other; rare and unseen levels have no effect.
+    Null is a level like any other. Rare levels share one fitted effect, which unseen levels get too.
     """
 
     median: int
     effects: dict[str, dict[str, int]]
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Mapping[str, Column], days: Column) -> "MedianModel":
+    def fit(
+        cls, rows: DataFrame, features: Mapping[str, Column], days: Column, min_level_share: float = MIN_LEVEL_SHARE
+    ) -> "MedianModel":
         """Take the features in turn, giving each level the median of what the earlier features leave unexplained.
 
-        No step can raise the absolute error, so list the most telling feature first.
+        No step can raise the absolute error, so list the most telling feature first. Levels with less than
+        `min_level_share` of the rows are pooled.
         """
         levels = [_level(feature).alias(name) for name, feature in features.items()]
         with materialized(rows.groupBy(*levels, days.alias("days")).count()) as cells:
             overall = Distribution(cells, [], "days", weight="count")
             median, all_rows = overall.summarize(median=overall.quantile(50), rows=overall.count()).first()
-            enough = max(MIN_LEVEL_ROWS, MIN_LEVEL_SHARE * all_rows)
+            enough = max(MIN_LEVEL_ROWS, min_level_share * all_rows)
             unexplained, effects = F.col("days") - (median or 0), {}
             for name in features:
-                rest = Distribution(cells.withColumn("rest", unexplained), [name], "rest", weight="count")
+                sizes = cells.groupBy(name).agg(F.sum("count").alias("rows"))
+                common = dict.fromkeys((level for level, _ in sizes.where(F.col("rows") >= enough).collect()), 1)
+                level = F.when(lookup(F.col(name), common, 0) == 1, F.col(name)).otherwise(OTHER)
+                pooled = cells.select(level.alias("level"), unexplained.alias("rest"), "count")
+                rest = Distribution(pooled, ["level"], "rest", weight="count")
                 by_level = rest.summarize(effect=rest.quantile(50), rows=rest.count())
-                telling = by_level.where((F.col("rows") >= enough) & (F.col("effect") != 0))
-                effects[name] = dict(telling.select(name, "effect").collect())
-                unexplained -= lookup(F.col(name), effects[name], 0)
+                effects[name] = dict(by_level.where(F.col("rows") >= MIN_LEVEL_ROWS).drop("rows").collect())
+                unexplained -= _effect(F.col(name), effects[name])
         return cls(median or 0, effects)
 
     def predict(self, features: Mapping[str, Column]) -> Column:
         """The predicted days; never null."""
-        effects = (lookup(_level(features[name]), by_level, 0) for name, by_level in self.effects.items())
+        effects = (_effect(_level(features[name]), by_level) for name, by_level in self.effects.items())
         return reduce(add, effects, F.lit(self.median))

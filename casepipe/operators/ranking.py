@@ -9,10 +9,18 @@ from pyspark.sql import functions as F
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, place: str) -> DataFrame:
     """The first `count` rows of each key, numbered from 1 in the column `place`.
 
-    Spark turns this shape into a limit per group that each input task applies before the shuffle (up to
-    `spark.sql.optimizer.windowGroupLimitThreshold` rows). A key with any share of the rows thus sends only `count`
-    of them per task.
+    Spark turns this shape into a limit per group that each input task applies before the shuffle. A key with any
+    share of the rows thus sends only `count` of them per task. Beyond the count up to which Spark does so, each key
+    is first cut down in salted parts.
     """
+    settings = rows.sparkSession.conf
+    if count > int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(int(settings.get("spark.sql.shuffle.partitions"))))
+        rows = _first_rows(rows, [*keys, salt], order, count, place).drop(place)
+    return _first_rows(rows, keys, order, count, place)
+
+
+def _first_rows(rows: DataFrame, keys: Sequence, order: Sequence[Column], count: int, place: str) -> DataFrame:
     numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered.where(F.col(place) <= count)
 

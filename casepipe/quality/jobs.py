@@ -1,5 +1,7 @@
 """Checks and repairs of the input tables. Those that write do so under `output_dir`."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from casepipe.quality import (
@@ -49,14 +51,14 @@ def missing_case_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbering.case_number_gaps(CASES.read(spark, data_dir))
 
 
-def publication_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def publication_gaps(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The periods in which a department published no cases although many were due."""
-    return timeliness.silent_periods(CASES.read(spark, data_dir))
+    return timeliness.silent_periods(CASES.read(spark, data_dir), as_of)
 
 
-def overdue_open_cases(spark: SparkSession, data_dir: str, percent: int = 99) -> DataFrame:
+def overdue_open_cases(spark: SparkSession, data_dir: str, percent: int = 99, as_of: date | None = None) -> DataFrame:
     """The cases that have stayed active for longer than nearly all others of their severity, to be followed up."""
-    return timeliness.overdue_cases(CASES.read(spark, data_dir), percent)
+    return timeliness.overdue_cases(CASES.read(spark, data_dir), REVISIONS.read(spark, data_dir), as_of, percent)
 
 
 def join_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,32 +1,39 @@
 """Signs that information has stopped flowing: silent departments, and cases that nobody closed."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casepipe.functions.cases import ACTIVE, case_count, dated, last_publication, outcome_date
+from casepipe.functions.cases import ACTIVE, case_count, dated, outcome_date, present_day
 from casepipe.functions.codes import department, municipality
 from casepipe.functions.dates import utc_date
 from casepipe.functions.text import tidy
-from casepipe.operators.calendar import by_day, calendar_days, last_day
+from casepipe.operators.calendar import by_day, calendar_days
 from casepipe.operators.lookup import broadcast_if_small
 from casepipe.operators.quantiles import Distribution
+from casepipe.quality.copies import latest_publications
+from casepipe.revisions.winners import revised_cases
 from casepipe.sources.workspace import materialize
 
 
-def silent_periods(cases: DataFrame, baseline_days: int = 14, min_expected: int = 10) -> DataFrame:
+def silent_periods(
+    cases: DataFrame, as_of: date | None = None, baseline_days: int = 14, min_expected: int = 10
+) -> DataFrame:
     """The runs of days on which a department published nothing, although it was due `min_expected` cases or more.
 
     What was due follows from its daily mean over the `baseline_days` before. Ten cases fail to appear by chance once
     in 22,000 times, so these are outages, not lulls. `cases_on_return` shows whether a backlog followed, and is null
-    for a department that is still silent.
+    for a department that is still silent on the day `as_of`, by default the `present_day`.
     """
+    today = F.lit(as_of or present_day(cases))
     daily = (
-        cases.where(F.isnotnull("fecha_reporte_web"))
+        cases.where(utc_date("fecha_reporte_web") <= today)
         .groupBy(department(), utc_date("fecha_reporte_web").alias("fecha"))
         .agg(case_count("published"))
     )
     in_time = by_day("departamento")
-    silent_until = F.coalesce(F.date_sub(F.lead("fecha").over(in_time), 1), last_day(daily, "published"))
+    silent_until = F.coalesce(F.date_sub(F.lead("fecha").over(in_time), 1), today)
     recent = F.sum("published").over(calendar_days("departamento", 1 - baseline_days, 0))
     return daily.select(
         "departamento",
@@ -37,16 +44,20 @@ def silent_periods(cases: DataFrame, baseline_days: int = 14, min_expected: int
     ).where(F.col("expected_cases") >= min_expected)
 
 
-def overdue_cases(cases: DataFrame, percent: int = 99) -> DataFrame:
-    """The case rows that are still active, though `percent` of the closed cases of their severity ended sooner.
+def overdue_cases(cases: DataFrame, revisions: DataFrame, as_of: date | None = None, percent: int = 99) -> DataFrame:
+    """The cases that are still active, though `percent` of the closed cases of their severity ended sooner.
 
-    Most have recovered or died without it being recorded, and they inflate every count of active cases.
+    Most have recovered or died without it being recorded, and they inflate every count of active cases. A case is
+    judged once, by its winning revision or else by its row that was published last. Its `days_open` run to `as_of`,
+    by default the `present_day` of cases and revisions together.
     """
-    graded = dated(cases).withColumn("severity", tidy("estado"))
+    today = as_of or present_day(cases.select("fecha_reporte_web").union(revisions.select("published_at")))
+    current = revised_cases(latest_publications(cases).select(cases.columns), revisions)
+    graded = dated(current).withColumn("severity", tidy("estado"))
     closed = graded.withColumn("days", F.datediff(outcome_date(), "fecha")).where("days >= 0")
     durations = Distribution(closed, ["severity"], "days")
     limits = materialize(durations.summarize(usual_days=durations.quantile(percent))).toDF("of_severity", "usual_days")
-    days_open = F.datediff(last_publication(cases), "fecha")
+    days_open = F.datediff(F.lit(today), "fecha")
     return (
         graded.where(outcome_date().isNull() & (tidy("recuperado") == ACTIVE))
         .select("id_de_caso", department(), municipality(), "severity", "fecha", days_open.alias("days_open"))

@@ -14,6 +14,7 @@ from casepipe.models import death_risk, jobs
 from casepipe.models.curve_clusters import cluster_curves
 from casepipe.models.durations import impute_onsets, predict_recovery_days
 from casepipe.models.forecast import forecast_cases, track_record
+from casepipe.models.median_model import MedianModel
 from casepipe.schemas import BIGINT, columns, pick
 from casepipe.sources.tables import CASES
 from tests.support import (
@@ -228,3 +229,26 @@ def test_the_track_record_repeats_the_single_forecasts(spark, awkward_data):
 def test_the_forecast_has_skill_in_most_weeks(spark, sample_data):
     busy_weeks = jobs.forecast_track_record(spark, sample_data).where("actual_cases >= 100")
     assert mean(skill > 0 for (skill,) in rows(busy_weeks, "skill")) > 0.8
+
+
+def test_rare_levels_share_a_fitted_effect(spark):
+    is_rare = F.col("id") < 100
+    learned = spark.range(400).select(F.when(is_rare, F.col("id")).alias("level"), F.when(is_rare, 30).otherwise(5))
+    features = {"feature": F.col("level")}
+    model = MedianModel.fit(learned.toDF("level", "duration"), features, F.col("duration"), min_level_share=0.1)
+    asked = frame(spark, columns(level=BIGINT), {}, {"level": 3}, {"level": 999})
+    assert rows(asked.select("level", model.predict(features))) == [(None, 5), (3, 30), (999, 30)]
+
+
+def test_small_departments_share_a_fitted_risk(spark, tmp_path):
+    small = [{"departamento": f"S{number}", "estado": "FALLECIDO"} for number in range(300)]
+    death_risk.train(cases(spark, *small, *[{"departamento": "05"}] * 900), str(tmp_path), min_level_share=0.01)
+    assert dict(rows(spark.read.parquet(str(tmp_path))))["department: other"] > 1
+    scores = death_risk.score(cases(spark, {"departamento": "05"}, small[0]), str(tmp_path))
+    (_, large), (_, rare) = rows(scores, "id_de_caso", "risk")
+    assert large < 0.1 < 0.8 < rare
+
+
+def test_clusters_that_have_not_settled_are_refused(spark, small_data):
+    with pytest.raises(ArithmeticError, match="not settled"):
+        cluster_curves(CASES.read(spark, small_data), most_steps=1)

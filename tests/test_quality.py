@@ -11,7 +11,19 @@ from casepipe.quality.sampling import audit_sample
 from casepipe.quality.timeliness import overdue_cases, silent_periods
 from casepipe.sources.tables import CASES, POPULATION
 from tests.brute_force import components_of, edit_distance
-from tests.support import DEPARTMENT_SQL, MUNICIPALITY_SQL, cases, day, frame, in_order, rows, sql_rows
+from tests.support import (
+    DEPARTMENT_SQL,
+    MUNICIPALITY_SQL,
+    cases,
+    day,
+    frame,
+    in_order,
+    revision,
+    revisions,
+    rows,
+    settings,
+    sql_rows,
+)
 
 NAME_KEY_SQL = "translate(upper(trim({}, ' ')), 'ÁÉÍÓÚÜÑ', 'AEIOUUN')"
 
@@ -141,5 +153,27 @@ def test_an_open_case_is_overdue_by_the_standard_of_its_severity(spark):
 
     closed = [case("LEVE", fecha_recuperado="2020-03-15"), case("GRAVE", fecha_muerte="2020-03-31")]
     still_open = [case(severity, recuperado="Activo") for severity in ("leve", "GRAVE")]
-    overdue = overdue_cases(cases(spark, *closed, *still_open))
+    overdue = overdue_cases(cases(spark, *closed, *still_open), revisions(spark))
     assert rows(overdue, "id_de_caso", "severity", "days_open", "usual_days") == [(3, "LEVE", 30, 14)]
+
+
+def test_a_case_is_overdue_once_and_only_if_its_current_row_is_open(spark):
+    active = {"fecha_diagnostico": "2020-03-01", "fecha_reporte_web": "2020-03-02", "recuperado": "ACTIVO"}
+    closed = active | {"recuperado": "RECUPERADO", "fecha_recuperado": "2020-03-08"}
+    closed_by_later_row = closed | {"id_de_caso": 2, "fecha_reporte_web": "2020-03-09"}
+    stored = cases(spark, *[active] * 4, closed, active | {"id_de_caso": 1}, closed_by_later_row)
+    feed = revisions(
+        spark,
+        revision(1, 3, "2020-03-10", **closed),
+        revision(2, 4, "2020-03-10", **active, withdrawn=True),
+        revision(3, 5, "2020-03-21", **active),
+        revision(4, 5, "2020-03-10", **closed),
+    )
+    assert rows(overdue_cases(stored, feed), "id_de_caso", "days_open", "usual_days") == [(1, 20, 7), (5, 20, 7)]
+
+
+def test_a_sample_too_large_to_be_cut_before_the_shuffle_is_drawn_alike(spark, small_data):
+    inputs = CASES.read(spark, small_data)
+    with settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": 10}):
+        in_salted_parts = rows(audit_sample(inputs))
+    assert in_salted_parts == rows(audit_sample(inputs))
