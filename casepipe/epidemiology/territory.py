@@ -38,19 +38,22 @@ def incidence_ranking(cases: DataFrame, population: DataFrame) -> DataFrame:
 def territory_totals(cases: DataFrame) -> DataFrame:
     """Counts for the country, each department and each municipality, with the exact number of different cases.
 
-    A case number can occur in several places, so distinct counts do not add up. Marking each number's first place
-    in the country and in each department makes them additive, instead of deduplicating once per level.
+    A case number can occur in several places, so distinct counts do not add up. One shuffle gathers each number's
+    places; marking the first of them in the country and in each department then makes those counts additive. The
+    other counts need no case number, and are summed before they are shuffled.
     """
-    places = (
-        dated(cases)
-        .groupBy("id_de_caso", department(), municipality())
-        .agg(case_count(), death_count(), recovery_count())
+    located, place = dated(cases), [department(), municipality()]
+    gathered = located.groupBy("id_de_caso").agg(F.sort_array(F.collect_set(F.struct(*place))).alias("places"))
+    is_first = F.col("number") == 0
+    same_department = F.get("places", F.col("number") - 1)["departamento"].eqNullSafe(F.col("place.departamento"))
+    marks = {"country": is_first, "department": is_first | ~same_department, "municipality": F.lit(True)}
+    marked = gathered.select("places", F.posexplode("places").alias("number", "place")).select(
+        "place.*", *(mark.cast("int").alias(level) for level, mark in marks.items())
     )
-    of_case = Window.partitionBy("id_de_caso").orderBy("departamento")
-    number = F.row_number().over(of_case)
-    marks = {"country": number == 1, "department": number == F.rank().over(of_case), "municipality": F.lit(True)}
     municipalities = (
-        places.withColumns({level: is_first.cast("int") for level, is_first in marks.items()})
+        located.groupBy(*place)
+        .agg(case_count(), death_count(), recovery_count())
+        .unionByName(marked, allowMissingColumns=True)
         .groupBy("departamento", "ciudad_municipio")
         .agg(*totals(*OUTCOMES, *marks))
     )

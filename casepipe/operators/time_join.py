@@ -5,6 +5,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casepipe.operators.lookup import hot_keys
+
 _BUCKETS_PER_SPAN = 4
 
 
@@ -14,8 +16,8 @@ def followed_within(
     """Each row of `earlier` beside the rows of `later` that have its key and come no more than `span` after it.
 
     Time is cut into buckets that become part of the join key. So the events of a busy key are spread over many
-    tasks, and those far apart never meet. `later` is copied to each bucket that it reaches back to, and should be
-    the smaller side.
+    tasks, and those far apart never meet. The earlier rows of a hot key are further dealt over all tasks. `later` is
+    copied to wherever its partners can be, and should be the smaller side.
     """
     span_micros = span // timedelta(microseconds=1)
     start, end = F.unix_micros(earlier_time), F.unix_micros(later_time)
@@ -24,5 +26,9 @@ def followed_within(
         return F.floor(micros / max(1, span_micros // _BUCKETS_PER_SPAN))
 
     reaching_back = later.withColumn("_bucket", F.explode(F.sequence(bucket(end - span_micros), bucket(end))))
-    met = earlier.withColumn("_bucket", bucket(start)).join(reaching_back, [key, "_bucket"])
-    return met.where((end - start).between(0, span_micros)).drop("_bucket")
+    tasks = int(earlier.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(F.col(key).isin(hot_keys(earlier.select(key).union(later.select(key)), key)), tasks).otherwise(1)
+    dealt = earlier.withColumns({"_bucket": bucket(start), "_salt": F.pmod(F.hash(earlier_time), salts)})
+    copied = reaching_back.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    met = dealt.join(copied, [key, "_bucket", "_salt"])
+    return met.where((end - start).between(0, span_micros)).drop("_bucket", "_salt")

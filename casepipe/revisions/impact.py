@@ -54,6 +54,7 @@ def restated_totals(cases: DataFrame, revisions: DataFrame) -> DataFrame:
 
     Each case's contribution is followed through its last revision of every day, starting from its stored rows, and
     the steps are summed over time. The table is never rebuilt per day, and a case has at most one step per day.
+    The cases that were never revised are summed as one, without their numbers.
     """
     published = revisions.withColumn("as_of", utc_date("published_at")).select(
         "id_de_caso", "as_of", *REVISION_ORDER, *contribution(is_dated() & ~F.col("withdrawn"))
@@ -62,9 +63,11 @@ def restated_totals(cases: DataFrame, revisions: DataFrame) -> DataFrame:
     daily = latest_per_key(published, ["id_de_caso", "as_of"], REVISION_ORDER).withColumn(
         "before", F.lag(F.struct(*OUTCOMES)).over(of_case)
     )
+    revised_ids = revisions.select("id_de_caso", F.lit(True).alias("is_revised")).distinct()
     stored = (
-        cases.select("id_de_caso", *contribution(is_dated()))
-        .groupBy("id_de_caso")
+        LookupJoin(cases.select("id_de_caso", *contribution(is_dated())), revised_ids, "id_de_caso")
+        .left()
+        .groupBy(F.when(F.col("is_revised"), F.col("id_de_caso")).alias("id_de_caso"))
         .agg(F.struct(*totals(*OUTCOMES)).alias("stored"))
     )
 

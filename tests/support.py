@@ -118,6 +118,34 @@ def executed_plan(result: DataFrame) -> str:
     return "\n".join(lines)
 
 
+def rows_shuffled(result: DataFrame) -> int:
+    """Run a DataFrame and return how many rows all its exchanges wrote."""
+    result.collect()
+    waiting, written = [result._jdf.queryExecution().executedPlan().executedPlan()], 0
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "Exchange":
+            written += node.metrics().apply("shuffleRecordsWritten").value()
+        children = [node.children().apply(number) for number in range(node.children().size())]
+        waiting += [node.plan()] if node.nodeName().endswith("QueryStage") else children
+    return written
+
+
+@contextmanager
+def unreadable(folder: Path, pattern: str) -> Iterator[None]:
+    """Make the block fail if it reads or replaces any Parquet file in the folders that match the pattern."""
+    contents = {path: path.read_bytes() for path in folder.glob(f"{pattern}/**/*.parquet")}
+    assert contents
+    # Corrupted content, made up for the tests.
+    damage = b"deliberately not Parquet"
+    for path in contents:
+        path.write_bytes(damage)
+    yield
+    for path, content in contents.items():
+        assert path.read_bytes() == damage
+        path.write_bytes(content)
+
+
 def data_files(folder: Path) -> set[str]:
     """The Parquet files below a folder that readers see, as relative paths."""
     relative = (path.relative_to(folder) for path in folder.rglob("*.parquet"))

@@ -8,7 +8,7 @@ from casepipe.catalog import JOBS
 from casepipe.operators import lookup
 from casepipe.quality.copies import latest_publications
 from casepipe.sources.tables import CASES
-from tests.support import assert_matches_definition, assert_rows_close, executed_plan, rows, settings
+from tests.support import assert_matches_definition, assert_rows_close, executed_plan, rows, rows_shuffled, settings
 
 ONE_SCAN = [
     "active_cases_daily",
@@ -38,7 +38,6 @@ ONE_SCAN = [
     "standardized_mortality",
     "stratified_audit_sample",
     "summary_restatements",
-    "territory_rollup",
 ]
 
 SIZE_CHECKED_JOINS = [
@@ -52,13 +51,20 @@ SIZE_CHECKED_JOINS = [
     "reload_changed_partitions",
     "revision_column_changes",
     "stream_cases_to_trusted",
+    "summary_restatements",
     "trusted_enrichment",
     "upsert_case_revisions",
 ]
 
 ITERATIVE = ["adjusted_mortality_factors", "municipality_curve_clusters", "suspected_duplicate_groups"]
 
-JOINS_ON_CASE_NUMBERS = ["case_quality_rules", "dedupe_cases", "revision_column_changes", "upsert_case_revisions"]
+JOINS_ON_CASE_NUMBERS = [
+    "case_quality_rules",
+    "dedupe_cases",
+    "revision_column_changes",
+    "stream_death_notices",
+    "upsert_case_revisions",
+]
 
 
 @pytest.mark.parametrize("name", ONE_SCAN)
@@ -71,6 +77,11 @@ def test_cases_are_scanned_once_narrowly_and_aggregated_before_any_shuffle(spark
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
 
 
+@pytest.mark.parametrize(("name", "per_case"), [("summary_restatements", 0.9), ("territory_rollup", 1.15)])
+def test_few_rows_are_shuffled_for_each_case(spark, sample_data, name, per_case):
+    assert rows_shuffled(JOBS[name](spark, sample_data)) < per_case * CASES.read(spark, sample_data).count()
+
+
 @pytest.mark.parametrize("name", ["trusted_enrichment", "capacity_enrichment", "normalize_territory_codes"])
 def test_enrichment_does_not_shuffle_the_cases(spark, small_data, name):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
