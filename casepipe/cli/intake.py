@@ -10,10 +10,11 @@ from pyspark.sql import SparkSession
 from casepipe.cli.command import Command
 from casepipe.plans.export import export_relational_table
 from casepipe.plans.landing import land_cases, landed_cases
+from casepipe.plans.vetting import MOST_LOST_SHARE, DownloadStore
 from casepipe.revisions.derivation import extend_feed
-from casepipe.sources.downloads import read_downloads
+from casepipe.sources.downloads import Downloads
 from casepipe.sources.jdbc import RelationalTable
-from casepipe.sources.paged import PagedSource, download
+from casepipe.sources.paged import IncompleteDownloadError, PagedSource, download
 
 
 def _download_arguments(parser: ArgumentParser) -> None:
@@ -34,7 +35,8 @@ def _landing_arguments(parser: ArgumentParser) -> None:
 
 
 def _land(spark: SparkSession, args: Namespace) -> None:
-    land_cases(read_downloads(spark, args.downloads), args.landing_dir)
+    downloads = Downloads(spark, args.downloads)
+    land_cases(downloads.records(), args.landing_dir, downloads.headers())
 
 
 def _export_arguments(parser: ArgumentParser) -> None:
@@ -63,9 +65,22 @@ def _derive(spark: SparkSession, args: Namespace) -> None:
     extend_feed(earlier, later, args.published_on, args.revisions_dir)
 
 
+def _vetting_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("landing", help="folder written by land-files")
+    parser.add_argument("store_dir", help="where the current download and the quarantine are kept")
+    parser.add_argument("--most-lost-share", type=float, default=MOST_LOST_SHARE)
+
+
+def _vet(spark: SparkSession, args: Namespace) -> None:
+    store = DownloadStore(spark, args.store_dir)
+    if not store.offer(landed_cases(spark, args.landing), args.most_lost_share).is_accepted:
+        raise IncompleteDownloadError(f"the download has lost values; see {store.quarantine_dir}/failed_checks")
+
+
 COMMANDS = (
     Command("download", "Download the cases from a web service, page by page.", _download_arguments, _download),
     Command("land-files", "Land downloaded case files, quarantining unreadable records.", _landing_arguments, _land),
+    Command("vet-download", "Store a landed download unless it has lost cases or values.", _vetting_arguments, _vet),
     Command("export-table", "Export a relational table as CSV.", _export_arguments, _export),
     Command("derive-revisions", "Record what changed between two downloads.", _derivation_arguments, _derive),
 )

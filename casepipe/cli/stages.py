@@ -1,6 +1,8 @@
 """The commands that build and keep the trusted table and publish the reports."""
 
 from argparse import ArgumentParser, Namespace
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 from functools import partial
 
@@ -10,17 +12,19 @@ from pyspark.sql.types import StructType
 
 from casepipe import schemas
 from casepipe.cli.command import Command
+from casepipe.functions.csv_text import parse_any_timestamp, timestamps_written_as
 from casepipe.functions.dates import utc_midnight
 from casepipe.plans.landing import landed_cases
+from casepipe.plans.loading import parse_downloads, sifted
 from casepipe.plans.reconciliation import Reconciliation
 from casepipe.plans.refined import publish_reports
-from casepipe.plans.resumable import write_resumably
-from casepipe.plans.trusted import PopulationJoin, build_trusted, open_trusted, read_trusted, trusted_rows
+from casepipe.plans.resumable import ROWS_PER_STEP, write_resumably
+from casepipe.plans.trusted import PopulationJoin, build_trusted, log_counts, open_trusted, read_trusted, trusted_rows
 from casepipe.plans.upkeep import ROWS_PER_FILE, compact, reload_changed_days
 from casepipe.reports.tallies import StatusLabels
 from casepipe.revisions.winners import winning_revisions
 from casepipe.sources.csv_files import conform, read_csv, read_csv_inferred
-from casepipe.sources.day_table import days_of
+from casepipe.sources.day_table import DayTable, days_of
 
 
 def _enrichment_arguments(parser: ArgumentParser) -> None:
@@ -53,34 +57,55 @@ def _build_arguments(parser: ArgumentParser) -> None:
     source.add_argument("--cases", help="case CSV")
     source.add_argument("--landing", help="folder written by land-files")
     parser.add_argument("--timestamp-format", help="for case CSV without ISO dates, such as 'd/M/yyyy H:mm:ss'")
+    parser.add_argument("--quarantine", help="folder for unreadable records of --cases; default: beside the table")
+    parser.add_argument("--rows-per-step", type=int, default=ROWS_PER_STEP, help="how often --build-id keeps progress")
     mode = parser.add_mutually_exclusive_group()
     mode.add_argument("--build-id", help="keep progress under this name, and resume an earlier attempt that had it")
     mode.add_argument("--keep-other-days", action="store_true", help="replace only the days that the cases fall on")
     mode.add_argument("--changed-days", action="store_true", help="replace only the days that differ from the cases")
-    mode.add_argument("--verify", action="store_true", help="write nothing, and fail if any day differs")
+    mode.add_argument("--verify", action="store_true", help="leave the table alone, and fail if any day differs")
 
 
-def _build(spark: SparkSession, args: Namespace) -> None:
+@contextmanager
+def _cases(spark: SparkSession, args: Namespace) -> Iterator[DataFrame]:
     if args.landing:
-        cases = landed_cases(spark, args.landing)
-    else:
+        yield landed_cases(spark, args.landing)
+    elif args.infer_schema:
         formats = {"timestampFormat": args.timestamp_format} if args.timestamp_format else {}
-        cases = _read(spark, args, args.cases, schemas.CASES, **formats)
+        yield _read(spark, args, args.cases, schemas.CASES, **formats)
+    else:
+        read_time = timestamps_written_as(args.timestamp_format) if args.timestamp_format else parse_any_timestamp
+        quarantine_dir = args.quarantine or f"{args.trusted_dir.rstrip('/')}_quarantine"
+        with sifted(parse_downloads(spark, args.cases, read_time), quarantine_dir) as records:
+            if records.rejected and not records.accepted:
+                raise ValueError(f"no record of {args.cases} is a case; the reasons are in {quarantine_dir}")
+            yield records.cases
+
+
+def _build(spark: SparkSession, args: Namespace) -> None:
     enrichment = _enrichment(spark, args)
+    with _cases(spark, args) as cases:
+        if args.build_id or args.keep_other_days or args.changed_days or args.verify:
+            rows = trusted_rows(cases, **enrichment)
+            _update(spark, args, rows)
+            log_counts(rows.count(), len(rows.columns), cases.count(), enrichment["population"].count())
+        else:
+            build_trusted(cases, trusted_dir=args.trusted_dir, **enrichment)
+
+
+def _update(spark: SparkSession, args: Namespace, rows: DataFrame) -> None:
     if args.build_id:
-        write_resumably(trusted_rows(cases, **enrichment), args.trusted_dir, args.build_id)
-    elif args.keep_other_days:
-        table, rows = open_trusted(spark, args.trusted_dir), trusted_rows(cases, **enrichment)
-        table.recover()
+        write_resumably(rows, DayTable(spark, args.trusted_dir, rows.schema), args.build_id, args.rows_per_step)
+        return
+    table = open_trusted(spark, args.trusted_dir)
+    if args.verify:
+        Reconciliation(table, rows).verify()
+        return
+    table.recover()
+    if args.keep_other_days:
         table.replace_days(days_of(rows), rows)
-    elif args.changed_days:
-        table = open_trusted(spark, args.trusted_dir)
-        table.recover()
-        Reconciliation(table, trusted_rows(cases, **enrichment)).repair()
-    elif args.verify:
-        Reconciliation(open_trusted(spark, args.trusted_dir), trusted_rows(cases, **enrichment)).verify()
     else:
-        build_trusted(cases, trusted_dir=args.trusted_dir, **enrichment)
+        Reconciliation(table, rows).repair()
 
 
 def _revision_arguments(parser: ArgumentParser) -> None:

@@ -10,8 +10,6 @@ from casepipe.functions.text import name_key
 
 log = logging.getLogger(__name__)
 
-_KEYS_IN_WARNING = 50
-
 
 def population_by_department(population: DataFrame) -> DataFrame:
     """One row per repaired code `departamento`, with the largest `poblacion` given for it."""
@@ -47,9 +45,13 @@ def repeated_keys(dimension: DataFrame, key: Column) -> DataFrame:
 
 
 def warn_of_repeated_keys(dimension: DataFrame, key: Column, what: str) -> bool:
-    """Log the keys that several rows share, and return whether there are any."""
-    found = repeated_keys(dimension, key).orderBy("key").take(_KEYS_IN_WARNING + 1)
+    """Log every key that several rows share and their number, and return whether there are any.
+
+    The keys are fetched one partition at a time, so their number does not matter.
+    """
+    found = 0
+    for found, row in enumerate(repeated_keys(dimension, key).sortWithinPartitions("key").toLocalIterator(), 1):
+        log.warning("repeated %s, no. %d: %r (%d rows)", what, found, row.key, row.rows)
     if found:
-        listed = ", ".join(f"{row.key!r} ({row.rows} rows)" for row in found[:_KEYS_IN_WARNING])
-        log.warning("repeated %s: %s%s", what, listed, " and more" if len(found) > _KEYS_IN_WARNING else "")
-    return bool(found)
+        log.warning("%d %s are repeated", found, what)
+    return found > 0

@@ -17,6 +17,16 @@ def fingerprint(names: Sequence[str]) -> Column:
     return F.xxhash64(*names, *map(F.isnull, names))
 
 
+def _summable_parts(hashed: str) -> list[Column]:
+    return [F.shiftright(hashed, bit).bitwiseAND(2**_CHECKSUM_BITS - 1) for bit in range(0, 64, _CHECKSUM_BITS)]
+
+
+def checksum(rows: DataFrame) -> tuple[int, str]:
+    """The number of rows, and a hexadecimal digest that changes with any of their values."""
+    digest = F.hex(F.xxhash64(*map(F.sum, _summable_parts("_fingerprint"))))
+    return tuple(rows.select(fingerprint(rows.columns).alias("_fingerprint")).agg(F.count("*"), digest).first())
+
+
 def _signed(old: DataFrame, new: DataFrame) -> DataFrame:
     return old.withColumn("_sign", F.lit(-1)).unionByName(new.withColumn("_sign", F.lit(1)))
 
@@ -36,8 +46,7 @@ def compare_groups(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataF
     Each task sums the fingerprints of its own rows, so only one row per group and task is shuffled. A difference
     escapes such a checksum with a chance of one in 2^64.
     """
-    sign, hashed = F.col("_sign"), F.col("_fingerprint")
-    parts = (F.shiftright(hashed, bit).bitwiseAND(2**_CHECKSUM_BITS - 1) for bit in range(0, 64, _CHECKSUM_BITS))
+    sign, parts = F.col("_sign"), _summable_parts("_fingerprint")
     return (
         _signed(old, new)
         .withColumn("_fingerprint", fingerprint(new.columns))

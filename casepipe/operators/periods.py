@@ -1,5 +1,6 @@
 """Cutting a table along a timestamp into a few parts of about equal size."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from itertools import pairwise
@@ -22,9 +23,15 @@ class Period:
 
     def holds(self, timestamp: str) -> Column:
         """Whether a column's value lies in the period, in a form that Parquet scans can evaluate."""
-        time = F.col(timestamp)
-        before_end = time < utc_midnight(self.end) if self.end else F.lit(True)
-        return before_end & (time >= utc_midnight(self.start)) if self.start else before_end | time.isNull()
+        return self._holds(F.col(timestamp), utc_midnight)
+
+    def holds_day(self, day: str) -> Column:
+        """The same for a column of dates."""
+        return self._holds(F.col(day), F.lit)
+
+    def _holds(self, time: Column, bound: Callable[[date], Column]) -> Column:
+        before_end = time < bound(self.end) if self.end else F.lit(True)
+        return before_end & (time >= bound(self.start)) if self.start else before_end | time.isNull()
 
 
 def equal_periods(rows: DataFrame, timestamp: str, count: int) -> list[Period]:

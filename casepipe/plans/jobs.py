@@ -9,13 +9,15 @@ from casepipe import schemas
 from casepipe.functions.cases import case_count, death_count
 from casepipe.functions.dates import utc_midnight
 from casepipe.plans.landing import land_cases
+from casepipe.plans.reconciliation import Reconciliation
 from casepipe.plans.refined import overview, publish_reports
 from casepipe.plans.trusted import attach_capacity, trusted_layout, trusted_rows
 from casepipe.plans.upkeep import reload_changed_days, side_by_side
+from casepipe.plans.vetting import MOST_LOST_SHARE, DownloadStore, publication_month
 from casepipe.plans.zones import Zones
 from casepipe.revisions.winners import revised_cases, winning_revisions
 from casepipe.sources.day_table import DAY_COLUMNS, DayTable, on_days
-from casepipe.sources.tables import CAPACITY, CASES, CSV_RECORDS, POPULATION, REVISIONS
+from casepipe.sources.tables import CAPACITY, CASES, CSV_RECORDS, LATER_CASES, POPULATION, REVISIONS
 from casepipe.sources.workspace import materialize, output_folder, write_table
 
 
@@ -109,3 +111,24 @@ def reload_changed_partitions(
     changed = reload_changed_days(table, winning_revisions(revisions).where(is_new), trusted_layout)
     after = table.read().groupBy(*DAY_COLUMNS).agg(case_count("rows_after"), death_count())
     return side_by_side(before, after).withColumn("changed", on_days(changed).eqNullSafe(True))
+
+
+def reconcile_trusted_days(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the cases, hold the table against the next full download, and rewrite only the days that differ."""
+    table = _store_by_day(CASES.read(spark, data_dir), _zones(spark, output_dir))
+    reconciliation = Reconciliation(table, trusted_layout(LATER_CASES.read(spark, data_dir)))
+    differences = reconciliation.differences()
+    reconciliation.repair()
+    return side_by_side(differences, table.read().groupBy(*DAY_COLUMNS).agg(case_count("repaired_rows")))
+
+
+def vet_new_download(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, most_lost_share: float = MOST_LOST_SHARE
+) -> DataFrame:
+    """Let the next full download replace the stored one only if no month has lost too many values of any column."""
+    store = DownloadStore(spark, f"{_zones(spark, output_dir).raw}/vetted")
+    store.store(CASES.read(spark, data_dir))
+    checks = store.offer(LATER_CASES.read(spark, data_dir), most_lost_share).checks
+    stored = store.read().groupBy(publication_month().alias("month")).count()
+    beside = checks.join(stored, F.col("anio_mes").eqNullSafe(F.col("month")), "left")
+    return beside.select(*checks.columns, F.zeroifnull("count").alias("rows_stored"))

@@ -94,16 +94,15 @@ def build_trusted(
     written = table.overwrite(rows)
     # Spark drops the observation together with the rest of the plan when the input turns out to be empty.
     build = TrustedBuild(table, seen.get["rows"] if written else 0, population.count(), written)
-    log.info(
-        "built %d trusted rows of %d columns from %d cases and %d population rows",
-        build.trusted_rows,
-        len(rows.columns),
-        build.case_rows,
-        build.population_rows,
-    )
+    log_counts(build.trusted_rows, len(rows.columns), build.case_rows, build.population_rows)
     return build
 
 
+def log_counts(rows: int, columns: int, cases: int, population: int) -> None:
+    """Report the size of a build and of its inputs."""
+    log.info("%d trusted rows of %d columns, from %d cases and %d population rows", rows, columns, cases, population)
+
+
 def open_trusted(spark: SparkSession, trusted_dir: str) -> DayTable:
     """The trusted table stored in a folder, with whichever columns it was built."""
     return DayTable.open(spark, trusted_dir, schemas.TRUSTED_WITH_CAPACITY)

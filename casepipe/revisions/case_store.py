@@ -7,52 +7,43 @@ from pyspark.sql.types import StructType
 from casepipe import schemas
 from casepipe.operators.lookup import LookupJoin
 from casepipe.revisions.winners import winning_revisions
-from casepipe.sources.incremental import BatchLog, SnapshotTable
+from casepipe.sources.batch_log import BatchLog, LogLayout
 
 _ORIGIN = schemas.pick(schemas.CASE_REVISIONS, "revision_id", "published_at", "withdrawn")
 
 
 class CaseStore:
-    """The current rows of all cases.
+    """The current rows of all cases, stored by ranges of case numbers.
 
     Every row remembers the revision that it came from, and a withdrawal stays behind as a hidden row. So revisions
     can be merged in any order and any number of times, and a merge that stops leaves the earlier table as it was.
 
-    A merge first stores its winners beside the table, where readers already see them. The table itself is only
-    rewritten once they amount to `rewrite_share` of its size, so small batches cost little however large it is.
+    A merge stores its winners beside the rows of their ranges, where readers already see them. Only a range that has
+    gathered enough of them is rewritten, and the other ranges are not even opened.
     """
 
-    def __init__(self, spark: SparkSession, path: str, cases: StructType = schemas.CASES, rewrite_share: float = 0.2):
+    def __init__(
+        self, spark: SparkSession, path: str, cases: StructType = schemas.CASES, layout: LogLayout = LogLayout()
+    ):
         """`cases` names the case columns to keep."""
-        schema = schemas.columns(cases, _ORIGIN)
-        self._table = SnapshotTable(spark, f"{path}/table", schema)
-        self._changes = BatchLog(spark, f"{path}/changes", schema)
-        self._rewrite_share = rewrite_share
+        self._log = BatchLog(spark, path, schemas.columns(cases, _ORIGIN), layout, _standing_rows)
 
     def load(self, cases: DataFrame) -> None:
         """Start again from these unrevised cases."""
         unrevised = cases.withColumns({field.name: F.lit(None).cast(field.dataType) for field in _ORIGIN})
-        self._table.publish(unrevised, self._next_number())
+        self._log.append(unrevised, self._log.last_batch() + 1, afresh=True)
 
     def merge(self, revisions: DataFrame) -> None:
         """Insert, update and withdraw cases, except where the stored row comes from a newer revision."""
-        number = self._next_number()
-        self._changes.append(winning_revisions(revisions), number)
-        if self._changes.size(after=self._table.version()) >= self._rewrite_share * self._table.size():
-            self._table.publish(self._all_rows(), number)
+        self._log.append(winning_revisions(revisions), self._log.last_batch() + 1)
 
     def read(self) -> DataFrame:
         """The cases that are not withdrawn, with the `revision_id` and `published_at` of the revised ones."""
-        return self._all_rows().where(~F.col("withdrawn").eqNullSafe(True)).drop("withdrawn")
-
-    def _next_number(self) -> int:
-        return max(self._table.version(), self._changes.last_batch()) + 1
-
-    def _all_rows(self) -> DataFrame:
-        stored, version = self._table.read(), self._table.version()
-        if self._changes.last_batch() <= version:
-            return stored
-        changes = self._changes.read(after=version)
-        touched = LookupJoin(stored, changes.select("id_de_caso"), "id_de_caso")
-        rivals = touched.matched().where(F.isnotnull("revision_id"))
-        return touched.unmatched().unionByName(winning_revisions(changes.unionByName(rivals)))
+        return self._log.read_combined().where(~F.col("withdrawn").eqNullSafe(True)).drop("withdrawn")
+
+
+def _standing_rows(rows: DataFrame) -> DataFrame:
+    """Of a revised case only its winner, and of any other all its rows."""
+    revised, unrevised = rows.where(F.isnotnull("revision_id")), rows.where(F.isnull("revision_id"))
+    untouched = LookupJoin(unrevised, revised.select("id_de_caso"), "id_de_caso").unmatched()
+    return untouched.unionByName(winning_revisions(revised))

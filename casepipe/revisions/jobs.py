@@ -1,19 +1,22 @@
 """Jobs on the feeds of case revisions and bed updates. Those that keep a table keep it under `output_dir`."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from casepipe.operators.periods import equal_periods
 from casepipe.revisions import history, impact
 from casepipe.revisions.capacity_store import CapacityStore
 from casepipe.revisions.case_store import CaseStore
+from casepipe.revisions.derivation import revisions_between
 from casepipe.revisions.monthly_report import MonthlyReport
-from casepipe.sources.tables import CAPACITY, CAPACITY_UPDATES, CASES, REVISIONS
+from casepipe.sources.tables import CAPACITY, CAPACITY_UPDATES, CASES, LATER_CASES, REVISIONS
 from casepipe.sources.workspace import output_folder, write_table
 
 
 def upsert_case_revisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the cases, merge corrections, new cases and withdrawals into the table, and return it."""
-    store = CaseStore(spark, f"{output_folder(spark, output_dir)}/cases", rewrite_share=0)
+    store = CaseStore(spark, f"{output_folder(spark, output_dir)}/cases")
     store.load(CASES.read(spark, data_dir))
     store.merge(REVISIONS.read(spark, data_dir))
     return store.read().drop("published_at")
@@ -69,3 +72,9 @@ def revision_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each day's revisions restate the national totals of cases, deaths and recoveries."""
     return impact.restated_totals(CASES.read(spark, data_dir), REVISIONS.read(spark, data_dir))
+
+
+def derive_case_revisions(spark: SparkSession, data_dir: str, published_on: date = date(2021, 3, 28)) -> DataFrame:
+    """The new, changed and withdrawn cases that lead from one full download to the next."""
+    found = revisions_between(CASES.read(spark, data_dir), LATER_CASES.read(spark, data_dir), published_on)
+    return found.drop("revision_id", "received_at")

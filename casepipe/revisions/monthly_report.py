@@ -9,8 +9,9 @@ from casepipe.functions.measures import totals
 from casepipe.operators.lookup import LookupJoin
 from casepipe.revisions.winners import REVISION_ORDER, winning_revisions
 from casepipe.schemas import BIGINT, CASE_REVISIONS, DATE, TEXT, columns, pick
-from casepipe.sources.incremental import BatchLog, SnapshotTable
-from casepipe.sources.workspace import materialized
+from casepipe.sources.batch_log import BatchLog, LogLayout
+from casepipe.sources.incremental import SnapshotTable
+from casepipe.sources.workspace import cached, materialized
 
 _COUNTS = columns(**dict.fromkeys(OUTCOMES, BIGINT))
 _ORIGIN = pick(CASE_REVISIONS, *REVISION_ORDER)
@@ -21,14 +22,14 @@ class MonthlyReport:
     """Cases, deaths and recoveries per month and department, backed by a ledger.
 
     The ledger records what each case adds to the report. A batch of revisions appends entries that take back the
-    old contributions of its cases and add the new ones; the report then moves by the sum of those entries. Only
-    the batch's own cases are regrouped, and nothing but the small report is ever rewritten.
+    old contributions of its cases and add the new ones; the report then moves by the sum of those entries. The
+    ledger is stored by ranges of case numbers, and a batch opens only those of its own cases.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, layout: LogLayout = LogLayout()):
         groups = columns(anio_mes=TEXT, departamento_nom=TEXT)
         self._report = SnapshotTable(spark, f"{path}/report", columns(groups, _COUNTS))
-        self._ledger = BatchLog(spark, f"{path}/ledger", columns(_ENTRY_KEY, _COUNTS))
+        self._ledger = BatchLog(spark, f"{path}/ledger", columns(_ENTRY_KEY, _COUNTS), layout, _summed)
 
     def start(self, cases: DataFrame) -> None:
         """Store the report of the unrevised cases. A report that has already started is left as it is."""
@@ -39,8 +40,11 @@ class MonthlyReport:
     def apply(self, revisions: DataFrame) -> None:
         """Bring the report up to date with a batch. Revisions that are repeated or outdated change nothing."""
         offered = winning_revisions(_entries(revisions, is_dated() & ~F.col("withdrawn")))
+        self._update_report()
         with materialized(offered) as offered:
-            self._ledger.append(_corrections(self._ledger.read(), offered), self._ledger.last_batch() + 1)
+            booked = self._ledger.read(ranges=self._ledger.ranges_of(offered))
+            with cached(_corrections(booked, offered)) as corrections:
+                self._ledger.append(corrections, self._ledger.last_batch() + 1)
         self._update_report()
 
     def read(self) -> DataFrame:
@@ -49,6 +53,8 @@ class MonthlyReport:
 
     def _update_report(self) -> None:
         """Add the entries that the report has not seen, including those of a batch that stopped before this step."""
+        if self._report.version() == self._ledger.last_batch():
+            return
         unseen = self._ledger.read(after=self._report.version())
         movement = unseen.groupBy("month", "departamento_nom").agg(*totals(*OUTCOMES))
         combined = self.read().unionByName(movement.withColumn("anio_mes", month_label("month")).drop("month"))
@@ -60,11 +66,14 @@ def _entries(rows: DataFrame, counts: Column) -> DataFrame:
     return rows.withColumn("month", month_start(principal_date())).select(*_ENTRY_KEY.names, *contribution(counts))
 
 
+def _summed(entries: DataFrame) -> DataFrame:
+    return entries.groupBy(*_ENTRY_KEY.names).agg(*totals(*OUTCOMES))
+
+
 def _corrections(ledger: DataFrame, offered: DataFrame) -> DataFrame:
     """The offered entries that are newer than all of their case's, and the reversal of what those cases had added."""
     touched = LookupJoin(ledger, offered.select("id_de_caso"), "id_de_caso").matched()
-    standing = touched.groupBy(*_ENTRY_KEY.names).agg(*totals(*OUTCOMES))
-    both = standing.withColumn("booked", F.lit(True)).unionByName(offered.withColumn("booked", F.lit(False)))
+    both = _summed(touched).withColumn("booked", F.lit(True)).unionByName(offered.withColumn("booked", F.lit(False)))
     newest = F.max(F.struct(*REVISION_ORDER, "booked")).over(Window.partitionBy("id_de_caso"))
     booked = F.col("booked")
     return (

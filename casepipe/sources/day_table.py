@@ -2,10 +2,14 @@
 
 The layout is Spark's own, so any Parquet reader can use it. Rows without a day have a partition too; in lists of
 days it is written `None`.
+
+Days are replaced by renaming folders. What they held before is kept in `_replaced/<time>`, in the same layout, so a
+replacement can be inspected or undone. The library never deletes those; let the store expire them.
 """
 
+import json
 from collections.abc import Callable, Collection
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
@@ -14,14 +18,12 @@ from pyspark.sql.types import StructField, StructType
 
 from casepipe.schemas import INT
 from casepipe.sources import files
-from casepipe.sources.workspace import write_table
 
 DAY_COLUMNS = ("anio", "mes", "dia")
 
 Day = date | None
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_UNDATED = "undated"
 
 
 def day_parts(day: Column) -> dict[str, Column]:
@@ -59,30 +61,39 @@ def _writer(rows: DataFrame, mode: str, *, only_own_days: bool = False, complete
     )
 
 
+def _day_folder(day: Day) -> str:
+    values = (day.year, day.month, day.day) if day else (_NULL_PARTITION,) * len(DAY_COLUMNS)
+    return "/".join(f"{name}={value}" for name, value in zip(DAY_COLUMNS, values, strict=True))
+
+
+def _stored_schema(spark: SparkSession, folder: str) -> StructType | None:
+    try:
+        return spark.read.parquet(folder).schema if files.exists(spark, folder) else None
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return None
+
+
 class DayTable:
-    """A day-partitioned table with one writer at a time. Reading is refused while a write is unfinished."""
+    """A day-partitioned table with one writer at a time. Days that a write has not finished cannot be read."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self._staging = f"{path}/_staging"
+        self._stage = f"{path}/_staging"
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, schema_if_empty: StructType) -> "DayTable":
-        """An existing table, with the columns that its files really have."""
-        try:
-            found = spark.read.parquet(path).schema
-        except AnalysisException as error:
-            if error.getCondition() not in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
-                raise
-            found = schema_if_empty
+        """An existing table, with the columns that its files really have, even if all its days are being replaced."""
+        found = _stored_schema(spark, path) or _stored_schema(spark, f"{path}/_staging/_new") or schema_if_empty
         fields = [StructField(field.name, INT) if field.name in DAY_COLUMNS else field for field in found]
         return cls(spark, path, StructType(fields))
 
     def is_complete(self) -> bool:
         """Whether the last write ran to its end."""
-        return files.is_complete(self.spark, self.path) and not self._pending_replacements()
+        return files.is_complete(self.spark, self.path) and not self._in_flight()
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -91,7 +102,10 @@ class DayTable:
 
     def read_period(self, first: date, last: date) -> DataFrame:
         """The rows from `first` to `last`, both included. Other days are not read, other months not even listed."""
-        self._require_complete()
+        in_flight = self._in_flight()
+        wanted = map(_day_folder, map(date.fromordinal, range(first.toordinal(), last.toordinal() + 1)))
+        if not files.is_complete(self.spark, self.path) or (in_flight and not in_flight.keys().isdisjoint(wanted)):
+            raise files.IncompleteTableError(f"{self.path} does not hold all days from {first} to {last}")
         months = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
         folders = [f"{self.path}/anio={month // 12}/mes={month % 12 + 1}" for month in months]
         stored = [folder for folder in folders if files.exists(self.spark, folder)]
@@ -126,41 +140,37 @@ class DayTable:
     ) -> None:
         """Make `rows` the content of `days`, leaving the files of other days alone. `rows` may come from this table.
 
-        Spark drops a partition's old files before it moves the new ones in, so a stop at that moment would lose
-        rows. They are therefore staged first, and `recover` can finish the replacement from the staged copy.
-        `arrange` distributes the rows over the tasks that write them.
+        The rows are written once, to a stage. A list of the days then commits the replacement, and their folders are
+        swapped by renaming. Before that list a stop changes nothing, and after it `recover` finishes the swaps. A day
+        without rows leaves the table. `arrange` distributes the rows over the tasks that write them.
         """
         self._require_complete()
         if not days:
             return
-        stage = files.ScratchFolder(self.spark, self._staging)
-        staged = write_table(rows.select(self.schema.names), f"{stage.path}/rows")
-        for day in set(days) - days_of(staged):
-            files.touch(self.spark, f"{stage.path}/emptied/{day or _UNDATED}")
-        files.touch(self.spark, f"{stage.path}/pending")
-        self._apply_replacement(stage.path, arrange)
-        stage.remove()
+        _writer(arrange(rows.select(self.schema.names)), "overwrite").parquet(f"{self._stage}/_new")
+        folders = sorted(map(_day_folder, days))
+        filled = files.existing(self.spark, f"{self._stage}/_new", folders)
+        files.write_text(self.spark, f"{self._stage}/_draft", json.dumps({name: name in filled for name in folders}))
+        files.move(self.spark, f"{self._stage}/_draft", f"{self._stage}/_days")
+        self.recover()
 
     def recover(self) -> None:
-        """Finish a replacement of days that stopped partway, if there is one."""
-        for stage in self._pending_replacements():
-            self._apply_replacement(stage, cluster_by_day)
-
-    def _apply_replacement(self, stage: str, arrange: Callable[[DataFrame], DataFrame]) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(f"{stage}/rows")
-        _writer(arrange(rows), "overwrite", only_own_days=True).parquet(self.path)
-        for name in files.children(self.spark, f"{stage}/emptied"):
-            day = None if name == _UNDATED else date.fromisoformat(name)
-            _writer(rows.limit(0), "overwrite").parquet(self._day_folder(day))
-        files.move(self.spark, f"{stage}/pending", f"{stage}/applied")
-
-    def _pending_replacements(self) -> list[str]:
-        stages = [f"{self._staging}/{name}" for name in files.children(self.spark, self._staging)]
-        return [stage for stage in stages if files.exists(self.spark, f"{stage}/pending")]
-
-    def _day_folder(self, day: Day) -> str:
-        values = (day.year, day.month, day.day) if day else (_NULL_PARTITION,) * len(DAY_COLUMNS)
-        return "/".join([self.path, *(f"{name}={value}" for name, value in zip(DAY_COLUMNS, values, strict=True))])
+        """Finish a replacement of days that was committed, if there is one."""
+        if not (days := self._in_flight()):
+            return
+        waiting = files.existing(self.spark, f"{self._stage}/_new", days)
+        unfinished = [name for name, has_rows in days.items() if name in waiting or not has_rows]
+        outdated, swaps = files.existing(self.spark, self.path, unfinished), {}
+        for name in unfinished:
+            if name in outdated:
+                swaps[f"{self.path}/{name}"] = f"{self._stage}/{name}"
+            if name in waiting:
+                swaps[f"{self._stage}/_new/{name}"] = f"{self.path}/{name}"
+        files.move_all(self.spark, swaps | {self._stage: f"{self.path}/_replaced/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"})
+
+    def _in_flight(self) -> dict[str, bool]:
+        """The folders of the days that are being replaced, and whether each gets new rows."""
+        return json.loads(files.read_text(self.spark, f"{self._stage}/_days") or "{}")
 
     def _require_complete(self) -> None:
         if not self.is_complete():

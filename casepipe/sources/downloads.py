@@ -1,95 +1,73 @@
 """Downloaded CSV files as a table of records: `file_id`, `record_no` (0 is the header) and `record_text`."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casepipe.functions.csv_text import (
     can_close_record,
+    can_lie_inside_record,
     can_open_record,
-    has_unpaired_quote,
     split_record,
     unescape,
     without_byte_order_mark,
 )
-from casepipe.operators.key_order import KeyOrder
-from casepipe.operators.lookup import broadcast_if_small
 from casepipe.operators.ranking import top_per_key
-from casepipe.sources.workspace import materialize
+from casepipe.sources import record_cutting
 
-# Quotes further apart than this are taken for damage, and the lines between them stay records of their own.
-MOST_LINES_PER_RECORD = 1_000
+_LEAST_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 
-def read_downloads(spark: SparkSession, path: str) -> DataFrame:
-    """The records of the CSV files at `path`, each with its `file_path`. `record_no` is the line that it starts on.
+class Downloads:
+    """The CSV files at a path. Unlike Spark's multi-line reader, this shares a large file between tasks.
 
-    Unlike Spark's multi-line CSV reader, this splits a large file between tasks. Only the few lines that belong to
-    a record with quoted line breaks are shuffled.
+    Quoting alone decides where a record ends, never its length; see `record_cutting`. A first scan reduces each
+    split to a few numbers, from which every task then knows how its split starts and ends. The text is not copied,
+    and only the records that cross from one split into the next are shuffled.
     """
-    lines = _numbered_lines(spark, path)
-    placed = lines.join(broadcast_if_small(materialize(_shared_records(lines))), "line_id", "left")
-    same_record = ["file_path", "file_id"]
-    single = placed.where(F.isnull("record_id")).select(*same_record, F.col("line_id").alias("record_id"), "text")
-    in_order = F.sort_array(F.collect_list(F.struct("line_id", "text")))
-    joined = (
-        placed.where(F.isnotnull("record_id"))
-        .groupBy(*same_record, "record_id")
-        .agg(F.array_join(in_order["text"], "\n").alias("text"))
-    )
-    return single.union(joined).select(
-        "record_id",
-        "file_id",
-        (F.col("record_id") - F.col("file_id")).cast("int").alias("record_no"),
-        F.regexp_replace("text", r"\r\z", "").alias("record_text"),
-        "file_path",
-    )
-
 
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """All lines, numbered through as `line_id` in the order of their files. A file's id is that of its first line."""
-    split = ["file_path", "file_block_start"]
-    lines = materialize(
-        spark.read.text(path, lineSep="\n").select(
-            F.col("value").alias("text"),
-            *(f"_metadata.{name}" for name in split),
-            F.monotonically_increasing_id().alias("read_order"),
+    def __init__(self, spark: SparkSession, path: str):
+        # Left unset, this follows the number of live cores, and the splits would move when an executor is lost.
+        if spark.conf.get(_LEAST_SPLITS_SETTING, None) is None:
+            spark.conf.set(_LEAST_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
+        line = F.col("value")
+        self._lines = spark.read.text(path, lineSep="\n").select(
+            "_metadata.file_path",
+            F.col("_metadata.file_block_start").alias("start"),
+            (~can_lie_inside_record(line)).alias("stops"),
+            can_open_record(line).alias("opens"),
+            can_close_record(line).alias("closes"),
+            line.alias("text"),
+        )
+        outlines = self._lines.drop("text").mapInArrow(record_cutting.outline, record_cutting.OUTLINE)
+        self._placements = record_cutting.place(outlines.collect())
+
+    def records(self) -> DataFrame:
+        """All records, each with its `file_path`. `record_no` is the line that it starts on."""
+        return self._records_in(self._lines)
+
+    def headers(self) -> DataFrame:
+        """The first record of each file."""
+        placed = self._placements.items()
+        reach = max((start for (_, start), at in placed if at.file_id in (at.first_line, at.continues)), default=0)
+        return self._records_in(self._lines.where(F.col("start") <= reach)).where("record_no = 0")
+
+    def _records_in(self, lines: DataFrame) -> DataFrame:
+        pieces = lines.mapInArrow(partial(record_cutting.cut, self._placements), record_cutting.PIECES)
+        records = pieces.where("NOT is_part").select("file_path", "file_id", "line_id", "text")
+        if any(placement.is_continued for placement in self._placements.values()):
+            in_order = F.sort_array(F.collect_list(F.struct("line_id", "text")))
+            parts = pieces.where("is_part").groupBy("file_path", "file_id", "record_id")
+            records = records.union(parts.agg(F.min("line_id"), F.array_join(in_order["text"], "\n")).drop("record_id"))
+        text = F.col("text")
+        return records.select(
+            F.col("line_id").alias("record_id"),
+            "file_id",
+            (F.col("line_id") - F.col("file_id")).alias("record_no"),
+            F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("record_text"),
+            "file_path",
         )
-    )
-    earlier_splits = Window.orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)
-    splits = (
-        lines.groupBy(*split)
-        .agg(F.count("*").alias("lines"), F.min("read_order").alias("first_read"))
-        .withColumn("first_id", F.coalesce(F.sum("lines").over(earlier_splits), F.lit(0)))
-        .withColumn("file_id", F.min("first_id").over(Window.partitionBy("file_path")))
-    )
-    line_id = F.col("first_id") + (F.col("read_order") - F.col("first_read"))
-    numbered = lines.join(broadcast_if_small(materialize(splits)), split)
-    return numbered.select("file_path", "file_id", line_id.alias("line_id"), "text")
-
-
-def _shared_records(lines: DataFrame) -> DataFrame:
-    """The lines of records that span several, each with the id of its record's first line as `record_id`.
-
-    Lines that open and close such records alternate. The quoting of a line or of its neighbour nearly always shows
-    which it does, and counting from the top of the file decides only the rest. So a record that was cut off inside
-    a quote does not derail the records after it.
-    """
-    text = F.col("text")
-    borders = materialize(
-        lines.where(has_unpaired_quote(text))
-        .select("file_id", "line_id", can_open_record(text).alias("opens"), can_close_record(text).alias("closes"))
-        .where("opens OR closes")
-    )
-    paired = KeyOrder(borders, "file_id", ["line_id"]).with_neighbours(borders, F.struct("line_id", "opens", "closes"))
-    is_first_line = (
-        F.when(F.col("opens") != F.col("closes"), F.col("opens"))
-        .when(F.col("previous.opens") != F.col("previous.closes"), F.col("previous.closes"))
-        .otherwise(F.col("position").bitwiseAND(1) == 1)
-    )
-    is_closed = F.col("following.closes") & (F.col("following.line_id") - F.col("line_id") < MOST_LINES_PER_RECORD)
-    return paired.where(is_first_line & is_closed).select(
-        F.col("line_id").alias("record_id"), F.explode(F.sequence("line_id", "following.line_id")).alias("line_id")
-    )
 
 
 def file_headers(records: DataFrame) -> DataFrame:

@@ -1,10 +1,13 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 _COMPLETE = "_SUCCESS"
+_INCOMPLETE = "_INCOMPLETE"
 
 
 class IncompleteTableError(RuntimeError):
@@ -53,6 +56,33 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, True).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small text file."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file; empty if there is none."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return ""
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Let a folder count as incomplete from the start of the block until the block has run to its end."""
+    if is_complete(spark, folder):
+        move(spark, f"{folder}/{_COMPLETE}", f"{folder}/{_INCOMPLETE}")
+    else:
+        touch(spark, f"{folder}/{_INCOMPLETE}")
+    yield
+    move(spark, f"{folder}/{_INCOMPLETE}", f"{folder}/{_COMPLETE}")
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Leave the marker with which Spark itself ends a write."""
     touch(spark, f"{folder}/{_COMPLETE}")
@@ -65,9 +95,25 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder within one file system."""
-    system, location = _locate(spark, source)
-    if not system.rename(location, _locate(spark, target)[1]):
-        raise OSError(f"could not move {source} to {target}")
+    move_all(spark, {source: target})
+
+
+def move_all(spark: SparkSession, targets: dict[str, str]) -> None:
+    """Rename files or folders of one file system in the given order, creating the folders that they move into."""
+    if not targets:
+        return
+    path, (system, _) = _hadoop(spark, "Path"), _locate(spark, next(iter(targets)))
+    for folder in {target.rpartition("/")[0] for target in targets.values()}:
+        system.mkdirs(path(folder))
+    for source, target in targets.items():
+        if not system.rename(path(source), path(target)):
+            raise OSError(f"could not move {source} to {target}")
+
+
+def existing(spark: SparkSession, folder: str, names: Iterable[str]) -> set[str]:
+    """Those of the relative paths that exist below a folder."""
+    path, (system, _) = _hadoop(spark, "Path"), _locate(spark, folder)
+    return {name for name in names if system.exists(path(f"{folder}/{name}"))}
 
 
 class ScratchFolder:

@@ -1,7 +1,7 @@
-"""Two folder conventions for Parquet tables that are updated batch by batch by one writer.
+"""A Parquet table that one writer replaces version by version.
 
-In both, data counts only once a marker file follows it, and writing the same number again does nothing. A job
-that stops at any point can therefore simply repeat its last batch.
+A version counts only once a marker file follows it, and writing the same number again does nothing. A job that
+stops at any point can therefore simply repeat its last step.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +10,6 @@ from pyspark.sql.types import StructType
 from casepipe.sources import files
 
 
-def _read(spark: SparkSession, schema: StructType, folders: list[str]) -> DataFrame:
-    return spark.read.schema(schema).parquet(*folders)
-
-
 class SnapshotTable:
     """A table that is replaced as a whole while its previous state stays readable.
 
@@ -35,11 +31,7 @@ class SnapshotTable:
 
     def read(self) -> DataFrame:
         """The current version; no rows before the first."""
-        return _read(self.spark, self.schema, self._current())
-
-    def size(self) -> int:
-        """The bytes of the current version."""
-        return sum(files.size(self.spark, folder) for folder in self._current())
+        return self.spark.read.schema(self.schema).parquet(*self._current())
 
     def publish(self, rows: DataFrame, version: int | None = None) -> None:
         """Make `rows`, which may come from the current version, the given version or else the next one."""
@@ -63,41 +55,3 @@ class SnapshotTable:
     def _version_in(self, folder: str) -> int:
         markers = files.children(self.spark, folder, starting_with=self._MARKER)
         return int(markers[0].removeprefix(self._MARKER)) if markers else -1
-
-
-class BatchLog:
-    """A table that only grows, by one numbered folder per batch."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-
-    def last_batch(self) -> int:
-        """The highest number written; -1 before the first."""
-        return max(self._batches(), default=-1)
-
-    def read(self, *, after: int = -1, before: int | None = None) -> DataFrame:
-        """The rows of the batches numbered above `after` and below `before`."""
-        return _read(self.spark, self.schema, self._folders(after, before))
-
-    def size(self, *, after: int = -1) -> int:
-        """The bytes of the batches numbered above `after`."""
-        return sum(files.size(self.spark, folder) for folder in self._folders(after, None))
-
-    def append(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Add `rows` under a batch number, unless that number is taken. Returns the rows stored under it."""
-        marker = f"{self.path}/_batches/{batch}"
-        if not files.exists(self.spark, marker):
-            rows.select(self.schema.names).write.mode("overwrite").parquet(self._folder(batch))
-            files.touch(self.spark, marker)
-        return _read(self.spark, self.schema, [self._folder(batch)])
-
-    def _batches(self) -> list[int]:
-        return [int(name) for name in files.children(self.spark, f"{self.path}/_batches")]
-
-    def _folder(self, batch: int) -> str:
-        return f"{self.path}/batch-{batch:08d}"
-
-    def _folders(self, after: int, before: int | None) -> list[str]:
-        return [self._folder(n) for n in self._batches() if n > after and (before is None or n < before)]

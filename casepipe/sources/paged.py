@@ -3,6 +3,8 @@
 The executors fetch the pages side by side, so no machine has to hold or pass on the whole download.
 """
 
+import csv
+import io
 import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
@@ -11,6 +13,7 @@ from urllib.request import urlopen
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casepipe.sources.workspace import materialized
 
@@ -19,12 +22,16 @@ log = logging.getLogger(__name__)
 Batches = Iterator[pa.RecordBatch]
 
 
+class IncompleteDownloadError(OSError):
+    """The answers of a service do not add up to one whole table."""
+
+
 @dataclass(frozen=True)
 class PagedSource:
     """A service that answers `url` with a header and up to `{limit}` rows from `{offset}` on, in UTF-8.
 
-    The URL must ask for a stable order of the rows. It may hold a token, so it is never printed. Beyond the last
-    row the service must answer with a header alone or with nothing.
+    The URL must ask for a stable order of the rows. It may hold a token, so it is never printed. The service may
+    give fewer rows than asked. Beyond the last row it must answer with the header alone or with nothing.
     """
 
     url: str = field(repr=False)
@@ -37,37 +44,55 @@ class PagedSource:
             raise ValueError("the URL must say where a page starts, with the placeholder {offset}")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The `text` of every page that holds rows. A request that fails is tried again with its Spark task."""
-        return spark.range(0, self.connections, 1, self.connections).mapInArrow(self._fetcher(), "text string")
+        """Every answer's `offset`, number of `rows`, `header` and `text`. A failed request is retried with its task."""
+        connections = spark.range(0, self.connections, 1, self.connections)
+        return connections.mapInArrow(self._fetcher(), "offset long, rows long, header string, text string")
 
     def _fetcher(self) -> Callable[[Batches], Batches]:
-        """Connection `n` of `c` takes the pages `n`, `n + c` and so on, until it meets an empty one."""
-        url, timeout = self.url.replace("{limit}", str(self.page_rows)), self.timeout_seconds
+        """Connection `n` of `c` takes the pages `n`, `n + c` and so on, asking again for what an answer lacks."""
+        url, timeout = self.url, self.timeout_seconds
         page_rows, stride = self.page_rows, self.page_rows * self.connections
 
-        def pages(connection: int) -> Iterator[str]:
+        def ask(offset: int, limit: int) -> dict:
+            with urlopen(url.replace("{offset}", str(offset)).replace("{limit}", str(limit)), timeout=timeout) as body:
+                text = body.read().decode("utf-8").rstrip("\r\n")
+            csv.field_size_limit(max(csv.field_size_limit(), len(text)))
+            records = csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline=""), strict=True)
+            header, rows = ",".join(next(records, [])), sum(1 for _ in records)
+            if rows > limit:
+                raise OSError(f"the service gives {rows} rows at the offset {offset}, where {limit} were asked for")
+            return {"offset": offset, "rows": rows, "header": header, "text": text}
+
+        def answers(connection: int) -> Iterator[dict]:
             previous = None
-            for offset in count(connection * page_rows, stride):
-                with urlopen(url.replace("{offset}", str(offset)), timeout=timeout) as response:
-                    text = response.read().decode("utf-8").rstrip("\r\n")
-                if "\n" not in text:
-                    return
-                if text == previous:
-                    raise OSError(f"the service repeats an earlier page at the offset {offset}")
-                previous = text
-                yield text
+            for start in count(connection * page_rows, stride):
+                offset = start
+                while offset < start + page_rows:
+                    yield (answer := ask(offset, start + page_rows - offset))
+                    if not answer["rows"]:
+                        return
+                    if answer["text"] == previous:
+                        raise OSError(f"the service repeats an earlier page at the offset {offset}")
+                    offset, previous = offset + answer["rows"], answer["text"]
 
         def fetch(batches: Batches) -> Batches:
             for connection in (number for batch in batches for number in batch["id"].to_pylist()):
-                yield from (pa.record_batch({"text": [text]}) for text in pages(connection))
+                yield from (pa.RecordBatch.from_pylist([answer]) for answer in answers(connection))
 
         return fetch
 
 
 def download(spark: SparkSession, source: PagedSource, downloads_dir: str) -> int:
-    """Replace the download with one file per page, and return their number. If a request fails, the old one stays."""
-    with materialized(source.read(spark)) as pages:
-        pages.write.mode("overwrite").option("maxRecordsPerFile", 1).text(downloads_dir)
-        written = pages.count()
-    log.info("downloaded %d pages to %s", written, downloads_dir)
+    """Replace the download with one file per answer, and return their number. Unless it is whole, the old one stays."""
+    with materialized(source.read(spark)) as answers:
+        pages = answers.where("rows > 0")
+        written, rows, end = pages.agg(F.count("*"), F.sum("rows"), F.max(F.col("offset") + F.col("rows"))).first()
+        if not written:
+            raise IncompleteDownloadError("the service gave no rows")
+        if answers.where("header != ''").select("header").distinct().count() > 1:
+            raise IncompleteDownloadError("an answer does not start with the table's header, and may be an error")
+        if rows != end:
+            raise IncompleteDownloadError(f"the service left out {end - rows} of its first {end} rows")
+        pages.select("text").write.mode("overwrite").option("maxRecordsPerFile", 1).text(downloads_dir)
+    log.info("downloaded %d rows in %d pages to %s", rows, written, downloads_dir)
     return written

@@ -33,10 +33,11 @@ class InputTable:
 
 
 CASES = InputTable("case_reports", schemas.CASES)
+LATER_CASES = InputTable("case_reports_later", schemas.CASES)
 REVISIONS = InputTable("case_revisions", schemas.CASE_REVISIONS)
 CSV_RECORDS = InputTable("case_csv_records", schemas.CSV_RECORDS)
 POPULATION = InputTable("population", schemas.POPULATION)
 CAPACITY = InputTable("capacity", schemas.CAPACITY)
 CAPACITY_UPDATES = InputTable("capacity_updates", schemas.CAPACITY_UPDATES)
 
-ALL = (CASES, REVISIONS, CSV_RECORDS, POPULATION, CAPACITY, CAPACITY_UPDATES)
+ALL = (CASES, LATER_CASES, REVISIONS, CSV_RECORDS, POPULATION, CAPACITY, CAPACITY_UPDATES)

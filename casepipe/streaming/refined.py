@@ -5,8 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from casepipe.dimensions import beds_by_name, with_beds
 from casepipe.operators.lookup import broadcast_if_small
-from casepipe.plans.refined import overview, write_reports
-from casepipe.reports.standard import REPORTS
+from casepipe.plans.refined import overview, read_reports, write_reports
 from casepipe.reports.tallies import CONDENSED, add_up, condense, tally, with_report_names
 from casepipe.sources.incremental import SnapshotTable
 from casepipe.streaming.base import StreamJob
@@ -39,7 +38,7 @@ class RefinedReports(StreamJob):
 
     def read(self) -> DataFrame:
         """One row per published report, with its size and the cases that it accounts for."""
-        return overview({report: self.spark.read.parquet(f"{self.refined_dir}/{report.folder}") for report in REPORTS})
+        return overview(read_reports(self.spark, self.refined_dir))
 
     def catch_up(self, *streams: DataFrame) -> None:
         super().catch_up(*streams)

@@ -8,36 +8,29 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from casepipe.functions.cases import died
-from casepipe.functions.dates import MICROS_PER_HOUR, MICROS_PER_SECOND, days_between, micros_between
+from casepipe.functions.dates import MICROS_PER_SECOND, days_between, micros_between
 from casepipe.operators.time_join import followed_within
 from casepipe.revisions.case_store import CaseStore
 from casepipe.schemas import CASE_REVISIONS, CASES, INT, columns, pick
-from casepipe.sources.incremental import BatchLog
+from casepipe.sources.batch_log import BatchLog, LogLayout
+from casepipe.sources.workspace import cached
 from casepipe.streaming.base import StreamJob
 
 
-def _near(column: str, rows: DataFrame, own_column: str, hours_before: int = 0, hours_after: int = 0) -> Column:
-    """Whether `column` lies in the span of time that `rows` cover. Scans of stored batches skip files by it."""
-    first, last = rows.agg(F.min(F.unix_micros(own_column)), F.max(F.unix_micros(own_column))).first()
-    if first is None:
-        return F.lit(False)
-    start, end = first - hours_before * MICROS_PER_HOUR, last + hours_after * MICROS_PER_HOUR
-    return F.col(column).between(F.timestamp_micros(F.lit(start)), F.timestamp_micros(F.lit(end)))
-
-
 class RevisionIntake(StreamJob):
     """Stores every revision once: in the table `late` if it took more than 48 hours to arrive, else in `on_time`.
 
-    Redeliveries are recognised against the stored tables, however much later they come.
+    Redeliveries are recognised against the stored tables, however much later they come. The tables are stored by
+    ranges of case numbers, and a batch opens only those of its own cases.
     """
 
     inputs = (CASE_REVISIONS,)
     late_after_seconds = 48 * 3_600
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, layout: LogLayout = LogLayout()):
         super().__init__(spark, folder)
-        self.on_time = BatchLog(spark, f"{folder}/on_time", CASE_REVISIONS)
-        self.late = BatchLog(spark, f"{folder}/late", CASE_REVISIONS)
+        self.on_time = BatchLog(spark, f"{folder}/on_time", CASE_REVISIONS, layout)
+        self.late = BatchLog(spark, f"{folder}/late", CASE_REVISIONS, layout)
 
     def read(self) -> DataFrame:
         """The revisions of both tables, each with its `delay_seconds` and its table as `route`."""
@@ -49,11 +42,12 @@ class RevisionIntake(StreamJob):
         return revisions.writeStream.foreachBatch(self._store)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.on_time.read(before=batch_id).union(self.late.read(before=batch_id))
-        seen = stored.where(_near("published_at", batch, "published_at")).select("revision_id")
+        earlier = {"ranges": self.on_time.ranges_of(batch), "before": batch_id}
+        seen = self.on_time.read(**earlier).union(self.late.read(**earlier)).select("revision_id")
         is_late = self._delay_seconds() > self.late_after_seconds
-        for table, belongs in ((self.on_time, ~is_late), (self.late, is_late)):
-            table.append(batch.where(belongs).distinct().join(seen, "revision_id", "left_anti"), batch_id)
+        with cached(batch.distinct().join(seen, "revision_id", "left_anti")) as unseen:
+            self.on_time.append(unseen.where(~is_late), batch_id)
+            self.late.append(unseen.where(is_late), batch_id)
 
     @staticmethod
     def _delay_seconds() -> Column:
@@ -85,8 +79,8 @@ class DeathNotices(StreamJob):
     """Pairs each publication of a case with the revisions that announce its death within 60 days.
 
     Either side may arrive first and any time later, so a stream-to-stream join could never drop a row from its
-    state. Both sides are kept as narrow Parquet tables instead, and each batch is joined to the part of the other
-    side that lies near it in time.
+    state. Both sides are kept in a narrow Parquet table instead, by ranges of case numbers, and a batch opens only
+    the ranges of its own cases. An event is stored once, so a pair with a new event cannot have been found before.
     """
 
     inputs = (CASES, CASE_REVISIONS)
@@ -94,36 +88,38 @@ class DeathNotices(StreamJob):
     revision_needs = ("revision_id", "id_de_caso", "published_at", "fecha_muerte", "withdrawn", "estado")
     within_hours = 60 * 24
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, layout: LogLayout = LogLayout()):
         super().__init__(spark, folder)
-        notice = pick(CASE_REVISIONS, "revision_id", "id_de_caso", "published_at", "fecha_muerte")
-        pair = pick(CASE_REVISIONS, "revision_id", "fecha_reporte_web", "id_de_caso", "published_at", "fecha_muerte")
-        self._publications = BatchLog(spark, f"{folder}/publications", pick(CASES, *self.case_needs))
-        self._notices = BatchLog(spark, f"{folder}/notices", notice)
-        self._pairs = BatchLog(spark, f"{folder}/pairs", columns(pair, days_to_notice=INT))
+        both = pick(CASE_REVISIONS, "revision_id", "fecha_reporte_web", "id_de_caso", "published_at", "fecha_muerte")
+        self._events = BatchLog(spark, f"{folder}/events", both, layout)
+        self._pairs = BatchLog(spark, f"{folder}/pairs", columns(both, days_to_notice=INT), layout)
 
     def read(self) -> DataFrame:
         return self._pairs.read()
 
     def _writer(self, cases: DataFrame, revisions: DataFrame) -> DataStreamWriter:
-        publications = cases.where(F.isnotnull("fecha_reporte_web")).select(self._publications.schema.names)
-        notices = revisions.where(~F.col("withdrawn") & died()).select(self._notices.schema.names)
-        return publications.unionByName(notices, allowMissingColumns=True).writeStream.foreachBatch(self._store)
+        notices = self._notices(revisions.where(~F.col("withdrawn") & died()))
+        events = self._publications(cases).unionByName(notices, allowMissingColumns=True)
+        return events.select(self._events.schema.names).writeStream.foreachBatch(self._store)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        is_notice = F.isnotnull("revision_id")
-        new_publications = self._publications.append(batch.where(~is_notice).distinct(), batch_id)
-        new_notices = self._notices.append(batch.where(is_notice).distinct(), batch_id)
-        all_notices = self._notices.read().where(
-            _near("published_at", new_publications, "fecha_reporte_web", hours_after=self.within_hours)
-        )
-        old_publications = self._publications.read(before=batch_id).where(
-            _near("fecha_reporte_web", new_notices, "published_at", hours_before=self.within_hours)
-        )
-        found = self._pair(new_publications, all_notices).union(self._pair(old_publications, new_notices)).distinct()
-        self._pairs.append(found.join(self._pairs.read(), ["revision_id", "fecha_reporte_web"], "left_anti"), batch_id)
-
-    def _pair(self, publications: DataFrame, notices: DataFrame) -> DataFrame:
+        earlier = {"ranges": self._events.ranges_of(batch), "before": batch_id}
+        with cached(batch.subtract(self._events.read(**earlier))) as unseen:
+            new = self._events.append(unseen, batch_id)
+        old = self._events.read(**earlier)
+        with cached(self._pair(new, new.union(old)).union(self._pair(old, new))) as found:
+            self._pairs.append(found, batch_id)
+
+    def _pair(self, with_publications: DataFrame, with_notices: DataFrame) -> DataFrame:
+        publications, notices = self._publications(with_publications), self._notices(with_notices)
         span = timedelta(hours=self.within_hours)
         paired = followed_within(publications, "fecha_reporte_web", notices, "published_at", "id_de_caso", span)
         return paired.withColumn("days_to_notice", days_between("fecha_reporte_web", "published_at"))
+
+    def _publications(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.isnotnull("fecha_reporte_web")).select(*self.case_needs)
+
+    @staticmethod
+    def _notices(rows: DataFrame) -> DataFrame:
+        notices = rows.where(F.isnotnull("revision_id"))
+        return notices.select("revision_id", "id_de_caso", "published_at", "fecha_muerte")

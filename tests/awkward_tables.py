@@ -134,7 +134,7 @@ def _csv_records(rng: random.Random) -> list[dict]:
 
 
 def write_tables(folder: Path, content: dict[tables.InputTable, list[dict]]) -> str:
-    """Write all six input tables, empty unless `content` has rows for them, and return the folder."""
+    """Write all input tables, empty unless `content` has rows for them, and return the folder."""
     for table in tables.ALL:
         pq.write_table(arrow_table(table.schema, content.get(table, [])), folder / f"{table.name}.parquet")
     return str(folder)
@@ -161,4 +161,5 @@ def write(folder: Path, seed: int = 1) -> str:
         tables.CAPACITY: [_beds(rng, n) for n in range(12)] + blank_names,
         tables.CAPACITY_UPDATES: _with_copies(rng, updates),
     }
-    return write_tables(folder, content)
+    later = [_case(rng, row["id_de_caso"]) if rng.random() < 0.03 else row for row in content[tables.CASES][20:]]
+    return write_tables(folder, content | {tables.LATER_CASES: later + [_case(rng, 800 + n) for n in range(20)]})

@@ -1,5 +1,6 @@
 """Slow and obvious versions of what the library does cleverly."""
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable
 
@@ -31,3 +32,9 @@ def components_of(pairs: Iterable[tuple[int, int]]) -> list[list[int]]:
         unvisited -= members
         components.append(sorted(members))
     return sorted(components)
+
+
+def csv_records(text: str) -> list[str]:
+    """The records of a text whose lines all end in a line feed. Where no well-quoted one starts, a line stands alone."""
+    field = r'(?:"(?:[^"]|"")*+"|[^",\r\n]*)'
+    return [match[0][:-1].removesuffix("\r") for match in re.finditer(rf"{field}(?:,{field})*\r?\n|[^\n]*\n", text)]

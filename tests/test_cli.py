@@ -1,4 +1,5 @@
 import json
+import logging
 
 import pytest
 
@@ -6,7 +7,7 @@ from casepipe import schemas
 from casepipe.cli import main
 from casepipe.sources.csv_files import write_csv
 from casepipe.streaming.totals import DailyDepartmentCounts
-from tests.support import cases, frame, revision, revisions, rows
+from tests.support import cases, frame, instant, revision, revisions, rows
 
 
 @pytest.fixture
@@ -62,6 +63,35 @@ def test_only_guessing_the_types_loses_leading_zeros(build, options, code):
     assert rows(build(["2020-03-06"], *options), "dia", "codigo_divipola_departamento", "poblacion") == [(6, code, 100)]
 
 
+@pytest.mark.parametrize("options", [["--build-id", "a"], ["--keep-other-days"], ["--changed-days"], ["--verify"]])
+def test_every_kind_of_build_reports_its_counts(build, caplog, options):
+    build(["2020-03-01", None])
+    with caplog.at_level(logging.INFO, "casepipe"):
+        caplog.clear()
+        build(["2020-03-01", None], *options)
+    assert "accepted 2 case records and quarantined 0" in caplog.text
+    assert "2 trusted rows of 30 columns, from 2 cases and 1 population rows" in caplog.text
+
+
+@pytest.mark.parametrize(
+    ("written", "options"),
+    [("2020-03-06", []), ("2020-03-05T19:00:00-05:00", []), ("06.03.2020 00", ["--timestamp-format", "dd.MM.yyyy HH"])],
+)
+def test_case_csv_may_write_its_dates_in_other_ways(spark, tmp_path, build, run, written, options):
+    (tmp_path / "cases.csv").write_text(f"id_de_caso,fecha_reporte_web\n1,{written}\nno case\n")
+    inputs = ("--cases", tmp_path / "cases.csv", "--population", tmp_path / "population.csv")
+    assert run("build-trusted", tmp_path / "trusted", *inputs, *options) == 0
+    assert rows(spark.read.parquet(str(tmp_path / "trusted")), "fecha_reporte_web") == [(instant("2020-03-06"),)]
+    assert rows(spark.read.parquet(str(tmp_path / "trusted_quarantine")), "record_text") == [("no case",)]
+
+
+def test_a_download_that_has_lost_cases_fails_its_vetting(tmp_path, run):
+    for text, status in (("id_de_caso\n1\n2", 0), ("id_de_caso\n1", 1)):
+        (tmp_path / "a.csv").write_text(text)
+        assert run("land-files", tmp_path / "a.csv", tmp_path / "landing") == 0
+        assert run("vet-download", tmp_path / "landing", tmp_path / "store") == status
+
+
 def test_a_build_can_replace_only_its_own_days(build):
     build(["2020-03-01", "2020-03-02", "2020-03-02"])
     assert rows(build(["2020-03-02", "2020-03-03"], "--keep-other-days"), "dia") == [(1,), (2,), (3,)]

@@ -11,7 +11,7 @@ from casepipe.plans.reconciliation import Reconciliation, StaleTableError
 from casepipe.plans.resumable import write_resumably
 from casepipe.plans.trusted import open_trusted, trusted_layout
 from casepipe.plans.upkeep import compact, file_census, reload_changed_days
-from casepipe.sources import files
+from casepipe.sources import day_table, files
 from casepipe.sources.day_table import DayTable
 from casepipe.sources.files import IncompleteTableError
 from tests.support import (
@@ -78,21 +78,32 @@ def test_reading_a_period_never_opens_other_days(spark, tmp_path):
     assert rows(table.read_period(day("2019-01-01"), day("2019-02-01"))) == []
 
 
-def test_a_failed_build_is_unreadable_and_resumes_where_it_stopped(spark, tmp_path):
-    source, folder = tmp_path / "source", tmp_path / "trusted"
-    published_on(spark, None, *(f"2020-03-0{n}" for n in (1, 2, 3, 4, 5, 6))).write.parquet(str(source))
-    wanted = spark.read.parquet(str(source))
+def resume(wanted, folder, build_id="a"):
+    table = DayTable(wanted.sparkSession, str(folder), wanted.schema)
+    write_resumably(wanted, table, build_id, rows_per_step=2)
+    return table
+
+
+def stop_at_case(monkeypatch, wanted, folder, case_id):
+    def failing(part):
+        return failing_where(part, F.col("id_de_caso") == case_id, "estado")
+
+    with monkeypatch.context() as patch, stopped():
+        patch.setattr(day_table, "cluster_by_day", failing)
+        resume(wanted, folder)
+
 
+def test_a_failed_build_is_unreadable_and_resumes_where_it_stopped(spark, tmp_path, monkeypatch):
+    wanted = published_on(spark, None, *(f"2020-03-0{n}" for n in (1, 2, 3, 4, 5, 6)))
     for failing_case in (2, 5, 7):
-        with stopped():
-            write_resumably(failing_where(wanted, F.col("id_de_caso") == failing_case, "estado"), str(folder), "a")
+        stop_at_case(monkeypatch, wanted, tmp_path, failing_case)
         with pytest.raises(IncompleteTableError):
-            open_trusted(spark, str(folder)).read()
-    finished_earlier = data_files(folder)
+            open_trusted(spark, str(tmp_path)).read()
+    finished_earlier = data_files(tmp_path)
 
-    table = write_resumably(wanted, str(folder), "a")
-    assert rows(table.read()) == rows(wanted)
-    assert set() < finished_earlier < data_files(folder)
+    assert rows(resume(wanted, tmp_path).read()) == rows(wanted)
+    assert set() < finished_earlier < data_files(tmp_path)
+    assert len(list(tmp_path.glob("_progress/a/*/*"))) == 4
 
 
 def test_a_period_stored_without_its_marker_is_not_doubled(spark, tmp_path, monkeypatch):
@@ -100,14 +111,37 @@ def test_a_period_stored_without_its_marker_is_not_doubled(spark, tmp_path, monk
     touch = files.touch
     with monkeypatch.context() as patch, stopped():
         patch.setattr(files, "touch", lambda session, path: touch(session, path) if "start_" in path else stop_here())
-        write_resumably(wanted, str(tmp_path), "a")
-    assert files_per_day(tmp_path) == {"dia=1": 1, "dia=2": 1}
-    assert content(write_resumably(wanted, str(tmp_path), "a")) == [(1, 1), (2, 2), (3, 3)]
+        resume(wanted, tmp_path)
+    assert files_per_day(tmp_path) == {"dia=1": 1, "dia=2": 1, "dia=3": 1}
+    assert content(resume(wanted, tmp_path)) == [(1, 1), (2, 2), (3, 3)]
+
+
+@pytest.mark.parametrize("is_finished", [False, True])
+def test_changed_input_under_the_same_build_id_is_built_afresh(spark, tmp_path, monkeypatch, is_finished):
+    earlier = published_on(spark, "2020-03-01", "2020-03-02", "2020-03-03")
+    if is_finished:
+        resume(earlier, tmp_path)
+    else:
+        stop_at_case(monkeypatch, earlier, tmp_path, 3)
+    assert rows(resume(earlier.withColumn("estado", F.lit("GRAVE")), tmp_path).read(), "estado") == [("GRAVE",)] * 3
+
+
+def test_a_resumable_build_computes_its_input_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    wanted = published_on(spark, *(f"2020-03-0{n}" for n in range(1, 7)))
+    resume(wanted.mapInArrow(counting, wanted.schema), tmp_path)
+    assert computed.value == 6
 
 
 def test_a_new_build_replaces_an_older_one(spark, tmp_path):
-    write_resumably(published_on(spark, "2020-03-01", "2020-03-02", "2020-03-03"), str(tmp_path), "a")
-    assert content(write_resumably(published_on(spark, "2020-03-09"), str(tmp_path), "b")) == [(1, 9)]
+    resume(published_on(spark, "2020-03-01", "2020-03-02", "2020-03-03"), tmp_path)
+    assert content(resume(published_on(spark, "2020-03-09"), tmp_path, "b")) == [(1, 9)]
 
 
 def test_reloading_rewrites_only_days_that_change(spark, tmp_path):
@@ -125,7 +159,7 @@ def test_reloading_rewrites_only_days_that_change(spark, tmp_path):
 
     assert changed == {day("2020-03-03"), day("2020-03-04"), day("2020-03-09"), None}
     assert content(table) == [(1, 1), (2, 2), (3, 9), (4, 4), (5, 4)]
-    assert set(files_per_day(tmp_path)) == {"dia=1", "dia=2", "dia=4", "dia=9"}
+    assert {folder.name for folder in tmp_path.glob("anio=*/mes=*/dia=*")} == {"dia=1", "dia=2", "dia=4", "dia=9"}
     assert untouched < data_files(tmp_path)
     assert reload_changed_days(table, winners, trusted_layout) == set()
 
@@ -175,16 +209,49 @@ def test_compaction_keeps_a_large_day_in_several_files(spark, tmp_path):
     assert table.read().count() == 400
 
 
-def test_compaction_that_stops_after_dropping_old_files_loses_nothing(spark, tmp_path, monkeypatch):
+def stop_after_renames(patch, count):
+    move_all, allowed = files.move_all, iter(range(count))
+
+    def move_some(spark, targets):
+        for source, target in targets.items():
+            if next(allowed, None) is None:
+                stop_here()
+            move_all(spark, {source: target})
+
+    patch.setattr(files, "move_all", move_some)
+
+
+@pytest.mark.parametrize("renames", range(1, 6))
+def test_a_replacement_is_finished_from_any_step_without_writing_rows_again(spark, tmp_path, monkeypatch, renames):
+    table = stored(spark, tmp_path, "2020-03-01", "2020-03-02", "2020-03-03")
+    with monkeypatch.context() as patch, stopped():
+        stop_after_renames(patch, renames)
+        table.replace_days([day(f"2020-03-0{n}") for n in (2, 3, 4)], published_on(spark, "2020-03-02", "2020-03-04"))
+    written = sorted(path.name for path in tmp_path.rglob("*.parquet"))
+
+    assert table.read_period(day("2020-02-01"), day("2020-03-01")).count() == 1
+    for read in (table.read, lambda: table.read_period(day("2020-03-01"), day("2020-03-02"))):
+        with pytest.raises(IncompleteTableError):
+            read()
+    table.recover()
+    assert content(table) == [(1, 1), (1, 2), (2, 4)]
+    assert sorted(path.name for path in tmp_path.rglob("*.parquet")) == written
+    assert not (tmp_path / "_staging").exists()
+    (replaced,) = tmp_path.glob("_replaced/*")
+    assert rows(spark.read.parquet(str(replaced)), "id_de_caso", "dia") == [(2, 2), (3, 3)]
+
+
+@pytest.mark.parametrize("renames", [0, 2])
+def test_compaction_that_stops_before_or_amid_its_swaps_loses_nothing(spark, tmp_path, monkeypatch, renames):
     table = stored(spark, tmp_path, "2020-03-01")
     table.append(published_on(spark, "2020-03-01"))
     with monkeypatch.context() as patch, stopped():
-        patch.setattr(DayTable, "_apply_replacement", stop_here)
+        stop_after_renames(patch, renames)
         compact(table)
-    for name in data_files(tmp_path):
-        (tmp_path / name).unlink()
+    assert table.is_complete() == (renames == 0)
 
-    with pytest.raises(IncompleteTableError):
-        table.read()
-    compact(table)
-    assert content(table) == [(1, 1), (1, 1)]
+    reopened = open_trusted(spark, str(tmp_path))
+    compact(reopened)
+    assert set(reopened.schema.names) == set(table.schema.names)
+    assert (content(table), files_per_day(tmp_path)) == ([(1, 1), (1, 1)], {"dia=1": 1})
+    assert not (tmp_path / "_staging").exists()

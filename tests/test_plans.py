@@ -10,13 +10,14 @@ from casepipe.catalog import JOBS
 from casepipe.definitions import sql_definition
 from casepipe.plans.export import export_relational_table
 from casepipe.plans.landing import land_cases, landed_cases
-from casepipe.plans.refined import publish_reports
+from casepipe.plans.refined import publish_reports, read_reports
 from casepipe.plans.trusted import PopulationJoin, RepeatedKeyError, build_trusted, trusted_rows
+from casepipe.reports.standard import SUMMARY, Report
 from casepipe.schemas import MissingColumnsError
 from casepipe.sources.csv_files import read_csv
 from casepipe.sources.files import IncompleteTableError
 from casepipe.sources.jdbc import RelationalTable
-from tests.support import assert_rows_close, cases, failing_where, frame, rows, sql_rows, stopped
+from tests.support import assert_rows_close, cases, failing_where, frame, rows, sql_rows, stop_here, stopped
 
 REPORT_JOBS = {
     "casos_por_departamento": "cases_by_department",
@@ -116,6 +117,14 @@ def test_namesakes_in_the_capacity_table_are_reported_and_do_not_multiply_cases(
     assert "'PENON' (2 rows)" in caplog.text
 
 
+def test_all_of_two_hundred_repeated_names_are_reported(spark, caplog):
+    capacity = frame(spark, schemas.CAPACITY, *({"municipio": f"M{number // 2}"} for number in range(400)))
+    with caplog.at_level(logging.WARNING):
+        trusted_rows(cases(spark), population(spark), capacity)
+    assert all(f"'M{number}' (2 rows)" in caplog.text for number in range(200))
+    assert "200 capacity names are repeated" in caplog.text
+
+
 def test_a_table_seeded_with_sql_gives_cases_their_beds(spark, tmp_path, database_url):
     # Municipalities made up for this test.
     execute = spark._jvm.java.sql.DriverManager.getConnection(database_url).createStatement().execute
@@ -132,7 +141,7 @@ def test_a_table_seeded_with_sql_gives_cases_their_beds(spark, tmp_path, databas
 def test_reports_published_together_equal_their_single_definitions(spark, tmp_path, request, data):
     data_dir = request.getfixturevalue(data)
     JOBS["publish_refined_reports"](spark, data_dir, str(tmp_path))
-    assert {path.name for path in (tmp_path / "refined").iterdir()} == set(REPORT_JOBS)
+    assert {path.name for path in (tmp_path / "refined").iterdir()} == {*REPORT_JOBS, "_SUCCESS"}
     for folder, job in REPORT_JOBS.items():
         written = spark.read.parquet(str(tmp_path / "refined" / folder))
         assert_rows_close(rows(written), sql_rows(data_dir, sql_definition(JOBS[job])))
@@ -146,6 +155,22 @@ def test_publishing_counts_trusted_and_dated_rows(spark, tmp_path):
     assert (publication.trusted_rows, publication.dated_rows) == (2, 1)
 
 
+def test_a_half_replaced_refined_zone_is_refused_until_it_is_published_again(spark, tmp_path, monkeypatch):
+    def publish(count):
+        dated = cases(spark, *[{"fecha_diagnostico": "2020-03-01"}] * count)
+        publish_reports(trusted_rows(dated, population(spark), frame(spark, schemas.CAPACITY)), str(tmp_path))
+
+    publish(1)
+    write = Report.publish
+    with monkeypatch.context() as patch, stopped():
+        patch.setattr(Report, "publish", lambda report, *rest: stop_here() if report is SUMMARY else write(report, *rest))
+        publish(5)
+    with pytest.raises(IncompleteTableError):
+        read_reports(spark, str(tmp_path))
+    publish(5)
+    assert rows(read_reports(spark, str(tmp_path))[SUMMARY], "total_casos") == [(5,)]
+
+
 def test_nothing_is_published_if_a_column_is_missing(spark, tmp_path):
     with pytest.raises(MissingColumnsError, match="camas, camas_uci"):
         publish_reports(trusted_rows(cases(spark, {}), population(spark)), str(tmp_path))

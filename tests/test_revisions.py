@@ -10,6 +10,7 @@ from casepipe.revisions.case_store import CaseStore
 from casepipe.revisions.derivation import extend_feed, revisions_between
 from casepipe.revisions.monthly_report import MonthlyReport
 from casepipe.revisions.winners import revised_cases
+from casepipe.sources.batch_log import LogLayout
 from casepipe.sources.incremental import SnapshotTable
 from casepipe.sources.tables import CAPACITY, CAPACITY_UPDATES, CASES, REVISIONS
 from tests.support import (
@@ -38,7 +39,7 @@ def scrambled_batches(spark, data_dir):
 def test_merging_in_any_order_gives_the_same_table(spark, tmp_path, awkward_data, rewrite_share):
     CaseStore(spark, str(tmp_path)).load(CASES.read(spark, awkward_data))
     for batch in scrambled_batches(spark, awkward_data):
-        CaseStore(spark, str(tmp_path), rewrite_share=rewrite_share).merge(batch)
+        CaseStore(spark, str(tmp_path), layout=LogLayout(most_parts=3, rewrite_share=rewrite_share)).merge(batch)
     merged = CaseStore(spark, str(tmp_path)).read().drop("published_at")
     assert rows(merged) == sql_rows(awkward_data, sql_definition(jobs.upsert_case_revisions))
 
@@ -46,14 +47,14 @@ def test_merging_in_any_order_gives_the_same_table(spark, tmp_path, awkward_data
 def test_a_small_merge_does_not_rewrite_a_large_table(spark, tmp_path, sample_data):
     store = CaseStore(spark, str(tmp_path))
     store.load(CASES.read(spark, sample_data))
-    before = data_files(tmp_path / "table")
+    before = data_files(tmp_path)
     store.merge(revisions(spark, revision(1, -5, "2021-01-01", estado="GRAVE")))
-    assert data_files(tmp_path / "table") == before
+    assert before < data_files(tmp_path) and len(data_files(tmp_path) - before) == 1
     assert rows(store.read().where("id_de_caso = -5"), "estado") == [("GRAVE",)]
 
 
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path, awkward_data):
-    store = CaseStore(spark, str(tmp_path), rewrite_share=0)
+    store = CaseStore(spark, str(tmp_path))
     store.load(CASES.read(spark, awkward_data))
     before = rows(store.read())
     with stopped():
@@ -62,7 +63,7 @@ def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path, awkward_data
 
 
 def test_loading_again_forgets_earlier_merges(spark, tmp_path):
-    store = CaseStore(spark, str(tmp_path), rewrite_share=1_000)
+    store = CaseStore(spark, str(tmp_path))
     store.load(cases(spark, {}))
     store.merge(revisions(spark, revision(1, 1, "2021-01-01", withdrawn=True)))
     store.load(cases(spark, {"estado": "LEVE"}))
@@ -83,7 +84,7 @@ def test_an_outdated_bed_update_changes_nothing(spark, tmp_path):
 
 
 def test_the_monthly_report_ignores_order_and_repeats_of_batches(spark, tmp_path, awkward_data):
-    report = MonthlyReport(spark, str(tmp_path))
+    report = MonthlyReport(spark, str(tmp_path), LogLayout(ids_per_range=300, most_parts=2))
     report.start(CASES.read(spark, awkward_data))
     for batch in scrambled_batches(spark, awkward_data):
         report.apply(batch)
