@@ -82,7 +82,8 @@ def archive_round_trip(spark: SparkSession, data_dir: str, output_dir: str | Non
     write_archives(PAGES.read(spark, data_dir), folder)
     records = read_archives(spark, folder).withColumn("payload_bytes", F.length("payload").cast("long"))
     facts = ("page_id", "payload_bytes", "payload_digest")
-    return resolve_revisits(materialize(records.select("record_id", "record_type", "refers_to", *facts)), *facts).select(
+    described = materialize(records.select("record_id", "record_type", "refers_to", *facts))
+    return resolve_revisits(described, *facts).select(
         "page_id",
         *(F.coalesce(f"original.{name}", name).alias(name) for name in ("payload_bytes", "payload_digest")),
         "record_type",
@@ -105,7 +106,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = DOCUMENTS.read_on_all_cores(spark, data_dir), is_held_out(0)
     scores = score_toxicity(docs, fit_toxicity(docs, LABELS.read(spark, data_dir).where(~held_out)))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, F.to_json("evidence").alias("evidence"))
+    evidence = F.to_json("evidence").alias("evidence")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, evidence)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

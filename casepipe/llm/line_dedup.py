@@ -97,7 +97,8 @@ def _tokens(line: Column) -> Column:
 
 def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """Each line that is not blank, with hashes of its path to a `leaf` and of its whole masked `form`."""
-    lines = docs.select(text_key(), "text").select("text_key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    texts = docs.select(text_key(), "text")
+    lines = texts.select("text_key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     tokenized = lines.where(F.col("line").rlike(r"[^ \t\r]")).withColumn("tokens", _tokens(F.col("line")))
     leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, tree.leading_tokens))
     return tokenized.select("text_key", "number", leaf.alias("leaf"), F.xxhash64("tokens").alias("form"))

@@ -45,7 +45,8 @@ class Detector:
         likely = {number: [] for number in suspects}
         for number, span, probability in self._likely(suspects):
             likely[number].append((span, probability))
-        return [_selected(suspects[number], likely[number]) if number in suspects else [] for number in range(len(texts))]
+        selected = {number: _selected(text, likely[number]) for number, text in suspects.items()}
+        return [selected.get(number, []) for number in range(len(texts))]
 
     def _likely(self, texts: dict[int, str]) -> Iterator[tuple[int, Span, float]]:
         proposed = ((number, span) for number, text in texts.items() for span in proposals(text))

@@ -40,7 +40,7 @@ CUES = {
     "iban": ("iban", "account", "bank", "konto", "compte", "cuenta"),
     "secret": ("token", "key", "secret", "password", "bearer", "passwort"),
 }
-HARMLESS_CUES = ("version", "order", "invoice", "isbn", "commit", "checksum", "total", "price", "date", "serial", "part")
+HARMLESS_CUES = "version order invoice isbn commit checksum total price date serial part".split()
 
 _CUE_CHARACTERS = 24
 _WORD = re.compile(r"[^\W\d_]+")

@@ -35,6 +35,7 @@ _CALIBRATION_FOLDS = 5
 _LEAST_TOXIC_SHARE = 0.5
 _LEAST_TEXTS = 3
 
+_COUNTS = "counts array<struct<term: int, times: bigint>>"
 _EVIDENCE = "array<struct<example_id: bigint, toxic: boolean, cosine: double>>"
 
 
@@ -88,7 +89,7 @@ def fit_toxicity(
 
     terms = _telling_terms(labelled.where(~calibrates), max_terms)
     rarity = _inverse_document_frequencies(docs, terms)
-    counted = map_texts(labelled, partial(term_counts, terms), "counts array<struct<term: int, times: bigint>>")
+    counted = map_texts(labelled, partial(term_counts, terms), _COUNTS)
     with materialized(counted) as rows:
         rows = rows.withColumn("calibrates", calibrates)
         examples = _sample(rows.where(F.size("counts") > 0), max_examples)
@@ -173,7 +174,7 @@ def _telling_terms(labelled: DataFrame, max_terms: int) -> pa.StringArray:
 
 
 def _inverse_document_frequencies(docs: DataFrame, terms: pa.StringArray) -> np.ndarray:
-    counts = map_texts(docs.select("text"), partial(term_counts, terms), "counts array<struct<term: int, times: bigint>>")
+    counts = map_texts(docs.select("text"), partial(term_counts, terms), _COUNTS)
     # Every text also counts for one more term, whose frequency is thus the number of texts.
     present = counts.select(F.explode(F.array_append("counts.term", len(terms))).alias("term"))
     frequencies = np.zeros(len(terms) + 1)

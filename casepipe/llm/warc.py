@@ -60,7 +60,11 @@ class Layout:
 
 
 def write_archives(
-    pages: DataFrame, folder: str, layout: Layout = Layout(), min_revisit_bytes: int = 0, captured: datetime | None = None
+    pages: DataFrame,
+    folder: str,
+    layout: Layout = Layout(),
+    min_revisit_bytes: int = 0,
+    captured: datetime | None = None,
 ) -> None:
     """Write a record for each row of `page_id`, `url` and `html` to `.warc.gz` files in a new `folder`.
 

@@ -7,20 +7,20 @@ def test_recurring_templates_go_and_everything_else_stays(spark):
     records, expected = [], []
     for number in range(6):
         own = prose(number, 20)
-        staying = [" ".join(own[:9]), "", f"It is a {' '.join(own[9:15])}", f"{number} 1{number}.5", "again", "again"]
-        staying = [f"{line} {own[19]}" if line == "again" else line for line in staying]
-        staying += ["In only four texts"] * (number < 4)
-        going = [" " * number + "All rights\treserved.\r", f"Page {number} of 6", f"This was posted by {own[16]} in News"]
-        going += ["In just five texts"] * (number < 5)
+        staying = [" ".join(own[:9]), "", f"It is a {' '.join(own[9:15])}", f"{number} 1{number}.5"]
+        staying += [f"Again {own[19]}"] * 6 + ["In only four texts"] * (number < 4)
+        going = [" " * number + "All rights\treserved.\r", f"Page {number} of 6"]
+        going += [f"This was posted by {own[16]} in News"] + ["In just five texts"] * (number < 5)
         records.append((number, "\n".join([going[0], *staying[:2], *going[1:], *staying[2:]])))
         expected.append((number, "\n".join(staying), len(staying) + len(going), len(going)))
     assert rows(strip_recurring_lines(corpus(spark, records))) == expected
 
 
 def test_copies_of_a_text_count_once_and_a_text_can_lose_every_line(spark):
-    records = [(number, "Menu\nAn article that was copied.") for number in range(200)] + [(200, "Menu"), (None, "Menu\nB")]
-    expected = [(None, "B"), *((number, "An article that was copied.") for number in range(200)), (200, "")]
-    assert rows(strip_recurring_lines(corpus(spark, records), TemplateTree(least_texts=3)), "doc_id", "text") == expected
+    records = [(number, "Menu\nA copied article.") for number in range(200)] + [(200, "Menu"), (None, "Menu\nB")]
+    expected = [(None, "B"), *((number, "A copied article.") for number in range(200)), (200, "")]
+    stripped = strip_recurring_lines(corpus(spark, records), TemplateTree(least_texts=3))
+    assert rows(stripped, "doc_id", "text") == expected
 
 
 def test_odd_rows_pass_unchanged_with_all_their_columns(spark):

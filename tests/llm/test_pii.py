@@ -31,7 +31,8 @@ def by_plain_patterns(text):
         ("card", r"[0-9]([ -]?[0-9])+", is_card),
         ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 8 <= len(digits(value)) <= 15),
     ]
-    return [(kind, *hit.span()) for kind, pattern, passes in rules for hit in re.finditer(pattern, text) if passes(hit[0])]
+    hits = ((kind, hit) for kind, pattern, passes in rules for hit in re.finditer(pattern, text) if passes(hit[0]))
+    return [(kind, *hit.span()) for kind, hit in hits]
 
 
 @pytest.fixture(scope="module")
@@ -61,7 +62,8 @@ def test_the_threshold_falls_as_misses_cost_more():
 def test_held_out_examples_are_found_precisely(spark, small_texts, detector):
     texts, spans = zip(*planted_examples(corpus(spark, small_texts[100:]), 1_000, seed=1), strict=True)
     wanted = {(number, *span) for number, of_text in enumerate(spans) for span in of_text}
-    found = {(number, *span[:3]) for number, of_text in enumerate(detector.findings(pa.array(texts))) for span in of_text}
+    findings = detector.findings(pa.array(texts))
+    found = {(number, *span[:3]) for number, of_text in enumerate(findings) for span in of_text}
     assert len(found & wanted) > 0.97 * len(wanted)
     assert len(found & wanted) > 0.93 * len(found)
 

@@ -26,8 +26,9 @@ def test_each_stage_removes_its_own_kind_of_text_and_no_other(spark, tmp_path):
     texts = {number: text + "\nAll rights reserved." * (number % 2) for number, text in clean.items()}
     toxic = {200 + number: " ".join([*prose(200 + number, 80, 500), "nitwit"]) for number in range(50)}
     others = {300: clean[0], 301: f"Copied: {clean[1]}", 302: f"Quiz: {question}?", 303: None, 304: "", None: "No id."}
+    records = [*(texts | toxic | others).items(), (2, clean[2])]
     content = {
-        DOCUMENTS: [{"doc_id": number, "text": text} for number, text in [*(texts | toxic | others).items(), (2, clean[2])]],
+        DOCUMENTS: [{"doc_id": number, "text": text} for number, text in records],
         LABELS: [{"doc_id": number, "toxic": int(number in toxic)} for number in range(240)],
         BENCHMARK: [{"item_id": 1, "text": question}],
     }
@@ -39,7 +40,8 @@ def test_each_stage_removes_its_own_kind_of_text_and_no_other(spark, tmp_path):
     left = clean | {303: "", None: "No id."}
     assert rows(stages[-1], "doc_id", "n_chars") == in_order((number, len(text)) for number, text in left.items())
     library = Tokenizer.from_file(tokenizer_file(corpus_pipeline.VOCABULARY))
-    assert rows(result, "doc_id", "ids") == in_order((number, library.encode(text).ids) for number, text in left.items())
+    encoded = ((number, library.encode(text).ids) for number, text in left.items())
+    assert rows(result, "doc_id", "ids") == in_order(encoded)
 
 
 @pytest.mark.parametrize("job", [*JOBS, corpus_pipeline.run])

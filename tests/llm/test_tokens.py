@@ -32,14 +32,17 @@ def vocabulary(path):
 def by_library(path, records):
     """Each record's id, text, token ids and decoded text."""
     library = Tokenizer.from_file(path)
-    encoded = ((number, text or "", library.encode(text or "", add_special_tokens=False).ids) for number, text in records)
+    texts = ((number, text or "") for number, text in records)
+    encoded = ((number, text, library.encode(text, add_special_tokens=False).ids) for number, text in texts)
     return [(number, text, ids, library.decode(ids, skip_special_tokens=False)) for number, text, ids in encoded]
 
 
 def test_jumbles_of_spaces_signs_and_scripts_are_encoded_like_the_library(path, vocabulary):
-    every_plane = "".join(chr(point) + " a"[point % 2] for point in range(0, 0x30000, 7) if not 0xD800 <= point < 0xE000)
+    points = (point for point in range(0, 0x30000, 7) if not 0xD800 <= point < 0xE000)
+    every_plane = "".join(chr(point) + " a"[point % 2] for point in points)
     texts = [*JUMBLES, every_plane, " ".join(map(chr, range(0x250))), "<|startoftext|> <|ENDOFTEXT|>"]
-    assert vocabulary.encode(pa.array(texts)).to_pylist() == [ids for _, _, ids, _ in by_library(path, enumerate(texts))]
+    expected = [ids for _, _, ids, _ in by_library(path, enumerate(texts))]
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == expected
 
 
 def test_odd_rows_are_encoded_and_decoded_like_the_library_without_a_shuffle(spark, path, vocabulary):
@@ -52,8 +55,8 @@ def test_odd_rows_are_encoded_and_decoded_like_the_library_without_a_shuffle(spa
 
 def test_unknown_ids_are_skipped_and_half_a_character_is_replaced(spark, path, vocabulary):
     ids = [40, 127, 999_999, 41]
-    decoded = bpe.decode(spark.createDataFrame([(1, [None, *ids]), (2, None)], "doc_id long, ids array<int>"), vocabulary)
-    assert rows(decoded) == [(1, Tokenizer.from_file(path).decode(ids)), (2, "")]
+    encoded = spark.createDataFrame([(1, [None, *ids]), (2, None)], "doc_id long, ids array<int>")
+    assert rows(bpe.decode(encoded, vocabulary)) == [(1, Tokenizer.from_file(path).decode(ids)), (2, "")]
 
 
 @pytest.mark.parametrize("frequent_bytes", [0, 500])

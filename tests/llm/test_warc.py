@@ -11,6 +11,7 @@ from tests.support import assert_matches_definition, frame, in_order, rows
 
 CHUNKED = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
 MESSAGE = CHUNKED + b"4;name=value\r\nWiki\r\nA\r\n\r\n0\r\n\r\nend\r\n0\r\nExpires: never\r\n\r\n"
+TINY_PARTS = Layout(chunk_bytes=7, segment_bytes=90, records_per_file=500)
 
 
 def segment(origin, number, block, total=None):
@@ -21,7 +22,7 @@ def segment(origin, number, block, total=None):
     return b"\r\n".join([b"WARC/1.0", *fields, b"", block, b"", b""])
 
 
-@pytest.mark.parametrize("layout", [Layout(), Layout(None), Layout(chunk_bytes=7, segment_bytes=90, records_per_file=500)])
+@pytest.mark.parametrize("layout", [Layout(), Layout(None), TINY_PARTS])
 def test_pages_come_back_exactly(spark, tmp_path, layout):
     pages = [*ODD_ROWS, (6, "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n0\r\n\r\n"), *[(7, "a" * 20_000)] * 2]
     records = ({"page_id": n, "url": n and "http://example.org/a b\r\nWARC-Type: x", "html": html} for n, html in pages)
@@ -45,7 +46,8 @@ def test_only_payloads_from_the_least_size_on_are_revisited(spark, tmp_path):
 
 def test_segments_are_gathered_from_any_file_and_damage_is_named(spark, tmp_path):
     def in_three(origin, total=len(MESSAGE)):
-        return [segment(origin, 1, MESSAGE[:9]), segment(origin, 2, MESSAGE[9:63]), segment(origin, 3, MESSAGE[63:], total)]
+        parts = [(1, MESSAGE[:9]), (2, MESSAGE[9:63]), (3, MESSAGE[63:], total)]
+        return [segment(origin, *part) for part in parts]
 
     # Corrupted records, made up for this test.
     segments = [*in_three(b"<whole>"), in_three(b"<whole>")[1], *in_three(b"<long>", 5), *in_three(b"<gap>")[::2]]
