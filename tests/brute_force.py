@@ -35,6 +35,6 @@ def components_of(pairs: Iterable[tuple[int, int]]) -> list[list[int]]:
 
 
 def csv_records(text: str) -> list[str]:
-    """The records of a text whose lines all end in a line feed. Where no well-quoted one starts, a line stands alone."""
+    """The records of a text that ends in a line feed. Where no well-quoted one starts, a line stands alone."""
     field = r'(?:"(?:[^"]|"")*+"|[^",\r\n]*)'
     return [match[0][:-1].removesuffix("\r") for match in re.finditer(rf"{field}(?:,{field})*\r?\n|[^\n]*\n", text)]

@@ -21,7 +21,8 @@ from tests.test_sources import TRICKY_TEXTS
 
 
 def in_splits(spark, size):
-    return settings(spark, {"spark.sql.files.maxPartitionBytes": size, "spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    tiny_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}
+    return settings(spark, tiny_batches | {"spark.sql.files.maxPartitionBytes": size})
 
 
 def texts_of(records):
@@ -81,7 +82,8 @@ def test_one_file_is_loaded_by_several_tasks_and_its_bad_records_are_set_aside(s
     good = [f'{number},05,"two\nlines",never' for number in range(200)]
     # Corrupted records, made up for this test.
     bad = ['7,05,"cut off', "8,05", "x,05,,"]
-    (tmp_path / "a.csv").write_text("\n".join(["id_de_caso,departamento,nom_grupo_,edad", *good[:99], *bad, *good[99:]]))
+    header = "id_de_caso,departamento,nom_grupo_,edad"
+    (tmp_path / "a.csv").write_text("\n".join([header, *good[:99], *bad, *good[99:]]))
     population = frame(spark, schemas.POPULATION, {"codigo_departamento": "05", "poblacion": 9})
     with in_splits(spark, 1_000), caplog.at_level(logging.INFO, "casepipe"):
         parsed = parse_downloads(spark, str(tmp_path / "a.csv"))

@@ -163,7 +163,7 @@ def test_a_half_replaced_refined_zone_is_refused_until_it_is_published_again(spa
     publish(1)
     write = Report.publish
     with monkeypatch.context() as patch, stopped():
-        patch.setattr(Report, "publish", lambda report, *rest: stop_here() if report is SUMMARY else write(report, *rest))
+        patch.setattr(Report, "publish", lambda each, *rest: stop_here() if each is SUMMARY else write(each, *rest))
         publish(5)
     with pytest.raises(IncompleteTableError):
         read_reports(spark, str(tmp_path))
