@@ -45,6 +45,12 @@ def map_texts(
     return with_valid_text(rows).mapInArrow(run, schema)
 
 
+def collect_batch(rows: DataFrame) -> pa.RecordBatch:
+    """Rows of a bounded size as one batch, to travel with the tasks."""
+    table = rows.toArrow()
+    return pa.record_batch([column.combine_chunks() for column in table.columns], names=table.column_names)
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths start, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

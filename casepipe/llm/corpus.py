@@ -45,3 +45,13 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 def is_held_out(remainder: int, folds: int = 5) -> Column:
     """Whether the CRC-32 of `doc_id`, as text, leaves this remainder. A row without an id is not held out."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(remainder)
+
+
+def lowest_draws(rows: DataFrame, size: int) -> DataFrame:
+    """A repeatable sample of at most `size` different rows: those with the lowest 64-bit hash `draw`.
+
+    All but a few times that many are filtered out where they lie, so the cost does not grow with the tasks.
+    """
+    share = 4 * size / max(1, rows.count())
+    likely = rows.where(F.col("draw") / 2.0**64 + 0.5 <= share).distinct()
+    return likely.orderBy("draw", *rows.drop("draw").columns).limit(size)

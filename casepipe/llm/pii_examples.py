@@ -10,7 +10,7 @@ import string
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casepipe.llm.corpus import whole_text
+from casepipe.llm.corpus import lowest_draws, whole_text
 from casepipe.llm.pii_candidates import CUES, HARMLESS_CUES, iban_remainder
 from casepipe.llm.pii_rules import Span, digits_of, passes_luhn
 
@@ -76,8 +76,9 @@ _CARRIER_CHARACTERS = 200
 
 def planted_examples(docs: DataFrame, count: int = 4_000, seed: int = 0) -> list[Example]:
     """`count` short annotated texts. Their words come from at most `count` documents, drawn by a hash of the text."""
-    drawn = docs.select(F.xxhash64(whole_text()).alias("draw"), F.left(whole_text(), F.lit(_CARRIER_CHARACTERS)))
-    carriers = [text for _, text in drawn.orderBy("draw").take(count)]
+    carrier = F.left(whole_text(), F.lit(_CARRIER_CHARACTERS))
+    drawn = docs.select(F.xxhash64(whole_text()).alias("draw"), carrier.alias("carrier"))
+    carriers = [text for _, text in lowest_draws(drawn, count).collect()]
     words = [word for text in carriers for word in text.split() if word.isalpha()] or ["word"]
     chance = random.Random(seed)
     return [_example(chance, words) for _ in range(count)]

@@ -14,7 +14,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casepipe.llm.batches import SLICE_BYTES, Terms, lists_of, map_texts, owners_of, slices, with_valid_text
+from casepipe.llm.batches import (
+    SLICE_BYTES,
+    Terms,
+    collect_batch,
+    lists_of,
+    map_texts,
+    owners_of,
+    slices,
+    with_valid_text,
+)
 from casepipe.sources.workspace import materialize
 
 FREQUENT_TERM_BYTES = 8 * 2**20
@@ -83,8 +92,7 @@ def _frequent_terms(source: TermValues) -> pa.RecordBatch:
         if size > room:
             break
         room, lowest = room - size, number
-    frequent = source.table.where(band >= lowest).select("term", *source.types).toArrow()
-    return pa.record_batch([column.combine_chunks() for column in frequent.columns], names=frequent.column_names)
+    return collect_batch(source.table.where(band >= lowest).select("term", *source.types))
 
 
 def _sum_frequent(split: Splitter, frequent: pa.RecordBatch, texts: pa.StringArray) -> list:

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casepipe.llm.batches import Terms, bounds_of, lists_of, map_texts, owners_of, terms_of, words_of
+from casepipe.llm.batches import Terms, bounds_of, collect_batch, lists_of, map_texts, owners_of, terms_of, words_of
 from casepipe.llm.block_max import BlockMaxIndex, Vectors
 from casepipe.llm.calibration import Calibration, fit_calibration
 from casepipe.llm.corpus import whole_text
@@ -78,22 +78,22 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents whose `doc_id` has a `toxic` of 0 or 1 in `labels`.
 
-    Terms are chosen on the labelled rows and weighted by their frequency in all of `docs`. At most `max_examples`
-    rows, drawn by a hash of their text, are indexed, and at most as many calibrate the vote. Null ids and labels are
-    ignored, and a document with conflicting labels is toxic. Without labels every text scores nearly 0.
+    Terms are chosen on the labelled texts and weighted by their frequency in all of `docs`. At most `max_examples`
+    texts, drawn by their hash, are indexed, and at most as many calibrate the vote. Copies of a text are one example,
+    under their smallest id, which is toxic if any label says so. Null ids and labels are ignored. Without labels
+    every text scores nearly 0.
     """
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
-    labelled = LookupJoin(docs.select("doc_id", "text"), materialize(known), "doc_id").inner()
-    labelled = labelled.withColumn("draw", F.xxhash64(whole_text()))
-    calibrates = F.pmod("draw", F.lit(_CALIBRATION_FOLDS)) == 0
-
-    terms = _telling_terms(labelled.where(~calibrates), max_terms)
+    copies = LookupJoin(docs.select("doc_id", whole_text().alias("text")), materialize(known), "doc_id").inner()
+    texts = copies.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
+    draw = F.xxhash64("text")
+    texts = texts.withColumns({"draw": draw, "calibrates": F.pmod(draw, F.lit(_CALIBRATION_FOLDS)) == 0})
+    with materialized(texts) as labelled:
+        terms = _telling_terms(labelled.where("NOT calibrates"), max_terms)
+        with materialized(map_texts(labelled, partial(term_counts, terms), _COUNTS)) as counted:
+            examples = collect_batch(lowest_draws(counted.where(F.size("counts") > 0), max_examples))
+            unseen = collect_batch(lowest_draws(counted.where("calibrates"), max_examples))
     rarity = _inverse_document_frequencies(docs, terms)
-    counted = map_texts(labelled, partial(term_counts, terms), _COUNTS)
-    with materialized(counted) as rows:
-        rows = rows.withColumn("calibrates", calibrates)
-        examples = _sample(rows.where(F.size("counts") > 0), max_examples)
-        unseen = _sample(rows.where("calibrates"), max_examples)
 
     def model_of(chosen: pa.RecordBatch) -> ToxicityModel:
         index = BlockMaxIndex(tf_idf(chosen.column("counts"), rarity), len(terms))
@@ -181,8 +181,3 @@ def _inverse_document_frequencies(docs: DataFrame, terms: pa.StringArray) -> np.
     for term, texts in present.groupBy("term").count().collect():
         frequencies[term] = texts
     return 1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))
-
-
-def _sample(rows: DataFrame, size: int) -> pa.RecordBatch:
-    table = rows.orderBy("draw", "toxic", "doc_id").limit(size).toArrow()
-    return pa.record_batch([column.combine_chunks() for column in table.columns], names=table.column_names)
