@@ -65,7 +65,9 @@ def test_held_out_examples_are_found_precisely(spark, small_texts, detector):
     findings = detector.findings(pa.array(texts))
     found = {(number, *span[:3]) for number, of_text in enumerate(findings) for span in of_text}
     assert len(found & wanted) > 0.97 * len(wanted)
-    assert len(found & wanted) > 0.93 * len(found)
+    # The rules' spans stay whatever the trees say, so only the others show how precise the trees are.
+    added = {(number, *span[:3]) for number, of_text in enumerate(findings) for span in of_text if not span[-1]}
+    assert len(added & wanted) > 0.97 * len(added)
 
 
 def test_format_and_context_decide_what_is_redacted(spark, detector):

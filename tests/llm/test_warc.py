@@ -51,7 +51,8 @@ def test_segments_are_gathered_from_any_file_and_damage_is_named(spark, tmp_path
 
     # Corrupted records, made up for this test.
     segments = [*in_three(b"<whole>"), in_three(b"<whole>")[1], *in_three(b"<long>", 5), *in_three(b"<gap>")[::2]]
-    segments += [*in_three(b"<open>")[:2], *in_three(b"<headless>")[1:], *in_three(b"<two>"), segment(b"<two>", 2, b"x")]
+    segments += [*in_three(b"<open>")[:2], *in_three(b"<headless>")[1:]]
+    segments += [*in_three(b"<two>"), segment(b"<two>", 2, b"x")]
     (tmp_path / "a.warc").write_bytes(b"".join(segments[::-2]) + segment(b"<cut>", 1, MESSAGE)[:-30])
     (tmp_path / "b.warc.gz").write_bytes(gzip.compress(b"".join(segments[-2::-2])) + gzip.compress(segments[0])[:-20])
     assert rows(read_archives(spark, str(tmp_path)), "record_id", "payload", "problem") == [
