@@ -11,7 +11,7 @@ from casepipe.sources.csv_files import conform, read_csv, read_csv_inferred, wri
 from casepipe.sources.incremental import SnapshotTable
 from casepipe.sources.jdbc import RelationalTable
 from casepipe.sources.workspace import materialized, shared_folder
-from tests.support import failing_where, frame, instant, rows, settings, stopped
+from tests.support import failing_where, frame, instant, rows, stopped
 
 TRICKY_TEXTS = [" a ", " ", "05", 'dijo "sí", y\nsalió', '"', '""', "a\r\nb", "\r", "\\", '\\"', "#", ",", "\0", "𝔸"]
 NUMBERS = columns(id=BIGINT)
