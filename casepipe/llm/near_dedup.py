@@ -7,8 +7,9 @@ a bucket is lost, yet its pairs are not enumerated:
 1. Identical texts are represented once.
 2. Each member of a bucket is aligned with the bucket's most central member. This settles a family of copies with
    as many alignments as it has members.
-3. Members that are still in another class are strays. Those that provably have no partner, like texts that merely
-   share a passage with many others, are let go. The rest are aligned with the members of other classes.
+3. Members that are still in another class than the centre are strays. In a bucket of a few they are aligned with
+   the others. In a crowded one, exact prefix filtering (Xiao, Wang, Lin and Yu 2008) finds their possible partners,
+   so texts that merely share a passage, and the outliers of a large family, meet almost nobody.
 """
 
 from collections.abc import Iterator
@@ -106,8 +107,9 @@ def _classified(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
     if not further_links.isEmpty():
         classes = _classes(links.union(further_links))
 
-    class_of_text = materialize(_with_class(texts.drop("buckets"), classes))
-    classified = materialize(rows.drop("buckets").join(class_of_text, "text_key"))
+    linked = LookupJoin(texts, classes, "node").inner().select("text_key", "component")
+    own_class = F.struct("component", F.when(F.isnull("component"), F.col("text_key")))
+    classified = materialize(LookupJoin(rows.drop("buckets"), linked, "text_key").left().withColumn("class", own_class))
     precedence = F.struct(F.isnull("doc_id"), "doc_id", "text_key", "row")
     return over_groups(classified, "class", best=F.min(precedence), class_size=F.count("*")).withColumns(
         {"class_id": F.col("best.doc_id"), "kept": F.col("best.row") == F.col("row")}
@@ -153,34 +155,45 @@ def _aligned(pairs: DataFrame, words: DataFrame, resemblance: Resemblance) -> Da
 
 
 def _classes(links: DataFrame) -> DataFrame:
-    return materialize(connected_components(links.select("a", "b", F.col("b").alias("near"))))
+    edges = links.select("a", "b", F.col("b").alias("near"))
+    return materialize(connected_components(edges, edge_count=links.count()))
 
 
-def _with_class(nodes: DataFrame, classes: DataFrame) -> DataFrame:
-    labelled = LookupJoin(nodes, classes, "node").left()
-    return labelled.withColumn("class", F.coalesce("component", "node")).drop("component")
+def _with_class(rows: DataFrame, node: str, classes: DataFrame, name: str) -> DataFrame:
+    return LookupJoin(rows, classes.toDF(node, name), node).left().withColumn(name, F.coalesce(name, node))
 
 
 def _stray_pairs(members: DataFrame, classes: DataFrame, words: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """The pairs that could still join two classes: a stray `b`, and a member `a` of its bucket in another class."""
-    labelled = materialize(_with_class(members.where("size > 2"), classes))
-    leading = F.max(F.when(F.col("node") == F.col("centre"), F.col("class")))
-    unsettled = over_groups(labelled, "bucket", leading=leading, least=F.min("class"), most=F.max("class"))
-    unsettled = unsettled.where("least != most AND node != centre")
-    unsettled = materialize(unsettled.withColumn("is_stray", F.col("class") != F.col("leading")))
+    """The pairs that could still join two classes: a stray `b`, and a member `a` of another class."""
+    labelled = _with_class(members.where("size > 2 AND node != centre"), "node", classes, "class")
+    labelled = _with_class(labelled, "centre", classes, "leading")
+    labelled = materialize(labelled.withColumn("is_stray", F.col("class") != F.col("leading")))
 
-    is_crowded = F.col("size") > SMALL_BUCKET
-    loners = materialize(_loners(unsettled.where(is_crowded), words, resemblance))
-    hopeful = LookupJoin(unsettled.where(is_crowded), loners, "node").unmatched()
-    hopeful = hopeful.unionByName(unsettled.where(~is_crowded))
+    crowded = labelled.where(F.col("size") > SMALL_BUCKET)
+    unsettled = LookupJoin(crowded, crowded.where("is_stray").select("bucket").distinct(), "bucket").matched()
+    nodes = materialize(unsettled.groupBy("node", "class").agg(F.max("is_stray").alias("is_stray")))
+    prefixes = materialize(_prefixes(LookupJoin(words, nodes, "node").inner(), resemblance))
+    longer = F.greatest("a.length", "b.length")
+    enough_left = longer - F.least("a.left", "b.left") <= resemblance.edit_share * longer
 
-    strays = hopeful.where("is_stray").select("bucket", F.col("node").alias("b"), F.col("class").alias("stray_class"))
-    pairs = hopeful.join(strays, "bucket").where("NOT is_stray OR class < stray_class")
-    return pairs.select(F.col("node").alias("a"), "b")
+    by_prefix = _across_classes(prefixes, "shingle").where(enough_left)
+    by_bucket = _across_classes(labelled.where(F.col("size") <= SMALL_BUCKET), "bucket")
+    return by_prefix.select("a.node", "b.node").union(by_bucket.select("a.node", "b.node")).toDF("a", "b")
 
 
-def _loners(members: DataFrame, words: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """The strays that cannot be linked to any member of another class, as too few of their shingles occur in one."""
+def _across_classes(rows: DataFrame, key: str) -> DataFrame:
+    """Each stray `b` beside the rows `a` of other classes that have its key. Two strays meet once."""
+    pairs = rows.alias("a").join(rows.where("is_stray").alias("b"), key)
+    return pairs.where("a.class < b.class OR (a.class > b.class AND NOT a.is_stray)")
+
+
+def _prefixes(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Each text's rarest shingles, one more than it may lose, each with how many are `left` from it on.
+
+    Linked texts have a common shingle among these, with enough left in both. Shingles that only one class has rank
+    first, and are then omitted, as they cannot lead to another.
+    """
+    facts = texts.select("node", "class", "is_stray", "words")
 
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -189,15 +202,13 @@ def _loners(members: DataFrame, words: DataFrame, resemblance: Resemblance) -> D
                 shingles = pa.array(resemblance.shingles(some.column("words")), pa.list_(pa.int64()))
                 yield some.drop_columns("words").append_column("shingles", shingles)
 
-    nodes = materialize(members.groupBy("node", "class").agg(F.max("is_stray").alias("is_stray")))
-    texts = LookupJoin(words, nodes, "node").inner().select(*nodes.columns, "words")
-
-    def occurrences(rows: DataFrame) -> DataFrame:
-        spelt = rows.mapInArrow(spell_out, "node long, class long, is_stray boolean, shingles array<long>")
-        return spelt.select("node", "class", F.size("shingles").alias("length"), F.explode("shingles").alias("shingle"))
-
-    spread = occurrences(texts).groupBy("shingle").agg((F.min("class") != F.max("class")).alias("is_shared"))
-    shared = materialize(spread.where("is_shared").select("shingle"))
-    found = LookupJoin(occurrences(texts.where("is_stray")), shared, "shingle").matched().groupBy("node", "length")
-    hopeful = found.count().where(F.col("length") - F.col("count") <= resemblance.edit_share * F.col("length"))
-    return nodes.where("is_stray").join(hopeful, "node", "anti").select("node")
+    spelt = facts.mapInArrow(spell_out, "node long, class long, is_stray boolean, shingles array<long>")
+    occurrences = spelt.withColumn("length", F.size("shingles")).withColumn("shingle", F.explode("shingles"))
+    occurrences = occurrences.drop("shingles")
+    spread = occurrences.groupBy("shingle").agg(
+        F.count("*").alias("frequency"), (F.min("class") != F.max("class")).alias("is_shared")
+    )
+    shared = LookupJoin(occurrences, materialize(spread.where("is_shared").drop("is_shared")), "shingle").inner()
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("frequency"), "shingle")
+    ranked = shared.withColumn("left", F.row_number().over(commonest_first)).drop("frequency")
+    return ranked.where(F.col("length") - F.col("left") <= resemblance.edit_share * F.col("length"))
