@@ -104,7 +104,7 @@ def _spelt(words: Column) -> Column:
 def _item_shingles(items: DataFrame, overlap: Overlap) -> DataFrame:
     """Each different `shingle` of each `item`, with its `hash` and the item's `size`."""
     sets = items.select("item", F.array_distinct(overlap.shingles(_spelt)).alias("shingles"))
-    rows = sets.select("item", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    rows = sets.withColumn("size", F.size("shingles")).select("item", "size", F.explode("shingles").alias("shingle"))
     return materialize(rows.withColumn("hash", F.xxhash64(F.split("shingle", " "))))
 
 
