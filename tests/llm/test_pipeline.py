@@ -8,6 +8,7 @@ import corpus_pipeline
 from casepipe.llm import jobs
 from casepipe.llm.corpus import BENCHMARK, DOCUMENTS, LABELS, PAGES
 from casepipe.llm.vocabulary import tokenizer_file
+from casepipe.operators import lookup
 from tests.llm.support import prose
 from tests.support import arrow_table, in_order, rows
 
@@ -20,13 +21,16 @@ def data_folder(folder, content):
     return str(folder)
 
 
-def test_each_stage_removes_its_own_kind_of_text_and_no_other(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_bytes", [lookup.BROADCAST_LIMIT_BYTES, 100])
+def test_each_stage_removes_its_own_kind_of_text_and_no_other(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", broadcast_bytes)
+    monkeypatch.setattr(lookup, "HOT_KEY_ROWS", 20)
     clean = {number: " ".join(prose(number, 80, 500)) for number in range(150)}
     question = "which of these four rivers is the longest one"
     texts = {number: text + "\nAll rights reserved." * (number % 2) for number, text in clean.items()}
     toxic = {200 + number: " ".join([*prose(200 + number, 80, 500), "nitwit"]) for number in range(50)}
     others = {300: clean[0], 301: f"Copied: {clean[1]}", 302: f"Quiz: {question}?", 303: None, 304: "", None: "No id."}
-    records = [*(texts | toxic | others).items(), (2, clean[2])]
+    records = [*(texts | toxic | others).items(), *[(3, texts[3])] * 30]
     content = {
         DOCUMENTS: [{"doc_id": number, "text": text} for number, text in records],
         LABELS: [{"doc_id": number, "toxic": int(number in toxic)} for number in range(240)],
@@ -35,7 +39,7 @@ def test_each_stage_removes_its_own_kind_of_text_and_no_other(spark, tmp_path):
     result = corpus_pipeline.run(spark, data_folder(tmp_path, content), str(tmp_path / "out"))
 
     stages = [spark.read.parquet(str(tmp_path / "out" / name)) for name, _ in corpus_pipeline.STAGES[:-1]]
-    assert [stage.count() for stage in stages] == [157, 157, 153, 152]
+    assert [stage.count() for stage in stages] == [186, 186, 153, 152]
     assert all(stage.schema == DOCUMENTS.schema for stage in stages)
     left = clean | {303: "", None: "No id."}
     assert rows(stages[-1], "doc_id", "n_chars") == in_order((number, len(text)) for number, text in left.items())
