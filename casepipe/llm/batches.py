@@ -14,20 +14,30 @@ from pyspark.sql.types import StructType
 from casepipe.llm.corpus import whole_text
 
 SLICE_BYTES = 2 * 2**20
+BATCH_BYTES = 4 * 2**20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def slices(batches: Iterator[pa.RecordBatch], slice_bytes: int) -> Iterator[tuple[pa.RecordBatch, pa.StringArray]]:
-    """Runs of rows with about `slice_bytes` of `text` at most, each as its other columns and its texts."""
+    """Runs of rows with about `slice_bytes` of `text`, each as its other columns and its texts."""
     for batch in filter(len, batches):
         texts, others = batch.column("text"), batch.drop_columns("text")
         ends = bounds_of(pc.binary_length(texts).to_numpy() + 1)
-        even_cuts = np.linspace(0, ends[-1], -(-ends[-1] // slice_bytes) + 1)
+        even_cuts = np.linspace(0, ends[-1], max(1, round(ends[-1] / slice_bytes)) + 1)
         for start, stop in pairwise(np.unique(np.searchsorted(ends, even_cuts))):
             yield others[start:stop], texts[start:stop].cast(pa.string())
+        pa.default_memory_pool().release_unused()
+
 
+def for_array_code(rows: DataFrame) -> DataFrame:
+    """The rows with null texts made empty, and with U+FFFD for any bytes that are not UTF-8.
 
-def with_valid_text(rows: DataFrame) -> DataFrame:
-    """The rows with null texts made empty, and with U+FFFD for any bytes that are not UTF-8."""
+    A batch is held several times over outside the heap, so unless the session has chosen a size, it is set to a
+    small one.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, BATCH_BYTES)
     return rows.withColumn("text", F.make_valid_utf8(whole_text()))
 
 
@@ -42,7 +52,7 @@ def map_texts(
         for others, texts in slices(batches, slice_bytes):
             yield pa.record_batch([*others.columns, *compute(texts)], names=names)
 
-    return with_valid_text(rows).mapInArrow(run, schema)
+    return for_array_code(rows).mapInArrow(run, schema)
 
 
 def collect_batch(rows: DataFrame) -> pa.RecordBatch:

@@ -18,11 +18,11 @@ from casepipe.llm.batches import (
     SLICE_BYTES,
     Terms,
     collect_batch,
+    for_array_code,
     lists_of,
     map_texts,
     owners_of,
     slices,
-    with_valid_text,
 )
 from casepipe.sources.workspace import materialize
 
@@ -59,7 +59,7 @@ def count_terms(docs: DataFrame, split: Splitter, term_type: str, slice_bytes: i
             terms = split(texts)
             yield pa.record_batch({"term": terms.distinct, "n": np.bincount(terms.codes)})
 
-    counts = with_valid_text(docs.select("text")).mapInArrow(count, f"term {term_type}, n long")
+    counts = for_array_code(docs.select("text")).mapInArrow(count, f"term {term_type}, n long")
     return counts.groupBy("term").agg(F.sum("n").alias("n"))
 
 

@@ -10,12 +10,12 @@ import pyarrow.compute as pc
 from tokenizers import Regex, Tokenizer
 from tokenizers.pre_tokenizers import PreTokenizer, Split
 
-from casepipe.llm.batches import bounds_of, bytes_of, lists_of
+from casepipe.llm.batches import BATCH_BYTES, bounds_of, bytes_of, lists_of
 from casepipe.llm.merges import MergeTable
 from casepipe.llm.pretokens import Pretokenizer
 
 # Words repeat, so the more text is tokenized together, the less there is to do per word.
-TOKENIZED_TOGETHER_BYTES = 8 * 2**20
+TOKENIZED_TOGETHER_BYTES = BATCH_BYTES
 
 # The split patterns for which `Pretokenizer` may cut texts beforehand: the one that a byte-level pre-tokenizer
 # implies, and its variant that drops white space and takes digits one by one.
