@@ -47,12 +47,17 @@ class PpmModel:
 
     def term_values(self) -> TermValues:
         """The `score` of each symbol in its full context."""
+        return TermValues(partial(_grams, self.order, self.fold_case), self._seen(), self._look_up)
+
+    def _seen(self) -> DataFrame:
         deepest = self.trie.where(F.col("n").isNotNull() & (F.col("edge") >= _marker(self.order)))
-        seen = deepest.select((F.col("edge") - _marker(self.order)).alias("term"), "n", F.col("log10p").alias("score"))
-        return TermValues(partial(_grams, self.order, self.fold_case), seen, self._look_up)
+        return deepest.select((F.col("edge") - _marker(self.order)).alias("term"), "n", F.col("log10p").alias("score"))
 
     def _look_up(self, rows: DataFrame) -> DataFrame:
-        return rows.join(materialize(self._walk(rows.select("term").distinct())), "term")
+        """Only a symbol that never followed its full context has to be followed down the trie."""
+        seen = self._seen().drop("n")
+        unseen = rows.select("term").distinct().join(seen, "term", "anti")
+        return rows.join(seen.union(materialize(self._walk(unseen))), "term")
 
     def _walk(self, grams: DataFrame) -> DataFrame:
         """Each gram's `score`: the escapes down to the longest context that knows its symbol, and that symbol."""
