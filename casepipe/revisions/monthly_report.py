@@ -11,7 +11,7 @@ from casepipe.revisions.winners import REVISION_ORDER, winning_revisions
 from casepipe.schemas import BIGINT, CASE_REVISIONS, DATE, TEXT, columns, pick
 from casepipe.sources.batch_log import BatchLog, LogLayout
 from casepipe.sources.incremental import SnapshotTable
-from casepipe.sources.workspace import cached, materialized
+from casepipe.sources.workspace import materialized
 
 _COUNTS = columns(**dict.fromkeys(OUTCOMES, BIGINT))
 _ORIGIN = pick(CASE_REVISIONS, *REVISION_ORDER)
@@ -42,9 +42,9 @@ class MonthlyReport:
         offered = winning_revisions(_entries(revisions, is_dated() & ~F.col("withdrawn")))
         self._update_report()
         with materialized(offered) as offered:
-            booked = self._ledger.read(ranges=self._ledger.ranges_of(offered))
-            with cached(_corrections(booked, offered)) as corrections:
-                self._ledger.append(corrections, self._ledger.last_batch() + 1)
+            ranges = self._ledger.ranges_of(offered)
+            corrections = _corrections(self._ledger.read(ranges=ranges), offered)
+            self._ledger.append(corrections, self._ledger.last_batch() + 1, ranges=ranges)
         self._update_report()
 
     def read(self) -> DataFrame:

@@ -12,7 +12,7 @@ from contextlib import suppress
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -98,31 +98,44 @@ class BatchLog:
         others = {number: found for number, found in parts.items() if len(found) > 1}
         return settled.unionByName(self._combine(self._scan(others))) if others else settled
 
-    def append(self, rows: DataFrame, batch: int, *, afresh: bool = False) -> DataFrame:
+    def append(
+        self, rows: DataFrame, batch: int, *, ranges: dict[int, int] | None = None, afresh: bool = False
+    ) -> DataFrame:
         """Add `rows`, or with `afresh` let them replace everything. Returns the rows stored under the batch number.
 
-        `rows` is computed twice, first for its keys alone.
+        `rows` is computed twice, first for its keys alone, unless it comes with the `ranges_of` its own input.
         """
         manifest = self._manifest()
         if batch > manifest.batch:
-            parts = {} if afresh else dict(manifest.parts)
-            new_slots, merged_slots, merged = {}, {}, {}
-            for number, count in self.ranges_of(rows).items():
-                kept, free = parts.get(number, []), self._free_slots(manifest.parts.get(number, []))
+            planned, new_slots, merged_slots, merged = {}, {}, {}, {}
+            for number, count in (self.ranges_of(rows) if ranges is None else ranges).items():
+                stored = manifest.parts.get(number, [])
+                kept, free = [] if afresh else stored, self._free_slots(stored)
                 if due := self._due(kept):
                     merged[number], merged_slots[number] = due, free.pop(0)
                     kept = [*kept[: -len(due)], _Part(merged_slots[number], due[-1].batch, sum(p.rows for p in due))]
                 new_slots[number] = free.pop(0)
-                parts[number] = [*kept, _Part(new_slots[number], batch, count)]
-            written = self._into_slots(rows, new_slots)
+                planned[number] = [*kept, _Part(new_slots[number], batch, count)]
+            slotted = self._into_slots(rows, new_slots)
             if merged:
-                written = written.union(self._into_slots(self._combine(self._scan(merged)), merged_slots))
-            if new_slots:
-                writer = written.hint("rebalance", "id_range", "slot").write.option("partitionOverwriteMode", "dynamic")
-                writer.parquet(self.path, mode="overwrite", partitionBy=["id_range", "slot"])
-            self._publish(_Manifest(batch, parts, 1 - manifest.turn))
+                slotted = slotted.union(self._into_slots(self._combine(self._scan(merged)), merged_slots))
+            empty = self._write(slotted, {*new_slots.items(), *merged_slots.items()})
+            filled = {at: [part for part in parts if (at, part.slot) not in empty] for at, parts in planned.items()}
+            self._publish(_Manifest(batch, filled if afresh else manifest.parts | filled, 1 - manifest.turn))
         return self.read(after=batch - 1, before=batch + 1)
 
+    def _write(self, slotted: DataFrame, places: set[tuple[int, int]]) -> set[tuple[int, int]]:
+        """Write rows over whatever their ranges and slots held, and return the places that got none."""
+        if not places:
+            return places
+        seen, folders = Observation(), ["id_range", "slot"]
+        observed = slotted.hint("rebalance", *folders).observe(seen, F.collect_set(F.struct(*folders)).alias("places"))
+        observed.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", folders)
+        written = set(map(tuple, seen.get["places"]))
+        if not written <= places:
+            raise ValueError("the batch has rows outside the ranges that were given for it")
+        return places - written
+
     def _due(self, parts: list[_Part]) -> list[_Part]:
         """The newest parts of a range, if it is time to merge them."""
         if len(parts) < max(2, self._layout.most_parts):

@@ -13,7 +13,6 @@ from casepipe.operators.time_join import followed_within
 from casepipe.revisions.case_store import CaseStore
 from casepipe.schemas import CASE_REVISIONS, CASES, INT, columns, pick
 from casepipe.sources.batch_log import BatchLog, LogLayout
-from casepipe.sources.workspace import cached
 from casepipe.streaming.base import StreamJob
 
 
@@ -42,12 +41,12 @@ class RevisionIntake(StreamJob):
         return revisions.writeStream.foreachBatch(self._store)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = {"ranges": self.on_time.ranges_of(batch), "before": batch_id}
-        seen = self.on_time.read(**earlier).union(self.late.read(**earlier)).select("revision_id")
+        ranges = self.on_time.ranges_of(batch)
+        on_time, late = (table.read(ranges=ranges, before=batch_id) for table in (self.on_time, self.late))
+        unseen = batch.distinct().join(on_time.union(late).select("revision_id"), "revision_id", "left_anti")
         is_late = self._delay_seconds() > self.late_after_seconds
-        with cached(batch.distinct().join(seen, "revision_id", "left_anti")) as unseen:
-            self.on_time.append(unseen.where(~is_late), batch_id)
-            self.late.append(unseen.where(is_late), batch_id)
+        self.on_time.append(unseen.where(~is_late), batch_id, ranges=ranges)
+        self.late.append(unseen.where(is_late), batch_id, ranges=ranges)
 
     @staticmethod
     def _delay_seconds() -> Column:
@@ -103,12 +102,11 @@ class DeathNotices(StreamJob):
         return events.select(self._events.schema.names).writeStream.foreachBatch(self._store)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = {"ranges": self._events.ranges_of(batch), "before": batch_id}
-        with cached(batch.subtract(self._events.read(**earlier))) as unseen:
-            new = self._events.append(unseen, batch_id)
-        old = self._events.read(**earlier)
-        with cached(self._pair(new, new.union(old)).union(self._pair(old, new))) as found:
-            self._pairs.append(found, batch_id)
+        ranges = self._events.ranges_of(batch)
+        unseen = batch.subtract(self._events.read(ranges=ranges, before=batch_id))
+        new = self._events.append(unseen, batch_id, ranges=ranges)
+        old = self._events.read(ranges=ranges, before=batch_id)
+        self._pairs.append(self._pair(new, new.union(old)).union(self._pair(old, new)), batch_id, ranges=ranges)
 
     def _pair(self, with_publications: DataFrame, with_notices: DataFrame) -> DataFrame:
         publications, notices = self._publications(with_publications), self._notices(with_notices)

@@ -50,6 +50,16 @@ def test_small_batches_are_merged_in_bounded_space_without_rewriting_a_large_one
     assert len(list(tmp_path.glob("id_range=0/*"))) <= 8
 
 
+def test_a_batch_without_rows_does_not_revive_what_its_slot_once_held(spark, tmp_path):
+    log = number_log(spark, tmp_path)
+    log.append(spark.range(1), 0)
+    spark.range(5, 6).write.parquet(str(tmp_path / "id_range=0/slot=1"))
+    log.append(spark.range(9).subtract(spark.range(9)), 1, ranges={0: 9})
+    with pytest.raises(ValueError, match="outside"):
+        log.append(spark.range(9), 2, ranges={1: 9})
+    assert (log.last_batch(), rows(log.read())) == (1, [(0,)])
+
+
 def test_sparse_ids_wrap_around_and_the_division_cannot_change(spark, tmp_path):
     number_log(spark, tmp_path, ranges=3).append(spark.range(50).select(F.xxhash64("id").alias("id")), 0)
     assert len(list(tmp_path.glob("id_range=*"))) == 3
