@@ -27,7 +27,7 @@ from casepipe.llm.corpus import packed, text_key
 from casepipe.llm.groups import over_groups
 from casepipe.llm.order_minhash import shingle_hashes, sketches, word_hashes
 from casepipe.operators.components import connected_components
-from casepipe.operators.lookup import LookupJoin
+from casepipe.operators.lookup import LookupJoin, broadcast_if_small
 from casepipe.sources.workspace import materialize
 
 # In buckets up to this size, aligning the strays costs less than proving that they need not be aligned.
@@ -182,9 +182,15 @@ def _stray_pairs(members: DataFrame, classes: DataFrame, words: DataFrame, resem
 
 
 def _across_classes(rows: DataFrame, key: str) -> DataFrame:
-    """Each stray `b` beside the rows `a` of other classes that have its key. Two strays meet once."""
-    pairs = rows.alias("a").join(rows.where("is_stray").alias("b"), key)
-    return pairs.where("a.class < b.class OR (a.class > b.class AND NOT a.is_stray)")
+    """Each stray `b` beside the rows `a` of other classes that have its key. Two strays meet once.
+
+    A row meets a class before it meets the members, so a large class of strays is never paired with itself.
+    """
+    strays = rows.where("is_stray").select(key, F.col("class").alias("other"), F.struct("*").alias("b"))
+    classes = broadcast_if_small(strays.drop("b").distinct())
+    visits = rows.select(key, F.struct("*").alias("a")).join(classes, key)
+    visits = visits.where("a.class < other OR (a.class > other AND NOT a.is_stray)")
+    return visits.join(strays.hint("merge"), [key, "other"])
 
 
 def _prefixes(texts: DataFrame, resemblance: Resemblance) -> DataFrame:

@@ -77,6 +77,13 @@ def test_many_copies_and_a_common_passage_need_few_alignments(spark, monkeypatch
     assert sum(counts) < 2 * len(texts)
 
 
+def test_a_large_class_of_strays_is_not_paired_with_itself(spark):
+    family = 300_000
+    facts = ("0 AS shingle", "id AS node", "least(id, 1) AS class", "id > 0 AS is_stray")
+    pairs = near_dedup._across_classes(spark.range(family + 1).selectExpr(*facts), "shingle")
+    assert rows(pairs.groupBy("a.node").count()) == [(0, family)]
+
+
 def test_one_of_each_class_of_odd_rows_stays_with_all_its_columns(spark):
     long = ODD_ROWS[-2][1]
     docs = corpus(spark, [*ODD_ROWS, (6, f"New start. {long}"), (7, "a ROW\nwithout an id."), (8, "A row")])
