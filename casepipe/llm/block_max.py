@@ -32,6 +32,14 @@ class Vectors(NamedTuple):
         entries = ranges(self.bounds[numbers], lengths)
         return Vectors(bounds_of(lengths), self.terms[entries], self.weights[entries])
 
+    def alike_together(self) -> np.ndarray:
+        """The numbers of the vectors, none of them empty, by their heaviest term and its weight.
+
+        Indexed in this order, few blocks have a high maximum for any one term, so a search skips more of them.
+        """
+        heaviest = np.lexsort([-self.weights, owners_of(self.bounds)])[self.bounds[:-1]]
+        return np.lexsort([self.weights[heaviest], self.terms[heaviest]])
+
 
 class BlockMaxIndex:
     """Each term's list of the unit vectors that have it, cut into blocks that know their greatest weight."""

@@ -57,7 +57,8 @@ def count_terms(docs: DataFrame, split: Splitter, term_type: str, slice_bytes: i
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in slices(batches, slice_bytes):
             terms = split(texts)
-            yield pa.record_batch({"term": terms.distinct, "n": np.bincount(terms.codes)})
+            times = np.bincount(terms.codes, minlength=len(terms.distinct))
+            yield pa.record_batch({"term": terms.distinct, "n": times}).filter(times > 0)
 
     counts = for_array_code(docs.select("text")).mapInArrow(count, f"term {term_type}, n long")
     return counts.groupBy("term").agg(F.sum("n").alias("n"))

@@ -16,11 +16,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casepipe.llm.batches import Terms, bounds_of, collect_batch, lists_of, map_texts, owners_of, terms_of, words_of
-from casepipe.llm.block_max import BlockMaxIndex, Vectors
+from casepipe.llm.batches import bounds_of, collect_batch, lists_of, map_texts
+from casepipe.llm.block_max import BlockMaxIndex
 from casepipe.llm.calibration import Calibration, fit_calibration
 from casepipe.llm.corpus import lowest_draws, whole_text
 from casepipe.llm.term_sums import count_terms
+from casepipe.llm.term_vectors import COUNTS, once_per_text, term_counts, tf_idf
 from casepipe.operators.lookup import LookupJoin
 from casepipe.sources.workspace import materialize, materialized
 
@@ -28,14 +29,11 @@ MAX_TERMS = 4_096
 MAX_EXAMPLES = 20_000
 NEIGHBOURS = 15
 
-STEM_LETTERS = 5
-
 _CALIBRATION_FOLDS = 5
 # A term is telling if at least this share of the labelled texts that have it are toxic, beyond what chance explains.
 _LEAST_TOXIC_SHARE = 0.5
 _LEAST_TEXTS = 3
 
-_COUNTS = "counts array<struct<term: int, times: bigint>>"
 _EVIDENCE = "array<struct<example_id: bigint, toxic: boolean, cosine: double>>"
 
 
@@ -90,14 +88,16 @@ def fit_toxicity(
     texts = texts.withColumns({"draw": draw, "calibrates": F.pmod(draw, F.lit(_CALIBRATION_FOLDS)) == 0})
     with materialized(texts) as labelled:
         terms = _telling_terms(labelled.where("NOT calibrates"), max_terms)
-        with materialized(map_texts(labelled, partial(term_counts, terms), _COUNTS)) as counted:
+        with materialized(map_texts(labelled, partial(term_counts, terms), COUNTS)) as counted:
             examples = collect_batch(lowest_draws(counted.where(F.size("counts") > 0), max_examples))
             unseen = collect_batch(lowest_draws(counted.where("calibrates"), max_examples))
     rarity = _inverse_document_frequencies(docs, terms)
 
     def model_of(chosen: pa.RecordBatch) -> ToxicityModel:
-        index = BlockMaxIndex(tf_idf(chosen.column("counts"), rarity), len(terms))
-        return ToxicityModel(terms, rarity, chosen.select(["doc_id", "toxic"]), index, neighbours)
+        vectors = tf_idf(chosen.column("counts"), rarity)
+        order = vectors.alike_together()
+        index = BlockMaxIndex(vectors.take(order), len(rarity))
+        return ToxicityModel(terms, rarity, chosen.select(["doc_id", "toxic"]).take(order), index, neighbours)
 
     votes, _, _ = model_of(examples.filter(pc.invert(examples.column("calibrates")))).vote(unseen.column("counts"))
     is_toxic = np.asarray(unseen.column("toxic"))
@@ -110,7 +110,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per row: `doc_id`, the probability `score` that it is toxic, and the nearest examples as `evidence`.
 
     A text without any of the model's terms, such as an empty or null one, has no evidence and gets the rate of
-    toxic texts among its kind. Equally near examples are taken in the order in which they were drawn.
+    toxic texts among its kind. Equally near examples are taken in the order of the index, which is repeatable.
     """
     return map_texts(docs.select("doc_id", "text"), model.judge, f"score double, evidence {_EVIDENCE}")
 
@@ -122,41 +122,9 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return scored.where(F.col("score") < threshold).select("row.*")
 
 
-def term_counts(terms: pa.StringArray, texts: pa.StringArray) -> list[pa.ListArray]:
-    """Per text, the number of each of `terms` that it has, and how many `times`, in the order of `terms`."""
-    found = _words_and_stems(texts)
-    numbers = pc.index_in(found.distinct, terms).fill_null(-1).to_numpy()
-    bounds, codes, times = found.frequencies(numbers >= 0)
-    order = np.lexsort([numbers[codes], owners_of(bounds)])
-    return [lists_of(bounds, pa.StructArray.from_arrays([numbers[codes][order], times[order]], ["term", "times"]))]
-
-
-def tf_idf(counts: pa.ListArray, rarity: np.ndarray) -> Vectors:
-    """Unit vectors in which a term weighs one plus the logarithm of its count, times its rarity."""
-    bounds = bounds_of(counts.value_lengths().to_numpy())
-    terms, times = (field.to_numpy() for field in counts.flatten().flatten())
-    weights, owners = (1 + np.log(times)) * rarity[terms], owners_of(bounds)
-    return Vectors(bounds, terms, weights / np.sqrt(np.bincount(owners, weights**2))[owners])
-
-
-def _words_and_stems(texts: pa.StringArray) -> Terms:
-    """Each run of letters and digits in lower case, and beside it its first letters, which its inflections share."""
-    words = words_of(pc.ascii_split_whitespace(pc.replace_substring_regex(texts, r"[^\pL\pM\pN\s]+", " ")))
-    lowered = pc.utf8_lower(words.distinct)
-    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(lowered, 0, STEM_LETTERS), "-", "")
-    both = terms_of(pa.concat_arrays([lowered, stems]), words.bounds)
-    return Terms(both.distinct, both.codes.reshape(2, -1).T[words.codes].ravel(), 2 * words.bounds)
-
-
-def _once_per_text(texts: pa.StringArray) -> Terms:
-    terms = _words_and_stems(texts)
-    bounds, codes, _ = terms.frequencies(np.ones(len(terms.distinct), bool))
-    return Terms(terms.distinct, codes, bounds)
-
-
 def _telling_terms(labelled: DataFrame, max_terms: int) -> pa.StringArray:
     """The terms with the strongest evidence of being toxic, by a likelihood-ratio test against chance."""
-    toxic, harmless = (count_terms(labelled.where(rows), _once_per_text, "string") for rows in ("toxic", "NOT toxic"))
+    toxic, harmless = (count_terms(labelled.where(rows), once_per_text, "string") for rows in ("toxic", "NOT toxic"))
     both = toxic.withColumn("toxic", F.col("n")).union(harmless.withColumn("toxic", F.lit(0)))
     with materialized(both.groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))) as counts:
         is_tested = F.col("n") >= _LEAST_TEXTS
@@ -174,10 +142,10 @@ def _telling_terms(labelled: DataFrame, max_terms: int) -> pa.StringArray:
 
 
 def _inverse_document_frequencies(docs: DataFrame, terms: pa.StringArray) -> np.ndarray:
-    counts = map_texts(docs.select("text"), partial(term_counts, terms), _COUNTS)
-    # Every text also counts for one more term, whose frequency is thus the number of texts.
-    present = counts.select(F.explode(F.array_append("counts.term", len(terms))).alias("term"))
+    counts = map_texts(docs.select("text"), partial(term_counts, terms), COUNTS)
+    # Every text counts for the term that stands for any word, whose frequency is thus the number of texts.
+    present = counts.select(F.explode(F.array_union("counts.term", F.lit([len(terms)]))).alias("term"))
     frequencies = np.zeros(len(terms) + 1)
     for term, texts in present.groupBy("term").count().collect():
         frequencies[term] = texts
-    return 1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))
+    return 1 + np.log((1 + frequencies[-1]) / (1 + frequencies))

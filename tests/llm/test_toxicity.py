@@ -1,4 +1,8 @@
+import re
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from casepipe.llm import jobs
@@ -6,6 +10,7 @@ from casepipe.llm.batches import bounds_of
 from casepipe.llm.block_max import BlockMaxIndex, Vectors
 from casepipe.llm.calibration import fit_calibration, sigmoid
 from casepipe.llm.corpus import LABELS
+from casepipe.llm.term_vectors import term_counts
 from casepipe.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.support import ODD_ROWS, corpus, prose
 from tests.support import frame, in_order, rows
@@ -44,6 +49,28 @@ def test_most_blocks_are_skipped(monkeypatch):
     assert len(visits) < 0.25 * 100 * 100
 
 
+def test_vectors_are_ordered_by_their_heaviest_term_and_its_weight():
+    dense = np.array([[0, 1, 0], [0.8, 0.6, 0], [0.6, 0, 0.8], [0.6, 0.8, 0], [1, 0, 0]])
+    assert sparse(dense).alike_together().tolist() == [1, 4, 3, 0, 2]
+
+
+def test_term_counts_are_those_of_counting_word_by_word():
+    texts = ["", "?!", "Nitwit, NITWITS!", "nothing telling", "nitwit"]
+    texts += [" ".join(["nitwit", "nitwits", *prose(1, filler)]) for filler in (398, 399)]
+    terms = ["nitwi+", "nitwit", "nitwi-", "absent"]
+
+    def counted(text):
+        words = re.findall(r"\w+", text.lower())
+        stems = Counter(word[:5] for word in words)
+        stressed = [f"{stem}+" for stem, times in stems.items() if times >= max(2, len(words) / 200)]
+        bag = Counter([*words, *(f"{stem}-" for stem in stems.elements()), *stressed])
+        counts = [{"term": number, "times": bag[term]} for number, term in enumerate(terms) if bag[term]]
+        return counts and [*counts, {"term": len(terms), "times": len(words)}]
+
+    (found,) = term_counts(pa.array(terms), pa.array(texts))
+    assert found.to_pylist() == list(map(counted, texts))
+
+
 def test_calibration_recovers_a_known_curve():
     rng = np.random.default_rng(0)
     scores = rng.normal(size=20_000)
@@ -65,6 +92,17 @@ def test_unseen_insults_are_caught_with_evidence_and_odd_rows_are_left_alone(spa
     assert (kept.columns, rows(kept, "doc_id", "text")) == (docs.columns, in_order(ODD_ROWS))
 
 
+def test_a_passing_mention_in_a_long_text_is_told_from_an_insult(spark):
+    def text(number):
+        filler, mentions = [(8, 1), (8, 1), (600, 1), (60, 0), (60, 0), (600, 0)][number % 6]
+        return " ".join(prose(number, filler, 500) + ["nitwit"] * mentions)
+
+    docs = corpus(spark, ((number, text(number)) for number in range(660)))
+    model = fit_toxicity(docs, labels_of(spark, ((number, int(number % 6 < 2)) for number in range(600))))
+    kept = drop_toxic(docs.where("doc_id >= 600"), model)
+    assert rows(kept, "doc_id") == [(number,) for number in range(600, 660) if number % 6 >= 2]
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = corpus(spark, ODD_ROWS)
     scores = rows(score_toxicity(docs, fit_toxicity(docs, labels_of(spark, []))), "score")
