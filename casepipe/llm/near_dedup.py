@@ -18,7 +18,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casepipe.llm.alignment import edit_distance_within
@@ -35,6 +35,9 @@ SMALL_BUCKET = 8
 
 _TEXTS_HASHED_TOGETHER = 256
 
+# Whether a text `a` has to be held against a stray `b`. Two strays meet once, and two of one class never.
+_MEETS_STRAY = "a.class < b.class OR (a.class > b.class AND NOT a.is_stray)"
+
 
 @dataclass(frozen=True)
 class Resemblance:
@@ -49,6 +52,12 @@ class Resemblance:
     sketch_count: int = 24
     sketch_length: int = 3
 
+    def __post_init__(self):
+        if not 0 < self.similarity <= 1:
+            raise ValueError("similarity must be above 0 and at most 1")
+        if min(self.shingle_words, self.sketch_count, self.sketch_length) < 1:
+            raise ValueError("shingles and sketches cannot be empty")
+
     def buckets(self, texts: pa.StringArray) -> list[pa.ListArray]:
         """The hashes of each text's sketches."""
         shingles = shingle_hashes(*word_hashes(texts), self.shingle_words)
@@ -173,31 +182,47 @@ def _stray_pairs(members: DataFrame, classes: DataFrame, words: DataFrame, resem
     unsettled = LookupJoin(crowded, crowded.where("is_stray").select("bucket").distinct(), "bucket").matched()
     nodes = materialize(unsettled.groupBy("node", "class").agg(F.max("is_stray").alias("is_stray")))
     prefixes = materialize(_prefixes(LookupJoin(words, nodes, "node").inner(), resemblance))
-    longer = F.greatest("a.length", "b.length")
-    enough_left = longer - F.least("a.left", "b.left") <= resemblance.edit_share * longer
 
-    by_prefix = _across_classes(prefixes, "shingle").where(enough_left)
-    by_bucket = _across_classes(labelled.where(F.col("size") <= SMALL_BUCKET), "bucket")
-    return by_prefix.select("a.node", "b.node").union(by_bucket.select("a.node", "b.node")).toDF("a", "b")
+    small = labelled.where(F.col("size") <= SMALL_BUCKET)
+    by_bucket = small.alias("a").join(small.where("is_stray").alias("b"), "bucket").where(_MEETS_STRAY)
+    return _prefix_pairs(prefixes, resemblance).union(by_bucket.select("a.node", "b.node"))
 
 
-def _across_classes(rows: DataFrame, key: str) -> DataFrame:
-    """Each stray `b` beside the rows `a` of other classes that have its key. Two strays meet once.
+def _prefix_pairs(prefixes: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Each stray `b` with each node `a` of another class that has a shingle of its prefix at about the same position.
 
-    A row meets a class before it meets the members, so a large class of strays is never paired with itself.
+    A text is first held against the outline of a whole class, and meets the members only if that leaves a link
+    possible. A large class is thus paired neither with itself nor with one that has its passages in another order.
     """
-    strays = rows.where("is_stray").select(key, F.col("class").alias("other"), F.struct("*").alias("b"))
-    classes = broadcast_if_small(strays.drop("b").distinct())
-    visits = rows.select(key, F.struct("*").alias("a")).join(classes, key)
-    visits = visits.where("a.class < other OR (a.class > other AND NOT a.is_stray)")
-    return visits.join(strays.hint("merge"), [key, "other"])
+
+    def may_link(first: str, last: str, shortest: str, longest: str) -> Column:
+        edits = resemblance.edit_share * F.greatest("a.length", longest)
+        matches = (1 - resemblance.edit_share) * F.greatest("a.length", shortest)
+        is_in_band = F.col("a.position").between(F.col(first) - edits, F.col(last) + edits)
+        return is_in_band & (F.least("a.left", "b.left") >= matches)
+
+    strays = prefixes.where("is_stray")
+    outlines = strays.groupBy("shingle", "class").agg(
+        F.min("position").alias("first"),
+        F.max("position").alias("last"),
+        F.min("length").alias("shortest"),
+        F.max("length").alias("longest"),
+        F.max("left").alias("left"),
+    )
+    visits = prefixes.alias("a").join(broadcast_if_small(outlines).alias("b"), "shingle").where(_MEETS_STRAY)
+    visits = visits.where(may_link("first", "last", "shortest", "longest"))
+    visits = visits.select("shingle", "b.class", "a.node", "a.position", "a.length", "a.left")
+    pairs = visits.alias("a").join(strays.hint("merge").alias("b"), ["shingle", "class"])
+    pairs = pairs.where(may_link("b.position", "b.position", "b.length", "b.length"))
+    return pairs.select("a.node", "b.node").toDF("a", "b")
 
 
 def _prefixes(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
     """Each text's rarest shingles, one more than it may lose, each with how many are `left` from it on.
 
-    Linked texts have a common shingle among these, with enough left in both. Shingles that only one class has rank
-    first, and are then omitted, as they cannot lead to another.
+    The rarest shingle that an alignment of linked texts matches is among these in both, with enough left, and its
+    two positions differ by no more than the edits. Shingles that only one class has rank first, and are then
+    omitted, as they cannot lead to another.
     """
     facts = texts.select("node", "class", "is_stray", "words")
 
@@ -209,12 +234,12 @@ def _prefixes(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
                 yield some.drop_columns("words").append_column("shingles", shingles)
 
     spelt = facts.mapInArrow(spell_out, "node long, class long, is_stray boolean, shingles array<long>")
-    occurrences = spelt.withColumn("length", F.size("shingles")).withColumn("shingle", F.explode("shingles"))
-    occurrences = occurrences.drop("shingles")
+    sized = spelt.withColumn("length", F.size("shingles"))
+    occurrences = sized.select("*", F.posexplode("shingles").alias("position", "shingle")).drop("shingles")
     spread = occurrences.groupBy("shingle").agg(
         F.count("*").alias("frequency"), (F.min("class") != F.max("class")).alias("is_shared")
     )
     shared = LookupJoin(occurrences, materialize(spread.where("is_shared").drop("is_shared")), "shingle").inner()
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("frequency"), "shingle")
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("frequency"), "shingle", "position")
     ranked = shared.withColumn("left", F.row_number().over(commonest_first)).drop("frequency")
     return ranked.where(F.col("length") - F.col("left") <= resemblance.edit_share * F.col("length"))

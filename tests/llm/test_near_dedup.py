@@ -3,6 +3,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from casepipe.llm import near_dedup
 from casepipe.llm.alignment import edit_distance_within
@@ -27,6 +28,18 @@ def shared_sketches(one, other):
     return len(set.intersection(*map(set, buckets.to_pylist())))
 
 
+@pytest.fixture
+def alignment_counts(monkeypatch):
+    aligned, counts = near_dedup._aligned, []
+
+    def counting(pairs, *rest):
+        counts.append(pairs.distinct().count())
+        return aligned(pairs, *rest)
+
+    monkeypatch.setattr(near_dedup, "_aligned", counting)
+    return counts
+
+
 def test_the_banded_alignment_is_the_full_one_up_to_its_limit():
     rng = random.Random(1)
     for _ in range(1_500):
@@ -61,27 +74,48 @@ def test_classes_are_those_of_aligning_all_pairs(spark):
     assert rows(found) == [(n, class_of.get(n, n), class_of.get(n, n) == n) for n in range(len(texts))]
 
 
-def test_many_copies_and_a_common_passage_need_few_alignments(spark, monkeypatch):
+def test_many_copies_and_a_common_passage_need_few_alignments(spark, alignment_counts):
     original, passage = prose(1, 200), prose(2, 100)
     texts = [original] * 300 + [edited(original, [n % 200], f"x{n}-") for n in range(300)]
     texts += [passage + prose(100 + n, 60) for n in range(300)]
-    aligned, counts = near_dedup._aligned, []
-
-    def counting(pairs, *rest):
-        counts.append(pairs.distinct().count())
-        return aligned(pairs, *rest)
-
-    monkeypatch.setattr(near_dedup, "_aligned", counting)
     found = near_duplicates(corpus(spark, enumerate(map(" ".join, texts))))
     assert rows(found, "doc_id", "class_id") == [(n, 0 if n < 600 else n) for n in range(900)]
-    assert sum(counts) < 2 * len(texts)
+    assert sum(alignment_counts) < 2 * len(texts)
 
 
 def test_a_large_class_of_strays_is_not_paired_with_itself(spark):
     family = 300_000
     facts = ("0 AS shingle", "id AS node", "least(id, 1) AS class", "id > 0 AS is_stray")
-    pairs = near_dedup._across_classes(spark.range(family + 1).selectExpr(*facts), "shingle")
-    assert rows(pairs.groupBy("a.node").count()) == [(0, family)]
+    prefixes = spark.range(family + 1).selectExpr(*facts, "7 AS position", "90 AS length", "90 AS left")
+    assert rows(near_dedup._prefix_pairs(prefixes, Resemblance()).groupBy("a").count()) == [(0, family)]
+
+
+def test_families_with_the_same_passages_in_another_order_need_few_alignments(spark, alignment_counts):
+    one, other = prose(1, 100), prose(2, 100)
+    texts = [edited(words, [n], f"x{n}-") for words in (one + other, other + one) for n in range(200)]
+    found = near_duplicates(corpus(spark, enumerate(map(" ".join, texts))))
+    assert rows(found, "doc_id", "class_id") == [(n, n // 200 * 200) for n in range(400)]
+    assert sum(alignment_counts) < 4 * len(texts)
+
+
+def test_prefixes_lose_no_link_among_shifted_and_repetitive_texts(spark):
+    rng, texts = random.Random(4), []
+    for period in (3, 11, 60):
+        original = [period * 100 + at % period for at in range(60)]
+        for _ in range(25):
+            start, turn = rng.randrange(8), rng.randrange(9)
+            texts.append(rng.choices(range(2), k=rng.randrange(8)) + original[start + turn :] + original[:turn])
+    links = {(a, b) for a, b in combinations(range(len(texts)), 2) if are_near(texts[a], texts[b])}
+
+    strays = spark.createDataFrame(enumerate(texts), "node long, words array<int>")
+    prefixes = near_dedup._prefixes(strays.selectExpr("*", "node AS class", "true AS is_stray"), Resemblance())
+    assert len(links) > 100 and links <= set(rows(near_dedup._prefix_pairs(prefixes, Resemblance())))
+
+
+@pytest.mark.parametrize("setting", [{"similarity": 0}, {"similarity": 80}, {"shingle_words": 0}, {"sketch_count": 0}])
+def test_senseless_settings_are_refused(setting):
+    with pytest.raises(ValueError):
+        Resemblance(**setting)
 
 
 def test_one_of_each_class_of_odd_rows_stays_with_all_its_columns(spark):
