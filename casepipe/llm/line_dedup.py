@@ -1,31 +1,37 @@
 """Dropping boilerplate lines by mining their templates, as log parsers do (He, Zhu, Zheng and Lyu 2017).
 
 Lines descend a tree of fixed depth: first by their number of tokens, then by each of their leading tokens. Tokens
-with a digit are variable fields from the start. Within a leaf, a position is constant for a line if enough texts
-have the same token there, and a variable field otherwise. This vote replaces the parser's one-by-one updates of its
-clusters, so the result does not depend on the order of the rows.
+with a digit are variable fields from the start. Within a leaf, two lines match if they have the same token at enough
+positions; the other positions are the fields of their template, however often each value occurs. Every line is judged
+by the lines that match it. This replaces the parser's one-by-one updates of its clusters, so the result does not
+depend on the order of the rows, and a template that recurs in a corpus also recurs in any larger one.
 
 Only built-in functions are used, and the mining moves hashes of lines, not lines.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casepipe.llm.corpus import bind, packed, text_key, whole_text
 from casepipe.llm.groups import over_groups
-from casepipe.operators.lookup import LookupJoin
+from casepipe.operators.lookup import LookupJoin, broadcast_if_small
+from casepipe.operators.ranking import top_per_key
 from casepipe.sources.workspace import materialize
 
 _TOKEN_WITH_DIGIT = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
 # Stands for any token with a digit, and is one itself, so it cannot be mistaken for a word.
 _NUMBER = "0"
+# Each pass of the search for matches looks this many times as far as the one before.
+_WIDENING = 16
 
 
 @dataclass(frozen=True)
 class TemplateTree:
-    """A template recurs if `least_texts` different texts have it, and must keep `similarity` of its tokens constant."""
+    """A line recurs if `least_texts` different texts have a line of its leaf with `similarity` of its tokens."""
 
     least_texts: int = 5
     leading_tokens: int = 3
@@ -68,10 +74,8 @@ def _marked(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     forms = materialize(lines.groupBy("leaf", "form").agg(F.count_distinct("text_key").alias("texts"), example))
     recurs = F.col("texts") >= tree.least_texts
 
-    templates = materialize(_templates(docs, forms.where(~recurs), tree))
-    uses = LookupJoin(lines, templates, "form").inner().groupBy("template")
-    recurring = uses.agg(F.count_distinct("text_key").alias("texts")).where(recurs)
-    doomed = forms.where(recurs).select("form").union(templates.join(recurring, "template", "semi").select("form"))
+    profiles = materialize(_profiles(docs, forms.where(~recurs), tree))
+    doomed = reduce(DataFrame.union, _rare_fillings(lines, profiles, tree), forms.where(recurs).select("form"))
 
     found = LookupJoin(lines, materialize(doomed), "form").matched()
     dropped = materialize(found.groupBy("text_key").agg(F.collect_set("number").alias("dropped")))
@@ -104,8 +108,12 @@ def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     return tokenized.select("text_key", "number", leaf.alias("leaf"), F.xxhash64("tokens").alias("form"))
 
 
-def _templates(docs: DataFrame, forms: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The `template` of each `form` that has one. A leaf with too few texts can hold none that recurs."""
+def _profiles(docs: DataFrame, forms: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each `form` that may match another, with the `marks` that it shares, of which a match has `needed`.
+
+    A mark is a token at a position of a leaf. Two forms that match have one of their `rarest` marks in common, and
+    none of those is in more than `crowd` forms. A leaf with too few texts can hold nothing that recurs.
+    """
     busy = over_groups(forms, "leaf", in_leaf=F.sum("texts")).where(F.col("in_leaf") >= tree.least_texts)
     wanted = F.collect_list(F.struct("leaf", "form", "texts", "example.number")).alias("wanted")
     examples = materialize(busy.groupBy("example.text_key").agg(wanted))
@@ -117,9 +125,51 @@ def _templates(docs: DataFrame, forms: DataFrame, tree: TemplateTree) -> DataFra
     lines = texts.select(F.inline(bind(F.split(whole_text(), "\n"), picked))).distinct()
     tokens = lines.withColumn("tokens", _tokens(F.col("line"))).withColumn("length", F.size("tokens"))
     tokens = tokens.select("leaf", "form", "texts", "length", F.posexplode_outer("tokens").alias("position", "token"))
-    votes = materialize(tokens.select("form", "texts", "length", F.xxhash64("leaf", "position", "token").alias("vote")))
+    marks = materialize(tokens.select("form", "texts", "length", F.xxhash64("leaf", "position", "token").alias("mark")))
+
+    shared = over_groups(marks, "mark", forms=F.count("*")).where(F.col("forms") > 1)
+    # The margin keeps rounding from asking for one more token.
+    needed = F.greatest(F.ceil(F.col("length") * (tree.similarity - 1e-12)), F.lit(1)).alias("needed")
+    by_rarity = F.sort_array(F.collect_list(F.struct("forms", "mark"))).alias("by_rarity")
+    profiles = shared.groupBy("form", "texts", needed).agg(by_rarity, F.sum("forms").alias("typicality"))
+    spare = F.size("by_rarity") - F.col("needed").cast("int")
+    return profiles.where(spare >= 0).select(
+        "form",
+        "texts",
+        "needed",
+        "typicality",
+        F.col("by_rarity.mark").alias("marks"),
+        F.slice("by_rarity.mark", 1, spare + 1).alias("rarest"),
+        F.get("by_rarity.forms", spare).alias("crowd"),
+    )
 
-    constants = over_groups(votes, "vote", support=F.sum("texts")).where(F.col("support") >= tree.least_texts)
-    share = (F.count("*") / F.max("length")).alias("share")
-    templates = constants.groupBy("form").agg(F.bit_xor("vote").alias("template"), share)
-    return templates.where(F.col("share") >= tree.similarity).select("form", "template")
+
+def _rare_fillings(lines: DataFrame, profiles: DataFrame, tree: TemplateTree) -> Iterator[DataFrame]:
+    """Pass by pass, each `form` that is in too few texts by itself, but in enough together with its matches.
+
+    A form first meets only the most typical forms under each of its rarest marks, which settles a large template
+    without pairing all its fillings. The search widens until each form has enough texts or has met every candidate.
+    """
+    undecided = profiles.where(F.col("texts") < tree.least_texts)
+    uses = LookupJoin(lines, undecided.select("form"), "form").matched()
+    holders = uses.groupBy("form").agg(F.collect_set("text_key").alias("holders"))
+    facts = F.struct("marks", "needed", "holders").alias("own")
+    own = broadcast_if_small(materialize(profiles.join(holders, "form").select("form", facts)))
+    others = own.toDF("candidate", "other")
+    mark = F.explode("rarest").alias("mark")
+    index = profiles.select(F.col("form").alias("candidate"), "texts", "typicality", mark)
+
+    reach = tree.least_texts
+    while not undecided.isEmpty():
+        probes = undecided.select("form", mark)
+        probed = LookupJoin(index, probes.select("mark").distinct(), "mark").matched()
+        met = top_per_key(probed, ["mark"], [F.desc("texts"), F.desc("typicality"), F.col("candidate")], reach, "place")
+        pairs = probes.join(met, "mark").select("form", "candidate").distinct()
+        compared = pairs.join(others, "candidate").join(own, "form")
+        matches = compared.where(F.size(F.array_intersect("own.marks", "other.marks")) >= F.col("own.needed"))
+        held = matches.withColumn("holder", F.explode(F.array_union("own.holders", "other.holders")))
+        texts = F.count_distinct("holder").alias("texts")
+        found = materialize(held.groupBy("form").agg(texts).where(F.col("texts") >= tree.least_texts).select("form"))
+        yield found
+        undecided = undecided.where(F.col("crowd") > reach).join(found, "form", "anti")
+        reach *= _WIDENING

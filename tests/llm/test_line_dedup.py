@@ -1,3 +1,7 @@
+import random
+
+import pytest
+
 from casepipe.llm.line_dedup import TemplateTree, strip_recurring_lines, without_recurring_lines
 from tests.llm.support import ODD_ROWS, corpus, prose
 from tests.support import in_order, rows
@@ -27,3 +31,15 @@ def test_odd_rows_pass_unchanged_with_all_their_columns(spark):
     docs = corpus(spark, ODD_ROWS)
     result = without_recurring_lines(docs, TemplateTree(least_texts=2))
     assert (result.columns, rows(result, "doc_id", "text")) == (docs.columns, in_order(ODD_ROWS))
+
+
+@pytest.mark.parametrize("count", [100, 20_000])
+def test_templates_with_two_word_fields_go_whatever_the_size_of_the_corpus(spark, count):
+    # The names are made up. In the large corpus each is more frequent than the constants of the second template.
+    names = zip(prose(1, count, 300), prose(2, count, 300), strict=True)
+    large, small = "This article was posted by {} {} in the news section", "This article was sent to {} {} at a far inn"
+    records = [
+        (number, f"{number}\n" + (large if number >= 5 else small).format(*name)) for number, name in enumerate(names)
+    ]
+    expected = [(number, str(number)) for number in range(count)]
+    assert rows(strip_recurring_lines(corpus(spark, records)), "doc_id", "text") == expected
