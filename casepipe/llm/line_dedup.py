@@ -74,7 +74,7 @@ def _marked(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     forms = materialize(lines.groupBy("leaf", "form").agg(F.count_distinct("text_key").alias("texts"), example))
     recurs = F.col("texts") >= tree.least_texts
 
-    profiles = materialize(_profiles(docs, forms.where(~recurs), tree))
+    profiles = materialize(_profiles(docs, forms, tree))
     doomed = reduce(DataFrame.union, _rare_fillings(lines, profiles, tree), forms.where(recurs).select("form"))
 
     found = LookupJoin(lines, materialize(doomed), "form").matched()
@@ -153,8 +153,8 @@ def _rare_fillings(lines: DataFrame, profiles: DataFrame, tree: TemplateTree) ->
     undecided = profiles.where(F.col("texts") < tree.least_texts)
     uses = LookupJoin(lines, undecided.select("form"), "form").matched()
     holders = uses.groupBy("form").agg(F.collect_set("text_key").alias("holders"))
-    facts = F.struct("marks", "needed", "holders").alias("own")
-    own = broadcast_if_small(materialize(profiles.join(holders, "form").select("form", facts)))
+    facts = F.struct("marks", "needed", "texts", "holders").alias("own")
+    own = broadcast_if_small(materialize(profiles.join(holders, "form", "left").select("form", facts)))
     others = own.toDF("candidate", "other")
     mark = F.explode("rarest").alias("mark")
     index = profiles.select(F.col("form").alias("candidate"), "texts", "typicality", mark)
@@ -167,8 +167,9 @@ def _rare_fillings(lines: DataFrame, profiles: DataFrame, tree: TemplateTree) ->
         pairs = probes.join(met, "mark").select("form", "candidate").distinct()
         compared = pairs.join(others, "candidate").join(own, "form")
         matches = compared.where(F.size(F.array_intersect("own.marks", "other.marks")) >= F.col("own.needed"))
-        held = matches.withColumn("holder", F.explode(F.array_union("own.holders", "other.holders")))
-        texts = F.count_distinct("holder").alias("texts")
+        # A form that recurs by itself has no list of holders: its number of texts is enough.
+        held = matches.withColumn("holder", F.explode_outer(F.array_union("own.holders", "other.holders")))
+        texts = F.greatest(F.count_distinct("holder"), F.max("other.texts")).alias("texts")
         found = materialize(held.groupBy("form").agg(texts).where(F.col("texts") >= tree.least_texts).select("form"))
         yield found
         undecided = undecided.where(F.col("crowd") > reach).join(found, "form", "anti")

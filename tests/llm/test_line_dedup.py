@@ -3,6 +3,7 @@ import random
 import pytest
 
 from casepipe.llm.line_dedup import TemplateTree, strip_recurring_lines, without_recurring_lines
+from casepipe.operators import lookup
 from tests.llm.support import ODD_ROWS, corpus, prose
 from tests.support import in_order, rows
 
@@ -43,3 +44,33 @@ def test_templates_with_two_word_fields_go_whatever_the_size_of_the_corpus(spark
     ]
     expected = [(number, str(number)) for number in range(count)]
     assert rows(strip_recurring_lines(corpus(spark, records)), "doc_id", "text") == expected
+
+
+def test_rare_fillings_go_with_a_frequent_one(spark):
+    # The bylines are made up.
+    going = [f"This was posted by {name} in News" for name in ["admin"] * 50 + ["ann", "bo", "cy", "di"]]
+    going += ["This was posted for admin in Sport"]
+    staying = "This was posted for ann in Travel"
+    records = [(number, f"{number}\n{line}") for number, line in enumerate([staying, *going])]
+    expected = [records[0], *((number, str(number)) for number, _ in records[1:])]
+    assert rows(strip_recurring_lines(corpus(spark, records)), "doc_id", "text") == expected
+
+
+@pytest.mark.parametrize("broadcast_bytes", [lookup.BROADCAST_LIMIT_BYTES, 0])
+def test_dropped_lines_are_those_of_comparing_every_line_with_every_other(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", broadcast_bytes)
+    rng = random.Random(5)
+    forms = [["It", "starts", "so", *rng.choices("abcdefg", k=rng.choice([3, 7, 8]))] for _ in range(500)]
+    texts = [rng.choices(forms, k=3) for _ in range(300)]
+
+    def match(one, other):
+        return len(one) == len(other) and 10 * sum(map(str.__eq__, one, other)) >= 7 * len(one)
+
+    def stays(line):
+        return sum(any(match(line, other) for other in text) for text in texts) < 5
+
+    def written(chosen):
+        return [(number, "\n".join([str(number), *map(" ".join, text)])) for number, text in enumerate(chosen)]
+
+    stripped = strip_recurring_lines(corpus(spark, written(texts)))
+    assert rows(stripped, "doc_id", "text") == written(filter(stays, text) for text in texts)
