@@ -6,6 +6,8 @@ positions; the other positions are the fields of their template, however often e
 by the lines that match it. This replaces the parser's one-by-one updates of its clusters, so the result does not
 depend on the order of the rows, and a template that recurs in a corpus also recurs in any larger one.
 
+A long line does not repeat by chance, so it is a copied passage as soon as two texts have it. One of them keeps it.
+
 Only built-in functions are used, and the mining moves hashes of lines, not lines.
 """
 
@@ -31,11 +33,15 @@ _WIDENING = 16
 
 @dataclass(frozen=True)
 class TemplateTree:
-    """A line recurs if `least_texts` different texts have a line of its leaf with `similarity` of its tokens."""
+    """A line recurs if `least_texts` different texts have a line of its leaf with `similarity` of its tokens.
+
+    A line of more than `passage_tokens` tokens is a passage.
+    """
 
     least_texts: int = 5
     leading_tokens: int = 3
     similarity: float = 0.7
+    passage_tokens: int = 50
 
 
 def strip_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -44,6 +50,9 @@ def strip_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree())
     Lines end at line feeds, and those that stay are not changed. Blank lines always stay. Identical texts count as
     one, so copies of a document do not erase each other; neither do repeats within one text. A text may lose all its
     lines and become empty. A null text stays null and, like an empty one, has one blank line.
+
+    A passage that several texts have word for word, but too few to make it boilerplate, stays only in the text with
+    the smallest `doc_id`. Null ids come last, and the hash of the text decides between equal ones.
     """
     marked = _marked(docs.select("doc_id", "text"), tree)
     return marked.select(
@@ -77,35 +86,55 @@ def _marked(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     profiles = materialize(_profiles(docs, forms, tree))
     doomed = reduce(DataFrame.union, _rare_fillings(lines, profiles, tree), forms.where(recurs).select("form"))
 
-    found = LookupJoin(lines, materialize(doomed), "form").matched()
+    found = LookupJoin(lines, materialize(doomed), "form").matched().unionByName(_copied_passages(lines))
     dropped = materialize(found.groupBy("text_key").agg(F.collect_set("number").alias("dropped")))
     return LookupJoin(packed(docs, text_key()), dropped, "text_key").left()
 
 
+def _copied_passages(lines: DataFrame) -> DataFrame:
+    """The lines whose `passage` an earlier text has."""
+    passages = lines.where(F.isnotnull("passage"))
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_key"))["text_key"].alias("first")
+    is_shared = (F.min("text_key") != F.max("text_key")).alias("is_shared")
+    shared = materialize(passages.groupBy("passage").agg(first, is_shared).where("is_shared").drop("is_shared"))
+    return LookupJoin(passages, shared, "passage").inner().where(F.col("text_key") != F.col("first")).drop("first")
+
+
+def _spaced(line: Column) -> Column:
+    return F.replace(F.replace(line, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+
+
+def _split(spaced: Column) -> Column:
+    return F.array_remove(F.split(spaced, " "), "")
+
+
 def _tokens(line: Column) -> Column:
     """The line's tokens with numbers masked, unless it is mostly numbers and would lose its identity."""
 
-    def split(text: Column) -> Column:
-        return F.array_remove(F.split(text, " "), "")
-
     def with_masks(spaced: Column) -> Column:
         def unless_mostly_masked(masked: Column) -> Column:
             has_words = 2 * F.size(F.array_remove(masked, _NUMBER)) >= F.size(masked)
-            return F.when(has_words, masked).otherwise(split(spaced))
+            return F.when(has_words, masked).otherwise(_split(spaced))
 
-        masked = bind(split(F.regexp_replace(spaced, _TOKEN_WITH_DIGIT, _NUMBER)), unless_mostly_masked)
-        return F.when(spaced.rlike("[0-9]"), masked).otherwise(split(spaced))
+        masked = bind(_split(F.regexp_replace(spaced, _TOKEN_WITH_DIGIT, _NUMBER)), unless_mostly_masked)
+        return F.when(spaced.rlike("[0-9]"), masked).otherwise(_split(spaced))
 
-    return bind(F.replace(F.replace(line, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" ")), with_masks)
+    return bind(_spaced(line), with_masks)
 
 
 def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each line that is not blank, with hashes of its path to a `leaf` and of its whole masked `form`."""
-    texts = docs.select(text_key(), "text")
-    lines = texts.select("text_key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    """Each line that is not blank, with hashes of its path to a `leaf` and of its whole masked `form`.
+
+    A long line also has a hash of its unmasked tokens, as `passage`.
+    """
+    texts = docs.select("doc_id", text_key(), "text")
+    lines = texts.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     tokenized = lines.where(F.col("line").rlike(r"[^ \t\r]")).withColumn("tokens", _tokens(F.col("line")))
     leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, tree.leading_tokens))
-    return tokenized.select("text_key", "number", leaf.alias("leaf"), F.xxhash64("tokens").alias("form"))
+    verbatim = F.unhex(F.md5(F.array_join(_split(_spaced(F.col("line"))), " ")))
+    passage = F.when(F.size("tokens") > tree.passage_tokens, verbatim).alias("passage")
+    form = F.xxhash64("tokens").alias("form")
+    return tokenized.select("doc_id", "text_key", "number", leaf.alias("leaf"), form, passage)
 
 
 def _profiles(docs: DataFrame, forms: DataFrame, tree: TemplateTree) -> DataFrame:

@@ -74,3 +74,17 @@ def test_dropped_lines_are_those_of_comparing_every_line_with_every_other(spark,
 
     stripped = strip_recurring_lines(corpus(spark, written(texts)))
     assert rows(stripped, "doc_id", "text") == written(filter(stays, text) for text in texts)
+
+
+def test_a_long_line_in_a_few_texts_stays_only_under_the_smallest_id(spark):
+    def line(seed, words=51):
+        return " ".join(prose(seed, words))
+
+    staying = [(1, line(1)), (3, line(2)), (5, line(3)), (20, line(4, 50)), (21, line(4, 50))]
+    staying += [(22, f"{line(5)} 1"), (23, f"{line(5)} 2"), (24, f"{line(6)}\n{line(6)}")]
+    going = [(2, f" {line(1)}\r"), (4, line(2)), (None, line(2)), *((number, line(3)) for number in (6, 7, 8))]
+    going += [(number, line(7)) for number in range(10, 15)]
+    kept = [(number, f"Own{number}\n{text}") for number, text in staying] + [(30, f"Own1\n{line(1)}")]
+    docs = corpus(spark, [(number, f"Own{number}\n{text}") for number, text in going] + kept)
+    expected = kept + [(number, f"Own{number}") for number, _ in going]
+    assert rows(strip_recurring_lines(docs), "doc_id", "text") == in_order(expected)
