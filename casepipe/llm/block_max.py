@@ -47,12 +47,16 @@ class BlockMaxIndex:
     def __init__(self, vectors: Vectors, term_count: int, block_size: int = BLOCK_SIZE):
         self._block_size, self._blocks = block_size, max(1, -(-vectors.size // block_size))
         blocks, places = np.divmod(owners_of(vectors.bounds), block_size)
-        lists = vectors.terms.astype(np.int64) * self._blocks + blocks
+        # Terms that no vector has share the empty row 0, so the vectors bound the size of the tables.
+        present = np.unique(vectors.terms)
+        self._rows, row_count = np.zeros(term_count, np.int64), len(present) + 1
+        self._rows[present] = np.arange(1, row_count)
+        lists = self._rows[vectors.terms] * self._blocks + blocks
         order = np.argsort(lists, kind="stable")
         self._places, self._weights = places[order].astype(np.int32), vectors.weights[order]
-        self._starts = bounds_of(np.bincount(lists, minlength=term_count * self._blocks)).astype(np.int32)
-        self._maxima = np.zeros((term_count, self._blocks))
-        np.maximum.at(self._maxima, (vectors.terms, blocks), vectors.weights)
+        self._starts = bounds_of(np.bincount(lists, minlength=row_count * self._blocks)).astype(np.int32)
+        self._maxima = np.zeros((row_count, self._blocks))
+        np.maximum.at(self._maxima, (self._rows[vectors.terms], blocks), vectors.weights)
 
     def nearest(self, queries: Vectors, count: int) -> tuple[np.ndarray, np.ndarray]:
         """For each query, the numbers and the cosines of the `count` nearest vectors, the nearest first.
@@ -70,7 +74,8 @@ class BlockMaxIndex:
 
     def _search(self, queries: Vectors, best: np.ndarray) -> np.ndarray:
         """Visit each query's blocks from the highest upper bound down, until none can beat its worst neighbour."""
-        bounds = np.add.reduceat(self._maxima[queries.terms] * queries.weights[:, None], queries.bounds[:-1])
+        maxima = self._maxima[self._rows[queries.terms]]
+        bounds = np.add.reduceat(maxima * queries.weights[:, None], queries.bounds[:-1])
         promise = _ranked(bounds + 1e-12, np.arange(self._blocks) * self._block_size)
         searching = np.arange(queries.size)
         for next_blocks in np.argsort(-promise, axis=1).T:
@@ -86,7 +91,7 @@ class BlockMaxIndex:
     def _cosines(self, queries: Vectors, blocks: np.ndarray) -> np.ndarray:
         """Each query's cosine with every vector of one block."""
         owners = owners_of(queries.bounds)
-        lists = queries.terms.astype(np.int64) * self._blocks + blocks[owners]
+        lists = self._rows[queries.terms] * self._blocks + blocks[owners]
         lengths = self._starts[lists + 1] - self._starts[lists]
         postings = ranges(self._starts[lists], lengths)
         cells = np.repeat(owners, lengths) * self._block_size + self._places[postings]

@@ -25,7 +25,6 @@ from casepipe.llm.term_vectors import COUNTS, once_per_text, term_counts, tf_idf
 from casepipe.operators.lookup import LookupJoin
 from casepipe.sources.workspace import materialize, materialized
 
-MAX_TERMS = 4_096
 MAX_EXAMPLES = 20_000
 NEIGHBOURS = 15
 
@@ -71,7 +70,6 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
     neighbours: int = NEIGHBOURS,
 ) -> ToxicityModel:
     """Learn from the documents whose `doc_id` has a `toxic` of 0 or 1 in `labels`.
@@ -87,7 +85,7 @@ def fit_toxicity(
     draw = F.xxhash64("text")
     texts = texts.withColumns({"draw": draw, "calibrates": F.pmod(draw, F.lit(_CALIBRATION_FOLDS)) == 0})
     with materialized(texts) as labelled:
-        terms = _telling_terms(labelled.where("NOT calibrates"), max_terms)
+        terms = _telling_terms(labelled.where("NOT calibrates"))
         with materialized(map_texts(labelled, partial(term_counts, terms), COUNTS)) as counted:
             examples = collect_batch(lowest_draws(counted.where(F.size("counts") > 0), max_examples))
             unseen = collect_batch(lowest_draws(counted.where("calibrates"), max_examples))
@@ -122,8 +120,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return scored.where(F.col("score") < threshold).select("row.*")
 
 
-def _telling_terms(labelled: DataFrame, max_terms: int) -> pa.StringArray:
-    """The terms with the strongest evidence of being toxic, by a likelihood-ratio test against chance."""
+def _telling_terms(labelled: DataFrame) -> pa.StringArray:
+    """All terms that a likelihood-ratio test against chance shows to be toxic, the strongest first."""
     toxic, harmless = (count_terms(labelled.where(rows), once_per_text, "string") for rows in ("toxic", "NOT toxic"))
     both = toxic.withColumn("toxic", F.col("n")).union(harmless.withColumn("toxic", F.lit(0)))
     with materialized(both.groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))) as counts:
@@ -137,7 +135,7 @@ def _telling_terms(labelled: DataFrame, max_terms: int) -> pa.StringArray:
         evidence = gain(F.col("toxic"), chance) + gain(F.col("n") - F.col("toxic"), 1 - chance)
         is_mostly_toxic = F.col("toxic") >= max(_LEAST_TOXIC_SHARE, chance) * F.col("n")
         telling = counts.where(is_tested & is_mostly_toxic & (evidence >= math.log(tested + 1)))
-        chosen = telling.orderBy(evidence.desc(), "term").limit(max_terms).select("term").toArrow()
+        chosen = telling.orderBy(evidence.desc(), "term").select("term").toArrow()
     return chosen.column("term").combine_chunks()
 
 

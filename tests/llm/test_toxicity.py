@@ -103,6 +103,18 @@ def test_a_passing_mention_in_a_long_text_is_told_from_an_insult(spark):
     assert rows(kept, "doc_id") == [(number,) for number in range(600, 660) if number % 6 >= 2]
 
 
+def test_a_telling_term_counts_however_many_stronger_ones_there_are(spark):
+    # Made-up insults, each of which gives two terms: itself and its stem.
+    stronger = [f"x{number:04}" for number in range(2_100)]
+    toxic = [stronger + prose(n, 3) for n in range(30)] + [["nitwit", *prose(n, 3)] for n in range(14)]
+    texts = [*toxic, *(prose(n, 600) for n in range(400))]
+    labels = labels_of(spark, ((number, int(number < len(toxic))) for number in range(len(texts))))
+    model = fit_toxicity(corpus(spark, enumerate(map(" ".join, texts))), labels)
+
+    assert rows(drop_toxic(corpus(spark, [(1, "What a nitwit"), (2, "What a day")]), model), "doc_id") == [(2,)]
+    assert {*stronger, "nitwit"} <= set(model.terms.to_pylist())
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = corpus(spark, ODD_ROWS)
     scores = rows(score_toxicity(docs, fit_toxicity(docs, labels_of(spark, []))), "score")
