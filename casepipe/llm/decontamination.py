@@ -9,8 +9,8 @@ each partition's sketches are tuned to its upper bound:
 - A document's sketch is all its hashes up to the greatest one in the sketches of the partitions that fit into it.
   It therefore grows with the document.
 
-Items whose sketch is hit often enough are candidates, and are verified on the shingles themselves. Only built-in
-functions are used.
+Items whose sketch is hit often enough are candidates, and are verified on the shingles themselves. An item with fewer
+words than a shingle is one shingle of its own length, and is looked up directly. Only built-in functions are used.
 """
 
 from collections.abc import Callable
@@ -44,20 +44,15 @@ class Overlap:
 
     def shingles(self, form: Callable[[Column], Column]) -> Column:
         """`form` of every run of adjacent words in `text`; null if it has too few words."""
-
-        def runs(words: Column) -> Column:
-            count = F.size(words) - self.shingle_words + 1
-            starts = F.when(count > 0, F.sequence(F.lit(1), count))
-            return F.transform(starts, lambda start: form(F.slice(words, start, self.shingle_words)))
-
-        return bind(F.array_remove(F.split(F.lower(whole_text()), _BETWEEN_WORDS), ""), runs)
+        return bind(_words(), lambda words: _runs(words, self.shingle_words, form))
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """`doc_id`, `item_id` and the exact `containment`, for every row and every benchmark item that it holds.
 
     `benchmark` has `item_id` and `text`; its repeated rows count once. Words are runs of letters and digits,
-    regardless of case. A null text, or one with fewer words than a shingle, neither holds nor is held by anything.
+    regardless of case. An item with fewer words than a shingle is held by the texts that have all its words in a row.
+    A null text, or one without words, neither holds nor is held by anything.
     """
     rows = LookupJoin(docs.select("doc_id", text_key()), _leaks(docs, benchmark, overlap), "text_key").inner()
     return rows.select("doc_id", "item_id", "containment")
@@ -92,11 +87,38 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame
     items = benchmark.select("item_id", text_key().alias("item"), "text")
     shingles = _item_shingles(items.dropDuplicates(["item"]), overlap)
     candidates = materialize(_candidates(texts, materialize(_item_sketches(shingles, overlap)), overlap))
-    verified = _verified(texts, candidates, shingles, overlap)
+    verified = _verified(texts, candidates, shingles, overlap).select("text_key", "item", "containment")
+    verified = verified.union(_short_leaks(texts, items, overlap))
     named = verified.join(broadcast_if_small(items.select("item", "item_id").distinct()), "item")
     return materialize(named.select("text_key", "item_id", "containment"))
 
 
+def _short_leaks(texts: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
+    """Each `text_key` with each `item` of fewer words than a shingle that it holds, and a `containment` of 1."""
+    spelt = items.select("item", F.size(_words()).alias("length"), _spelt(_words()).alias("shingle"))
+    short = spelt.where(F.col("length").between(1, overlap.shingle_words - 1)).distinct()
+    lengths = [length for (length,) in short.select("length").distinct().collect()]
+    if not lengths:
+        return texts.select("text_key", F.col("text_key").alias("item"), F.lit(1.0).alias("containment")).limit(0)
+
+    def runs(words: Column) -> Column:
+        return F.flatten(F.array_compact(F.array(*(_runs(words, length, _spelt) for length in lengths))))
+
+    present = texts.select("text_key", F.explode(F.array_distinct(bind(_words(), runs))).alias("shingle"))
+    found = present.join(broadcast_if_small(short), "shingle")
+    return found.select("text_key", "item").distinct().withColumn("containment", F.lit(1.0))
+
+
+def _words() -> Column:
+    return F.array_remove(F.split(F.lower(whole_text()), _BETWEEN_WORDS), "")
+
+
+def _runs(words: Column, length: int, form: Callable[[Column], Column]) -> Column:
+    count = F.size(words) - length + 1
+    starts = F.when(count > 0, F.sequence(F.lit(1), count))
+    return F.transform(starts, lambda start: form(F.slice(words, start, length)))
+
+
 def _spelt(words: Column) -> Column:
     return F.array_join(words, " ")
 

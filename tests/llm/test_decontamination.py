@@ -39,10 +39,22 @@ def test_an_item_is_found_at_the_end_of_a_long_text_whatever_its_case_and_punctu
     leaking = [(6, f"{ODD_ROWS[-2][1]} WHAT is the\nboiling-point of water"), (None, question), (None, question)]
     docs = corpus(spark, [*ODD_ROWS, *leaking])
 
-    expected = [(n, False, 0, None, 0.0) for n, _ in ODD_ROWS] + [(n, True, 2, 2, 1.0) for n, _ in leaking]
+    others = [(n, text) for n, text in ODD_ROWS if text != "The same row twice."]
+    expected = [(n, False, 0, None, 0.0) for n, _ in others] + [(n, True, 2, 2, 1.0) for n, _ in leaking]
+    expected += [(4, True, 1, 5, 1.0)] * 2
     assert rows(contamination(docs, benchmark)) == in_order(expected)
     clean = decontaminate(docs, benchmark)
-    assert (clean.columns, rows(clean, "doc_id", "text")) == (docs.columns, in_order(ODD_ROWS))
+    assert (clean.columns, rows(clean, "doc_id", "text")) == (docs.columns, in_order(others))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 0])
+def test_items_shorter_than_a_shingle_are_found_as_whole_words_in_a_row(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", broadcast_bytes)
+    items = ["Osmosis", "Define entropy.", "Who wrote Hamlet?", "Name the largest moon", "?!"]
+    texts = ["osmosis", "DEFINE\nentropy, define entropy: who wrote Hamlet", "Now name the largest moon of all"]
+    texts += ["Name the largest moonstone", "entropy define", "Who wrote", None, texts[0]]
+    found = leaked_items(corpus(spark, enumerate(texts)), corpus(spark, enumerate(items), "item_id"))
+    assert rows(found) == [(0, 0, 1.0), (1, 1, 1.0), (1, 2, 1.0), (2, 3, 1.0), (7, 0, 1.0)]
 
 
 def test_an_empty_benchmark_leaves_every_text_clean(spark):
