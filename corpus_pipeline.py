@@ -11,7 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casepipe.llm.bpe import encode
+from casepipe.llm.bpe import encode_and_decode
 from casepipe.llm.corpus import BENCHMARK, DOCUMENTS, LABELS, is_held_out, whole_text
 from casepipe.llm.decontamination import decontaminate
 from casepipe.llm.line_dedup import without_recurring_lines
@@ -45,8 +45,10 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's `doc_id`, token `ids` and `n_tokens`."""
-    return encode(docs, Vocabulary(tokenizer_file(VOCABULARY))).withColumn("n_tokens", F.size("ids").cast("long"))
+    """Each document's `doc_id`, token `ids` and `n_tokens`, with a checksum of the text that the ids decode to."""
+    return encode_and_decode(docs, Vocabulary(tokenizer_file(VOCABULARY))).select(
+        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
 
 
 STAGES = [

@@ -9,7 +9,7 @@ from casepipe.llm import jobs
 from casepipe.llm.corpus import BENCHMARK, DOCUMENTS, LABELS, PAGES
 from casepipe.llm.vocabulary import tokenizer_file
 from casepipe.operators import lookup
-from tests.llm.support import prose
+from tests.llm.support import corpus, prose, sha256
 from tests.support import arrow_table, in_order, rows
 
 JOBS = [job for job in vars(jobs).values() if inspect.isfunction(job) and job.__module__ == jobs.__name__]
@@ -48,6 +48,14 @@ def test_each_stage_removes_its_own_kind_of_text_and_no_other(spark, tmp_path, m
     assert rows(result, "doc_id", "ids") == in_order(encoded)
 
 
+def test_the_last_stage_decodes_what_it_encodes(spark, tmp_path):
+    records = [(1, "Plain words."), (2, "Ünïcödé 你好 😀"), (3, ""), (4, None)]
+    library = Tokenizer.from_file(tokenizer_file(corpus_pipeline.VOCABULARY))
+    encoded = [(number, library.encode(text or "").ids) for number, text in records]
+    expected = [(number, ids, len(ids), sha256(library.decode(ids, False))) for number, ids in encoded]
+    assert rows(corpus_pipeline.tokenize(spark, corpus(spark, records), str(tmp_path))) == expected
+
+
 @pytest.mark.parametrize("job", [*JOBS, corpus_pipeline.run])
 def test_tables_without_rows_give_no_rows(spark, tmp_path, job):
     assert job(spark, data_folder(tmp_path, {})).collect() == []
