@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from casepipe import schemas
 from casepipe.operators import lookup
 from casepipe.revisions.derivation import revisions_between
+from casepipe.revisions.winners import revised_cases
 from tests.support import day, rows, rows_shuffled
 
 CASE_COUNT = 20_000
@@ -39,3 +40,17 @@ def test_deriving_many_revisions_shuffles_no_unchanged_case(spark):
     derived = revisions_between(numbered(spark, schemas.CASES), later, day("2021-01-01"))
     assert rows_shuffled(derived) <= 2 * len(REVISED)
     assert rows(derived, "id_de_caso", "estado") == [(number, "GRAVE") for number in REVISED]
+
+
+def worsenings(spark):
+    values = {"revision_id": F.col("id"), "withdrawn": False, "estado": "GRAVE"}
+    return numbered(spark, schemas.CASE_REVISIONS, REVISED.step, **values)
+
+
+def assert_only_revisions_are_shuffled(merged):
+    assert rows_shuffled(merged) <= len(REVISED)
+    assert rows(merged, "id_de_caso", "estado") == [(n, "GRAVE" if n in REVISED else "LEVE") for n in range(CASE_COUNT)]
+
+
+def test_applying_many_revisions_shuffles_no_unrevised_case(spark):
+    assert_only_revisions_are_shuffled(revised_cases(numbered(spark, schemas.CASES), worsenings(spark)))
