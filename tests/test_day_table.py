@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casepipe import schemas
+from casepipe.plans import resumable
 from casepipe.plans.reconciliation import Reconciliation, StaleTableError
 from casepipe.plans.resumable import write_resumably
 from casepipe.plans.trusted import open_trusted, trusted_layout
@@ -18,6 +19,7 @@ from tests.support import (
     cases,
     data_files,
     day,
+    executed_plan,
     failing_where,
     revision,
     revisions,
@@ -126,6 +128,20 @@ def test_changed_input_under_the_same_build_id_is_built_afresh(spark, tmp_path,
     assert rows(resume(earlier.withColumn("estado", F.lit("GRAVE")), tmp_path).read(), "estado") == [("GRAVE",)] * 3
 
 
+@pytest.mark.parametrize(("days", "sorts"), [(4, 0), (10, 1)])
+def test_a_resumable_build_sorts_its_copy_only_for_many_steps(spark, tmp_path, monkeypatch, days, sorts):
+    materialized, plans = resumable.materialized, []
+
+    def recording(copied):
+        plans.append(executed_plan(copied))
+        return materialized(copied)
+
+    monkeypatch.setattr(resumable, "materialized", recording)
+    wanted = published_on(spark, *(f"2020-03-{20 - n}" for n in range(days)))
+    assert rows(resume(wanted, tmp_path).read()) == rows(wanted)
+    assert sum("Sort" in plan for plan in plans) == sorts
+
+
 def test_a_resumable_build_computes_its_input_once(spark, tmp_path):
     computed = spark.sparkContext.accumulator(0)
 
