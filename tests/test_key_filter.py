@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from casepipe import schemas
 from casepipe.operators import lookup
+from casepipe.revisions.case_store import CaseStore
 from casepipe.revisions.derivation import revisions_between
 from casepipe.revisions.winners import revised_cases
 from tests.support import day, rows, rows_shuffled
@@ -54,3 +55,10 @@ def assert_only_revisions_are_shuffled(merged):
 
 def test_applying_many_revisions_shuffles_no_unrevised_case(spark):
     assert_only_revisions_are_shuffled(revised_cases(numbered(spark, schemas.CASES), worsenings(spark)))
+
+
+def test_reading_a_store_after_a_large_merge_shuffles_no_unrevised_case(spark, tmp_path):
+    store = CaseStore(spark, str(tmp_path))
+    store.load(numbered(spark, schemas.CASES))
+    store.merge(worsenings(spark))
+    assert_only_revisions_are_shuffled(store.read())
