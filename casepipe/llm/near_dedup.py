@@ -18,21 +18,25 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casepipe.llm.alignment import edit_distance_within
-from casepipe.llm.batches import bounds_of, lists_of, map_texts
+from casepipe.llm.batches import bounds_of, collect_batch, lists_of, map_texts, owners_of
 from casepipe.llm.corpus import packed, text_key
 from casepipe.llm.groups import over_groups
 from casepipe.llm.order_minhash import shingle_hashes, sketches, word_hashes
 from casepipe.operators.components import connected_components
 from casepipe.operators.lookup import LookupJoin, broadcast_if_small
-from casepipe.sources.workspace import materialize
+from casepipe.sources.workspace import materialize, materialized
 
 # In buckets up to this size, aligning the strays costs less than proving that they need not be aligned.
 SMALL_BUCKET = 8
 
+# This many of the commonest shingles travel to the tasks, 2 MiB in all. They save work and never change the result.
+COMMON_SHINGLES = 2**18
+
 _TEXTS_HASHED_TOGETHER = 256
 
 # Whether a text `a` has to be held against a stray `b`. Two strays meet once, and two of one class never.
@@ -181,13 +185,34 @@ def _stray_pairs(members: DataFrame, classes: DataFrame, words: DataFrame, resem
     crowded = labelled.where(F.col("size") > SMALL_BUCKET)
     unsettled = LookupJoin(crowded, crowded.where("is_stray").select("bucket").distinct(), "bucket").matched()
     nodes = materialize(unsettled.groupBy("node", "class").agg(F.max("is_stray").alias("is_stray")))
-    prefixes = materialize(_prefixes(LookupJoin(words, nodes, "node").inner(), resemblance))
+    suspects = _without_loners(LookupJoin(words, nodes, "node").inner(), resemblance)
+    prefixes = materialize(_prefixes(suspects, resemblance))
 
     small = labelled.where(F.col("size") <= SMALL_BUCKET)
     by_bucket = small.alias("a").join(small.where("is_stray").alias("b"), "bucket").where(_MEETS_STRAY)
     return _prefix_pairs(prefixes, resemblance).union(by_bucket.select("a.node", "b.node"))
 
 
+def _without_loners(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The texts whose prefix, in a rough order of the shingles, meets the prefix of a text in another class.
+
+    Linked texts do so in any order that all texts share. This one only puts last what repeats within a run of texts,
+    so those that merely have a passage in common are ruled out without counting all their other shingles.
+    """
+    common = _commonest(_shingle_counts(texts, resemblance, least=2))
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some, shingles, bounds in _spelt_out(batches, resemblance):
+            order, _, is_in_prefix = _commonest_first(shingles, bounds, common, resemblance)
+            probing = some.select(["node", "class"]).take(owners_of(bounds)[is_in_prefix])
+            yield probing.append_column("shingle", pa.array(shingles[order[is_in_prefix]]))
+
+    with materialized(texts.mapInArrow(probe, "node long, class long, shingle long")) as probes:
+        spread = probes.groupBy("shingle").agg((F.min("class") != F.max("class")).alias("is_shared"))
+        meeting = LookupJoin(probes, materialize(spread.where("is_shared").select("shingle")), "shingle").matched()
+        return LookupJoin(texts, materialize(meeting.select("node").distinct()), "node").matched()
+
+
 def _prefix_pairs(prefixes: DataFrame, resemblance: Resemblance) -> DataFrame:
     """Each stray `b` with each node `a` of another class that has a shingle of its prefix at about the same position.
 
@@ -225,21 +250,76 @@ def _prefixes(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
     omitted, as they cannot lead to another.
     """
     facts = texts.select("node", "class", "is_stray", "words")
+    frequencies = materialize(_shingle_counts(facts, resemblance).where("is_shared").drop("is_shared"))
+    shared = LookupJoin(_contenders(facts, _commonest(frequencies), resemblance), frequencies, "shingle").inner()
+    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("frequency"), "shingle", "position"))
+    ranked = shared.withColumn("left", F.col("skipped") + place).drop("frequency", "skipped")
+    return ranked.where(F.col("length") - F.col("left") <= resemblance.edit_share * F.col("length"))
+
+
+def _spelt_out(batches: Iterator[pa.RecordBatch], resemblance: Resemblance) -> Iterator[tuple]:
+    """Runs of texts, each as its columns other than `words`, all its shingles, and the bounds of each text's."""
+    for batch in batches:
+        for start in range(0, len(batch), _TEXTS_HASHED_TOGETHER):
+            some = batch[start : start + _TEXTS_HASHED_TOGETHER]
+            shingles = list(resemblance.shingles(some.column("words")))
+            yield some.drop_columns("words"), np.concatenate(shingles), bounds_of(list(map(len, shingles)))
+
 
-    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _TEXTS_HASHED_TOGETHER):
-                some = batch[start : start + _TEXTS_HASHED_TOGETHER]
-                shingles = pa.array(resemblance.shingles(some.column("words")), pa.list_(pa.int64()))
-                yield some.drop_columns("words").append_column("shingles", shingles)
-
-    spelt = facts.mapInArrow(spell_out, "node long, class long, is_stray boolean, shingles array<long>")
-    sized = spelt.withColumn("length", F.size("shingles"))
-    occurrences = sized.select("*", F.posexplode("shingles").alias("position", "shingle")).drop("shingles")
-    spread = occurrences.groupBy("shingle").agg(
-        F.count("*").alias("frequency"), (F.min("class") != F.max("class")).alias("is_shared")
+def _shingle_counts(texts: DataFrame, resemblance: Resemblance, least: int = 1) -> DataFrame:
+    """Each `shingle` with its `frequency` and whether it `is_shared` by classes, in runs that have it `least` times."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some, shingles, bounds in _spelt_out(batches, resemblance):
+            found = pa.table({"shingle": shingles, "class": some.column("class").take(owners_of(bounds))})
+            facts = [("class", "count"), ("class", "min"), ("class", "max")]
+            counted = found.group_by("shingle", use_threads=False).aggregate(facts)
+            counted = counted.filter(pc.greater_equal(counted["class_count"], least))
+            yield from counted.select(["shingle", "class_count", "class_min", "class_max"]).to_batches()
+
+    counts = texts.mapInArrow(count, "shingle long, class_count long, class_min long, class_max long")
+    return counts.groupBy("shingle").agg(
+        F.sum("class_count").alias("frequency"), (F.min("class_min") != F.max("class_max")).alias("is_shared")
     )
-    shared = LookupJoin(occurrences, materialize(spread.where("is_shared").drop("is_shared")), "shingle").inner()
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("frequency"), "shingle", "position")
-    ranked = shared.withColumn("left", F.row_number().over(commonest_first)).drop("frequency")
-    return ranked.where(F.col("length") - F.col("left") <= resemblance.edit_share * F.col("length"))
+
+
+def _commonest(frequencies: DataFrame) -> pa.Array:
+    return collect_batch(frequencies.orderBy(F.desc("frequency"), "shingle").limit(COMMON_SHINGLES)).column("shingle")
+
+
+def _commonest_first(
+    shingles: np.ndarray, bounds: np.ndarray, common: pa.Array, resemblance: Resemblance
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sort each text's shingles as in `common`, then by hash: the order, and its common and its prefix places."""
+    owners = owners_of(bounds)
+    ranks = pc.index_in(shingles, common).fill_null(len(common)).to_numpy()
+    order = np.lexsort((shingles, ranks, owners))
+    rarer = bounds[owners + 1] - 1 - np.arange(len(order))
+    return order, ranks[order] < len(common), rarer <= resemblance.edit_share * np.diff(bounds)[owners]
+
+
+def _contenders(texts: DataFrame, common: pa.Array, resemblance: Resemblance) -> DataFrame:
+    """Each `shingle` that may be among its text's rarest, and how many commoner ones of that text were `skipped`.
+
+    `common` lists the commonest shingles in order, so their places in a text are known without a join. Those that
+    fall outside its prefix, which in a large family are most, never become rows. Nor do the unlisted ones if the list
+    had room for all shared shingles.
+    """
+    lists_all = len(common) < COMMON_SHINGLES
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some, shingles, bounds in _spelt_out(batches, resemblance):
+            owners = owners_of(bounds)
+            starts, lengths = bounds[owners], np.diff(bounds)[owners]
+            order, is_common, is_in_prefix = _commonest_first(shingles, bounds, common, resemblance)
+            is_skipped = is_common & ~is_in_prefix
+            is_chosen = is_common & is_in_prefix if lists_all else ~is_skipped
+            skipped = np.bincount(owners[is_skipped], minlength=len(some))[owners]
+            facts = {"length": lengths, "position": order - starts, "shingle": shingles[order], "skipped": skipped}
+            chosen = some.take(owners[is_chosen])
+            for name, values in facts.items():
+                chosen = chosen.append_column(name, pa.array(values[is_chosen]))
+            yield chosen
+
+    columns = "node long, class long, is_stray boolean, length long, position long, shingle long, skipped long"
+    return texts.mapInArrow(choose, columns)

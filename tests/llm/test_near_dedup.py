@@ -112,6 +112,33 @@ def test_prefixes_lose_no_link_among_shifted_and_repetitive_texts(spark):
     assert len(links) > 100 and links <= set(rows(near_dedup._prefix_pairs(prefixes, Resemblance())))
 
 
+def test_only_the_prefixes_of_a_large_family_are_joined_and_they_stay_the_same(spark, monkeypatch):
+    lookup_join, joined = near_dedup.LookupJoin, []
+
+    def counting(occurrences, *rest):
+        joined.append(occurrences.count())
+        return lookup_join(occurrences, *rest)
+
+    monkeypatch.setattr(near_dedup, "LookupJoin", counting)
+    texts = [[1_000 + n // 2 if at == n // 2 else at % 170 for at in range(204)] for n in range(300)]
+    family = spark.createDataFrame(enumerate(texts), "node long, words array<int>")
+    family = family.selectExpr("*", "if(node % 50 = 1, node, 0) AS class", "node % 50 = 1 AS is_stray")
+    prefixes = rows(near_dedup._prefixes(family, Resemblance()))
+    assert len(texts) * 30 < len(prefixes) <= joined[0] <= len(texts) * 41
+    for known_in_tasks in (0, 70):
+        monkeypatch.setattr(near_dedup, "COMMON_SHINGLES", known_in_tasks)
+        assert rows(near_dedup._prefixes(family, Resemblance())) == prefixes
+
+
+def test_texts_that_only_share_a_passage_are_ruled_out_early_and_linked_ones_never(spark):
+    texts = [[*range(64), *range(1_000 * n, 1_000 * n + 40)] for n in range(1, 201)]
+    twins = [words[:-20] + [-word for word in words[-20:]] for words in texts[:50]]
+    assert all(map(are_near, texts, twins))
+    strays = spark.createDataFrame(enumerate(texts + twins), "node long, words array<int>")
+    suspects = near_dedup._without_loners(strays.selectExpr("*", "node AS class").coalesce(2), Resemblance())
+    assert rows(suspects, "node") == [(n,) for n in (*range(50), *range(200, 250))]
+
+
 @pytest.mark.parametrize("setting", [{"similarity": 0}, {"similarity": 80}, {"shingle_words": 0}, {"sketch_count": 0}])
 def test_senseless_settings_are_refused(setting):
     with pytest.raises(ValueError):
