resume_after_failed_write: prepare each attempt in one pass

Symptom: A build that failed and restarted read ten times as many rows as its input has.
Evidence: On 4.05 million cases, each attempt copied all rows, finished days included, then scanned the copy once for its checksum and once for its periods.
Fix: The pass that writes the scratch copy now takes the checksum of all rows and keeps only the unfinished days, which need no planning scan if they fit one step. checksum() takes an Observation for this. A restart that finds changed input reads it again and starts afresh.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1124 -> 802 s, shuffle 5.02 -> 5.02 GB, spill 0.00 -> 0.00 GB, read 4.31 -> 2.79 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5959 -> 3020 s, shuffle 28.18 -> 28.18 GB, spill 1.38 -> 1.38 GB, read 25.33 -> 16.22 GB, longest task 30 -> 19 s, peak JVM execution memory of a task 1342 -> 1342 MB; with hot keys, at 1 GB of input CPU 1342 -> 629 s, shuffle 5.05 -> 5.05 GB, spill 0.00 -> 0.00 GB, read 4.32 -> 2.81 GB, longest task 30 -> 16 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -5,7 +5,7 @@ A table is a multiset here: repeats count, row order does not, and null equals n
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 # A fingerprint is summed in parts of this many bits, so that no sum overflows below 10^14 rows.
@@ -21,10 +21,14 @@ def _summable_parts(hashed: str) -> list[Column]:
     return [F.shiftright(hashed, bit).bitwiseAND(2**_CHECKSUM_BITS - 1) for bit in range(0, 64, _CHECKSUM_BITS)]
 
 
-def checksum(rows: DataFrame) -> tuple[int, str]:
-    """The number of rows, and a hexadecimal digest that changes with any of their values."""
+def checksum(rows: DataFrame, seen: Observation) -> DataFrame:
+    """Pass the rows on, leaving in `seen` their `count` and a hexadecimal `digest` that changes with any value.
+
+    Write the result without shuffling it: only in the last stage does a repeated task count its rows just once.
+    """
     digest = F.hex(F.xxhash64(*map(F.sum, _summable_parts("_fingerprint"))))
-    return tuple(rows.select(fingerprint(rows.columns).alias("_fingerprint")).agg(F.count("*"), digest).first())
+    hashed = rows.withColumn("_fingerprint", fingerprint(rows.columns))
+    return hashed.observe(seen, F.count("*").alias("count"), digest.alias("digest")).drop("_fingerprint")
 
 
 def _signed(old: DataFrame, new: DataFrame) -> DataFrame:

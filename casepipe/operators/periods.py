@@ -21,6 +21,11 @@ class Period:
     def __str__(self) -> str:
         return f"{self.start or 'start'}_{self.end or 'end'}"
 
+    @classmethod
+    def parse(cls, name: str) -> "Period":
+        """The period that `str` gives this name."""
+        return cls(*(None if bound in ("start", "end") else date.fromisoformat(bound) for bound in name.split("_")))
+
     def holds(self, timestamp: str) -> Column:
         """Whether a column's value lies in the period, in a form that Parquet scans can evaluate."""
         return self._holds(F.col(timestamp), utc_midnight)

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -131,6 +132,22 @@ def rows_shuffled(result: DataFrame) -> int:
     return written
 
 
+@contextmanager
+def recorded_stages(spark: SparkSession) -> Iterator[list]:
+    """A list that, once the block has ended, holds Spark's metrics of each stage that ran in it, in order."""
+    context, tag, stages = spark.sparkContext, uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    jvm_context, tracker = context._jsc.sc(), context.statusTracker()
+    jvm_context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, jvm_context.statusTracker().getJobIdsForTag(tag))
+    planned = map(jvm_context.statusStore().lastStageAttempt, sorted({each for job in jobs for each in job.stageIds}))
+    stages.extend(stage for stage in planned if stage.numCompleteTasks())
+
+
 @contextmanager
 def unreadable(folder: Path, pattern: str) -> Iterator[None]:
     """Make the block fail if it reads or replaces any Parquet file in the folders that match the pattern."""

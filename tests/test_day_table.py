@@ -15,12 +15,14 @@ from casepipe.plans.upkeep import compact, file_census, reload_changed_days
 from casepipe.sources import day_table, files
 from casepipe.sources.day_table import DayTable
 from casepipe.sources.files import IncompleteTableError
+from casepipe.sources.workspace import write_table
 from tests.support import (
     cases,
     data_files,
     day,
     executed_plan,
     failing_where,
+    recorded_stages,
     revision,
     revisions,
     rows,
@@ -155,6 +157,49 @@ def test_a_resumable_build_computes_its_input_once(spark, tmp_path):
     assert computed.value == 6
 
 
+def test_a_build_of_one_step_reads_its_copy_once(spark, tmp_path):
+    wanted = published_on(spark, None, "2020-03-01")
+    with recorded_stages(spark) as stages:
+        table = resume(wanted, tmp_path)
+    assert sum(stage.inputRecords() for stage in stages) == 2
+    assert rows(table.read()) == rows(wanted)
+
+
+def test_a_restart_scans_its_input_once_and_copies_only_unfinished_days(spark, tmp_path, monkeypatch):
+    wanted = write_table(published_on(spark, *(f"2020-03-0{n}" for n in range(1, 7))), str(tmp_path / "input"))
+    stop_at_case(monkeypatch, wanted, tmp_path / "table", 6)
+    with recorded_stages(spark) as stages:
+        table = resume(wanted, tmp_path / "table")
+    assert [stage.inputRecords() for stage in stages if stage.inputRecords()] == [6, 2]
+    assert [stage.outputRecords() for stage in stages if stage.outputRecords()] == [2, 2]
+    assert rows(table.read()) == rows(wanted)
+
+
+@pytest.mark.parametrize("kept", ["id_de_caso != 1", "id_de_caso != 2", "id_de_caso < 3", "false"])
+def test_a_restart_notices_rows_that_are_gone_even_from_finished_days(spark, tmp_path, monkeypatch, kept):
+    earlier = published_on(spark, None, "2020-03-01", "2020-03-02", "2020-03-03")
+    earlier = write_table(earlier, str(tmp_path / "input"))
+    stop_at_case(monkeypatch, earlier, tmp_path / "table", 4)
+    assert rows(resume(earlier.where(kept), tmp_path / "table").read()) == rows(earlier.where(kept))
+
+
+def test_a_restart_in_other_steps_keeps_repeated_undated_and_blank_rows(spark, tmp_path, monkeypatch):
+    once = published_on(spark, None, "1969-12-31 23:59:59", *(f"2020-03-0{n}" for n in (1, 2, 3)))
+    wanted = once.union(once).union(trusted_layout(cases(spark, {"id_de_caso": None})))
+    stop_at_case(monkeypatch, wanted, tmp_path, 3)
+    table = DayTable(spark, str(tmp_path), wanted.schema)
+    assert write_resumably(wanted, table, "a", rows_per_step=4) == 11
+    assert rows(table.read()) == rows(wanted)
+
+
+def test_a_build_that_stops_after_its_last_period_is_not_doubled(spark, tmp_path, monkeypatch):
+    wanted = published_on(spark, None, "2020-03-01", "2020-03-02")
+    with monkeypatch.context() as patch, stopped():
+        patch.setattr(DayTable, "mark_complete", stop_here)
+        resume(wanted, tmp_path)
+    assert rows(resume(wanted, tmp_path).read()) == rows(wanted)
+
+
 def test_a_new_build_replaces_an_older_one(spark, tmp_path):
     resume(published_on(spark, "2020-03-01", "2020-03-02", "2020-03-03"), tmp_path)
     assert content(resume(published_on(spark, "2020-03-09"), tmp_path, "b")) == [(1, 9)]
