compact_trusted_partitions: merge small days without a shuffle

Symptom: Loading and compacting 51 MB of cases shuffled 676 MB.
Evidence: 354 MB of that came from compaction, which sent every row through an exchange by day although the table is already stored by day.
Fix: Days that fit one file are dealt into even shares, whose number grows with the rows, and one task reads and writes each share. The shares are staged as concurrent jobs and committed together. Larger days are still shuffled, to spread them over tasks.
Effect: at 1 GB of input CPU 557 -> 508 s, shuffle 6.77 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 1.85 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 2335 -> 2144 s, shuffle 38.94 -> 22.02 GB, spill 3.95 -> 1.23 GB, read 10.56 -> 10.57 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 1275 -> 1275 MB; with hot keys, at 1 GB of input CPU 553 -> 505 s, shuffle 6.83 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 1.85 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -1,6 +1,7 @@
 """Keeping the trusted table current and tidy without rebuilding it."""
 
 import logging
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,9 @@ log = logging.getLogger(__name__)
 
 ROWS_PER_FILE = 1_000_000
 
+# Fewer rows than this, a few megabytes, are not worth a job of their own.
+LEAST_ROWS_PER_JOB = 10_000
+
 
 def partition_census(rows: DataFrame, **conditions: Column) -> DataFrame:
     """Per day: `row_count`, `distinct_cases`, and how many rows meet each named condition."""
@@ -41,7 +45,8 @@ def side_by_side(first: DataFrame, *others: DataFrame) -> DataFrame:
 def compact(table: DayTable, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Rewrite the days that have at least twice the files that they need, and return the `file_census` from before.
 
-    A day's new files are spread over the tasks, so a huge day is not funnelled through one.
+    A day that fits one file is written by the task that reads it. Only larger days are shuffled, to spread their new
+    files evenly over the tasks, so a huge day is not funnelled through one.
     """
     table.recover()
     stored = table.read()
@@ -50,10 +55,13 @@ def compact(table: DayTable, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     fragmented = (
         before.withColumn("wanted_files", F.ceil(F.col("rows") / rows_per_file))
         .where(F.col("files") >= 2 * wanted)
-        .select(partition_day().alias("day"), wanted)
+        .select(partition_day().alias("day"), F.col("rows").alias("day_rows"), wanted)
     )
-    files_by_day = dict(fragmented.collect())
-    tasks = max([int(table.spark.conf.get("spark.sql.shuffle.partitions")), *files_by_day.values()])
+    days = fragmented.collect()
+    rows_by_small_day = {each.day: each.day_rows for each in days if each.wanted_files == 1}
+    files_by_large_day = {each.day: each.wanted_files for each in days if each.wanted_files > 1}
+    tasks = max([int(table.spark.conf.get("spark.sql.shuffle.partitions")), *files_by_large_day.values()])
+    shares = _even_shares(rows_by_small_day, tasks, rows_per_file)
 
     def arrange(rows: DataFrame) -> DataFrame:
         # The input split spreads even the copies of one row, and is the same when a task is retried.
@@ -61,11 +69,23 @@ def compact(table: DayTable, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
         planned = spread.join(broadcast_if_small(fragmented), partition_day().eqNullSafe(F.col("day")))
         return planned.repartition(tasks, *DAY_COLUMNS, F.pmod("spread", wanted)).select(rows.columns)
 
-    table.replace_days(files_by_day, stored.where(on_days(files_by_day)), arrange)
-    log.info("compacted %d days of %s", len(files_by_day), table.path)
+    merged = [stored.where(on_days(share)).coalesce(1) for share in shares]
+    table.replace_days([each.day for each in days], stored.where(on_days(files_by_large_day)), arrange, merged)
+    log.info("compacted %d days of %s", len(days), table.path)
     return before
 
 
+def _even_shares(rows_by_day: dict[Day, int], tasks: int, rows_per_share: int) -> list[dict[Day, int]]:
+    """Deal whole days out evenly: a share for each task, or more if they would average over `rows_per_share`."""
+    all_rows = sum(rows_by_day.values())
+    count = max(min(tasks, math.ceil(all_rows / LEAST_ROWS_PER_JOB)), math.ceil(all_rows / rows_per_share))
+    shares = [{} for _ in range(min(count, len(rows_by_day)))]
+    for day in sorted(rows_by_day, key=rows_by_day.get, reverse=True):
+        lightest = min(shares, key=lambda share: sum(share.values()))
+        lightest[day] = rows_by_day[day]
+    return shares
+
+
 def reload_changed_days(table: DayTable, winners: DataFrame, to_rows: Callable[[DataFrame], DataFrame]) -> set[Day]:
     """Apply winning revisions to the table, rewriting only the days whose rows change. Returns those days.
 

@@ -9,8 +9,11 @@ replacement can be inspected or undone. The library never deletes those; let the
 
 import json
 from collections.abc import Callable, Collection
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, date, datetime
+from operator import call
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -136,18 +139,27 @@ class DayTable:
         _writer(cluster_by_day(rows), "append", completes=True).parquet(self.path)
 
     def replace_days(
-        self, days: Collection[Day], rows: DataFrame, arrange: Callable[[DataFrame], DataFrame] = cluster_by_day
+        self,
+        days: Collection[Day],
+        rows: DataFrame,
+        arrange: Callable[[DataFrame], DataFrame] = cluster_by_day,
+        arranged_parts: Collection[DataFrame] = (),
     ) -> None:
         """Make `rows` the content of `days`, leaving the files of other days alone. `rows` may come from this table.
 
         The rows are written once, to a stage. A list of the days then commits the replacement, and their folders are
         swapped by renaming. Before that list a stop changes nothing, and after it `recover` finishes the swaps. A day
         without rows leaves the table. `arrange` distributes the rows over the tasks that write them.
+
+        `arranged_parts` hold further rows, which are written as they are distributed. Each part must have its days to
+        itself, sharing none with `rows` or with another part.
         """
         self._require_complete()
         if not days:
             return
         _writer(arrange(rows.select(self.schema.names)), "overwrite").parquet(f"{self._stage}/_new")
+        if arranged_parts:
+            self._add_to_stage(arranged_parts)
         folders = sorted(map(_day_folder, days))
         filled = files.existing(self.spark, f"{self._stage}/_new", folders)
         files.write_text(self.spark, f"{self._stage}/_draft", json.dumps({name: name in filled for name in folders}))
@@ -168,6 +180,18 @@ class DayTable:
                 swaps[f"{self._stage}/_new/{name}"] = f"{self.path}/{name}"
         files.move_all(self.spark, swaps | {self._stage: f"{self.path}/_replaced/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"})
 
+    def _add_to_stage(self, parts: Collection[DataFrame]) -> None:
+        """Write the parts as concurrent jobs. In one job over their union, every task would carry all their plans."""
+
+        def write(part: DataFrame) -> None:
+            # Unlike appends, these writes share no temporary folder.
+            _writer(part.select(self.schema.names), "overwrite", only_own_days=True).parquet(f"{self._stage}/_new")
+
+        # Each job needs its own copy of the caller's job group and tags.
+        writers = [inheritable_thread_target(self.spark)(write) for _ in parts]
+        with ThreadPoolExecutor(self.spark.sparkContext.defaultParallelism) as pool:
+            list(pool.map(call, writers, parts))
+
     def _in_flight(self) -> dict[str, bool]:
         """The folders of the days that are being replaced, and whether each gets new rows."""
         return json.loads(files.read_text(self.spark, f"{self._stage}/_days") or "{}")

@@ -270,6 +270,51 @@ def test_compaction_keeps_a_large_day_in_several_files(spark, tmp_path):
     assert table.read().count() == 400
 
 
+def loaded(spark, folder, load, times):
+    table = DayTable(spark, str(folder), schemas.TRUSTED_CASES)
+    for _ in range(times):
+        table.append(load)
+    return table
+
+
+@pytest.mark.parametrize(("partitions", "rows_per_file", "tasks"), [(2, 50_000, 2), (2, 5_000, 8), (200, 50_000, 4)])
+def test_small_days_are_compacted_in_even_tasks_without_a_shuffle(spark, tmp_path, partitions, rows_per_file, tasks):
+    days = published_on(spark, None, *(f"2020-03-0{n}" for n in range(1, 8)))
+    table = loaded(spark, tmp_path, days.withColumn("id_de_caso", F.expr("explode(sequence(1L, 2500L))")), 2)
+    with settings(spark, {"spark.sql.shuffle.partitions": partitions}), recorded_stages(spark) as stages:
+        compact(table, rows_per_file)
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 100
+    writes = [(stage.inputRecords(), stage.outputRecords()) for stage in stages if stage.outputRecords() > 100]
+    assert writes == [(40_000 // tasks, 40_000 // tasks)] * tasks
+    assert rows(file_census(table.read()), "files", "rows") == [(1, 5_000)] * 8
+
+
+@pytest.mark.parametrize(("large", "small"), [("2020-03-01", None), (None, "2020-03-01")])
+def test_compaction_shuffles_only_large_days_and_keeps_repeated_and_blank_rows(spark, tmp_path, large, small):
+    blank = trusted_layout(cases(spark, *[{"id_de_caso": None, "fecha_reporte_web": small}] * 20))
+    table = loaded(spark, tmp_path, published_on(spark, *[large] * 50).union(blank), 4)
+    before = rows(table.read())
+    with recorded_stages(spark) as stages:
+        compact(table, rows_per_file=100)
+    assert max(stage.shuffleWriteRecords() for stage in stages) == 200
+    assert rows(table.read()) == before
+    assert (1, 80) in rows(file_census(table.read()), "files", "rows")
+
+
+def test_compaction_that_fails_on_one_day_replaces_none(spark, tmp_path):
+    table = loaded(spark, tmp_path, published_on(spark, "2020-03-01", "2020-03-02", None), 2)
+    before, names = rows(table.read()), data_files(tmp_path)
+    failing = DayTable(spark, table.path, table.schema)
+    failing.read = lambda: failing_where(table.read(), F.col("dia") == 2, "estado")
+    with stopped():
+        compact(failing)
+    assert (rows(table.read()), data_files(tmp_path)) == (before, names)
+
+    compact(table)
+    assert rows(table.read()) == before
+    assert set(files_per_day(tmp_path).values()) == {1}
+
+
 def stop_after_renames(patch, count):
     move_all, allowed = files.move_all, iter(range(count))
 
